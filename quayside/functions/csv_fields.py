@@ -1,50 +1,72 @@
 """The strict grammar of one line of a CSV export.
 
 Spark's CSV reader repairs unclosed quotes and trims numbers without telling. The loader must
-instead say exactly which lines are bad and why, so it splits lines with these expressions.
+instead say exactly which lines are bad and why, so it splits lines with these formulas.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import IntegerType, LongType, StructType
+
+from quayside.functions.sql import case, literal
 
 # Possessive quantifiers keep matching linear and off the stack on very long lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^,"][^,]*+)?+)'
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = rf"{_INTEGER}(?:\.[0-9]++)?"
+
+# Unquoted fields that are sure to fit their type.
+_PLAIN_NUMBERS = {IntegerType(): "[0-9]{0,9}+", LongType(): "[0-9]{0,18}+"}
+_PLAIN_TEXT = '[^,"]*+'
 
 # From narrowest to widest: every value of one type also fits the next.
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
 
-def split_fields(line: Column, width: int) -> Column:
+def split_fields(line: str, width: int) -> str:
     """The line's fields, quotes still on; null if a quote is misplaced or left open.
 
     A line with quotes is also null unless it has ``width`` fields. Lines without quotes, which
     are nearly all, are split without a regular expression and may have any number of fields.
     """
-    well_formed = line.rlike(rf"\A(?:{_FIELD},){{{width - 1}}}{_FIELD}\z")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted)
+    well_formed = _matches(line, f"(?:{_FIELD},){{{width - 1}}}{_FIELD}")
+    next_field = literal(rf"\G({_FIELD}),")
+    return case(
+        [
+            (f"""NOT contains({line}, '"')""", f"split({line}, ',')"),
+            (well_formed, f"regexp_extract_all({line} || ',', {next_field}, 1)"),
+        ]
+    )
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: str) -> str:
     """The text of a field without its enclosing quotes; null if it is empty."""
-    inside = F.substring(field, F.lit(2), F.length(field) - 2)
-    text = F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-    return F.when(~field.isin("", '""'), text.otherwise(field))
+    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return case(
+        [(f"""{field} IN ('', '""')""", "NULL"), (f"""startswith({field}, '"')""", unquoted)], field
+    )
 
 
-def strict_integer(text: Column, data_type: DataType | str) -> Column:
+def strict_integer(text: str, data_type: str) -> str:
     """The number if the text is an optional sign and ASCII digits that fit the type, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    return case([(_matches(text, _INTEGER), f"try_cast({text} AS {data_type})")])
 
 
-def narrowest_type(text: Column) -> Column:
+def narrowest_type(text: str) -> str:
     """The index in ``FIELD_TYPES`` of the first type that fits the text; null for null."""
-    return (
-        F.when(strict_integer(text, "int").isNotNull(), 0)
-        .when(strict_integer(text, "bigint").isNotNull(), 1)
-        .when(text.rlike(_DECIMAL), 2)
-        .when(text.isNotNull(), 3)
-    )
+    fits = [
+        f"{strict_integer(text, 'int')} IS NOT NULL",
+        f"{strict_integer(text, 'bigint')} IS NOT NULL",
+        _matches(text, _DECIMAL),
+        f"{text} IS NOT NULL",
+    ]
+    return case((condition, str(index)) for index, condition in enumerate(fits))
+
+
+def plainly_valid(line: str, schema: StructType) -> str:
+    """A quick test that most good lines pass and no bad line does."""
+    fields = [_PLAIN_NUMBERS.get(field.dataType, _PLAIN_TEXT) for field in schema]
+    return _matches(line, ",".join(fields))
+
+
+def _matches(text: str, pattern: str) -> str:
+    whole = literal(rf"\A{pattern}\z")
+    return f"({text} RLIKE {whole})"

@@ -1,13 +1,10 @@
 """Attributes derived from the columns of one shipment or update."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from typing import NamedTuple
 
 from quayside import rules
 from quayside.functions.spelling import route
+from quayside.functions.sql import case, literal
 from quayside.schema import (
     CALLS,
     COST,
@@ -23,51 +20,35 @@ from quayside.schema import (
 _SECONDS_PER_DAY = 86_400
 
 
-def band(column: str, bands: rules.Bands) -> Column:
-    """The label of the first band whose limit the value does not exceed."""
-    label = F.lit(bands.rest)
-    for name, limit in reversed(bands.limits):
-        label = F.when(F.col(column) <= limit, name).otherwise(label)
-    return label
-
+class Attribute(NamedTuple):
+    """A derived column: the columns that it needs, and its formula."""
 
-def high_maintenance(calls: str, importance: str) -> Column:
-    """1 for an important product that drew many calls, else 0."""
-    demanding = (F.col(calls) >= rules.HIGH_MAINTENANCE_CALLS) & (
-        F.col(importance) == rules.HIGH_MAINTENANCE_IMPORTANCE
-    )
-    return F.when(demanding, 1).otherwise(0)
+    inputs: set[str]
+    formula: str
 
 
-def loyalty_score(rating: str = RATING, purchases: str = PURCHASES) -> Column:
-    """Rating times prior purchases, in 64 bits so that it cannot overflow."""
-    return F.col(rating).cast("long") * F.col(purchases)
+def band(value: str, bands: rules.Bands) -> str:
+    """The label of the first band whose limit the value does not exceed."""
+    within = [(f"{value} <= {literal(limit)}", literal(label)) for label, limit in bands.limits]
+    return case(within, literal(bands.rest))
 
 
-def utc_date(timestamp: str) -> Column:
+def utc_date(timestamp: str) -> str:
     """The UTC date of a timestamp, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
-
-
-@dataclass(frozen=True)
-class Attribute:
-    """A derived column: the columns that it needs, and how to compute it from them."""
-
-    inputs: tuple[str, ...]
-    formula: Callable[..., Column]
-
-    def column(self) -> Column:
-        """The expression for this attribute."""
-        return self.formula(*self.inputs)
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})))"
 
 
 ATTRIBUTES = {
-    "cost_per_gram": Attribute((COST, WEIGHT), F.try_divide),
-    "weight_category": Attribute((WEIGHT,), lambda c: band(c, rules.WEIGHT_CATEGORIES)),
-    "weight_band": Attribute((WEIGHT,), lambda c: band(c, rules.WEIGHT_BANDS)),
-    "cost_category": Attribute((COST,), lambda c: band(c, rules.COST_CATEGORIES)),
-    "discount_level": Attribute((DISCOUNT,), lambda c: band(c, rules.DISCOUNT_LEVELS)),
-    "high_maintenance": Attribute((CALLS, IMPORTANCE), high_maintenance),
-    "route": Attribute((WAREHOUSE, MODE), route),
-    "loyalty_score": Attribute((RATING, PURCHASES), loyalty_score),
+    "cost_per_gram": Attribute({COST, WEIGHT}, f"try_divide({COST}, {WEIGHT})"),
+    "weight_category": Attribute({WEIGHT}, band(WEIGHT, rules.WEIGHT_CATEGORIES)),
+    "weight_band": Attribute({WEIGHT}, band(WEIGHT, rules.WEIGHT_BANDS)),
+    "cost_category": Attribute({COST}, band(COST, rules.COST_CATEGORIES)),
+    "discount_level": Attribute({DISCOUNT}, band(DISCOUNT, rules.DISCOUNT_LEVELS)),
+    "high_maintenance": Attribute(
+        {CALLS, IMPORTANCE},
+        f"if({CALLS} >= {rules.HIGH_MAINTENANCE_CALLS}"
+        f" AND {IMPORTANCE} = {literal(rules.HIGH_MAINTENANCE_IMPORTANCE)}, 1, 0)",
+    ),
+    "route": Attribute({WAREHOUSE, MODE}, route()),
+    "loyalty_score": Attribute({RATING, PURCHASES}, f"bigint({RATING}) * {PURCHASES}"),
 }

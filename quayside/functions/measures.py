@@ -1,46 +1,61 @@
-"""Aggregate expressions that give null, never NaN or an error, where they are undefined."""
+"""Statistics that give null, never NaN or an error, where they are undefined."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-# Correlations are ranked on this many decimals, so that rounding noise cannot break a tie.
-_RANKING_DECIMALS = 12
-
-
-def stddev(value: Column) -> Column:
+def stddev(value: str) -> str:
     """Sample standard deviation; exactly 0 for a constant, however its partial sums merge."""
-    return F.when(_varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
+    return f"CASE WHEN {_varies(value)} THEN stddev_samp({value}) WHEN count({value}) > 1 THEN 0 END"
 
 
-def paired_count(x: Column, y: Column) -> Column:
-    """The number of rows in which both values are present."""
-    return F.count_if(x.isNotNull() & y.isNotNull())
+def missing(value: str) -> str:
+    """The number of rows in which the value is null."""
+    return f"(count(*) - count({value}))"
 
 
-def pearson(x: Column, y: Column) -> Column:
+def pearson(x: str, y: str) -> str:
     """Pearson's r over the rows in which both values are present; null if either is constant.
 
     Spark's own ``corr`` raises a division by zero on a constant column in ANSI mode.
     """
-    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(_varies(x) & _varies(y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+    x, y = f"nvl2({y}, {x}, NULL)", f"nvl2({x}, {y}, NULL)"
+    r = correlation_of(f"covar_pop({x}, {y})", f"var_pop({x})", f"var_pop({y})")
+    return f"CASE WHEN {_varies(x)} AND {_varies(y)} THEN {r} END"
+
+
+def correlation_of(covariance: str, variance_x: str, variance_y: str) -> str:
+    """Pearson's r from positive variances, kept within -1..1 in spite of rounding."""
+    return f"greatest(-1D, least(1D, {covariance} / sqrt({variance_x} * {variance_y})))"
+
+
+def spread(value: str) -> dict[str, str]:
+    """Mean, sample standard deviation and extremes, by their column names."""
+    return {
+        "mean": f"avg({value})",
+        "stddev": stddev(value),
+        "min_value": f"min({value})",
+        "max_value": f"max({value})",
+    }
+
+
+def mean_parts(**values: str) -> dict[str, str]:
+    """The sum and the count of each named value, which unlike its mean can be added up."""
+    sums = {f"{name}_sum": f"sum(double({value}))" for name, value in values.items()}
+    return sums | {f"{name}_n": f"count({value})" for name, value in values.items()}
 
 
-def strongest_first(correlation: str = "correlation", decimals: int = _RANKING_DECIMALS) -> Column:
-    """Sort order by absolute correlation, descending, with undefined ones last."""
-    return F.round(F.abs(correlation), decimals).desc_nulls_last()
+def means(*names: str) -> dict[str, str]:
+    """``avg_<name>`` for each name, from its ``mean_parts``."""
+    return {f"avg_{name}": f"try_divide({name}_sum, {name}_n)" for name in names}
 
 
-def percentage(part: Column | str, whole: Column | str) -> Column:
+def percentage(part: str, whole: str) -> str:
     """100 times part over whole; null if the whole is 0."""
-    return F.try_divide(100.0 * (F.col(part) if isinstance(part, str) else part), whole)
+    return f"try_divide(100D * ({part}), {whole})"
 
 
-def share_or_zero(part: Column, whole: Column) -> Column:
+def share_or_zero(part: str, whole: str) -> str:
     """Part over whole, taking 0/0 as 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return f"coalesce(try_divide({part}, {whole}), 0D)"
 
 
-def _varies(value: Column) -> Column:
-    return F.min(value) < F.max(value)
+def _varies(value: str) -> str:
+    return f"min({value}) < max({value})"

@@ -1,40 +1,36 @@
 """One spelling for each warehouse, mode and importance. Only spaces (U+0020) are trimmed."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from quayside.functions.sql import literal
 from quayside.rules import MODE_SPELLINGS
 from quayside.schema import IMPORTANCE, MODE, WAREHOUSE
 
 
-def unified_warehouse(column: Column | str = WAREHOUSE) -> Column:
+def unified_warehouse(text: str = WAREHOUSE) -> str:
     """The warehouse block, trimmed and in upper case."""
-    return F.upper(F.trim(column))
+    return f"upper(trim({text}))"
 
 
-def unified_mode(column: Column | str = MODE) -> Column:
+def unified_mode(text: str = MODE) -> str:
     """The known mode that a spelling stands for, or else the text trimmed and in upper case."""
-    modes = [
-        F.lit(text)
+    modes = ", ".join(
+        f"{literal(spelling)}, {literal(mode)}"
         for mode, spellings in MODE_SPELLINGS.items()
         for spelling in spellings
-        for text in (spelling, mode)
-    ]
-    trimmed = F.trim(column)
-    return F.coalesce(F.try_element_at(F.create_map(*modes), F.lower(trimmed)), F.upper(trimmed))
+    )
+    return f"coalesce(try_element_at(map({modes}), lower(trim({text}))), upper(trim({text})))"
 
 
-def unified_importance(column: Column | str = IMPORTANCE) -> Column:
+def unified_importance(text: str = IMPORTANCE) -> str:
     """The product importance, trimmed and in lower case."""
-    return F.lower(F.trim(column))
+    return f"lower(trim({text}))"
 
 
-def route(warehouse: Column | str = WAREHOUSE, mode: Column | str = MODE) -> Column:
+def route(warehouse: str = WAREHOUSE, mode: str = MODE) -> str:
     """Warehouse and mode joined by an underscore; a missing part is left out."""
-    return F.concat_ws("_", warehouse, mode)
+    return f"concat_ws('_', {warehouse}, {mode})"
 
 
-def unified_route() -> Column:
+def unified_route() -> str:
     """The route of a raw shipment, after unifying the spelling of both parts."""
     return route(unified_warehouse(), unified_mode())
 

@@ -1,0 +1,53 @@
+"""Putting Spark SQL text together safely."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Scalar = str | int | float | None
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever dots or spaces it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def identifiers(names: Iterable[str]) -> str:
+    """Column names as a comma-separated list of identifiers."""
+    return ", ".join(map(quoted, names))
+
+
+def literal(value: Scalar) -> str:
+    """A constant. Floats become doubles, where SQL would read them as decimals."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"double('{value}')" if isinstance(value, float) else f"({value})"
+
+
+def literals(values: Iterable[Scalar]) -> str:
+    """Constants as a comma-separated list."""
+    return ", ".join(map(literal, values))
+
+
+def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """The result of the first (condition, result) branch whose condition holds."""
+    tests = " ".join(f"WHEN {condition} THEN {result}" for condition, result in branches)
+    return f"CASE {tests} ELSE {otherwise} END" if tests else otherwise
+
+
+def struct(fields: Mapping[str, str]) -> str:
+    """A struct of the formulas, each under its name."""
+    return f"struct({', '.join(f'{text} AS {quoted(name)}' for name, text in fields.items())})"
+
+
+def rows(records: Iterable[Mapping[str, str]]) -> str:
+    """An array of like structs, which ``inline`` turns into rows."""
+    return f"array({', '.join(map(struct, records))})"
+
+
+def named(**formulas: str) -> list[Column]:
+    """The formulas as columns for ``select`` or ``agg``, each under its name."""
+    return [F.expr(f"{text} AS {quoted(name)}") for name, text in formulas.items()]

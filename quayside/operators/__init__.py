@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks that know nothing about paths."""
+"""Building blocks from DataFrames to DataFrames, or to the few numbers that steer the next step."""

@@ -1,16 +1,18 @@
 """Choosing, naming and reshaping columns."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructType
 
+from quayside.functions import sql
 from quayside.functions.derived import ATTRIBUTES
-from quayside.schema import EXPORT_HEADERS, ID, OUTCOME, SHORT_NAMES
+from quayside.schema import EXPORT_HEADERS, SHORT_NAMES
 
 
 def with_clean_names(frame: DataFrame) -> DataFrame:
@@ -28,12 +30,15 @@ def with_short_names(frame: DataFrame) -> DataFrame:
     return _renamed(frame, SHORT_NAMES)
 
 
+def with_formulas(frame: DataFrame, /, **formulas: str) -> DataFrame:
+    """Add or replace columns, all computed from the frame as it is."""
+    return frame.withColumns({name: F.expr(text) for name, text in formulas.items()})
+
+
 def with_attributes(frame: DataFrame, names: Iterable[str] = tuple(ATTRIBUTES)) -> DataFrame:
     """Add the named derived attributes, skipping any whose input columns are absent."""
-    available = set(frame.columns)
-    return frame.withColumns(
-        {name: ATTRIBUTES[name].column() for name in names if available >= {*ATTRIBUTES[name].inputs}}
-    )
+    possible = [name for name in names if ATTRIBUTES[name].inputs.issubset(frame.columns)]
+    return with_formulas(frame, **{name: ATTRIBUTES[name].formula for name in possible})
 
 
 def present(frame: DataFrame, columns: Iterable[str]) -> list[str]:
@@ -52,48 +57,47 @@ def text_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
 
 
-def feature_columns(frame: DataFrame) -> list[str]:
-    """Every column but the id and the outcome."""
-    return frame.drop(ID, OUTCOME).columns
-
-
 def nan_as_null(frame: DataFrame) -> DataFrame:
     """Turn NaN into null in floating-point columns, so that both count as missing."""
     floating = [f.name for f in frame.schema if isinstance(f.dataType, FloatType | DoubleType)]
-    return frame.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floating})
+    numbers = {name: f"if(isnan({sql.quoted(name)}), NULL, {sql.quoted(name)})" for name in floating}
+    return with_formulas(frame, **numbers) if numbers else frame
 
 
-def value_counts(frame: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
+def value_counts(frame: DataFrame, columns: Sequence[str], **totals: str) -> DataFrame:
     """Count the values of several like-typed columns in one scan; null is a value too.
 
     Returns ``column_name``, ``value``, ``n`` and any further aggregates given by name.
     """
-    values = frame.select("*", *[F.col(name).alias(f"_{name}") for name in columns])
-    long = values.unpivot(
-        frame.columns, [F.col(f"_{name}").alias(name) for name in columns], "column_name", "value"
+    values = f"posexplode(array({sql.identifiers(columns)})) AS (_column, _value)"
+    counts = (
+        frame.selectExpr("*", values)
+        .groupBy("_column", "_value")
+        .agg(*sql.named(n="count(*)", **totals))
     )
-    return long.groupBy("column_name", "value").agg(F.count("*").alias("n"), *named(totals))
+    column_name = f"array({sql.literals(columns)})[_column] AS column_name"
+    return counts.selectExpr(column_name, "_value AS value", "n", *totals)
 
 
 def per_column(
     frame: DataFrame,
     columns: Sequence[str],
-    measures: Callable[[str], Mapping[str, Column]],
+    measures: Callable[[str], Mapping[str, str]],
     label: str = "variable",
-    by: Sequence[Column | str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Aggregate several columns alike in one scan, giving a row per column and group.
 
-    Without ``by``, every column gets its row even if the frame is empty.
+    ``measures`` gives the named aggregates for one column name. Without ``by``, every column gets
+    its row even if the frame is empty.
     """
-    rows = [F.struct(F.lit(name).alias(label), *named(measures(name))) for name in columns]
-    wide = frame.groupBy(*by).agg(F.array(*rows).alias("_rows"))
-    return wide.select("*", F.inline("_rows")).drop("_rows")
+    rows = sql.rows({label: sql.literal(name), **measures(name)} for name in columns)
+    return frame.groupBy(*by).agg(*sql.named(_rows=rows)).selectExpr(*by, "inline(_rows)")
 
 
-def named(expressions: Mapping[str, Column]) -> list[Column]:
-    """The expressions, each under its name."""
-    return [expression.alias(name) for name, expression in expressions.items()]
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matching columns by name; a column that one lacks is null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def short_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -106,4 +110,5 @@ def short_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 
 def _renamed(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    return frame.toDF(*[names.get(name, name) for name in frame.columns])
+    renamed = [names.get(name, name) for name in frame.columns]
+    return frame if renamed == frame.columns else frame.toDF(*renamed)

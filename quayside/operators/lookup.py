@@ -1,14 +1,16 @@
 """Left joins to a lookup table that stay balanced when one key holds much of the data."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-# At most this many keys can each hold more than that fraction of the rows.
+from quayside.functions.sql import identifiers, literals, quoted
+from quayside.operators.columns import text_columns, with_formulas
+
+BROADCAST_BYTES = 32 * 2**20
+
+# No more keys than this can each hold over a thousandth of the rows.
 _HOT_KEYS = 1000
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
@@ -20,43 +22,36 @@ def join_lookup(
     """Give every row the other columns of the lookup row with its key; null matches null.
 
     ``lookup`` has one row per key and should be stored or checkpointed, as it is measured before
-    it is joined, unless its size is given. It is broadcast if it fits the session's
-    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled, and the rows of
-    each frequent key are spread over all tasks.
+    it is joined, unless its size is given. It is broadcast if it fits ``BROADCAST_BYTES``.
+    Otherwise both sides are shuffled, and the rows of each frequent key are spread over all tasks.
     """
     if lookup_bytes is None:
-        lookup_bytes = lookup.agg(size_in_bytes(lookup)).first()[0]
-    columns = [*rows.columns, *[name for name in lookup.columns if name not in on]]
-    if lookup_bytes <= _broadcast_limit(rows.sparkSession):
-        return _left_join(rows, F.broadcast(lookup), on).select(*columns)
+        lookup_bytes = lookup.selectExpr(size_in_bytes(lookup)).first()[0]
+    if lookup_bytes <= BROADCAST_BYTES:
+        return _left_join(rows, F.broadcast(lookup), on)
 
-    hot = F.xxhash64(*on).isin(_frequent_key_hashes(rows, on))
+    key = f"xxhash64({identifiers(on)})"
+    hot = f"{key} IN ({literals([*_frequent_keys(rows, key), None])})"
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The input partition is a salt that differs between copies of a row yet survives a retry.
-    rows = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(hot, salts - 1).otherwise(0)
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return _left_join(rows, lookup.hint("merge"), [*on, "_salt"]).select(*columns)
+    rows = with_formulas(rows, _salt=f"if({hot}, spark_partition_id() % {salts}, 0)")
+    lookup = with_formulas(lookup, _salt=f"explode(sequence(0, if({hot}, {salts - 1}, 0)))")
+    return _left_join(rows, lookup.hint("merge"), [*on, "_salt"]).drop("_salt")
 
 
-def size_in_bytes(frame: DataFrame) -> Column:
+def size_in_bytes(frame: DataFrame) -> str:
     """An aggregate that estimates, generously, the memory of a hash table of the frame's rows."""
-    text = [f.name for f in frame.schema if isinstance(f.dataType, StringType)]
     fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in text), F.lit(fixed))
-    return F.zeroifnull(F.sum(row_bytes))
+    text = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(frame)]
+    return f"coalesce(sum({' + '.join([f'{fixed}L', *text])}), 0)"
 
 
-def _frequent_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    counts = rows.groupBy(F.xxhash64(*on).alias("key")).count().filter(F.col("count") > 1)
+def _frequent_keys(rows: DataFrame, key: str) -> list[int]:
+    counts = rows.selectExpr(f"{key} AS key").groupBy("key").count().filter("count > 1")
     return [row.key for row in counts.orderBy(F.desc("count"), "key").take(_HOT_KEYS)]
 
 
 def _left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    lookup = lookup.withColumnsRenamed({name: f"_key_{name}" for name in on})
-    same_key = reduce(operator.and_, [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in on])
-    return rows.join(lookup, same_key, "left")
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    keys = {name: f"_key{index}" for index, name in enumerate(on)}
+    same_key = " AND ".join(f"{quoted(name)} <=> {key}" for name, key in keys.items())
+    return rows.join(lookup.withColumnsRenamed(keys), F.expr(same_key), "left").drop(*keys.values())

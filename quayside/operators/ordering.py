@@ -9,57 +9,66 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.sql import identifiers, named
+from quayside.operators.columns import with_formulas
 from quayside.workspace import checkpoint
 
-_RANGE = "_range"
+Order = Sequence[Column | str]
+
+# The most rows that are left to a plain window.
+WINDOW_ROWS = 200_000
 
 
 def with_running_totals(
-    frame: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    amounts: Mapping[str, Column],
+    frame: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, str]
 ) -> DataFrame:
     """Add, for each named amount, its sum up to and including the row, and ``<name>_total``.
 
     Both sums are within the row's group. ``order`` should leave no ties, as equal rows share a
     range and are summed in no particular order.
     """
-    ranges = frame.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
-    # Range limits come from a sample, so both readers below must see the same cut.
-    ranges = checkpoint(ranges)
-
-    group = Window.partitionBy(*by)
-    earlier_ranges = group.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    sums = ranges.groupBy(*by, _RANGE).agg(*[F.sum(v).alias(name) for name, v in amounts.items()])
-    offsets = sums.select(
-        F.struct(*by, _RANGE).alias("_cell"),
-        *[F.sum(name).over(earlier_ranges).alias(f"_before_{name}") for name in amounts],
-        *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
-    )
+    cell = f"struct({', '.join([*by, 'spark_partition_id() AS _range'])})"
+    # Spark picks the range limits anew in every run, and both readers below must see the same cut.
+    ranges = checkpoint(with_formulas(frame.repartitionByRange(*by, *order), _cell=cell))
 
-    so_far = (
-        Window.partitionBy("_cell")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = f"PARTITION BY {', '.join(f'_cell.{name}' for name in by)}"
+    earlier = f"{group} ORDER BY _cell._range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    offsets = (
+        ranges.groupBy("_cell")
+        .agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))
+        .selectExpr(
+            "_cell",
+            *[f"coalesce(sum({name}) OVER ({earlier}), 0) AS _before_{name}" for name in amounts],
+            *[f"sum({name}) OVER ({group}) AS {name}_total" for name in amounts],
+        )
     )
-    running = [
-        (F.sum(amount).over(so_far) + F.zeroifnull(f"_before_{name}")).alias(name)
+
+    so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        name: F.expr(f"sum({amount})").over(so_far) + F.col(f"_before_{name}")
         for name, amount in amounts.items()
-    ]
-    cells = ranges.withColumn("_cell", F.struct(*by, _RANGE)).join(offsets, "_cell")
-    return cells.select(*frame.columns, *running, *[f"{name}_total" for name in amounts])
+    }
+    totals = ranges.join(offsets, "_cell").withColumns(running)
+    return totals.drop("_cell", *[f"_before_{name}" for name in amounts])
 
 
-def with_position(
-    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "position"
-) -> DataFrame:
-    """Number each group's rows from 1, however many there are."""
-    numbered = with_running_totals(frame, by, order, {name: F.lit(1)})
-    return numbered.select(*frame.columns, F.col(name).cast("int"))
+def with_positions(frame: DataFrame, by: Sequence[str], rows: int, **orders: Order) -> DataFrame:
+    """Number each group's rows from 1 in each named order; ``rows`` is the frame's row count."""
+    for name, order in orders.items():
+        if rows <= WINDOW_ROWS:
+            group = Window.partitionBy(*by).orderBy(*order)
+            frame = frame.withColumn(name, F.row_number().over(group))
+        else:
+            counted = with_running_totals(frame, by, order, {name: "1"}).drop(f"{name}_total")
+            frame = with_formulas(counted, **{name: f"int({name})"})
+    return frame
+
+
+def ranked(short_table: DataFrame, order: str) -> DataFrame:
+    """Add ``position`` by an SQL sort order to a table with a row per column or pair of columns."""
+    return short_table.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS position")
 
 
-def ranked(short_table: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``position`` to a table with a row per column or feature, which one task can sort."""
-    ordered = short_table.coalesce(1).sortWithinPartitions(*order)
-    return ordered.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
+def first_by(order: Sequence[str], *columns: str) -> str:
+    """An aggregate for a struct with the columns of the row that is lowest in ``order``."""
+    return f"min_by(struct({identifiers(columns)}), struct({', '.join(order)}))"

@@ -1,39 +1,38 @@
 """Exact and estimated quantiles of whole columns.
 
 Spark's exact percentiles gather every distinct value in one task. Here one scan builds a
-histogram with a fixed number of buckets, in which small whole numbers each have their own, and
-only the buckets around the wanted ranks are fetched. A bucket that holds several values is cut
-finer by a further scan, which ordinary shipment data never needs.
+histogram with a fixed number of buckets, one for each whole number up to ``_EDGE`` either side of
+zero, and only the buckets at the wanted ranks are fetched. If such a bucket holds several values,
+which ordinary shipment data never causes, these are sorted across the cluster.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import IntegralType
 
-from quayside.operators.columns import nan_as_null, per_column
+from quayside.functions import sql
+from quayside.functions.measures import missing
+from quayside.operators.columns import nan_as_null, per_column, value_counts
+from quayside.operators.ordering import with_running_totals
 
 Number = int | float
 QUARTILES = (0.25, 0.5, 0.75)
 
-_BUCKET_WIDTH = 2**15
-_INT_LIMIT = 2**31
+_EDGE = 2**16
 # Sketches are built this much finer than the rank error that they must keep.
 _SKETCH_MARGIN = 10
 
 
 @dataclass(frozen=True)
 class Quantiles:
-    """A column's counts and, by probability, its quantiles; these are None without values."""
+    """A column's counts, and its quantiles in the order asked for: all None without values."""
 
     present: int
     missing: int
-    at: dict[float, Number | None]
+    values: tuple[Number | None, ...]
 
 
 def quantiles(
@@ -41,142 +40,102 @@ def quantiles(
     columns: Sequence[str],
     probabilities: Sequence[float],
     rank_error: float | None = None,
-    weight: str | None = None,
 ) -> dict[str, Quantiles]:
     """Quantile p of each column: the ceil(p * n)-th smallest of its n values.
 
     With a ``rank_error`` the result is a value within that share of n from the exact rank.
-    ``weight`` names a column that says how many rows each row stands for.
     """
     if not columns:
         return {}
     if rank_error is not None:
-        if weight is not None:
-            raise ValueError("estimated quantiles cannot be weighted")
         return _estimated(frame, columns, probabilities, rank_error)
-    return {
-        name: Quantiles(
-            histogram.present,
-            histogram.missing,
-            {p: histogram.value_at(Fraction(str(p)) * histogram.present) for p in probabilities},
-        )
-        for name, histogram in _histograms(frame, columns, probabilities, weight).items()
-    }
+    return _at_ranks(frame, columns, [f"greatest(ceil({p}BD * present), 1)" for p in probabilities])
 
 
 def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The middle value of each column, or the mean of its two middle values."""
-    middles = {
-        name: (h.value_at(Fraction(h.present, 2)), h.value_at(h.present // 2 + 1))
-        for name, h in _histograms(frame, columns, [0.5], None).items()
-    }
-    return {name: None if a is None else (a + b) / 2 for name, (a, b) in middles.items()}
+    middles = _at_ranks(frame, columns, ["(present + 1) div 2", "present div 2 + 1"])
+    return {name: sum(m.values) / 2 if m.present else None for name, m in middles.items()}
 
 
-def quantile_sketch(value: Column, probabilities: Sequence[float], rank_error: float) -> Column:
+def quantile_sketch(value: str, probabilities: Sequence[float], rank_error: float) -> str:
     """An aggregate for the array of quantiles, each a value within ``rank_error`` of its rank."""
     if not 0 < rank_error < 1:
         raise ValueError(f"the rank error must lie between 0 and 1, not {rank_error}")
-    # One parsed literal, as a long list would cost a call into the JVM per element.
-    wanted = F.expr(f"array({', '.join(f'{float(p)!r}d' for p in probabilities)})")
-    return F.percentile_approx(value, wanted, math.ceil(_SKETCH_MARGIN / rank_error))
+    accuracy = math.ceil(_SKETCH_MARGIN / rank_error)
+    wanted = ", ".join(f"{p}D" for p in probabilities)
+    return f"percentile_approx({value}, array({wanted}), {accuracy})"
 
 
-@dataclass(frozen=True)
-class _Histogram:
-    """The fetched buckets of one column: ``low``, ``high``, ``n`` and the values ``before``."""
-
-    frame: DataFrame
-    column: str
-    weight: str | None
-    buckets: list[Row]
-
-    @property
-    def present(self) -> int:
-        return self.buckets[0].present if self.buckets else 0
-
-    @property
-    def missing(self) -> int:
-        return sum(bucket.n for bucket in self.buckets if bucket.low is None)
-
-    def value_at(self, rank: Fraction | int) -> Number | None:
-        if not self.present:
-            return None
-        rank = max(1, math.ceil(rank))
-        bucket = next(
-            b for b in self.buckets if b.low is not None and b.before < rank <= b.before + b.n
+def _at_ranks(frame: DataFrame, columns: Sequence[str], ranks: list[str]) -> dict[str, Quantiles]:
+    """Each column's values at ranks that are formulas of its value count, ``present``."""
+    bucket = sql.case(
+        [(f"value < -{_EDGE}", f"-{_EDGE}"), (f"value > {_EDGE}", f"{_EDGE}")], "floor(value)"
+    )
+    histogram = (
+        nan_as_null(frame)
+        .selectExpr(f"posexplode(array({sql.identifiers(columns)})) AS (variable, value)")
+        .groupBy("variable", *sql.named(bucket=bucket))
+        .agg(*sql.named(low="min(value)", high="max(value)", n="count(*)"))
+        .selectExpr(
+            "*",
+            "sum(nvl2(low, n, 0)) OVER (PARTITION BY variable ORDER BY bucket) - n AS before",
+            "sum(nvl2(low, n, 0)) OVER (PARTITION BY variable) AS present",
         )
-        if bucket.low == bucket.high:
-            whole = isinstance(self.frame.schema[self.column].dataType, IntegralType)
-            return int(bucket.low) if whole else bucket.low
-        rank -= bucket.before
-        inside = self.frame.filter(F.col(self.column).between(bucket.low, bucket.high))
-        cut = _equal_width_bucket(bucket.low, bucket.high)
-        finer = _histograms(inside, [self.column], [rank / bucket.n], self.weight, cut)
-        return finer[self.column].value_at(rank)
-
-
-def _histograms(
-    frame: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    weight: str | None,
-    bucket: Column | None = None,
-) -> dict[str, _Histogram]:
-    rows = frame.select(*columns, (F.col(weight) if weight else F.lit(1)).alias("_rows"))
-    buckets = (
-        nan_as_null(rows)
-        .unpivot("_rows", list(columns), "variable", "value")
-        .groupBy("variable", (_first_bucket() if bucket is None else bucket).alias("bucket"))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("_rows").alias("n"))
     )
-    counted = F.when(F.col("low").isNotNull(), F.col("n")).otherwise(0)
-    variable = Window.partitionBy("variable").orderBy("bucket")
-    everything = variable.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = buckets.withColumns(
-        {"before": F.sum(counted).over(variable) - counted, "present": F.sum(counted).over(everything)}
+    places = ", ".join(f"bigint({rank}) - before" for rank in ranks)
+    wanted = (
+        histogram.selectExpr("*", f"array({places}) AS places")
+        .filter("low IS NULL OR exists(places, place -> place BETWEEN 1 AND n)")
+        .collect()
     )
-    wanted = F.col("low").isNull()
-    for p in probabilities:
-        offset = p * F.col("present") - F.col("before")
-        wanted |= offset.between(-1, F.col("n") + 1)
-
-    fetched = defaultdict(list)
-    for row in placed.filter(wanted).collect():
-        fetched[row.variable].append(row)
-    return {name: _Histogram(frame, name, weight, fetched[name]) for name in columns}
+    return {
+        name: _resolved(frame, name, [b for b in wanted if b.variable == index], len(ranks))
+        for index, name in enumerate(columns)
+    }
 
 
-def _first_bucket() -> Column:
-    """Unit buckets near zero, wide ones over the rest of 32 bits, and one beyond either end."""
-    value = F.col("value")
-    clamped = F.greatest(F.least(value, F.lit(_INT_LIMIT)), F.lit(-_INT_LIMIT))
-    wide = F.floor(clamped / _BUCKET_WIDTH) * _BUCKET_WIDTH
-    near_zero = (value >= -_BUCKET_WIDTH) & (value < _BUCKET_WIDTH)
-    return F.when(near_zero, F.floor(value)).when(value.isNotNull(), wide)
+def _resolved(frame: DataFrame, column: str, buckets: list[Row], ranks: int) -> Quantiles:
+    """Read a column's quantiles off its null bucket and the buckets that hold a wanted rank."""
+    values = [None] * ranks
+    for bucket in buckets:
+        for index, place in enumerate(bucket.places):
+            if bucket.low is not None and 1 <= place <= bucket.n:
+                values[index] = _value_in_bucket(frame, column, bucket, place)
+    nulls = sum(bucket.n for bucket in buckets if bucket.low is None)
+    return Quantiles(buckets[0].present if buckets else 0, nulls, _typed(frame, column, values))
 
 
-def _equal_width_bucket(low: Number, high: Number) -> Column:
-    """Cut a range evenly. Its ends get buckets of their own, so every cut makes progress."""
-    value = F.col("value")
-    inner = F.floor((value - low) / float(high - low) * _BUCKET_WIDTH)
-    return F.when(value == low, -1).when(value == high, _BUCKET_WIDTH + 1).otherwise(inner)
+def _value_in_bucket(frame: DataFrame, column: str, bucket: Row, place: int) -> Number:
+    if bucket.low == bucket.high:
+        return bucket.low
+    inside = frame.filter(frame[sql.quoted(column)].between(bucket.low, bucket.high))
+    counts = value_counts(inside, [column])
+    running = with_running_totals(counts, ["column_name"], ["value"], {"through": "n"})
+    return running.filter(f"through >= {place}").selectExpr("min(value)").first()[0]
 
 
 def _estimated(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float
 ) -> dict[str, Quantiles]:
-    def sketch(name: str) -> dict[str, Column]:
+    def sketch(name: str) -> dict[str, str]:
+        value = sql.quoted(name)
         return {
-            "present": F.count(name),
-            "missing": F.count("*") - F.count(name),
-            "values": quantile_sketch(F.col(name), probabilities, rank_error),
+            "present": f"count({value})",
+            "missing": missing(value),
+            "estimates": quantile_sketch(value, probabilities, rank_error),
         }
 
     unknown = [None] * len(probabilities)
     return {
         row.variable: Quantiles(
-            row.present, row.missing, dict(zip(probabilities, row["values"] or unknown))
+            row.present, row.missing, _typed(frame, row.variable, row.estimates or unknown)
         )
-        for row in per_column(nan_as_null(frame.select(*columns)), columns, sketch).collect()
+        for row in per_column(nan_as_null(frame), columns, sketch).collect()
     }
+
+
+def _typed(frame: DataFrame, column: str, values: list) -> tuple[Number | None, ...]:
+    """Undo the widening of a whole-number column that was scanned along with fractional ones."""
+    kind = int if isinstance(frame.schema[column].dataType, IntegralType) else float
+    return tuple(None if value is None else kind(value) for value in values)

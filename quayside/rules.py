@@ -68,6 +68,18 @@ FENCE_WIDTH = 1.5
 
 QUALITY_LIMITS = QualityLimits()
 
+# Grades of an absolute correlation: strengths end below their limit, importance levels at it.
+CORRELATION_STRENGTHS = (("Very Weak", 0.1), ("Weak", 0.3), ("Moderate", 0.5), ("Strong", 0.7))
+STRONGEST_CORRELATION = "Very Strong"
+CORRELATION_IMPORTANCE = Bands((("Low", 0.3), ("Medium", 0.5)), rest="High")
+
+# A feature is unrelated to the outcome up to this absolute correlation.
+NEGLIGIBLE_CORRELATION = 0.01
+
+# Of every 10,999 shipments, this many go to training and to testing.
+TRAIN_SIZE = 9999
+TEST_SIZE = 1000
+
 # A shipment is predicted late when its probability is above this.
 DECISION_THRESHOLD = 0.5
 

@@ -79,6 +79,10 @@ SHIPMENT_SCHEMA = StructType(
 )
 SHIPMENT_COLUMNS = tuple(SHIPMENT_SCHEMA.names)
 
+EXPORT_SCHEMA = StructType(
+    [StructField(header, SHIPMENT_SCHEMA[name].dataType) for header, name in EXPORT_HEADERS.items()]
+)
+
 CLEANED_SCHEMA = StructType(
     [
         *SHIPMENT_SCHEMA,

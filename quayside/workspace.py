@@ -6,30 +6,33 @@ Everything that must outlive an executor goes to the shared folder named by the
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
-
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a session on a single JVM may go without the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_single_jvm(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="quayside-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def is_single_jvm(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def application_folder(spark: SparkSession) -> str:
     """Return this Spark application's own part of the shared folder."""
     return f"{shared_folder(spark)}/quayside/{spark.sparkContext.applicationId}"
@@ -46,7 +49,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute an aggregate once and keep it, with its partitioning, for several consumers."""
+    """Compute an aggregate once and keep it in the shared folder for several consumers."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -58,10 +61,9 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def concurrently(
-    spark: SparkSession, actions: Iterable[Callable[[], T]], workers: int = 8
-) -> list[T]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], workers: int = 8) -> list[Any]:
     """Submit independent actions side by side and return their results in order."""
+    shared_folder(spark)
     with ThreadPoolExecutor(workers) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
