@@ -1,5 +1 @@
-"""Row-level and aggregate formulas as Spark SQL text, for ``selectExpr``, ``filter`` or ``expr``.
-
-A formula in text reaches the JVM in one call, where the same one built from ``Column`` operators
-takes several calls per operator. For the wide aggregates here that is seconds of planning time.
-"""
+"""Row-level and aggregate formulas as Spark columns, made of built-in functions only."""

@@ -4,9 +4,9 @@ Spark's CSV reader repairs unclosed quotes and trims numbers without telling. Th
 instead say exactly which lines are bad and why, so it splits lines with these formulas.
 """
 
-from pyspark.sql.types import IntegerType, LongType, StructType
-
-from quayside.functions.sql import case, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, LongType, StructType
 
 # Possessive quantifiers keep matching linear and off the stack on very long lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^,"][^,]*+)?+)'
@@ -21,52 +21,46 @@ _PLAIN_TEXT = '[^,"]*+'
 FIELD_TYPES = ("int", "bigint", "double", "string")
 
 
-def split_fields(line: str, width: int) -> str:
-    """The line's fields, quotes still on; null if a quote is misplaced or left open.
+def split_fields(line: Column, width: int) -> Column:
+    """The texts of the line's fields; null if a quote is misplaced or left open.
 
     A line with quotes is also null unless it has ``width`` fields. Lines without quotes, which
     are nearly all, are split without a regular expression and may have any number of fields.
     """
     well_formed = _matches(line, f"(?:{_FIELD},){{{width - 1}}}{_FIELD}")
-    next_field = literal(rf"\G({_FIELD}),")
-    return case(
-        [
-            (f"""NOT contains({line}, '"')""", f"split({line}, ',')"),
-            (well_formed, f"regexp_extract_all({line} || ',', {next_field}, 1)"),
-        ]
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        well_formed, F.transform(fields, _unquoted)
     )
 
 
-def field_text(field: str) -> str:
-    """The text of a field without its enclosing quotes; null if it is empty."""
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return case(
-        [(f"""{field} IN ('', '""')""", "NULL"), (f"""startswith({field}, '"')""", unquoted)], field
-    )
-
-
-def strict_integer(text: str, data_type: str) -> str:
+def strict_integer(text: Column, data_type: DataType) -> Column:
     """The number if the text is an optional sign and ASCII digits that fit the type, else null."""
-    return case([(_matches(text, _INTEGER), f"try_cast({text} AS {data_type})")])
-
-
-def narrowest_type(text: str) -> str:
-    """The index in ``FIELD_TYPES`` of the first type that fits the text; null for null."""
-    fits = [
-        f"{strict_integer(text, 'int')} IS NOT NULL",
-        f"{strict_integer(text, 'bigint')} IS NOT NULL",
-        _matches(text, _DECIMAL),
-        f"{text} IS NOT NULL",
-    ]
-    return case((condition, str(index)) for index, condition in enumerate(fits))
+    return F.when(_matches(text, _INTEGER), text.try_cast(data_type))
+
+
+def narrowest_type(text: Column) -> Column:
+    """The index in ``FIELD_TYPES`` of the first type that fits the text; null for no text."""
+    return (
+        F.when(text.isNull() | (text == ""), None)
+        .when(~_matches(text, _DECIMAL), FIELD_TYPES.index("string"))
+        .when(text.contains("."), FIELD_TYPES.index("double"))
+        .when(text.try_cast("long").between(-(2**31), 2**31 - 1), FIELD_TYPES.index("int"))
+        .when(text.try_cast("long").isNotNull(), FIELD_TYPES.index("bigint"))
+        .otherwise(FIELD_TYPES.index("double"))
+    )
 
 
-def plainly_valid(line: str, schema: StructType) -> str:
+def plainly_valid(line: Column, schema: StructType) -> Column:
     """A quick test that most good lines pass and no bad line does."""
     fields = [_PLAIN_NUMBERS.get(field.dataType, _PLAIN_TEXT) for field in schema]
     return _matches(line, ",".join(fields))
 
 
-def _matches(text: str, pattern: str) -> str:
-    whole = literal(rf"\A{pattern}\z")
-    return f"({text} RLIKE {whole})"
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

@@ -1,10 +1,15 @@
 """Attributes derived from the columns of one shipment or update."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from quayside import rules
+from quayside.functions.expressions import first_match
 from quayside.functions.spelling import route
-from quayside.functions.sql import case, literal
 from quayside.schema import (
     CALLS,
     COST,
@@ -21,34 +26,44 @@ _SECONDS_PER_DAY = 86_400
 
 
 class Attribute(NamedTuple):
-    """A derived column: the columns that it needs, and its formula."""
+    """A derived column: its formula, and the columns that the formula takes."""
+
+    formula: Callable[..., Column]
+    inputs: tuple[str, ...]
 
-    inputs: set[str]
-    formula: str
+    def column(self) -> Column:
+        """The formula applied to its inputs."""
+        return self.formula(*map(F.col, self.inputs))
 
 
-def band(value: str, bands: rules.Bands) -> str:
+def band(bands: rules.Bands, value: Column) -> Column:
     """The label of the first band whose limit the value does not exceed."""
-    within = [(f"{value} <= {literal(limit)}", literal(label)) for label, limit in bands.limits]
-    return case(within, literal(bands.rest))
+    return first_match(((value <= limit, label) for label, limit in bands.limits), bands.rest)
+
+
+def high_maintenance(calls: Column, importance: Column) -> Column:
+    """1 for an important product that causes many calls, and otherwise 0."""
+    important = importance == rules.HIGH_MAINTENANCE_IMPORTANCE
+    return F.when(important & (calls >= rules.HIGH_MAINTENANCE_CALLS), 1).otherwise(0)
+
+
+def loyalty_score(rating: Column, purchases: Column) -> Column:
+    """Rating times earlier purchases, in 64 bits so that it cannot overflow."""
+    return rating.cast("long") * purchases
 
 
-def utc_date(timestamp: str) -> str:
+def utc_date(timestamp: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
-    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
 ATTRIBUTES = {
-    "cost_per_gram": Attribute({COST, WEIGHT}, f"try_divide({COST}, {WEIGHT})"),
-    "weight_category": Attribute({WEIGHT}, band(WEIGHT, rules.WEIGHT_CATEGORIES)),
-    "weight_band": Attribute({WEIGHT}, band(WEIGHT, rules.WEIGHT_BANDS)),
-    "cost_category": Attribute({COST}, band(COST, rules.COST_CATEGORIES)),
-    "discount_level": Attribute({DISCOUNT}, band(DISCOUNT, rules.DISCOUNT_LEVELS)),
-    "high_maintenance": Attribute(
-        {CALLS, IMPORTANCE},
-        f"if({CALLS} >= {rules.HIGH_MAINTENANCE_CALLS}"
-        f" AND {IMPORTANCE} = {literal(rules.HIGH_MAINTENANCE_IMPORTANCE)}, 1, 0)",
-    ),
-    "route": Attribute({WAREHOUSE, MODE}, route()),
-    "loyalty_score": Attribute({RATING, PURCHASES}, f"bigint({RATING}) * {PURCHASES}"),
+    "cost_per_gram": Attribute(F.try_divide, (COST, WEIGHT)),
+    "weight_category": Attribute(partial(band, rules.WEIGHT_CATEGORIES), (WEIGHT,)),
+    "weight_band": Attribute(partial(band, rules.WEIGHT_BANDS), (WEIGHT,)),
+    "cost_category": Attribute(partial(band, rules.COST_CATEGORIES), (COST,)),
+    "discount_level": Attribute(partial(band, rules.DISCOUNT_LEVELS), (DISCOUNT,)),
+    "high_maintenance": Attribute(high_maintenance, (CALLS, IMPORTANCE)),
+    "route": Attribute(route, (WAREHOUSE, MODE)),
+    "loyalty_score": Attribute(loyalty_score, (RATING, PURCHASES)),
 }

@@ -1,61 +1,73 @@
 """Statistics that give null, never NaN or an error, where they are undefined."""
 
+from collections.abc import Sequence
 
-def stddev(value: str) -> str:
-    """Sample standard deviation; exactly 0 for a constant, however its partial sums merge."""
-    return f"CASE WHEN {_varies(value)} THEN stddev_samp({value}) WHEN count({value}) > 1 THEN 0 END"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def missing(column: str) -> Column:
+    """The number of rows in which the column is null."""
+    return F.count("*") - F.count(column)
 
 
-def missing(value: str) -> str:
-    """The number of rows in which the value is null."""
-    return f"(count(*) - count({value}))"
+def stddev(column: str) -> Column:
+    """Sample standard deviation; exactly 0 for a constant, however its partial sums merge."""
+    return F.when(_varies(column), F.stddev_samp(column)).when(F.count(column) > 1, 0.0)
 
 
-def pearson(x: str, y: str) -> str:
+def pearson(x: str, y: str) -> Column:
     """Pearson's r over the rows in which both values are present; null if either is constant.
 
     Spark's own ``corr`` raises a division by zero on a constant column in ANSI mode.
     """
-    x, y = f"nvl2({y}, {x}, NULL)", f"nvl2({x}, {y}, NULL)"
-    r = correlation_of(f"covar_pop({x}, {y})", f"var_pop({x})", f"var_pop({y})")
-    return f"CASE WHEN {_varies(x)} AND {_varies(y)} THEN {r} END"
+    paired_x, paired_y = F.when(F.isnotnull(y), F.col(x)), F.when(F.isnotnull(x), F.col(y))
+    r = correlation_of(F.covar_pop(x, y), F.var_pop(paired_x), F.var_pop(paired_y))
+    return F.when(_varies(paired_x) & _varies(paired_y), r)
 
 
-def correlation_of(covariance: str, variance_x: str, variance_y: str) -> str:
+def correlation_of(covariance: Column, variance_x: Column, variance_y: Column) -> Column:
     """Pearson's r from positive variances, kept within -1..1 in spite of rounding."""
-    return f"greatest(-1D, least(1D, {covariance} / sqrt({variance_x} * {variance_y})))"
+    r = covariance / F.sqrt(variance_x * variance_y)
+    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
 
 
-def spread(value: str) -> dict[str, str]:
+def spread(column: str) -> dict[str, Column]:
     """Mean, sample standard deviation and extremes, by their column names."""
     return {
-        "mean": f"avg({value})",
-        "stddev": stddev(value),
-        "min_value": f"min({value})",
-        "max_value": f"max({value})",
+        "mean": F.avg(column),
+        "stddev": stddev(column),
+        "min_value": F.min(column),
+        "max_value": F.max(column),
     }
 
 
-def mean_parts(**values: str) -> dict[str, str]:
-    """The sum and the count of each named value, which unlike its mean can be added up."""
-    sums = {f"{name}_sum": f"sum(double({value}))" for name, value in values.items()}
-    return sums | {f"{name}_n": f"count({value})" for name, value in values.items()}
+def mean_parts(*columns: str) -> dict[str, Column]:
+    """The sum and the count of each column, which unlike its mean can be added up."""
+    sums = {f"{name}_sum": F.sum(F.col(name).cast("double")) for name in columns}
+    return sums | {f"{name}_n": F.count(name) for name in columns}
+
+
+def means(*columns: str) -> dict[str, Column]:
+    """``avg_<column>`` for each column, from its ``mean_parts``."""
+    return {f"avg_{name}": F.try_divide(f"{name}_sum", f"{name}_n") for name in columns}
 
 
-def means(*names: str) -> dict[str, str]:
-    """``avg_<name>`` for each name, from its ``mean_parts``."""
-    return {f"avg_{name}": f"try_divide({name}_sum, {name}_n)" for name in names}
+def first_by(order: Sequence[Column | str], *columns: str, among: Column | None = None) -> Column:
+    """An aggregate for a struct with the columns of the row that is lowest in ``order``."""
+    key = F.struct(*order)
+    return F.min_by(F.struct(*columns), key if among is None else F.when(among, key))
 
 
-def percentage(part: str, whole: str) -> str:
+def percentage(part: Column, whole: Column) -> Column:
     """100 times part over whole; null if the whole is 0."""
-    return f"try_divide(100D * ({part}), {whole})"
+    return F.try_divide(100.0 * part, whole)
 
 
-def share_or_zero(part: str, whole: str) -> str:
+def share_or_zero(part: Column, whole: Column) -> Column:
     """Part over whole, taking 0/0 as 0."""
-    return f"coalesce(try_divide({part}, {whole}), 0D)"
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def _varies(value: str) -> str:
-    return f"min({value}) < max({value})"
+def _varies(value: Column | str) -> Column:
+    return F.min(value) < F.max(value)

@@ -1,36 +1,36 @@
 """One spelling for each warehouse, mode and importance. Only spaces (U+0020) are trimmed."""
 
-from quayside.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quayside.functions.expressions import looked_up
 from quayside.rules import MODE_SPELLINGS
 from quayside.schema import IMPORTANCE, MODE, WAREHOUSE
 
 
-def unified_warehouse(text: str = WAREHOUSE) -> str:
+def unified_warehouse(text: str = WAREHOUSE) -> Column:
     """The warehouse block, trimmed and in upper case."""
-    return f"upper(trim({text}))"
+    return F.upper(F.trim(text))
 
 
-def unified_mode(text: str = MODE) -> str:
+def unified_mode(text: str = MODE) -> Column:
     """The known mode that a spelling stands for, or else the text trimmed and in upper case."""
-    modes = ", ".join(
-        f"{literal(spelling)}, {literal(mode)}"
-        for mode, spellings in MODE_SPELLINGS.items()
-        for spelling in spellings
-    )
-    return f"coalesce(try_element_at(map({modes}), lower(trim({text}))), upper(trim({text})))"
+    modes = {spelling: mode for mode, spellings in MODE_SPELLINGS.items() for spelling in spellings}
+    trimmed = F.trim(text)
+    return F.coalesce(looked_up(F.lower(trimmed), modes), F.upper(trimmed))
 
 
-def unified_importance(text: str = IMPORTANCE) -> str:
+def unified_importance(text: str = IMPORTANCE) -> Column:
     """The product importance, trimmed and in lower case."""
-    return f"lower(trim({text}))"
+    return F.lower(F.trim(text))
 
 
-def route(warehouse: str = WAREHOUSE, mode: str = MODE) -> str:
+def route(warehouse: Column, mode: Column) -> Column:
     """Warehouse and mode joined by an underscore; a missing part is left out."""
-    return f"concat_ws('_', {warehouse}, {mode})"
+    return F.concat_ws("_", warehouse, mode)
 
 
-def unified_route() -> str:
+def unified_route() -> Column:
     """The route of a raw shipment, after unifying the spelling of both parts."""
     return route(unified_warehouse(), unified_mode())
 

@@ -1 +1 @@
-"""Feature encoding and the two late-delivery models."""
+"""Feature encoders and the two late-delivery models, trained with Spark's MLlib."""

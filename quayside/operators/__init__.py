@@ -1 +1 @@
-"""Building blocks from DataFrames to DataFrames, or to the few numbers that steer the next step."""
+"""Building blocks from DataFrames to DataFrames, or to a few numbers that steer the next step."""

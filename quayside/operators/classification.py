@@ -6,16 +6,14 @@ is usable if the first lies in 0..1 and the second is 0 or 1. Late is the positi
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayside.functions import sql
+from quayside.functions.expressions import as_rows, named
 from quayside.functions.measures import share_or_zero
-from quayside.rules import DECISION_THRESHOLD
+from quayside.functions.outcomes import has_outcome, has_score, predicts_late, prediction
 from quayside.schema import ID, LATE, ON_TIME, OUTCOME
 
-VALID_SCORE = "(probability >= 0 AND probability <= 1)"
-USABLE = f"({VALID_SCORE} AND {OUTCOME} IN ({ON_TIME}, {LATE}))"
-PREDICTION = f"int(probability > {DECISION_THRESHOLD}D)"
 METRICS = (
     "accuracy",
     "late_precision",
@@ -27,50 +25,63 @@ METRICS = (
 )
 
 # The confusion counts by their (actual, predicted) outcome.
-_CELLS = {"tp": (LATE, LATE), "fp": (ON_TIME, LATE), "fn": (LATE, ON_TIME), "tn": (ON_TIME, ON_TIME)}
-_N = "(tp + fp + fn + tn)"
+CELLS = {"tp": (LATE, LATE), "fp": (ON_TIME, LATE), "fn": (LATE, ON_TIME), "tn": (ON_TIME, ON_TIME)}
+
 _SCORES = ("precision", "recall", "f1")
 # Log loss takes no chance as smaller than this, so that one sure mistake cannot make it infinite.
 _SMALLEST_CHANCE = 1e-15
 
 
+def usable_scores(scores: DataFrame) -> DataFrame:
+    """The rows that have both a valid probability and a known outcome."""
+    return scores.filter(has_score() & has_outcome())
+
+
 def confusion_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the ``skipped`` rows, ``tp``, ``fp``, ``fn``, ``tn``, accuracy and log loss."""
+    """Per group: ``n`` usable and ``skipped`` other rows, the ``CELLS``, accuracy and log loss."""
+    outcome, probability = F.col(OUTCOME), F.col("probability")
+    usable = has_score() & has_outcome()
     cells = {
-        name: f"count_if({VALID_SCORE} AND {OUTCOME} = {actual} AND {PREDICTION} = {predicted})"
-        for name, (actual, predicted) in _CELLS.items()
+        name: F.count_if(usable & (outcome == actual) & (prediction() == predicted))
+        for name, (actual, predicted) in CELLS.items()
     }
-    chance = f"if({OUTCOME} = {LATE}, probability, 1 - probability)"
-    loss = f"avg(if({USABLE}, -ln(greatest({chance}, {_SMALLEST_CHANCE})), NULL))"
-    counts = scores.groupBy(*by).agg(*sql.named(total="count(*)", **cells, log_loss=loss))
-    accuracy = f"try_divide(tp + tn, {_N}) AS accuracy"
-    return counts.selectExpr(*by, f"total - {_N} AS skipped", *cells, accuracy, "log_loss")
+    n = F.count_if(usable)
+    chance = F.when(outcome == LATE, probability).otherwise(1 - probability)
+    loss = -F.ln(F.greatest(chance, F.lit(_SMALLEST_CHANCE)))
+    return scores.groupBy(*by).agg(
+        n.alias("n"),
+        (F.count("*") - n).alias("skipped"),
+        *named(cells),
+        F.try_divide(cells["tp"] + cells["tn"], n).alias("accuracy"),
+        F.avg(F.when(usable, loss)).alias("log_loss"),
+    )
 
 
 def with_metrics(counts: DataFrame) -> DataFrame:
-    """Add ``n`` and the late class's and the weighted precision, recall and F1 to the counts."""
-    scores = _class_scores()
-    metrics = [
-        f"if({_N} > 0, {scores[label][score]}, NULL) AS {prefix}_{score}"
-        for prefix, label in (("late", "late"), ("weighted", "weighted_avg"))
-        for score in _SCORES
-    ]
-    return counts.selectExpr("*", f"{_N} AS n", *metrics)
+    """Add the late class's and the weighted precision, recall and F1 to ``confusion_counts``."""
+    scores, has_rows = _class_scores(), F.col("n") > 0
+    return counts.withColumns(
+        {
+            f"{prefix}_{score}": F.when(has_rows, scores[label][score])
+            for prefix, label in (("late", "late"), ("weighted", "weighted_avg"))
+            for score in _SCORES
+        }
+    )
 
 
-def confusion_cells(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def confusion_cells(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The counts as four rows of ``actual``, ``predicted`` and ``n`` per group with usable rows."""
-    cells = sql.rows(
-        {"actual": str(actual), "predicted": str(predicted), "n": name}
-        for name, (actual, predicted) in _CELLS.items()
+    cells = as_rows(
+        {"actual": F.lit(actual), "predicted": F.lit(predicted), "n": F.col(name)}
+        for name, (actual, predicted) in CELLS.items()
     )
-    return counts.filter(f"{_N} > 0").selectExpr(*by, f"inline({cells})")
+    return counts.filter("n > 0").select(*by, cells)
 
 
-def class_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def class_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support of both classes, and their macro and weighted means."""
-    labels = sql.rows({"label": f"'{label}'", **row} for label, row in _class_scores().items())
-    return counts.filter(f"{_N} > 0").selectExpr(*by, f"inline({labels})")
+    labels = as_rows({"label": F.lit(label), **row} for label, row in _class_scores().items())
+    return counts.filter("n > 0").select(*by, labels)
 
 
 def errors_by_segment(scores: DataFrame, segments: DataFrame) -> DataFrame:
@@ -81,30 +92,27 @@ def errors_by_segment(scores: DataFrame, segments: DataFrame) -> DataFrame:
     """
     keys = [name for name in segments.columns if name != ID]
     per_shipment = (
-        scores.filter(USABLE)
+        usable_scores(scores)
         .groupBy(ID, "model_name")
         .agg(
-            *sql.named(
-                scores="count(*)",
-                false_alarms=f"count_if({PREDICTION} > {OUTCOME})",
-                missed=f"count_if({PREDICTION} < {OUTCOME})",
-                late=f"sum({OUTCOME})",
-                probability="sum(probability)",
-            )
+            F.count("*").alias("n"),
+            F.count_if(prediction() > F.col(OUTCOME)).alias("false_alarms"),
+            F.count_if(prediction() < F.col(OUTCOME)).alias("missed"),
+            F.sum(OUTCOME).alias("late"),
+            F.sum("probability").alias("probability"),
         )
     )
+    n, false_alarms, missed = F.sum("n"), F.sum("false_alarms"), F.sum("missed")
     return (
         per_shipment.join(segments.distinct(), ID, "left")
         .groupBy("model_name", *keys)
         .agg(
-            *sql.named(
-                n="sum(scores)",
-                false_alarms="sum(false_alarms)",
-                missed="sum(missed)",
-                accuracy="sum(scores - false_alarms - missed) / sum(scores)",
-                late_rate="sum(late) / sum(scores)",
-                avg_probability="sum(probability) / sum(scores)",
-            )
+            n.alias("n"),
+            false_alarms.alias("false_alarms"),
+            missed.alias("missed"),
+            ((n - false_alarms - missed) / n).alias("accuracy"),
+            (F.sum("late") / n).alias("late_rate"),
+            (F.sum("probability") / n).alias("avg_probability"),
         )
     )
 
@@ -112,24 +120,49 @@ def errors_by_segment(scores: DataFrame, segments: DataFrame) -> DataFrame:
 def pairwise_agreement(scores: DataFrame) -> DataFrame:
     """Compare each two models on the shipments that both scored, by their highest scores.
 
-    An id has one row per model by the time of the join, however often it was scored.
+    An id has one row per model by the time of the join, however often it was scored, so its
+    matches depend on the number of models alone.
     """
-    best = scores.filter(VALID_SCORE).groupBy(ID, "model_name").max("probability")
+    best = scores.filter(has_score()).groupBy(ID, "model_name").max("probability")
     a, b = (best.toDF(ID, f"model_{side}", side) for side in "ab")
-    a_late, b_late = (f"({side} > {DECISION_THRESHOLD}D)" for side in "ab")
+    a_late, b_late = predicts_late("a"), predicts_late("b")
     return (
         a.join(b, ID)
         .filter("model_a < model_b")
         .groupBy("model_a", "model_b")
         .agg(
-            *sql.named(
-                shared="count(*)",
-                both_late=f"count_if({a_late} AND {b_late})",
-                only_a_late=f"count_if({a_late} AND NOT {b_late})",
-                only_b_late=f"count_if({b_late} AND NOT {a_late})",
-                neither_late=f"count_if(NOT {a_late} AND NOT {b_late})",
-                agreement=f"count_if({a_late} = {b_late}) / count(*)",
-                mean_abs_difference="avg(abs(a - b))",
-            )
+            F.count("*").alias("shared"),
+            F.count_if(a_late & b_late).alias("both_late"),
+            F.count_if(a_late & ~b_late).alias("only_a_late"),
+            F.count_if(~a_late & b_late).alias("only_b_late"),
+            F.count_if(~a_late & ~b_late).alias("neither_late"),
+            (F.count_if(a_late == b_late) / F.count("*")).alias("agreement"),
+            F.avg(F.abs(F.col("a") - F.col("b"))).alias("mean_abs_difference"),
         )
     )
+
+
+def _class_scores() -> dict[str, dict[str, Column]]:
+    """The scores and the support of each class and average, from the confusion counts."""
+    tp, fp, fn, tn, n = map(F.col, (*CELLS, "n"))
+
+    def of_class(correct: Column, wrongly_predicted: Column, missed: Column) -> dict[str, Column]:
+        return {
+            "precision": share_or_zero(correct, correct + wrongly_predicted),
+            "recall": share_or_zero(correct, correct + missed),
+            "f1": share_or_zero(2 * correct, 2 * correct + wrongly_predicted + missed),
+            "support": correct + missed,
+        }
+
+    on_time, late = of_class(tn, fn, fp), of_class(tp, fp, fn)
+    macro = {score: (on_time[score] + late[score]) / 2 for score in _SCORES}
+    weighted = {
+        score: F.try_divide(on_time[score] * on_time["support"] + late[score] * late["support"], n)
+        for score in _SCORES
+    }
+    return {
+        "on_time": on_time,
+        "late": late,
+        "macro_avg": {**macro, "support": n},
+        "weighted_avg": {**weighted, "support": n},
+    }

@@ -3,20 +3,16 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside import rules
-from quayside.functions import sql
+from quayside.functions.expressions import any_of, as_rows, first_match
+from quayside.functions.measures import first_by
 from quayside.functions.spelling import UNIFIERS
-from quayside.operators.columns import (
-    nan_as_null,
-    present,
-    value_counts,
-    with_attributes,
-    with_formulas,
-)
+from quayside.operators.columns import nan_as_null, present, value_counts, with_attributes
 from quayside.operators.outliers import Fence, cascade_fences, within
-from quayside.operators.quantiles import quantiles
+from quayside.operators.quantiles import Number, quantiles
 from quayside.schema import IMPORTANCE, MODE, NUMERICS
 from quayside.workspace import concurrently
 
@@ -28,7 +24,7 @@ class Gap:
     """How many values a column misses, and what fills them; None leaves them missing."""
 
     missing: int
-    fill_value: sql.Scalar
+    fill_value: Number | str | None
 
 
 @dataclass(frozen=True)
@@ -84,25 +80,29 @@ def fill_gaps(frame: DataFrame, gaps: Mapping[str, Gap]) -> DataFrame:
 
 def with_filled_cells(frame: DataFrame, gaps: Mapping[str, Gap]) -> DataFrame:
     """Fill the gaps and count in ``filled_cells`` how many of them each row had."""
-    holes = [f"int({sql.quoted(name)} IS NULL)" for name in _fill_values(frame, gaps)]
-    return fill_gaps(with_formulas(nan_as_null(frame), filled_cells=" + ".join(holes) or "0"), gaps)
+    holes = [F.isnull(name).cast("int") for name in _fill_values(frame, gaps)]
+    return fill_gaps(nan_as_null(frame).withColumn("filled_cells", sum(holes, F.lit(0))), gaps)
 
 
 def unify_spellings(frame: DataFrame) -> DataFrame:
     """Give each warehouse, mode and importance its one spelling."""
-    return with_formulas(frame, **{name: UNIFIERS[name]() for name in present(frame, UNIFIERS)})
+    return frame.withColumns({name: UNIFIERS[name]() for name in present(frame, UNIFIERS)})
 
 
 def spelling_map(frame: DataFrame) -> DataFrame:
     """Each raw spelling with its count, what it becomes, and whether that is a known value."""
     columns = present(frame, UNIFIERS)
-    unified = sql.case((f"column_name = '{name}'", UNIFIERS[name]("value")) for name in columns)
-    known = f"""CASE column_name
-        WHEN '{MODE}' THEN clean_value IN ({sql.literals(rules.MODE_SPELLINGS)})
-        WHEN '{IMPORTANCE}' THEN clean_value IN ({sql.literals(rules.IMPORTANCE_LEVELS)})
-        ELSE clean_value <> '' END"""
-    return with_formulas(value_counts(frame, columns), clean_value=unified).selectExpr(
-        "column_name", "value AS raw_value", "clean_value", f"{known} IS TRUE AS recognised", "n"
+    column, clean_value = F.col("column_name"), F.col("clean_value")
+    unified = first_match((column == name, UNIFIERS[name]("value")) for name in columns)
+    recognised = (
+        F.when(clean_value.isNull(), False)
+        .when(column == MODE, clean_value.isin(*rules.MODE_SPELLINGS))
+        .when(column == IMPORTANCE, clean_value.isin(*rules.IMPORTANCE_LEVELS))
+        .otherwise(clean_value != "")
+    )
+    spellings = value_counts(frame, columns).withColumn("clean_value", unified)
+    return spellings.select(
+        column, F.col("value").alias("raw_value"), clean_value, recognised.alias("recognised"), "n"
     )
 
 
@@ -111,14 +111,11 @@ def repair_ranges(
 ) -> DataFrame:
     """Replace each value beyond its column's limits by the column's default; nulls stay."""
     repairs = {
-        rule.column: sql.case(
-            [(broken, sql.literal(rule.default)) for broken in _violations(rule).values()],
-            sql.quoted(rule.column),
-        )
+        rule.column: F.when(_breaks(rule), rule.default).otherwise(F.col(rule.column))
         for rule in range_rules
         if rule.column in frame.columns
     }
-    return with_formulas(frame, **repairs)
+    return frame.withColumns(repairs)
 
 
 def range_violations(
@@ -126,33 +123,35 @@ def range_violations(
 ) -> DataFrame:
     """A row for each value that ``repair_ranges`` replaces, with the ``key`` of its row."""
     checked = [rule for rule in range_rules if rule.column in frame.columns]
-    findings = sql.rows(
+    if not checked:
+        raise ValueError("no range rule applies to these columns")
+    findings = as_rows(
         {
-            "column_name": sql.literal(rule.column),
-            "found": sql.quoted(rule.column),
-            "violation": sql.case((test, f"'{kind}'") for kind, test in _violations(rule).items()),
-            "replacement": sql.literal(rule.default),
+            "column_name": F.lit(rule.column),
+            "found": F.col(rule.column),
+            "violation": first_match(_violations(rule)),
+            "replacement": F.lit(rule.default),
         }
         for rule in checked
     )
-    any_broken = " OR ".join(test for rule in checked for test in _violations(rule).values())
-    return (
-        frame.filter(any_broken or "false")
-        .selectExpr(key, f"inline({findings})")
-        .filter("violation IS NOT NULL")
-    )
+    broken = frame.filter(any_of(map(_breaks, checked)))
+    return broken.select(key, findings).filter("violation IS NOT NULL")
 
 
-def _violations(rule: rules.RangeRule) -> dict[str, str]:
-    limits = {"below_min": ("<", rule.minimum), "above_max": (">", rule.maximum)}
-    return {
-        kind: f"{sql.quoted(rule.column)} {beyond} {sql.literal(limit)}"
-        for kind, (beyond, limit) in limits.items()
-        if limit is not None
-    }
+def _violations(rule: rules.RangeRule) -> list[tuple[Column, str]]:
+    value, violations = F.col(rule.column), []
+    if rule.minimum is not None:
+        violations.append((value < rule.minimum, "below_min"))
+    if rule.maximum is not None:
+        violations.append((value > rule.maximum, "above_max"))
+    return violations
+
+
+def _breaks(rule: rules.RangeRule) -> Column:
+    return any_of(condition for condition, _ in _violations(rule))
 
 
-def _fill_values(frame: DataFrame, gaps: Mapping[str, Gap]) -> dict[str, sql.Scalar]:
+def _fill_values(frame: DataFrame, gaps: Mapping[str, Gap]) -> dict[str, Number | str]:
     values = {name: gaps[name].fill_value for name in present(frame, gaps)}
     return {name: value for name, value in values.items() if value is not None}
 
@@ -161,15 +160,13 @@ def _category_gaps(frame: DataFrame, columns: Sequence[str]) -> dict[str, Gap]:
     gaps = {name: Gap(0, rules.UNKNOWN_CATEGORY) for name in columns}
     if not columns:
         return gaps
-    commonest = "min_by(value, struct(value IS NULL, -n, value))"
+    commonest = first_by([-F.col("n"), "value"], "value", among=F.isnotnull("value"))["value"]
     found = (
         value_counts(frame, columns)
         .groupBy("column_name")
         .agg(
-            *sql.named(
-                missing="sum(nvl2(value, 0, n))",
-                fill_value=f"nvl({commonest}, {sql.literal(rules.UNKNOWN_CATEGORY)})",
-            )
+            F.sum(F.when(F.isnull("value"), F.col("n")).otherwise(0)).alias("missing"),
+            F.coalesce(commonest, F.lit(rules.UNKNOWN_CATEGORY)).alias("fill_value"),
         )
     )
     return gaps | {row.column_name: Gap(row.missing, row.fill_value) for row in found.collect()}

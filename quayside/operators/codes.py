@@ -6,14 +6,14 @@ the number of their values has no bound.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions import sql
-from quayside.operators.columns import present, value_counts, with_formulas
+from quayside.functions.expressions import looked_up
+from quayside.operators.columns import present, value_counts
 from quayside.operators.lookup import join_lookup, size_in_bytes
 from quayside.operators.ordering import with_positions
 from quayside.sources import files
@@ -33,13 +33,16 @@ class CodeBook:
     defaults: Mapping[str, int | float]
     size_bytes: int
 
-    def encode(self, frame: DataFrame) -> DataFrame:
-        """Add ``<column>_code`` for each coded column that the frame has."""
+    def encode(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Add ``<column>_code`` for each coded column that the frame has.
+
+        A book may hold different codes for different groups of rows, whose keys are then ``by``.
+        """
         columns = present(frame, self.defaults)
         for name in columns:
-            book = self.entries.filter(f"column_name = {sql.literal(name)}")
-            lookup = book.select("value", "code").toDF(name, f"{name}_code")
-            frame = join_lookup(frame, lookup, [name], self.size_bytes)
+            book = self.entries.filter(F.col("column_name") == name)
+            lookup = book.select(*by, "value", "code").toDF(*by, name, f"{name}_code")
+            frame = join_lookup(frame, lookup, [*by, name], self.size_bytes)
         defaults = {f"{name}_code": self.defaults[name] for name in columns}
         return frame.fillna(defaults) if defaults else frame
 
@@ -54,7 +57,7 @@ class CodeBook:
         files.write_json(self.entries.sparkSession, f"{folder}/codes.json", facts)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "CodeBook":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a stored book."""
         facts = files.read_json(spark, f"{folder}/codes.json")
         reader = spark.read.schema(StructType.fromJson(facts.pop("schema")))
@@ -64,8 +67,9 @@ class CodeBook:
 def code_book(frame: DataFrame, columns: Sequence[str], coding: Coding) -> CodeBook:
     """Learn one coding of the columns. Unseen values are coded like null; see ``code_table``."""
     vocabulary = _Vocabulary.of(frame, columns)
-    entries = vocabulary.coded(coding).selectExpr("column_name", "value", f"{coding}_code AS code")
-    return CodeBook(checkpoint(entries), vocabulary.null_codes(coding), vocabulary.size_bytes)
+    code = F.col(f"{coding}_code").alias("code")
+    entries = checkpoint(vocabulary.coded(coding).select("column_name", "value", code))
+    return CodeBook(entries, vocabulary.null_codes(coding), vocabulary.size_bytes)
 
 
 def code_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,10 +90,10 @@ class _Vocabulary:
     size_bytes: int
 
     @classmethod
-    def of(cls, frame: DataFrame, columns: Sequence[str]) -> "_Vocabulary":
+    def of(cls, frame: DataFrame, columns: Sequence[str]) -> Self:
         counts = checkpoint(value_counts(frame, columns))
-        sizes = [f"count(value) FILTER (WHERE column_name = {sql.literal(c)})" for c in columns]
-        size_bytes, *sizes = counts.selectExpr(size_in_bytes(counts), *sizes).first()
+        sizes = [F.count(F.when(F.col("column_name") == name, F.col("value"))) for name in columns]
+        size_bytes, *sizes = counts.select(size_in_bytes(counts), *sizes).first()
         return cls(counts, dict(zip(columns, sizes, strict=True)), size_bytes)
 
     def null_codes(self, coding: Coding) -> dict[str, int]:
@@ -104,8 +108,10 @@ class _Vocabulary:
         numbered = with_positions(
             self.counts, ["column_name"], rows, **{coding: orders[coding] for coding in codings}
         )
-        codes = []
-        for coding in codings:
-            of_null = ", ".join(map(sql.literals, self.null_codes(coding).items()))
-            codes.append(f"nvl2(value, {coding} - 1, map({of_null})[column_name]) AS {coding}_code")
-        return numbered.selectExpr(*self.counts.columns, *codes)
+        codes = [
+            F.when(F.isnotnull("value"), F.col(coding) - 1)
+            .otherwise(looked_up("column_name", self.null_codes(coding)))
+            .alias(f"{coding}_code")
+            for coding in codings
+        ]
+        return numbered.select(*self.counts.columns, *codes)

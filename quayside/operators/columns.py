@@ -5,13 +5,13 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructType
 
-from quayside.functions import sql
 from quayside.functions.derived import ATTRIBUTES
+from quayside.functions.expressions import named
 from quayside.schema import EXPORT_HEADERS, SHORT_NAMES
 
 
@@ -30,15 +30,11 @@ def with_short_names(frame: DataFrame) -> DataFrame:
     return _renamed(frame, SHORT_NAMES)
 
 
-def with_formulas(frame: DataFrame, /, **formulas: str) -> DataFrame:
-    """Add or replace columns, all computed from the frame as it is."""
-    return frame.withColumns({name: F.expr(text) for name, text in formulas.items()})
-
-
 def with_attributes(frame: DataFrame, names: Iterable[str] = tuple(ATTRIBUTES)) -> DataFrame:
     """Add the named derived attributes, skipping any whose input columns are absent."""
-    possible = [name for name in names if ATTRIBUTES[name].inputs.issubset(frame.columns)]
-    return with_formulas(frame, **{name: ATTRIBUTES[name].formula for name in possible})
+    available = set(frame.columns)
+    possible = [name for name in names if available.issuperset(ATTRIBUTES[name].inputs)]
+    return frame.withColumns({name: ATTRIBUTES[name].column() for name in possible})
 
 
 def present(frame: DataFrame, columns: Iterable[str]) -> list[str]:
@@ -60,29 +56,28 @@ def text_columns(frame: DataFrame) -> list[str]:
 def nan_as_null(frame: DataFrame) -> DataFrame:
     """Turn NaN into null in floating-point columns, so that both count as missing."""
     floating = [f.name for f in frame.schema if isinstance(f.dataType, FloatType | DoubleType)]
-    numbers = {name: f"if(isnan({sql.quoted(name)}), NULL, {sql.quoted(name)})" for name in floating}
-    return with_formulas(frame, **numbers) if numbers else frame
+    numbers = {name: F.when(~F.isnan(name), F.col(name)) for name in floating}
+    return frame.withColumns(numbers) if numbers else frame
 
 
-def value_counts(frame: DataFrame, columns: Sequence[str], **totals: str) -> DataFrame:
+def value_counts(frame: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
     """Count the values of several like-typed columns in one scan; null is a value too.
 
     Returns ``column_name``, ``value``, ``n`` and any further aggregates given by name.
     """
-    values = f"posexplode(array({sql.identifiers(columns)})) AS (_column, _value)"
     counts = (
-        frame.selectExpr("*", values)
+        frame.select("*", F.posexplode(F.array(*columns)).alias("_column", "_value"))
         .groupBy("_column", "_value")
-        .agg(*sql.named(n="count(*)", **totals))
+        .agg(F.count("*").alias("n"), *named(totals))
     )
-    column_name = f"array({sql.literals(columns)})[_column] AS column_name"
-    return counts.selectExpr(column_name, "_value AS value", "n", *totals)
+    column_name = F.get(F.lit(list(columns)), "_column").alias("column_name")
+    return counts.select(column_name, F.col("_value").alias("value"), "n", *totals)
 
 
 def per_column(
     frame: DataFrame,
     columns: Sequence[str],
-    measures: Callable[[str], Mapping[str, str]],
+    measures: Callable[[str], Mapping[str, Column]],
     label: str = "variable",
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -91,8 +86,8 @@ def per_column(
     ``measures`` gives the named aggregates for one column name. Without ``by``, every column gets
     its row even if the frame is empty.
     """
-    rows = sql.rows({label: sql.literal(name), **measures(name)} for name in columns)
-    return frame.groupBy(*by).agg(*sql.named(_rows=rows)).selectExpr(*by, "inline(_rows)")
+    rows = [F.struct(F.lit(name).alias(label), *named(measures(name))) for name in columns]
+    return frame.groupBy(*by).agg(F.array(*rows).alias("_rows")).select(*by, F.inline("_rows"))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -100,6 +95,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def stacked(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of the frames, with the name of each row's frame in the column ``label``."""
+    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
 def short_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A frame from a few rows that are already at hand, built without running any task."""
     struct = StructType.fromDDL(schema)

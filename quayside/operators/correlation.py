@@ -2,22 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from quayside import rules
-from quayside.functions import sql
 from quayside.functions.derived import band
+from quayside.functions.expressions import first_match
 from quayside.functions.measures import correlation_of, pearson
 from quayside.operators.codes import Coding, code_book
-from quayside.operators.columns import nan_as_null, per_column, text_columns, with_formulas
+from quayside.operators.columns import nan_as_null, per_column, short_table, text_columns, union_all
 from quayside.operators.ordering import ranked
 from quayside.workspace import concurrently
 
-# Correlations are ranked on twelve decimals, so that rounding noise cannot break a tie.
-STRONGEST_FIRST = "round(abs(correlation), 12) DESC NULLS LAST"
-
 # A variance below this share of the mean square is rounding noise, and its column is constant.
 _NOISE = 1e-13
+# Correlations are ranked on this many decimals, so that rounding noise cannot break a tie.
+_RANKED_DECIMALS = 12
+
+# What a pair of variables, the i-th and the j-th, takes from the sums of a group of rows.
+_PAIR_SUMS = {
+    "n": "n",
+    "x": "sums[i]",
+    "y": "sums[j]",
+    "xx": "products[i][i]",
+    "yy": "products[j][j]",
+    "xy": "products[greatest(i, j)][least(i, j)]",
+}
 
 
 def correlation_matrix(
@@ -32,141 +42,145 @@ def correlation_matrix(
     that have both of its variables, so missing values cost no work per pair and row.
     """
     numbers = _centred_numbers(frame, variables, coding)
-    sums = _sums_by_gaps(numbers.dropna() if complete_rows else numbers)
-    indexes = f"explode(sequence(0, {len(variables) - 1}))"
-    parts = {
-        "n": "n",
-        "x": "sums[i]",
-        "y": "sums[j]",
-        "xx": "products[i][i]",
-        "yy": "products[j][j]",
-        "xy": "products[greatest(i, j)][least(i, j)]",
-    }
-    both = "getbit(gaps, i) = 0 AND getbit(gaps, j) = 0"
-    pairs = (
-        sums.selectExpr("*", f"{indexes} AS i")
-        .selectExpr("*", f"{indexes} AS j")
-        .groupBy("i", "j")
-        .agg(*sql.named(**{name: f"sum(if({both}, {part}, 0))" for name, part in parts.items()}))
-    )
-    scatter_x, scatter_y = "(n * xx - x * x)", "(n * yy - y * y)"
-    defined = f"{scatter_x} > {_NOISE} * n * xx AND {scatter_y} > {_NOISE} * n * yy"
-    r = correlation_of("(n * xy - x * y)", scatter_x, scatter_y)
-    names = f"array({sql.literals(variables)})"
-    return pairs.selectExpr(
-        f"{names}[i] AS feature1",
-        f"{names}[j] AS feature2",
-        "n",
-        f"if({defined}, {r}, NULL) AS correlation",
+    groups = _sums_by_gaps(numbers.dropna() if complete_rows else numbers)
+    each_variable = F.explode(F.sequence(F.lit(0), F.lit(len(variables) - 1)))
+    has_both = F.getbit("gaps", "i") + F.getbit("gaps", "j") == 0
+    sums = [
+        F.sum(F.when(has_both, F.expr(part)).otherwise(0)).alias(name)
+        for name, part in _PAIR_SUMS.items()
+    ]
+    cells = groups.withColumn("i", each_variable).withColumn("j", each_variable)
+
+    n, x, y, xx, yy, xy = map(F.col, _PAIR_SUMS)
+    scatter_x, scatter_y = n * xx - x * x, n * yy - y * y
+    defined = (scatter_x > _NOISE * n * xx) & (scatter_y > _NOISE * n * yy)
+    correlation = F.when(defined, correlation_of(n * xy - x * y, scatter_x, scatter_y))
+    names = F.lit(list(variables))
+    return (
+        cells.groupBy("i", "j")
+        .agg(*sums)
+        .select(F.get(names, "i"), F.get(names, "j"), n, correlation)
+        .toDF("feature1", "feature2", "n", "correlation")
     )
 
 
 def target_correlations(
     frame: DataFrame, variables: Sequence[str], target: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each numeric variable's correlation with the target, over the ``n`` rows that have both."""
+    """Each numeric variable's correlation with the target, in each group of ``total`` rows.
 
-    def paired(name: str) -> dict[str, str]:
-        x, y = sql.quoted(name), sql.quoted(target)
-        return {"n": f"count({x}, {y})", "correlation": pearson(x, y)}
+    A correlation is over the ``n`` rows that have both values.
+    """
+
+    def paired(name: str) -> dict[str, Column]:
+        return {
+            "total": F.count("*"),
+            "n": F.regr_count(name, target),
+            "correlation": pearson(name, target),
+        }
 
     return per_column(nan_as_null(frame), variables, paired, by=by)
 
 
 def target_column(matrix: DataFrame, target: str) -> DataFrame:
     """``feature`` and ``correlation``: the matrix's column for the target, without the target."""
-    name = sql.literal(target)
-    others = matrix.filter(f"feature2 = {name} AND feature1 <> {name}")
-    return others.selectExpr("feature1 AS feature", "correlation")
+    others = matrix.filter((F.col("feature2") == target) & (F.col("feature1") != target))
+    return others.select(F.col("feature1").alias("feature"), "correlation")
 
 
-def with_grades(correlations: DataFrame) -> DataFrame:
-    """Add ``strength``, ``importance_level`` and ``position``; ties go by the first column."""
-    size = "abs(correlation)"
-    strength = sql.case(
-        [(f"{size} < {limit}D", sql.literal(name)) for name, limit in rules.CORRELATION_STRENGTHS],
-        sql.literal(rules.STRONGEST_CORRELATION),
-    )
-    graded = with_formulas(
-        correlations,
-        strength=f"nvl2(correlation, {strength}, NULL)",
-        importance_level=f"nvl2(correlation, {band(size, rules.CORRELATION_IMPORTANCE)}, NULL)",
-    )
-    return ranked(graded, f"{STRONGEST_FIRST}, {correlations.columns[0]}")
+def strongest_first(decimals: int = _RANKED_DECIMALS) -> Column:
+    """The order of falling absolute correlation, with undefined ones last."""
+    return F.round(F.abs("correlation"), decimals).desc_nulls_last()
+
+
+def with_grades(correlations: DataFrame, name: str) -> DataFrame:
+    """Add ``strength``, ``importance_level`` and ``position``; ties go by the column ``name``."""
+    size = F.abs("correlation")
+    strengths = ((size < limit, label) for label, limit in rules.CORRELATION_STRENGTHS)
+    grades = {
+        "strength": F.when(size.isNotNull(), first_match(strengths, rules.STRONGEST_CORRELATION)),
+        "importance_level": F.when(size.isNotNull(), band(rules.CORRELATION_IMPORTANCE, size)),
+    }
+    return ranked(correlations.withColumns(grades), strongest_first(), name)
+
+
+def graded_correlations(frame: DataFrame, variables: Sequence[str], target: str) -> DataFrame:
+    """The ``target_correlations`` over all rows, graded and ranked."""
+    return with_grades(target_correlations(frame, variables, target).drop("total"), "variable")
 
 
 def top_pairs(matrix: DataFrame, variables: Sequence[str], count: int) -> DataFrame:
     """The most strongly correlated pairs, each once; ties go by the order of ``variables``."""
-    first, second = (f"array_position(array({sql.literals(variables)}), feature{k})" for k in "12")
-    pairs = matrix.filter(f"{first} < {second} AND correlation IS NOT NULL")
-    return (
-        ranked(pairs, f"{STRONGEST_FIRST}, {first}, {second}")
-        .filter(f"position <= {count}")
-        .select("position", "feature1", "feature2", "correlation")
-    )
+    names = F.lit(list(variables))
+    first, second = (F.array_position(names, F.col(side)) for side in ("feature1", "feature2"))
+    order = (strongest_first(), first, second)
+    pairs = matrix.filter((first < second) & F.isnotnull("correlation"))
+    strongest = ranked(pairs.orderBy(*order).limit(count), *order)
+    return strongest.select("position", "feature1", "feature2", "correlation")
 
 
 def with_relevance(matrix: DataFrame, target: str) -> DataFrame:
     """Add ``kept``, false if either variable is unrelated to the target, and ``rounded``."""
-    unrelated = (
-        f"{sql.literal(target)} = {{other}} AND abs(correlation) <= {rules.NEGLIGIBLE_CORRELATION}D"
-    )
-    kept = " AND ".join(
-        f"count_if({unrelated.format(other=other)}) OVER (PARTITION BY {own}) = 0"
-        for own, other in (("feature1", "feature2"), ("feature2", "feature1"))
-    )
-    marked = with_formulas(matrix, kept=kept)
-    return with_formulas(marked, rounded="if(kept, bround(correlation, 2), NULL)")
+    negligible = F.abs("correlation") <= rules.NEGLIGIBLE_CORRELATION
+
+    def is_related(own: str, other: str) -> Column:
+        return F.count_if((F.col(other) == target) & negligible).over(Window.partitionBy(own)) == 0
+
+    kept = is_related("feature1", "feature2") & is_related("feature2", "feature1")
+    marked = matrix.withColumn("kept", kept)
+    return marked.withColumn("rounded", F.when(F.col("kept"), F.bround("correlation", 2)))
 
 
 def signed_ranking(matrix: DataFrame, target: str) -> DataFrame:
     """The features related to the target, by their rounded correlation from highest to lowest."""
     related = (
         target_column(matrix, target)
-        .filter(f"abs(correlation) > {rules.NEGLIGIBLE_CORRELATION}D")
-        .selectExpr("feature", "bround(correlation, 2) AS correlation")
+        .filter(F.abs("correlation") > rules.NEGLIGIBLE_CORRELATION)
+        .withColumn("correlation", F.bround("correlation", 2))
     )
-    return ranked(related, "correlation DESC, feature")
+    return ranked(related, F.desc("correlation"), "feature")
 
 
 def both_ends(ranking: DataFrame, count: int) -> DataFrame:
     """The first and the last rows of a short ranking, marked by ``side``; they may overlap."""
+    position = F.col("position")
+    top, bottom = position <= count, position > F.col("last") - count
+    sides = F.explode(F.array(F.when(top, "top"), F.when(bottom, "bottom")))
     return (
-        ranking.selectExpr("*", "count(*) OVER () AS last")
-        .selectExpr("explode(array('top', 'bottom')) AS side", "*")
-        .filter(f"if(side = 'top', position <= {count}, position > last - {count})")
-        .drop("last")
+        ranking.withColumn("last", F.max(position).over(Window.partitionBy()))
+        .select(sides.alias("side"), *ranking.columns)
+        .dropna(subset="side")
     )
 
 
 def _centred_numbers(frame: DataFrame, variables: Sequence[str], coding: Coding) -> DataFrame:
     """The variables as doubles ``x0`` onwards, moved near zero so that their sums stay precise."""
-    frame = nan_as_null(frame.selectExpr(*map(sql.quoted, variables)))
+    frame = nan_as_null(frame.select(*variables))
     categories = text_columns(frame)
     origins = [
-        "0" if name in categories else f"nvl(rint(avg({sql.quoted(name)})), 0)" for name in variables
+        F.lit(0.0) if name in categories else F.zeroifnull(F.rint(F.avg(name)))
+        for name in variables
     ]
     coded, centre = concurrently(
         frame.sparkSession,
         lambda: code_book(frame, categories, coding).encode(frame) if categories else frame,
-        lambda: frame.agg(*sql.named(origins=f"array({', '.join(origins)})")).first().origins,
-    )
-    columns = [sql.quoted(f"{name}_code" if name in categories else name) for name in variables]
-    return coded.selectExpr(
-        *[f"double({name}) - {sql.literal(centre[i])} AS x{i}" for i, name in enumerate(columns)]
+        lambda: frame.agg(*origins).first(),
     )
+    values = [F.col(f"{name}_code" if name in categories else name) for name in variables]
+    return coded.select(*[(value - centre[i]).alias(f"x{i}") for i, value in enumerate(values)])
 
 
 def _sums_by_gaps(numbers: DataFrame) -> DataFrame:
     """Count, sums and the lower triangle of product sums, by the bit mask of missing columns."""
     names = numbers.columns
-    gaps = " | ".join(f"nvl2({name}, 0, {2**bit}L)" for bit, name in enumerate(names))
-    sums = ", ".join(f"sum({name})" for name in names)
-    products = ", ".join(
-        f"array({', '.join(f'sum({x} * {y})' for y in names[: i + 1])})" for i, x in enumerate(names)
-    )
-    groups = numbers.groupBy(*sql.named(gaps=gaps)).agg(
-        *sql.named(n="count(*)", sums=f"array({sums})", products=f"array({products})")
+    gaps = sum(F.isnull(name).cast("long") * 2**bit for bit, name in enumerate(names))
+    products = [
+        F.array(*[F.expr(f"sum({x} * {y})") for y in names[: i + 1]]) for i, x in enumerate(names)
+    ]
+    groups = numbers.groupBy(gaps.alias("gaps")).agg(
+        F.count("*").alias("n"),
+        F.array(*map(F.sum, names)).alias("sums"),
+        F.array(*products).alias("products"),
     )
     # A group that misses everything adds to no pair, but gives each its row if there is no data.
-    return groups.union(numbers.sparkSession.sql("SELECT -1L, 0L, NULL, NULL"))
+    return union_all([groups, short_table(numbers.sparkSession, [(-1,)], "gaps long")])

@@ -6,14 +6,14 @@ the sort runs in ranges across the cluster, so neither ties nor one large group
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions import sql
-from quayside.operators.classification import USABLE
-from quayside.operators.columns import with_formulas
-from quayside.operators.ordering import first_by, with_running_totals
-from quayside.operators.quantiles import quantile_sketch
+from quayside.functions.expressions import named
+from quayside.functions.measures import first_by
+from quayside.operators.classification import usable_scores
+from quayside.operators.ordering import range_cuts, with_running_totals
+from quayside.operators.quantiles import sketch_size
 from quayside.schema import LATE, ON_TIME, OUTCOME
 
 _SKETCH_POINTS = 1000
@@ -25,57 +25,69 @@ def curve_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     ``late`` and ``on_time`` count the rows at the threshold, ``tp`` and ``fp`` those at or above
     it, and ``tp_total`` and ``fp_total`` those of the whole group.
     """
-    levels = _score_levels(scores.filter(USABLE), by)
-    return with_running_totals(levels, by, [F.desc("threshold")], {"tp": "late", "fp": "on_time"})
+    usable = usable_scores(scores)
+    return with_running_totals(
+        _score_levels(usable, by),
+        by,
+        key="threshold",
+        cuts=range_cuts(usable, "probability"),
+        amounts={"tp": "late", "fp": "on_time"},
+        descending=True,
+    )
+
+
+def coarse_curve_points(scores: DataFrame, by: Sequence[str], levels: int) -> DataFrame:
+    """Like ``curve_points`` without the totals, for scores cut down to a fixed number of levels.
+
+    That bounds a group's points, so one scan and a plain window will do.
+    """
+    level = F.floor(F.col("probability") * levels) / levels
+    return _cumulated(_score_levels(usable_scores(scores).withColumn("probability", level), by), by)
 
 
 def roc_points(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rates and the precision at each of the ``curve_points``, after a starting point."""
-    own = sql.struct({"threshold": "threshold", "tp": "tp", "fp": "fp"})
-    start = sql.struct({"threshold": "double(NULL)", "tp": "0L", "fp": "0L"})
-    rows = f"inline(if(tp = late AND fp = on_time, array({start}, {own}), array({own})))"
-    return with_formulas(
-        points.selectExpr(*by, rows, "tp_total", "fp_total"),
-        tpr="try_divide(tp, tp_total)",
-        fpr="try_divide(fp, fp_total)",
-        precision="try_divide(tp, tp + fp)",
-    ).drop("tp_total", "fp_total")
+    tp, fp = F.col("tp"), F.col("fp")
+    own = F.struct("threshold", tp, fp)
+    start = F.struct(*named({"threshold": F.lit(None), "tp": F.lit(0), "fp": F.lit(0)}))
+    is_first = tp + fp == F.col("late") + F.col("on_time")
+    rows = F.inline(F.when(is_first, F.array(start, own)).otherwise(F.array(own)))
+    rates = {
+        "tpr": F.try_divide(tp, "tp_total"),
+        "fpr": F.try_divide(fp, "fp_total"),
+        "precision": F.try_divide(tp, tp + fp),
+    }
+    curve = points.select(*by, rows, "tp_total", "fp_total").withColumns(rates)
+    return curve.drop("tp_total", "fp_total")
 
 
 def curve_areas(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Class sizes and the exact trapezoid areas under the ROC and precision-recall curves."""
-    precision = "tp / (tp + fp)"
-    precision_before = f"nvl(try_divide(tp - late, tp - late + fp - on_time), {precision})"
-    won_pairs = "sum(on_time * (tp - late / 2))"
+    tp, fp, late, on_time = map(F.col, ("tp", "fp", "late", "on_time"))
+    precision = tp / (tp + fp)
+    precision_before = F.coalesce(F.try_divide(tp - late, tp - late + fp - on_time), precision)
+    positives, negatives = F.sum(late), F.sum(on_time)
     return points.groupBy(*by).agg(
-        *sql.named(
-            positives="sum(late)",
-            negatives="sum(on_time)",
-            roc_auc=f"try_divide({won_pairs}, double(sum(late)) * sum(on_time))",
-            pr_auc=f"try_divide(sum(late * ({precision} + {precision_before}) / 2), sum(late))",
-        )
+        positives.alias("positives"),
+        negatives.alias("negatives"),
+        F.try_divide(_pairs_won(), positives.cast("double") * negatives).alias("roc_auc"),
+        F.try_divide(F.sum(late * (precision + precision_before) / 2), positives).alias("pr_auc"),
     )
 
 
 def best_thresholds(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's threshold with the highest F1 for the late class; ties go to the highest."""
-    candidates = with_formulas(points.filter("late > 0"), f1="2 * tp / (tp + fp + tp_total)")
-    best = first_by(["-f1", "-threshold"], "threshold", "tp", "fp", "tp_total", "f1")
-    return (
-        candidates.groupBy(*by)
-        .agg(*sql.named(best=best))
-        .select(*by, "best.*")
-        .selectExpr(
-            *by,
-            "threshold",
-            "tp",
-            "fp",
-            "tp_total - tp AS fn",
-            "tp / (tp + fp) AS precision",
-            "tp / tp_total AS recall",
-            "f1",
-        )
-    )
+    tp, fp, positives = F.col("tp"), F.col("fp"), F.col("tp_total")
+    figures = {
+        "fn": positives - tp,
+        "precision": tp / (tp + fp),
+        "recall": tp / positives,
+        "f1": 2 * tp / (tp + fp + positives),
+    }
+    best = first_by([-figures["f1"], -F.col("threshold")], "threshold", "tp", "fp", "tp_total")
+    # A threshold that finds no more late rows than the one before cannot be better.
+    winners = points.filter("late > 0").groupBy(*by).agg(best.alias("best"))
+    return winners.select(*by, "best.*").withColumns(figures).drop("tp_total")
 
 
 def estimated_roc(scores: DataFrame, by: Sequence[str], steps: int = 100) -> DataFrame:
@@ -84,39 +96,57 @@ def estimated_roc(scores: DataFrame, by: Sequence[str], steps: int = 100) -> Dat
     One scan sketches a thousand evenly spaced quantiles of each class's scores. Their curve is
     within about 0.001 of the exact one in either rate. Groups with only one class have no rows.
     """
-    size = _SKETCH_POINTS
-    middles = [(index + 0.5) / size for index in range(size)]
-    sketches = (
-        scores.filter(USABLE)
-        .groupBy(*by, OUTCOME)
-        .agg(*sql.named(rows="count(*)", points=quantile_sketch("probability", middles, 1 / size)))
-        .selectExpr(*by, OUTCOME, "rows", "posexplode(points) AS (place, probability)")
+    size, group = _SKETCH_POINTS, Window.partitionBy(*by)
+    tp, fp, late, on_time, step = map(F.col, ("tp", "fp", "late", "on_time", "step"))
+    levels = _score_levels(_class_quantiles(scores, by), by, rows=F.sum("rows"))
+    curve = _cumulated(levels, by).withColumns(
+        {
+            "auc": _pairs_won().over(group) / size**2,
+            "n": F.sum("rows").over(group),
+            "both_classes": F.sum(late + on_time).over(group) == 2 * size,
+        }
     )
-    levels = _score_levels(sketches, by, rows="sum(if(place = 0, rows, 0))")
-
-    group = f"PARTITION BY {', '.join(by)}"
-    curve = with_formulas(
-        levels,
-        tp=f"sum(late) OVER ({group} ORDER BY threshold DESC)",
-        fp=f"sum(on_time) OVER ({group} ORDER BY threshold DESC)",
-        n=f"sum(rows) OVER ({group})",
-        points=f"sum(late + on_time) OVER ({group})",
-    )
-    area = f"sum(on_time * (tp - late / 2)) OVER ({group}) / {size**2}"
+
     # Each stretch of the curve gives the steps up to its end; the first also gives step 0.
-    first = f"if(fp = on_time, 0, (fp - on_time) * {steps} div {size} + 1)"
-    last = f"fp * {steps} div {size}"
-    height = f"(tp - late * (fp - step * {size} / {steps}) / on_time) / {size}"
+    first = F.when(fp == on_time, 0).otherwise(F.floor((fp - on_time) * steps / size) + 1)
+    last = F.floor(fp * steps / size)
+    height = (tp - late * (fp - step * size / steps) / on_time) / size
+    tpr = F.when(step == steps, 1.0).otherwise(height)
     return (
-        with_formulas(curve, auc=area)
-        .filter(f"points = {2 * size} AND on_time > 0 AND {first} <= {last}")
-        .selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS step")
-        .selectExpr(
-            *by, "step", f"step / {steps} AS fpr", f"if(step = {steps}, 1, {height}) AS tpr", "auc", "n"
-        )
+        curve.filter(F.col("both_classes") & (on_time > 0) & (first <= last))
+        .withColumn("step", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        .select(*by, step, (step / steps).alias("fpr"), tpr.alias("tpr"), "auc", "n")
     )
 
 
-def _score_levels(scores: DataFrame, by: Sequence[str], **totals: str) -> DataFrame:
-    classes = {"late": f"count_if({OUTCOME} = {LATE})", "on_time": f"count_if({OUTCOME} = {ON_TIME})"}
-    return scores.groupBy(*by, *sql.named(threshold="probability")).agg(*sql.named(**classes, **totals))
+def _class_quantiles(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Stand-ins for each class's scores; the first of them carries the class size in ``rows``."""
+    middles = ", ".join(f"{(index + 0.5) / _SKETCH_POINTS}D" for index in range(_SKETCH_POINTS))
+    accuracy = sketch_size(1 / _SKETCH_POINTS)
+    points = F.percentile_approx("probability", F.expr(f"array({middles})"), accuracy)
+    return (
+        usable_scores(scores)
+        .groupBy(*by, OUTCOME)
+        .agg(F.count("*").alias("rows"), points.alias("points"))
+        .select(*by, OUTCOME, "rows", F.posexplode("points").alias("index", "probability"))
+        .withColumn("rows", F.when(F.col("index") == 0, F.col("rows")))
+    )
+
+
+def _score_levels(scores: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
+    return scores.groupBy(*by, F.col("probability").alias("threshold")).agg(
+        F.count_if(F.col(OUTCOME) == LATE).alias("late"),
+        F.count_if(F.col(OUTCOME) == ON_TIME).alias("on_time"),
+        *named(totals),
+    )
+
+
+def _cumulated(few_levels: DataFrame, by: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*by).orderBy(F.desc("threshold"))
+    totals = {"tp": F.sum("late").over(so_far), "fp": F.sum("on_time").over(so_far)}
+    return few_levels.withColumns(totals)
+
+
+def _pairs_won() -> Column:
+    """The (late, on-time) pairs in which the late row scores higher; a tie counts half."""
+    return F.sum(F.col("on_time") * (F.col("tp") - F.col("late") / 2))

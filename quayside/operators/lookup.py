@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import identifiers, literals, quoted
-from quayside.operators.columns import text_columns, with_formulas
+from quayside.functions.expressions import all_of
+from quayside.operators.columns import text_columns
+from quayside.workspace import shuffle_tasks
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -26,32 +27,32 @@ def join_lookup(
     Otherwise both sides are shuffled, and the rows of each frequent key are spread over all tasks.
     """
     if lookup_bytes is None:
-        lookup_bytes = lookup.selectExpr(size_in_bytes(lookup)).first()[0]
+        lookup_bytes = lookup.select(size_in_bytes(lookup)).first()[0]
     if lookup_bytes <= BROADCAST_BYTES:
         return _left_join(rows, F.broadcast(lookup), on)
 
-    key = f"xxhash64({identifiers(on)})"
-    hot = f"{key} IN ({literals([*_frequent_keys(rows, key), None])})"
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.xxhash64(*on)
+    is_hot = key.isin(_frequent_keys(rows, key))
+    salts = F.when(is_hot, shuffle_tasks(rows.sparkSession)).otherwise(1)
     # The input partition is a salt that differs between copies of a row yet survives a retry.
-    rows = with_formulas(rows, _salt=f"if({hot}, spark_partition_id() % {salts}, 0)")
-    lookup = with_formulas(lookup, _salt=f"explode(sequence(0, if({hot}, {salts - 1}, 0)))")
+    rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _left_join(rows, lookup.hint("merge"), [*on, "_salt"]).drop("_salt")
 
 
-def size_in_bytes(frame: DataFrame) -> str:
+def size_in_bytes(frame: DataFrame) -> Column:
     """An aggregate that estimates, generously, the memory of a hash table of the frame's rows."""
-    fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)
-    text = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(frame)]
-    return f"coalesce(sum({' + '.join([f'{fixed}L', *text])}), 0)"
+    fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)).cast("long")
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name in text_columns(frame)]
+    return F.coalesce(F.sum(sum(texts, fixed)), F.lit(0))
 
 
-def _frequent_keys(rows: DataFrame, key: str) -> list[int]:
-    counts = rows.selectExpr(f"{key} AS key").groupBy("key").count().filter("count > 1")
+def _frequent_keys(rows: DataFrame, key: Column) -> list[int]:
+    counts = rows.groupBy(key.alias("key")).count().filter("count > 1")
     return [row.key for row in counts.orderBy(F.desc("count"), "key").take(_HOT_KEYS)]
 
 
 def _left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     keys = {name: f"_key{index}" for index, name in enumerate(on)}
-    same_key = " AND ".join(f"{quoted(name)} <=> {key}" for name, key in keys.items())
-    return rows.join(lookup.withColumnsRenamed(keys), F.expr(same_key), "left").drop(*keys.values())
+    same_key = all_of(F.equal_null(name, key) for name, key in keys.items())
+    return rows.join(lookup.withColumnsRenamed(keys), same_key, "left").drop(*keys.values())

@@ -1,55 +1,72 @@
 """Positions and running totals in groups of any size.
 
 A plain window sends a whole group to one task. Here the rows are cut into ranges of the sort
-order instead; each range is summed on its own and shifted by the totals of the ranges before it.
+order instead; each range is worked on its own and shifted by the totals of the ranges before it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.sql import identifiers, named
-from quayside.operators.columns import with_formulas
-from quayside.workspace import checkpoint
+from quayside.operators.lookup import join_lookup
+from quayside.workspace import checkpoint, shuffle_tasks, stage
 
 Order = Sequence[Column | str]
 
 # The most rows that are left to a plain window.
 WINDOW_ROWS = 200_000
 
+# Ranges are hashed to tasks, so it takes several per task to load the tasks evenly.
+_RANGES_PER_TASK = 8
+
+
+def range_cuts(frame: DataFrame, key: str) -> list[float]:
+    """Values of a numeric column that cut the rows into about equal, task-sized ranges."""
+    ranges = _RANGES_PER_TASK * shuffle_tasks(frame.sparkSession)
+    cuts = frame.approxQuantile(key, [index / ranges for index in range(1, ranges)], 0.5 / ranges)
+    return sorted(set(filter(math.isfinite, cuts))) or [0.0]
+
 
 def with_running_totals(
-    frame: DataFrame, by: Sequence[str], order: Order, amounts: Mapping[str, str]
+    frame: DataFrame,
+    by: Sequence[str],
+    key: str,
+    cuts: Sequence[float],
+    amounts: Mapping[str, str],
+    descending: bool = False,
 ) -> DataFrame:
     """Add, for each named amount, its sum up to and including the row, and ``<name>_total``.
 
-    Both sums are within the row's group. ``order`` should leave no ties, as equal rows share a
-    range and are summed in no particular order.
+    Both sums are within the row's group. The numeric ``key`` is never null, and equal keys are
+    summed in no particular order. The ``range_cuts`` divide the work and never change a sum.
     """
-    cell = f"struct({', '.join([*by, 'spark_partition_id() AS _range'])})"
-    # Spark picks the range limits anew in every run, and both readers below must see the same cut.
-    ranges = checkpoint(with_formulas(frame.repartitionByRange(*by, *order), _cell=cell))
+    ranger = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="_range")
+    rows = ranger.transform(frame).withColumn("_cell", F.struct(*by, "_range")).drop("_range")
+    direction = F.desc if descending else F.asc
 
-    group = f"PARTITION BY {', '.join(f'_cell.{name}' for name in by)}"
-    earlier = f"{group} ORDER BY _cell._range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    group = Window.partitionBy(*[f"_cell.{name}" for name in by])
+    earlier = group.orderBy(direction("_cell._range")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranges.groupBy("_cell")
-        .agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))
-        .selectExpr(
+        rows.groupBy("_cell")
+        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        .select(
             "_cell",
-            *[f"coalesce(sum({name}) OVER ({earlier}), 0) AS _before_{name}" for name in amounts],
-            *[f"sum({name}) OVER ({group}) AS {name}_total" for name in amounts],
+            *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts],
+            *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
         )
     )
 
-    so_far = Window.partitionBy("_cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        name: F.expr(f"sum({amount})").over(so_far) + F.col(f"_before_{name}")
-        for name, amount in amounts.items()
-    }
-    totals = ranges.join(offsets, "_cell").withColumns(running)
-    return totals.drop("_cell", *[f"_before_{name}" for name in amounts])
+    cell = Window.partitionBy("_cell").orderBy(direction(key))
+    so_far = cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        .join(offsets, "_cell")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"_before_{name}") for name in amounts})
+        .drop("_cell", *[f"_before_{name}" for name in amounts])
+    )
 
 
 def with_positions(frame: DataFrame, by: Sequence[str], rows: int, **orders: Order) -> DataFrame:
@@ -59,16 +76,27 @@ def with_positions(frame: DataFrame, by: Sequence[str], rows: int, **orders: Ord
             group = Window.partitionBy(*by).orderBy(*order)
             frame = frame.withColumn(name, F.row_number().over(group))
         else:
-            counted = with_running_totals(frame, by, order, {name: "1"}).drop(f"{name}_total")
-            frame = with_formulas(counted, **{name: f"int({name})"})
+            ranges = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+            pieces = ranges.withColumn("_range", F.spark_partition_id())
+            numbered = with_row_numbers(pieces, by, "_range", name).drop("_range")
+            frame = numbered.withColumn(name, F.col(name).cast("int"))
     return frame
 
 
-def ranked(short_table: DataFrame, order: str) -> DataFrame:
-    """Add ``position`` by an SQL sort order to a table with a row per column or pair of columns."""
-    return short_table.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS position")
+def with_row_numbers(frame: DataFrame, by: Sequence[str], piece: str, name: str) -> DataFrame:
+    """Number each group's rows from 1 as they lie, without a shuffle of the rows.
+
+    A group comes in pieces that follow the column ``piece``, each in order within one task. Rows
+    get consecutive ids there, which staging pins down, and are shifted by the earlier pieces.
+    """
+    rows = stage(frame.withColumn(name, F.monotonically_increasing_id()))
+    pieces = rows.groupBy(*by, piece).agg(F.max(name).alias("last"), F.count("*").alias("rows"))
+    through_piece = F.sum("rows").over(Window.partitionBy(*by).orderBy(piece))
+    shifts = checkpoint(pieces.select(*by, piece, (through_piece - F.col("last")).alias("_shift")))
+    shifted = join_lookup(rows, shifts, [*by, piece])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
 
 
-def first_by(order: Sequence[str], *columns: str) -> str:
-    """An aggregate for a struct with the columns of the row that is lowest in ``order``."""
-    return f"min_by(struct({identifiers(columns)}), struct({', '.join(order)}))"
+def ranked(short_table: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``position`` to a table that has one row per column, or pair of columns, of a schema."""
+    return short_table.withColumn("position", F.row_number().over(Window.orderBy(*order)))

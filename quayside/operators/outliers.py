@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayside.functions import sql
-from quayside.operators.columns import present
+from quayside.functions.expressions import all_of, any_of
+from quayside.operators.columns import per_column, present
 from quayside.operators.quantiles import Number, quantiles
 from quayside.rules import FENCE_WIDTH, OUTLIER_COLUMNS
 
@@ -31,15 +32,13 @@ class Fence:
         """The largest value that is not an outlier."""
         return None if self.q3 is None else self.q3 + self.width * (self.q3 - self.q1)
 
-    @property
-    def below(self) -> str:
-        """The condition for an outlier on the low side."""
-        return f"{sql.quoted(self.column)} < {sql.literal(self.low)}"
+    def below(self) -> Column:
+        """Whether a row is an outlier on the low side."""
+        return F.col(self.column) < F.lit(self.low)
 
-    @property
-    def above(self) -> str:
-        """The condition for an outlier on the high side."""
-        return f"{sql.quoted(self.column)} > {sql.literal(self.high)}"
+    def above(self) -> Column:
+        """Whether a row is an outlier on the high side."""
+        return F.col(self.column) > F.lit(self.high)
 
 
 def measure_fences(
@@ -68,32 +67,30 @@ def cascade_fences(
 
 def stable_fences(
     frame: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS, width: float = FENCE_WIDTH
-) -> list[Fence]:
-    """Repeat the cascade until a whole pass removes no row; the fences of all passes, in order.
+) -> list[list[Fence]]:
+    """Repeat the cascade until a whole pass removes no row, and return the fences of each pass.
 
-    Every step filters the input itself by one range per column, so the plan does not grow.
+    Every pass filters the input itself by one range per column, so the plan does not grow.
     """
-    fences: list[Fence] = []
-    while latest := cascade_fences(frame.filter(within(fences)), columns, width):
-        fences += latest
-        rows = latest[0].rows_in
-        if latest[-1].rows_in == rows and frame.filter(within(fences)).count() == rows:
+    passes: list[list[Fence]] = []
+    left = frame
+    while fences := cascade_fences(left, columns, width):
+        passes.append(fences)
+        left = frame.filter(within([fence for done in passes for fence in done]))
+        rows = fences[0].rows_in
+        if fences[-1].rows_in == rows and left.count() == rows:
             break
-    return fences
+    return passes
 
 
-def within(fences: Sequence[Fence]) -> str:
-    """The condition for a row inside all fences. A fence without quartiles even lets nulls pass."""
+def within(fences: Sequence[Fence]) -> Column:
+    """Whether a row is inside all fences. A fence without quartiles even lets nulls pass."""
     ranges: dict[str, tuple[float, float]] = {}
     for fence in fences:
         if fence.q1 is not None:
             low, high = ranges.get(fence.column, (fence.low, fence.high))
             ranges[fence.column] = max(low, fence.low), min(high, fence.high)
-    limits = [
-        f"{sql.quoted(name)} >= {sql.literal(low)} AND {sql.quoted(name)} <= {sql.literal(high)}"
-        for name, (low, high) in ranges.items()
-    ]
-    return " AND ".join(limits) or "true"
+    return all_of(F.col(name).between(low, high) for name, (low, high) in ranges.items())
 
 
 def rows_out(fences: Sequence[Fence], survivors: int) -> list[int]:
@@ -103,35 +100,30 @@ def rows_out(fences: Sequence[Fence], survivors: int) -> list[int]:
 
 def removal_report(frame: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     """A row per step of a cascade, with the rows that it drops as null, too low and too high."""
+    columns = [fence.column for fence in fences]
 
-    def step(index: int, fence: Fence) -> dict[str, str]:
-        entering = within(fences[:index])
-        kind = frame.schema[fence.column].dataType.simpleString()
-        dropped_null = "false" if fence.q1 is None else f"{sql.quoted(fence.column)} IS NULL"
+    def step(name: str) -> dict[str, Column]:
+        index = columns.index(name)
+        fence, entering, kind = fences[index], within(fences[:index]), frame.schema[name].dataType
         return {
-            "step": str(index + 1),
-            "column_name": sql.literal(fence.column),
-            "rows_in": f"{fence.rows_in}L",
-            "q1": f"cast({sql.literal(fence.q1)} AS {kind})",
-            "q3": f"cast({sql.literal(fence.q3)} AS {kind})",
-            "lower_bound": f"double({sql.literal(fence.low)})",
-            "upper_bound": f"double({sql.literal(fence.high)})",
-            "removed_null": f"count_if({entering} AND {dropped_null})",
-            "removed_low": f"count_if({entering} AND {fence.below})",
-            "removed_high": f"count_if({entering} AND {fence.above})",
+            "step": F.lit(index + 1),
+            "rows_in": F.count_if(entering),
+            "q1": F.lit(fence.q1).cast(kind),
+            "q3": F.lit(fence.q3).cast(kind),
+            "lower_bound": F.lit(fence.low).cast("double"),
+            "upper_bound": F.lit(fence.high).cast("double"),
+            "removed_null": F.count_if(entering & F.isnull(name) & (fence.q1 is not None)),
+            "removed_low": F.count_if(entering & fence.below()),
+            "removed_high": F.count_if(entering & fence.above()),
+            "rows_out": F.count_if(within(fences[: index + 1])),
         }
 
-    steps = sql.rows(step(index, fence) for index, fence in enumerate(fences))
-    return (
-        frame.selectExpr(f"{steps} AS steps")
-        .selectExpr("inline(steps)")
-        .selectExpr("*", "rows_in - removed_null - removed_low - removed_high AS rows_out")
-    )
+    steps = per_column(frame, columns, step, label="column_name")
+    return steps.select("step", *steps.drop("step").columns)
 
 
 def flag_outliers(frame: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     """The rows beyond any fence, with ``outlier_columns`` naming which. A null is no outlier."""
-    beyond = {fence.column: f"{fence.below} OR {fence.above}" for fence in fences}
-    names = ", ".join(f"if({test}, {sql.literal(name)}, NULL)" for name, test in beyond.items())
-    outlying = frame.filter(" OR ".join(beyond.values()))
-    return outlying.selectExpr("*", f"concat_ws(',', {names}) AS outlier_columns")
+    beyond = {fence.column: fence.below() | fence.above() for fence in fences}
+    names = F.concat_ws(",", *[F.when(is_outlier, name) for name, is_outlier in beyond.items()])
+    return frame.filter(any_of(beyond.values())).withColumn("outlier_columns", names)

@@ -3,14 +3,15 @@
 The input has ``file_name``, ``line_no`` and ``line_text``. The first line of a file is its header.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from quayside.functions import csv_fields, sql
-from quayside.operators.columns import with_clean_names, with_formulas
-from quayside.schema import EXPORT_SCHEMA, LATE, OUTCOME, SHIPMENT_COLUMNS
+from quayside.functions import csv_fields
+from quayside.functions.expressions import first_match
+from quayside.schema import EXPORT_HEADERS, EXPORT_SCHEMA, LATE, OUTCOME, SHIPMENT_COLUMNS
 
-_SKIPPED = "(line_no = 1 OR trim(line_text) = '')"
+_REJECTED = ("shape", "type")
 
 
 def parse_lines(lines: DataFrame, schema: StructType = EXPORT_SCHEMA) -> DataFrame:
@@ -21,84 +22,82 @@ def parse_lines(lines: DataFrame, schema: StructType = EXPORT_SCHEMA) -> DataFra
     is ``first_bad_position``), and otherwise 'loaded'.
     """
     values, mistyped = {}, []
-    for position, field in enumerate(schema, start=1):
-        text = values[field.name] = f"text{position}"
+    for index, field in enumerate(schema):
+        name, text = EXPORT_HEADERS.get(field.name, field.name), F.get("fields", index)
         if isinstance(field.dataType, IntegralType):
-            values[field.name] = csv_fields.strict_integer(text, field.dataType.simpleString())
-            lost = f"{text} IS NOT NULL AND {sql.quoted(field.name)} IS NULL"
-            mistyped.append((lost, str(position)))
-
-    typed = with_formulas(_with_texts(lines, len(schema)), **values)
-    checked = with_formulas(typed, first_bad_position=sql.case(mistyped))
-    status = f"""CASE WHEN {_SKIPPED} THEN 'skipped' WHEN NOT well_formed THEN 'shape'
-                      WHEN first_bad_position IS NOT NULL THEN 'type' ELSE 'loaded' END"""
-    return with_clean_names(
-        checked.selectExpr(
-            *lines.columns,
-            *map(sql.quoted, schema.names),
-            "first_bad_position",
-            # A filter cannot move below a generator, where it would split the line once per field.
-            f"explode(array({status})) AS status",
-        )
+            values[name] = csv_fields.strict_integer(text, field.dataType)
+            mistyped.append((F.isnull(name) & (text != ""), index + 1))
+        else:
+            values[name] = F.when(text != "", text)
+
+    is_record = _is_record(len(schema))
+    status = (
+        F.when(_is_skipped(), "skipped")
+        .when(~is_record, "shape")
+        .when(F.isnotnull("first_bad_position"), "type")
+        .otherwise("loaded")
+    )
+    return (
+        _with_fields(lines, len(schema))
+        .withColumns(values)
+        .withColumn("first_bad_position", F.when(is_record, first_match(mistyped)))
+        # A filter cannot move below a generator, where it would split the line once per field.
+        .withColumn("status", F.explode(F.array(status)))
+        .drop("fields")
     )
 
 
 def loaded_records(parsed: DataFrame) -> DataFrame:
     """The shipments on the good lines of ``parse_lines``."""
-    return parsed.filter("status = 'loaded'").selectExpr(*SHIPMENT_COLUMNS)
+    return parsed.filter("status = 'loaded'").select(*SHIPMENT_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The bad lines of ``parse_lines``, unchanged, with their place and the reason."""
-    return parsed.filter("status IN ('shape', 'type')").selectExpr(
-        "file_name", "line_no", "status AS reason", "first_bad_position", "line_text"
+    return parsed.filter(F.col("status").isin(*_REJECTED)).select(
+        "file_name", "line_no", F.col("status").alias("reason"), "first_bad_position", "line_text"
     )
 
 
 def find_rejects(lines: DataFrame) -> DataFrame:
     """The ``rejected_lines``, found by parsing only the lines that are not plainly good."""
-    doubtful = lines.filter(f"NOT {csv_fields.plainly_valid('line_text', EXPORT_SCHEMA)}")
+    doubtful = lines.filter(~csv_fields.plainly_valid(F.col("line_text"), EXPORT_SCHEMA))
     return rejected_lines(parse_lines(doubtful))
 
 
 def load_log(parsed: DataFrame) -> DataFrame:
     """Per file, the lines skipped, loaded and rejected, and the late shipments loaded."""
+    status = F.col("status")
     return parsed.groupBy("file_name").agg(
-        *sql.named(
-            skipped="count_if(status = 'skipped')",
-            loaded="count_if(status = 'loaded')",
-            rejected="count_if(status IN ('shape', 'type'))",
-            late=f"count_if(status = 'loaded' AND {OUTCOME} = {LATE})",
-        )
+        F.count_if(status == "skipped").alias("skipped"),
+        F.count_if(status == "loaded").alias("loaded"),
+        F.count_if(status.isin(*_REJECTED)).alias("rejected"),
+        F.count_if((status == "loaded") & (F.col(OUTCOME) == LATE)).alias("late"),
     )
 
 
 def inferred_types(lines: DataFrame, width: int = len(EXPORT_SCHEMA)) -> DataFrame:
     """Per file and field position, the values in well-formed records and their narrowest type."""
-    texts = ", ".join(f"text{position}" for position in range(1, width + 1))
-    fields = _with_texts(lines, width).selectExpr(
-        "file_name", f"posexplode(array({texts})) AS (field, text)"
-    )
-    widest = f"max({csv_fields.narrowest_type('text')})"
+    # Other lines count as empty records, so that a file without records has its rows too.
+    texts = F.when(_is_record(width), F.col("fields")).otherwise(F.array_repeat(F.lit(""), width))
+    widest = F.max(csv_fields.narrowest_type(F.col("text")))
+    inferred = F.coalesce(F.get(F.lit(list(csv_fields.FIELD_TYPES)), widest), F.lit("string"))
     return (
-        fields.groupBy("file_name", "field")
-        .agg(*sql.named(filled="count(text)", widest=widest))
-        .selectExpr(
-            "file_name",
-            "field + 1 AS position",
-            "filled",
-            f"nvl(array({sql.literals(csv_fields.FIELD_TYPES)})[widest], 'string') AS inferred_type",
-        )
+        _with_fields(lines, width)
+        .select("file_name", F.posexplode(texts).alias("index", "text"))
+        .groupBy("file_name", (F.col("index") + 1).alias("position"))
+        .agg(F.count_if(F.col("text") != "").alias("filled"), inferred.alias("inferred_type"))
     )
 
 
-def _with_texts(lines: DataFrame, width: int) -> DataFrame:
-    """Add ``well_formed`` and ``text1`` onwards, which are null unless the line is a record."""
-    fields = f"if({_SKIPPED}, NULL, {csv_fields.split_fields('line_text', width)})"
-    well_formed = f"array_size(fields) <=> {width}"
-    texts = [
-        f"if({well_formed}, {csv_fields.field_text(f'fields[{index}]')}, NULL) AS text{index + 1}"
-        for index in range(width)
-    ]
-    split = lines.selectExpr("*", f"{fields} AS fields")
-    return split.selectExpr(*lines.columns, f"{well_formed} AS well_formed", *texts)
+def _with_fields(lines: DataFrame, width: int) -> DataFrame:
+    fields = csv_fields.split_fields(F.col("line_text"), width)
+    return lines.withColumn("fields", F.when(~_is_skipped(), fields))
+
+
+def _is_skipped() -> Column:
+    return (F.col("line_no") == 1) | (F.trim("line_text") == "")
+
+
+def _is_record(width: int) -> Column:
+    return F.array_size("fields").eqNullSafe(width)

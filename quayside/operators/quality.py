@@ -3,20 +3,16 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayside.functions import sql
+from quayside.functions.expressions import as_rows, looked_up
 from quayside.functions.measures import missing, percentage
-from quayside.operators.columns import (
-    nan_as_null,
-    per_column,
-    short_table,
-    union_all,
-    value_counts,
-)
-from quayside.operators.grouping import totals_by
+from quayside.functions.spelling import unified_warehouse
+from quayside.operators.columns import nan_as_null, per_column, short_table, union_all, value_counts
+from quayside.operators.grouping import cell_totals, roll_up
 from quayside.rules import QUALITY_LIMITS, QualityLimits
-from quayside.schema import ID, OUTCOME
+from quayside.schema import ID, OUTCOME, WAREHOUSE
 
 # A sketch with 2**14 registers has a standard error below 1%.
 _SKETCH_BITS = 14
@@ -24,8 +20,8 @@ _SKETCH_BITS = 14
 
 def missing_counts(frame: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """The number of null or NaN values in each of the columns."""
-    counts = [f"{missing(sql.quoted(name))} AS {sql.quoted(name)}" for name in columns]
-    return nan_as_null(frame).selectExpr(*counts).first().asDict() if counts else {}
+    counts = [missing(name).alias(name) for name in columns]
+    return nan_as_null(frame).select(*counts).first().asDict() if counts else {}
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
@@ -33,24 +29,22 @@ def column_profile(frame: DataFrame) -> DataFrame:
     by_type = defaultdict(list)
     for name, data_type in frame.dtypes:
         by_type[data_type].append(name)
+    is_gap = F.isnull("value").alias("is_gap")
     values = [
-        value_counts(nan_as_null(frame), alike).selectExpr("column_name", "isnull(value) gap", "n")
+        value_counts(nan_as_null(frame), alike).select("column_name", is_gap, "n")
         for alike in by_type.values()
     ]
-    names = short_table(frame.sparkSession, zip(frame.columns), "column_name string")
-    types = ", ".join(sql.literals(name_and_type) for name_and_type in frame.dtypes)
-    nulls = "sum(if(gap, n, 0))"
+    every_column = short_table(frame.sparkSession, zip(frame.columns), "column_name string")
+    nulls = F.sum(F.when(F.col("is_gap"), F.col("n")).otherwise(0))
     return (
-        union_all([names, *values])
+        union_all([every_column, *values])
         .groupBy("column_name")
         .agg(
-            *sql.named(
-                data_type=f"map({types})[column_name]",
-                total="nvl(sum(n), 0)",
-                missing=nulls,
-                missing_pct=percentage(nulls, "sum(n)"),
-                distinct_values="count_if(NOT gap)",
-            )
+            looked_up("column_name", dict(frame.dtypes)).alias("data_type"),
+            F.zeroifnull(F.sum("n")).alias("total"),
+            nulls.alias("missing"),
+            percentage(nulls, F.sum("n")).alias("missing_pct"),
+            F.count_if(~F.col("is_gap")).alias("distinct_values"),
         )
     )
 
@@ -58,51 +52,57 @@ def column_profile(frame: DataFrame) -> DataFrame:
 def estimated_column_profile(frame: DataFrame) -> DataFrame:
     """Exact missing counts and sketched distinct counts, in one scan that shuffles no values."""
 
-    def profile(name: str) -> dict[str, str]:
-        value = sql.quoted(name)
+    def profile(name: str) -> dict[str, Column]:
         # Hashing first admits every type, and empty text, which the sketch would skip.
-        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_SKETCH_BITS})"
+        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS)
         return {
-            "total": "count(*)",
-            "missing": missing(value),
-            "distinct_estimate": f"least(hll_sketch_estimate({sketch}), count({value}))",
+            "total": F.count("*"),
+            "missing": missing(name),
+            "distinct_estimate": F.least(F.hll_sketch_estimate(sketch), F.count(name)),
         }
 
     return per_column(nan_as_null(frame), frame.columns, profile, label="column_name")
 
 
-def limit_checks(
-    frame: DataFrame, part: str, columns: Sequence[str], limits: QualityLimits = QUALITY_LIMITS
-) -> DataFrame:
-    """Check the record count and each column's missing share, overall and by the column ``part``."""
-    nulls = {f"missing{index}": missing(sql.quoted(name)) for index, name in enumerate(columns)}
-    counts = totals_by(nan_as_null(frame), {"all": (), part: (part,)}, nulls, "scope")
+def limit_checks(shipments: DataFrame, limits: QualityLimits = QUALITY_LIMITS) -> DataFrame:
+    """Check the record count and each column's missing share, overall and for each warehouse."""
+    nulls = {f"{name}_missing": missing(name) for name in shipments.columns}
+    cells = cell_totals(nan_as_null(shipments), [WAREHOUSE], nulls)
+    scopes = {"all": (), "warehouse": ("warehouse",)}
+    counts = roll_up(cells.withColumn("warehouse", unified_warehouse()), scopes, nulls, "scope")
+
+    total = F.col("total")
     size_check = {
-        "check_name": "'min_records'",
-        "observed": "double(total)",
-        "threshold": f"double({limits.min_records})",
-        "passed": enough_records("total", limits),
+        "check_name": F.lit("min_records"),
+        "observed": total.cast("double"),
+        "threshold": F.lit(float(limits.min_records)),
+        "passed": enough_records(total, limits),
     }
     column_checks = [
         {
-            "check_name": sql.literal(name),
-            "observed": f"nvl({percentage(count, 'total')}, 0D)",
-            "threshold": f"double({limits.max_missing_pct})",
-            "passed": few_missing(count, "total", limits),
+            "check_name": F.lit(name),
+            "observed": F.zeroifnull(percentage(F.col(count), total)),
+            "threshold": F.lit(float(limits.max_missing_pct)),
+            "passed": few_missing(F.col(count), total, limits),
         }
-        for name, count in zip(columns, nulls, strict=True)
+        for name, count in zip(shipments.columns, nulls, strict=True)
     ]
-    return counts.selectExpr("scope", part, f"inline({sql.rows([size_check, *column_checks])})")
+    return counts.select("scope", "warehouse", as_rows([size_check, *column_checks]))
+
+
+def failed_export_checks(checks: DataFrame) -> list[str]:
+    """The names of the ``limit_checks`` that the export as a whole fails."""
+    return sorted(row.check_name for row in checks.filter("scope = 'all' AND NOT passed").collect())
 
 
-def enough_records(records: str, limits: QualityLimits) -> str:
-    """The condition that a record count meets the limits."""
-    return f"{records} >= {limits.min_records}"
+def enough_records(records: Column, limits: QualityLimits) -> Column:
+    """Whether a record count meets the limits."""
+    return records >= limits.min_records
 
 
-def few_missing(nulls: str, records: str, limits: QualityLimits) -> str:
-    """The condition, free of rounding, that a column's missing count meets the limits."""
-    return f"{nulls} * 100 <= {records} * {limits.max_missing_pct}"
+def few_missing(nulls: Column, records: Column, limits: QualityLimits) -> Column:
+    """Whether a column's missing count meets the limits, judged without any rounding."""
+    return nulls * 100 <= records * limits.max_missing_pct
 
 
 def repeated_ids(shipments: DataFrame) -> DataFrame:
@@ -110,16 +110,14 @@ def repeated_ids(shipments: DataFrame) -> DataFrame:
 
     Copies are counted first, by all columns, so that no task has to hold an id's versions.
     """
-    versions = shipments.groupBy(*shipments.columns).agg(*sql.named(copies="count(*)"))
+    versions = shipments.groupBy(*shipments.columns).agg(F.count("*").alias("copies"))
     return (
         versions.groupBy(ID)
         .agg(
-            *sql.named(
-                n="sum(copies)",
-                versions="count(*)",
-                conflicting="count(*) > 1",
-                outcome_conflict=f"(min({OUTCOME}) < max({OUTCOME})) IS TRUE",
-            )
+            F.sum("copies").alias("n"),
+            F.count("*").alias("versions"),
+            (F.count("*") > 1).alias("conflicting"),
+            (~F.min(OUTCOME).eqNullSafe(F.max(OUTCOME))).alias("outcome_conflict"),
         )
         .filter("n > 1")
     )

@@ -9,14 +9,15 @@ which ordinary shipment data never causes, these are sorted across the cluster.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from quayside.functions import sql
 from quayside.functions.measures import missing
 from quayside.operators.columns import nan_as_null, per_column, value_counts
-from quayside.operators.ordering import with_running_totals
+from quayside.operators.ordering import range_cuts, with_running_totals
 
 Number = int | float
 QUARTILES = (0.25, 0.5, 0.75)
@@ -49,44 +50,32 @@ def quantiles(
         return {}
     if rank_error is not None:
         return _estimated(frame, columns, probabilities, rank_error)
-    return _at_ranks(frame, columns, [f"greatest(ceil({p}BD * present), 1)" for p in probabilities])
+    ranks = [F.ceil(F.col("present") * Decimal(str(p))) for p in probabilities]
+    return _at_ranks(frame, columns, [F.greatest(rank, F.lit(1)) for rank in ranks])
 
 
 def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The middle value of each column, or the mean of its two middle values."""
-    middles = _at_ranks(frame, columns, ["(present + 1) div 2", "present div 2 + 1"])
+    middles = _at_ranks(frame, columns, [F.expr("(present + 1) div 2"), F.expr("present div 2 + 1")])
     return {name: sum(m.values) / 2 if m.present else None for name, m in middles.items()}
 
 
-def quantile_sketch(value: str, probabilities: Sequence[float], rank_error: float) -> str:
-    """An aggregate for the array of quantiles, each a value within ``rank_error`` of its rank."""
+def sketch_size(rank_error: float) -> int:
+    """The size at which a quantile sketch stays well within the rank error."""
     if not 0 < rank_error < 1:
         raise ValueError(f"the rank error must lie between 0 and 1, not {rank_error}")
-    accuracy = math.ceil(_SKETCH_MARGIN / rank_error)
-    wanted = ", ".join(f"{p}D" for p in probabilities)
-    return f"percentile_approx({value}, array({wanted}), {accuracy})"
+    return math.ceil(_SKETCH_MARGIN / rank_error)
 
 
-def _at_ranks(frame: DataFrame, columns: Sequence[str], ranks: list[str]) -> dict[str, Quantiles]:
+def _at_ranks(
+    frame: DataFrame, columns: Sequence[str], ranks: Sequence[Column]
+) -> dict[str, Quantiles]:
     """Each column's values at ranks that are formulas of its value count, ``present``."""
-    bucket = sql.case(
-        [(f"value < -{_EDGE}", f"-{_EDGE}"), (f"value > {_EDGE}", f"{_EDGE}")], "floor(value)"
-    )
-    histogram = (
-        nan_as_null(frame)
-        .selectExpr(f"posexplode(array({sql.identifiers(columns)})) AS (variable, value)")
-        .groupBy("variable", *sql.named(bucket=bucket))
-        .agg(*sql.named(low="min(value)", high="max(value)", n="count(*)"))
-        .selectExpr(
-            "*",
-            "sum(nvl2(low, n, 0)) OVER (PARTITION BY variable ORDER BY bucket) - n AS before",
-            "sum(nvl2(low, n, 0)) OVER (PARTITION BY variable) AS present",
-        )
-    )
-    places = ", ".join(f"bigint({rank}) - before" for rank in ranks)
+    places = F.array(*[rank.cast("long") - F.col("before") for rank in ranks])
     wanted = (
-        histogram.selectExpr("*", f"array({places}) AS places")
-        .filter("low IS NULL OR exists(places, place -> place BETWEEN 1 AND n)")
+        _histogram(frame, columns)
+        .withColumn("places", places)
+        .filter("low IS NULL OR exists(places, place -> place >= 1 AND place <= n)")
         .collect()
     )
     return {
@@ -95,6 +84,24 @@ def _at_ranks(frame: DataFrame, columns: Sequence[str], ranks: list[str]) -> dic
     }
 
 
+def _histogram(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each bucket's extremes and size, with the values ``before`` it and ``present`` in all."""
+    value = F.col("value")
+    bucket = F.when(value < -_EDGE, -_EDGE).when(value > _EDGE, _EDGE).otherwise(F.floor(value))
+    values = F.sum(F.when(F.isnotnull("low"), F.col("n")).otherwise(0))
+    in_order = Window.partitionBy("variable").orderBy("bucket")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        nan_as_null(frame)
+        .select(F.posexplode(F.array(*columns)).alias("variable", "value"))
+        .groupBy("variable", bucket.alias("bucket"))
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n"))
+        .withColumns(
+            {"before": values.over(in_order) - F.col("n"), "present": values.over(everything)}
+        )
+    )
+
+
 def _resolved(frame: DataFrame, column: str, buckets: list[Row], ranks: int) -> Quantiles:
     """Read a column's quantiles off its null bucket and the buckets that hold a wanted rank."""
     values = [None] * ranks
@@ -109,22 +116,23 @@ def _resolved(frame: DataFrame, column: str, buckets: list[Row], ranks: int) ->
 def _value_in_bucket(frame: DataFrame, column: str, bucket: Row, place: int) -> Number:
     if bucket.low == bucket.high:
         return bucket.low
-    inside = frame.filter(frame[sql.quoted(column)].between(bucket.low, bucket.high))
-    counts = value_counts(inside, [column])
-    running = with_running_totals(counts, ["column_name"], ["value"], {"through": "n"})
-    return running.filter(f"through >= {place}").selectExpr("min(value)").first()[0]
+    inside = frame.filter(F.col(column).between(bucket.low, bucket.high))
+    running = with_running_totals(
+        value_counts(inside, [column]),
+        by=["column_name"],
+        key="value",
+        cuts=range_cuts(inside, column),
+        amounts={"through": "n"},
+    )
+    return running.filter(F.col("through") >= place).select(F.min("value")).first()[0]
 
 
 def _estimated(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float
 ) -> dict[str, Quantiles]:
-    def sketch(name: str) -> dict[str, str]:
-        value = sql.quoted(name)
-        return {
-            "present": f"count({value})",
-            "missing": missing(value),
-            "estimates": quantile_sketch(value, probabilities, rank_error),
-        }
+    def sketch(name: str) -> dict[str, Column]:
+        estimates = F.percentile_approx(name, list(probabilities), sketch_size(rank_error))
+        return {"present": F.count(name), "missing": missing(name), "estimates": estimates}
 
     unknown = [None] * len(probabilities)
     return {

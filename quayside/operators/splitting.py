@@ -3,21 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside import rules
-from quayside.functions import sql
 from quayside.operators.columns import (
     nan_as_null,
     numeric_columns,
     short_table,
+    stacked,
     text_columns,
     union_all,
     value_counts,
-    with_formulas,
 )
-from quayside.operators.ordering import with_running_totals
-from quayside.workspace import stage
+from quayside.operators.ordering import range_cuts, with_running_totals
+from quayside.workspace import checkpoint, shuffle_tasks, stage
 
 # The most copies of one row that a task unfolds in one go, and the most draws that are sorted.
 COPIES_PER_TASK = 100_000
@@ -28,15 +28,15 @@ _BITS_PER_SCAN = 10
 
 @dataclass(frozen=True)
 class Split:
-    """The input rows with a ``subset`` of 'train' or 'test', and the size of each."""
+    """The input rows with a random ``draw`` and a ``subset``, 'train' or 'test', and the sizes."""
 
     rows: DataFrame
     train_rows: int
     test_rows: int
 
     def subset(self, name: str) -> DataFrame:
-        """The rows of one side."""
-        return self.rows.filter(f"subset = {sql.literal(name)}").drop("subset")
+        """The rows of one side, with their draws."""
+        return self.rows.filter(F.col("subset") == name).drop("subset")
 
 
 def split_exactly(
@@ -52,32 +52,28 @@ def split_exactly(
     """
     if min(train_size, test_size) < 0 or train_size + test_size == 0:
         raise ValueError(f"cannot split in the ratio {train_size} to {test_size}")
-    columns = [sql.quoted(name) for name in frame.columns]
-    distinct = frame.groupBy(*columns).agg(*sql.named(_copies="count(*)"))
-    counted = stage(with_formulas(distinct, _hash=row_hash(frame.columns, seed)))
-    total, most = counted.selectExpr("nvl(sum(_copies), 0)", "nvl(max(_copies), 0)").first()
+    distinct = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
+    counted = stage(distinct.withColumn("_hash", row_hash(frame.columns, seed)))
+    total, most = counted.select(F.sum("_copies"), F.max("_copies")).fillna(0).first()
 
     # A second hash of the content settles the rare draws that are equal.
-    draws = with_formulas(
-        _each_copy(counted, most),
-        _draw="xxhash64(_hash, _copy)",
-        _tie=row_hash(["_copy", *frame.columns], seed),
+    draws = _each_copy(counted, most).withColumns(
+        {"draw": F.xxhash64("_hash", "_copy"), "_tie": row_hash(["_copy", *frame.columns], seed)}
     )
     test_rows = total * test_size // (train_size + test_size)
-    chosen = _lowest_draws(draws, total, test_rows) if test_rows else "false"
-    rows = draws.selectExpr(*columns, f"if({chosen}, 'test', 'train') AS subset")
-    return Split(rows, total - test_rows, test_rows)
+    chosen = _lowest_draws(draws, total, test_rows) if test_rows else F.lit(False)
+    subset = F.when(chosen, "test").otherwise("train").alias("subset")
+    return Split(draws.select(*frame.columns, "draw", subset), total - test_rows, test_rows)
 
 
-def random_fold(columns: Sequence[str], folds: int, seed: int = rules.SEED) -> str:
-    """A formula for a fold from 1 to ``folds`` that is the same in every run and retry."""
-    return f"int(pmod({row_hash(columns, seed)}, {folds})) + 1"
+def random_fold(key: str, folds: int, seed: int = rules.SEED) -> Column:
+    """A fold from 1 to ``folds`` for each key, the same in every run and retry."""
+    return F.pmod(row_hash([key], seed), F.lit(folds)).cast("int") + 1
 
 
-def row_hash(columns: Sequence[str], seed: int) -> str:
-    """A formula for a seeded hash of the columns, in which it matters where the nulls are."""
-    nulls = ", ".join(f"isnull({sql.quoted(name)})" for name in columns)
-    return f"xxhash64({seed}L, {sql.identifiers(columns)}, {nulls})"
+def row_hash(columns: Sequence[str], seed: int) -> Column:
+    """A seeded hash of the columns, in which it matters where the nulls are."""
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
 
 def distribution_gaps(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -87,63 +83,67 @@ def distribution_gaps(train: DataFrame, test: DataFrame) -> DataFrame:
     cumulative distributions. ``unseen_values`` counts the test values that training lacks.
     """
     numbers, texts = numeric_columns(train), text_columns(train)
-    both = union_all([with_formulas(train, _test="false"), with_formulas(test, _test="true")])
-    sides = {"in_train": "count_if(NOT _test)", "in_test": "count_if(_test)"}
-    counts = union_all(
-        value_counts(nan_as_null(both), columns, **sides)
-        .filter("value IS NOT NULL")
-        .selectExpr("column_name", f"{number} AS number", f"{text} AS text", *sides)
-        for columns, number, text in ((numbers, "value", "''"), (texts, "0", "value"))
-        if columns
-    )
-    running = with_running_totals(
-        counts, ["column_name"], ["number", "text"], {"train": "in_train", "test": "in_test"}
+    both = nan_as_null(stacked({"train": train, "test": test}, "_side"))
+    sides = {f"in_{side}": F.count_if(F.col("_side") == side) for side in ("train", "test")}
+    # Text needs the totals but no order, so a hash serves to spread its values over the ranges.
+    kinds = ((numbers, F.col("value")), (texts, F.xxhash64("value")))
+    counts = checkpoint(
+        union_all(
+            value_counts(both, columns, **sides)
+            .dropna(subset="value")
+            .select("column_name", key.cast("double").alias("key"), *sides)
+            for columns, key in kinds
+            if columns
+        )
     )
+    amounts = {"train": "in_train", "test": "in_test"}
+    sums = with_running_totals(counts, ["column_name"], "key", range_cuts(counts, "key"), amounts)
+
+    def gap(in_train: str, in_test: str) -> Column:
+        return F.abs(F.try_divide(in_train, "train_total") - F.try_divide(in_test, "test_total"))
 
-    is_text = f"column_name IN ({sql.literals([*texts, None])})"
-    share_gap = "abs(try_divide(in_train, train_total) - try_divide(in_test, test_total))"
-    cdf_gap = "abs(try_divide(train, train_total) - try_divide(test, test_total))"
-    variation = f"if(sum({share_gap}) > 2, 1, sum({share_gap}) / 2)"
-    names = short_table(train.sparkSession, zip(numbers + texts), "column_name string")
+    is_text = F.col("column_name").isin(texts)
+    variation = F.sum(gap("in_train", "in_test")) / 2
+    distance = F.when(is_text, variation).otherwise(F.max(gap("train", "test")))
+    every_column = short_table(train.sparkSession, zip(numbers + texts), "column_name string")
     return (
-        union_all([running, names])
+        union_all([sums, every_column])
         .groupBy("column_name")
         .agg(
-            *sql.named(
-                measure=f"if({is_text}, 'total_variation', 'max_cdf_gap')",
-                train_n="nvl(sum(in_train), 0)",
-                test_n="nvl(sum(in_test), 0)",
-                distance=f"if({is_text}, {variation}, max({cdf_gap}))",
-                unseen_values="count_if(in_train = 0)",
-            )
+            F.when(is_text, "total_variation").otherwise("max_cdf_gap").alias("measure"),
+            F.zeroifnull(F.sum("in_train")).alias("train_n"),
+            F.zeroifnull(F.sum("in_test")).alias("test_n"),
+            F.when(distance > 1, 1.0).otherwise(distance).alias("distance"),
+            F.count_if(F.col("in_train") == 0).alias("unseen_values"),
         )
     )
 
 
 def _each_copy(counted: DataFrame, most_copies: int) -> DataFrame:
     """Unfold counted rows, numbering the copies; very many copies are shared out among tasks."""
-    runs = with_formulas(counted, _from="0L")
+    copies, zero = F.col("_copies"), F.lit(0).cast("long")
+    runs = counted.withColumn("_from", zero)
     if most_copies > COPIES_PER_TASK:
-        is_hot = f"_copies > {COPIES_PER_TASK}"
-        starts = f"explode(sequence(0L, _copies - 1, {COPIES_PER_TASK}))"
-        tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hot = with_formulas(counted.filter(is_hot), _from=starts)
-        runs = runs.filter(f"NOT {is_hot}").union(hot.repartition(tasks, "_hash", "_from"))
-    last = f"least(_from + {COPIES_PER_TASK}, _copies) - 1"
-    return with_formulas(runs, _copy=f"explode(sequence(_from, {last}))")
+        is_hot = copies > COPIES_PER_TASK
+        starts = F.explode(F.sequence(zero, copies - 1, F.lit(COPIES_PER_TASK)))
+        hot = counted.filter(is_hot).withColumn("_from", starts)
+        tasks = shuffle_tasks(counted.sparkSession)
+        runs = runs.filter(~is_hot).union(hot.repartition(tasks, "_hash", "_from"))
+    last = F.least(F.col("_from") + COPIES_PER_TASK, copies) - 1
+    return runs.withColumn("_copy", F.explode(F.sequence("_from", last)))
 
 
-def _lowest_draws(draws: DataFrame, candidates: int, rank: int) -> str:
-    """The condition for the ``rank`` lowest draws, narrowed down by counting leading bits."""
+def _lowest_draws(draws: DataFrame, candidates: int, rank: int) -> Column:
+    """Whether a draw is among the ``rank`` lowest, narrowed down by counting leading bits."""
     shift = 64
     while candidates > SORTED_DRAWS and shift > _BITS_PER_SCAN:
         shift -= _BITS_PER_SCAN
-        leading = f"shiftright(_draw, {shift})"
-        buckets = draws.groupBy(*sql.named(bucket=leading)).count().collect()
-        for bucket, candidates in sorted(buckets):
-            if rank <= candidates:
-                draws = draws.filter(f"{leading} = {bucket}")
+        leading = F.shiftright("draw", shift)
+        for bucket, size in sorted(draws.groupBy(leading).count().collect()):
+            if rank <= size:
+                draws, candidates = draws.filter(leading == bucket), size
                 break
-            rank -= candidates
-    draw, tie = draws.select("_draw", "_tie").orderBy("_draw", "_tie").offset(rank - 1).first()
-    return f"_draw < {draw}L OR (_draw = {draw}L AND _tie <= {tie}L)"
+            rank -= size
+    last = draws.select("draw", "_tie").orderBy("draw", "_tie").offset(rank - 1).first()
+    draw = F.col("draw")
+    return (draw < last["draw"]) | ((draw == last["draw"]) & (F.col("_tie") <= last["_tie"]))

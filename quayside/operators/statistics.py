@@ -2,59 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions import sql
-from quayside.functions.measures import percentage, spread
-from quayside.operators.columns import (
-    nan_as_null,
-    per_column,
-    short_table,
-    union_all,
-    value_counts,
-    with_formulas,
-)
+from quayside.functions.expressions import as_rows
+from quayside.functions.measures import missing, pearson, percentage, spread
+from quayside.operators.columns import nan_as_null, per_column, short_table, union_all, value_counts
 from quayside.operators.ordering import with_positions
 from quayside.operators.outliers import Fence, within
-from quayside.operators.quantiles import QUARTILES, medians, quantile_sketch, quantiles
+from quayside.operators.quantiles import QUARTILES, medians, quantiles, sketch_size
 from quayside.workspace import checkpoint
 
-# The statistics of ``describe``, from the aggregates of one variable.
-_STATISTICS = {
-    "mean": "mean",
-    "median": "median",
-    "stddev": "stddev",
-    "min": "min_value",
-    "max": "max_value",
-    "range": "max_value - min_value",
-    "cv": "try_divide(stddev, mean)",
-}
-
 
 def summarise(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A row per variable with its median, mean, sample standard deviation and extremes."""
     middle = medians(frame, columns)
 
-    def statistics(name: str) -> dict[str, str]:
-        median = f"double({sql.literal(middle[name])})"
-        return {"median": median, **spread(f"double({sql.quoted(name)})")}
+    def statistics(name: str) -> dict[str, Column]:
+        return {"median": F.lit(middle[name]).cast("double"), **spread(name)}
 
     return per_column(nan_as_null(frame), columns, statistics)
 
 
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A row per variable and statistic, also scaled against the other variables' values."""
-    statistics = sql.rows(
-        {"statistic": sql.literal(name), "value": value} for name, value in _STATISTICS.items()
-    )
-    smallest = "min(value) OVER (PARTITION BY statistic)"
-    largest = "max(value) OVER (PARTITION BY statistic)"
-    return with_formulas(
-        summarise(frame, columns).selectExpr("variable", f"inline({statistics})"),
-        minmax_norm=f"try_divide(value - {smallest}, {largest} - {smallest})",
-        max_norm=f"try_divide(value, {largest})",
-    )
+    low, high = F.col("min_value").cast("double"), F.col("max_value").cast("double")
+    statistics = {
+        "mean": F.col("mean"),
+        "median": F.col("median"),
+        "stddev": F.col("stddev"),
+        "min": low,
+        "max": high,
+        "range": high - low,
+        "cv": F.try_divide("stddev", "mean"),
+    }
+    rows = as_rows({"statistic": F.lit(name), "value": value} for name, value in statistics.items())
+    alike = Window.partitionBy("statistic")
+    smallest, largest = F.min("value").over(alike), F.max("value").over(alike)
+    scaled = {
+        "minmax_norm": F.try_divide(F.col("value") - smallest, largest - smallest),
+        "max_norm": F.try_divide("value", largest),
+    }
+    return summarise(frame, columns).select("variable", rows).withColumns(scaled)
+
+
+def profile_against(frame: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """Each variable's gaps and spread, and its correlation with the target, in one scan."""
+
+    def profile(name: str) -> dict[str, Column]:
+        return {
+            "total": F.count("*"),
+            "missing": missing(name),
+            **spread(name),
+            "correlation": pearson(name, target),
+        }
+
+    return per_column(nan_as_null(frame), columns, profile)
 
 
 def histograms(frame: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
@@ -63,61 +66,55 @@ def histograms(frame: DataFrame, columns: Sequence[str], bins: int) -> DataFrame
     Empty bins have their rows. A constant variable has one bin, and one without values none.
     """
 
-    def extent(name: str) -> dict[str, str]:
-        value = f"double({sql.quoted(name)})"
-        return {"low": f"min({value})", "high": f"max({value})", "total": f"count({value})"}
+    def extent(name: str) -> dict[str, Column]:
+        value = F.col(name).cast("double")
+        return {"low": F.min(value), "high": F.max(value), "total": F.count(value)}
 
-    def bin_of(name: str, low: float | None, high: float | None) -> str:
-        value = sql.quoted(name)
+    def bin_of(value: Column, low: float | None, high: float | None) -> Column:
         if low == high:
-            return f"nvl2({value}, 0, NULL)"
-        place = f"{bins} * ({value} - {sql.literal(low)}) / {sql.literal(high - low)}"
-        return f"if({value} = {sql.literal(high)}, {bins - 1}, int({place}))"
+            return F.when(value.isNotNull(), 0)
+        place = (bins * (value - low) / (high - low)).cast("int")
+        return F.when(place >= bins, bins - 1).otherwise(place)
 
     frame = nan_as_null(frame)
     extents = per_column(frame, columns, extent).collect()
-    binned = frame.selectExpr(
-        *[f"{bin_of(name, low, high)} AS {sql.quoted(name)}" for name, low, high, _ in extents]
-    )
+    binned = frame.withColumns({name: bin_of(F.col(name), *ends) for name, *ends, _ in extents})
     counts = value_counts(binned, columns).toDF("variable", "bin", "n")
-    grid = (
-        short_table(frame.sparkSession, extents, "variable string, low double, high double, total long")
-        .filter("total > 0")
-        .selectExpr(
-            "*",
-            f"(high - low) / {bins} AS width",
-            f"explode(sequence(0, if(low < high, {bins - 1}, 0))) AS bin",
-        )
-    )
-    return grid.join(counts, ["variable", "bin"], "left").selectExpr(
+
+    low, high, n = F.col("low"), F.col("high"), F.zeroifnull("n")
+    width = (high - low) / bins
+    schema = "variable string, low double, high double, total long"
+    every_bin = F.explode(F.sequence(F.lit(0), F.when(low < high, bins - 1).otherwise(0)))
+    grid = short_table(frame.sparkSession, extents, schema).dropna().withColumn("bin", every_bin)
+    return grid.join(counts, ["variable", "bin"], "left").select(
         "variable",
         "bin",
-        "low + bin * width AS bin_start",
-        "low + (bin + 1) * width AS bin_end",
-        "nvl(n, 0) AS n",
-        "try_divide(nvl(n, 0), total * width) AS density",
+        (low + F.col("bin") * width).alias("bin_start"),
+        (low + (F.col("bin") + 1) * width).alias("bin_end"),
+        n.alias("n"),
+        F.try_divide(n, F.col("total") * width).alias("density"),
     )
 
 
 def box_plots(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact quartiles, whiskers, extremes and outlier counts of each variable."""
     quartiles = quantiles(frame, columns, QUARTILES)
-    types = dict(frame.dtypes)
 
-    def box(name: str) -> dict[str, str]:
-        value, (q1, median, q3) = sql.quoted(name), quartiles[name].values
+    def box(name: str) -> dict[str, Column]:
+        kind, (q1, median, q3) = frame.schema[name].dataType, quartiles[name].values
         fence = Fence(name, quartiles[name].present, q1, q3)
+        inside = F.when(within([fence]), F.col(name))
         return {
-            "n": f"count({value})",
-            "min_value": f"min({value})",
-            "whisker_low": f"min({value}) FILTER (WHERE {within([fence])})",
-            "q1": f"cast({sql.literal(q1)} AS {types[name]})",
-            "median": f"cast({sql.literal(median)} AS {types[name]})",
-            "q3": f"cast({sql.literal(q3)} AS {types[name]})",
-            "whisker_high": f"max({value}) FILTER (WHERE {within([fence])})",
-            "max_value": f"max({value})",
-            "outliers_low": f"count_if({fence.below})",
-            "outliers_high": f"count_if({fence.above})",
+            "n": F.count(name),
+            "min_value": F.min(name),
+            "whisker_low": F.min(inside),
+            "q1": F.lit(q1).cast(kind),
+            "median": F.lit(median).cast(kind),
+            "q3": F.lit(q3).cast(kind),
+            "whisker_high": F.max(inside),
+            "max_value": F.max(name),
+            "outliers_low": F.count_if(fence.below()),
+            "outliers_high": F.count_if(fence.above()),
         }
 
     return per_column(nan_as_null(frame), columns, box)
@@ -126,30 +123,40 @@ def box_plots(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def estimated_quartiles(
     frame: DataFrame, columns: Sequence[str], part: str, rank_error: float
 ) -> DataFrame:
-    """Sketched quartiles of each variable, overall and for each value of the column ``part``."""
+    """Sketched quartiles of whole-number columns, overall and for each value of ``part``.
+
+    The rows are read once: the overall sketch is merged from those of the parts.
+    """
+    size = sketch_size(rank_error)
 
-    def sketch(name: str) -> dict[str, str]:
-        value = sql.quoted(name)
-        return {"n": f"count({value})", "q": quantile_sketch(value, QUARTILES, rank_error)}
+    def sketch(name: str) -> dict[str, Column]:
+        return {"n": F.count(name), "sketch": F.kll_sketch_agg_bigint(name, size)}
 
-    scopes = union_all(
-        with_formulas(per_column(nan_as_null(frame), columns, sketch, by=by), scope=f"'{scope}'")
-        for scope, by in {"all": (), part: (part,)}.items()
+    scopes = as_rows(
+        [{"scope": F.lit("all"), part: F.lit(None)}, {"scope": F.lit(part), part: F.col(part)}]
     )
-    return scopes.selectExpr(
-        "scope", part, "variable", "n", "q[0] AS q1", "q[1] AS median", "q[2] AS q3"
+    sketches = per_column(frame, columns, sketch, by=[part]).select(
+        scopes, "variable", "n", "sketch"
     )
-
-
-def category_profile(frame: DataFrame, columns: Sequence[str], on_time: str) -> DataFrame:
+    always = [("all", name, 0) for name in columns]
+    overall = short_table(frame.sparkSession, always, "scope string, variable string, n long")
+    n, merged = F.sum("n"), F.kll_merge_agg_bigint("sketch", size)
+    estimates = [
+        F.when(n > 0, F.kll_sketch_get_quantile_bigint(merged, F.lit(p))).cast("int").alias(name)
+        for name, p in zip(("q1", "median", "q3"), QUARTILES, strict=True)
+    ]
+    groups = union_all([sketches, overall]).groupBy("scope", part, "variable")
+    return groups.agg(n.alias("n"), *estimates)
+
+
+def category_profile(frame: DataFrame, columns: Sequence[str], on_time: Column) -> DataFrame:
     """Count, share, on-time percentage and rank by count of each value of the columns.
 
-    ``on_time`` is a formula whose mean is the on-time rate.
+    The mean of ``on_time`` is the on-time rate.
     """
-    counts = checkpoint(value_counts(frame, columns, on_time_pct=f"100 * avg({on_time})"))
-    values, rows = counts.selectExpr("count(*)", f"nvl(sum(n), 0) div {len(columns)}").first()
-    shares = counts.selectExpr(
-        "column_name", "value", "n", f"{percentage('n', str(rows))} AS share_pct", "on_time_pct"
-    )
+    counts = checkpoint(value_counts(frame, columns, on_time_pct=100 * F.avg(on_time)))
+    values, cells = counts.select(F.count("*"), F.zeroifnull(F.sum("n"))).first()
+    share = percentage(F.col("n"), F.lit(cells // len(columns)))
+    shares = counts.select("column_name", "value", "n", share.alias("share_pct"), "on_time_pct")
     commonest_first = [F.desc("n"), F.asc_nulls_last("value")]
     return with_positions(shares, ["column_name"], values, position=commonest_first)

@@ -5,61 +5,55 @@ shipment's updates the one with the latest ``event_time`` wins, null being oldes
 the one with the highest ``update_id``; so the order of arrival never matters.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quayside.functions import sql
 from quayside.functions.derived import utc_date
+from quayside.functions.expressions import any_of, named
 from quayside.functions.measures import missing, pearson, percentage, spread
+from quayside.functions.outcomes import has_outcome
 from quayside.functions.spelling import unified_mode, unified_route, unified_warehouse
-from quayside.operators.columns import per_column, union_all, with_formulas
+from quayside.operators.columns import per_column
 from quayside.operators.quality import enough_records, few_missing
 from quayside.rules import QUALITY_LIMITS, QualityLimits
-from quayside.schema import (
-    CATEGORICALS,
-    COST,
-    ID,
-    LATE,
-    NUMERICS,
-    ON_TIME,
-    OUTCOME,
-    SHIPMENT_COLUMNS,
-)
+from quayside.schema import CATEGORICALS, COST, ID, NUMERICS, ON_TIME, OUTCOME, SHIPMENT_COLUMNS
 from quayside.workspace import stage
 
 VERSION = ("event_time", "update_id")
-BATCH_DATE = utc_date("received_at")
 
-_HAS_OUTCOME = f"{OUTCOME} IN ({ON_TIME}, {LATE})"
+_DAY = timedelta(days=1)
 
 
-def each_once(updates: DataFrame, *columns: str) -> DataFrame:
-    """``update_id`` and the given columns or formulas, once per message.
+def each_once(updates: DataFrame, *columns: Column | str) -> DataFrame:
+    """``update_id`` and the given columns, once per message.
 
     A stream remembers every ``update_id``, without a watermark, as a copy may come at any time.
     """
-    narrow = updates.selectExpr("update_id", *columns)
+    narrow = updates.select("update_id", *columns)
     # Copies agree in every column, and in a batch grouping by all of them spares a sort.
     return narrow.dropDuplicates(["update_id"]) if narrow.isStreaming else narrow.distinct()
 
 
-def latest_versions(versions: DataFrame, **totals: str) -> DataFrame:
+def latest_versions(versions: DataFrame, **totals: Column) -> DataFrame:
     """The winning row of each id, with any further aggregates over the id's rows.
 
     As an aggregate, this shuffles one row per task and id, however many versions the id has.
     """
-    others = sql.identifiers(name for name in versions.columns if name not in (ID, *totals))
-    winner = f"max_by(struct({others}), struct({sql.identifiers(VERSION)}))"
-    latest = versions.groupBy(ID).agg(*sql.named(_winner=winner, **totals))
-    return latest.selectExpr(ID, "_winner.*", *totals)
+    others = [name for name in versions.columns if name not in (ID, *totals)]
+    winner = F.max_by(F.struct(*others), F.struct(*VERSION)).alias("winner")
+    return versions.groupBy(ID).agg(winner, *named(totals)).select(ID, "winner.*", *totals)
 
 
 def as_merge_target(shipments: DataFrame) -> DataFrame:
     """Shipments that no update has touched yet, with the columns that ``merge_updates`` keeps."""
-    return shipments.selectExpr(
+    return shipments.select(
         *SHIPMENT_COLUMNS,
-        "timestamp(NULL) AS event_time",
-        "bigint(NULL) AS update_id",
-        "'kept' AS action",
+        F.lit(None).cast("timestamp").alias("event_time"),
+        F.lit(None).cast("long").alias("update_id"),
+        F.lit("kept").alias("action"),
     )
 
 
@@ -67,27 +61,42 @@ def merge_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Give each id that has updates one row, its winner; leave all other rows as they are.
 
     The target remembers the version of each merged row, so an older update that comes in a later
-    batch loses. Its rows only pass a semi and an anti join, which Spark splits on a frequent id.
+    batch loses. Its other rows only pass a semi and an anti join against stored ids, both of which
+    Spark can split on a frequent id.
     """
-    winners = stage(latest_versions(updates.selectExpr(*SHIPMENT_COLUMNS, *VERSION)))
+    untouched, merged = target.filter("update_id IS NULL"), target.filter("update_id IS NOT NULL")
+    arrivals = updates.select(*SHIPMENT_COLUMNS, *VERSION, F.lit("inserted").alias("action"))
+    was_stored = F.bool_or(F.col("action") == "updated")
+    winners = stage(latest_versions(merged.unionByName(arrivals), was_stored=was_stored))
+
     ids = winners.select(ID)
-    rivals = union_all([target.join(ids, ID, "semi"), with_formulas(winners, action="'inserted'")])
-    merged = latest_versions(rivals, action="if(every(action = 'inserted'), 'inserted', 'updated')")
-    return target.join(ids, ID, "anti").unionByName(merged)
+    replaced = untouched.join(ids, ID, "semi").groupBy(ID).agg(F.lit(True).alias("replaces"))
+    action = F.when(F.col("was_stored") | F.col("replaces"), "updated").otherwise("inserted")
+    upserts = winners.join(replaced, ID, "left").withColumn("action", action)
+    return untouched.join(ids, ID, "anti").unionByName(upserts.select(*target.columns))
+
+
+def received_on(days: Collection[date]) -> Column:
+    """Whether an update arrived on one of the UTC days, as time spans that a scan can skip by."""
+
+    def midnight(day: date) -> datetime:
+        return datetime.combine(day, time(), UTC)
+
+    starts = sorted(midnight(day) for day in days if day - _DAY not in days)
+    ends = sorted(midnight(day + _DAY) for day in days if day + _DAY not in days)
+    received = F.col("received_at")
+    spans = zip(starts, ends, strict=True)
+    return any_of((received >= start) & (received < end) for start, end in spans)
 
 
 def batch_route_figures(updates: DataFrame) -> DataFrame:
     """Per day of arrival and route: updates, on-time ones (flag 0), mean flag and mean cost."""
-    messages = each_once(
-        updates, f"{BATCH_DATE} AS batch_date", f"{unified_route()} AS route", OUTCOME, COST
-    )
+    messages = each_once(updates, _batch_date(), unified_route().alias("route"), OUTCOME, COST)
     return messages.groupBy("batch_date", "route").agg(
-        *sql.named(
-            total="count(*)",
-            on_time=f"count_if({OUTCOME} = {ON_TIME})",
-            avg_late=f"avg({OUTCOME})",
-            avg_cost=f"avg({COST})",
-        )
+        F.count("*").alias("total"),
+        F.count_if(F.col(OUTCOME) == ON_TIME).alias("on_time"),
+        F.avg(OUTCOME).alias("avg_late"),
+        F.avg(COST).alias("avg_cost"),
     )
 
 
@@ -96,78 +105,75 @@ def warehouse_trend(updates: DataFrame) -> DataFrame:
 
     The windows run over daily totals, so they hold one row per day whatever a warehouse ships.
     """
-    reports = each_once(
-        updates.filter(_HAS_OUTCOME),
-        f"{unified_warehouse()} AS warehouse",
-        f"{BATCH_DATE} AS batch_date",
-        OUTCOME,
+    warehouse = unified_warehouse().alias("warehouse")
+    days = (
+        each_once(updates.filter(has_outcome()), warehouse, _batch_date(), OUTCOME)
+        .groupBy("warehouse", "batch_date")
+        .agg(F.count("*").alias("n"), F.sum(OUTCOME).alias("late"))
+        .withColumn("day", F.unix_date("batch_date"))
     )
-    days = reports.groupBy("warehouse", "batch_date").agg(
-        *sql.named(n="count(*)", late=f"sum({OUTCOME})")
-    )
-    by_day = "PARTITION BY warehouse ORDER BY batch_date"
-    week = f"{by_day} RANGE BETWEEN 6 PRECEDING AND CURRENT ROW"
-    return days.selectExpr(
+    by_day = Window.partitionBy("warehouse").orderBy("day")
+    week = by_day.rangeBetween(-6, Window.currentRow)
+    late_rate = F.col("late") / F.col("n")
+    return days.select(
         "warehouse",
         "batch_date",
         "n",
-        "late / n AS late_rate",
-        f"lag(batch_date) OVER ({by_day}) AS previous_date",
-        f"lag(late / n) OVER ({by_day}) AS previous_late_rate",
-        f"sum(n) OVER ({week}) AS n_7d",
-        f"sum(late) OVER ({week}) / sum(n) OVER ({week}) AS late_rate_7d",
+        late_rate.alias("late_rate"),
+        F.lag("batch_date").over(by_day).alias("previous_date"),
+        F.lag(late_rate).over(by_day).alias("previous_late_rate"),
+        F.sum("n").over(week).alias("n_7d"),
+        (F.sum("late").over(week) / F.sum("n").over(week)).alias("late_rate_7d"),
     )
 
 
 def daily_deliveries(updates: DataFrame) -> DataFrame:
     """Delivery reports per UTC day of the event and mode, and how many came on a later day."""
-    event_date = utc_date("event_time")
     reports = each_once(
-        updates.filter(f"event_time IS NOT NULL AND {_HAS_OUTCOME}"),
-        f"{event_date} AS event_date",
-        f"{unified_mode()} AS mode",
-        f"{BATCH_DATE} > {event_date} AS came_later",
+        updates.filter(F.isnotnull("event_time") & has_outcome()),
+        utc_date("event_time").alias("event_date"),
+        _batch_date(),
+        unified_mode().alias("mode"),
         OUTCOME,
     )
     return reports.groupBy("event_date", "mode").agg(
-        *sql.named(
-            reports="count(*)",
-            late=f"sum({OUTCOME})",
-            late_rate=f"sum({OUTCOME}) / count(*)",
-            reported_later="count_if(came_later)",
-        )
+        F.count("*").alias("reports"),
+        F.sum(OUTCOME).alias("late"),
+        F.avg(OUTCOME).alias("late_rate"),
+        F.count_if(F.col("batch_date") > F.col("event_date")).alias("reported_later"),
     )
 
 
 def daily_quality(updates: DataFrame, limits: QualityLimits = QUALITY_LIMITS) -> DataFrame:
     """Per day of arrival and feature: records, missing values and whether both meet the limits."""
     features = (*CATEGORICALS, *NUMERICS)
-    messages = each_once(
-        updates, f"{BATCH_DATE} AS batch_date", *[f"nvl2({c}, true, NULL) AS {c}" for c in features]
-    )
+    # Only whether a value is there goes through the shuffle, not the value.
+    marks = [F.when(F.isnotnull(name), True).alias(name) for name in features]
     counts = per_column(
-        messages,
+        each_once(updates, _batch_date(), *marks),
         features,
-        lambda name: {"records": "count(*)", "missing": missing(name)},
+        lambda name: {"records": F.count("*"), "missing": missing(name)},
         label="column_name",
         by=["batch_date"],
     )
-    return with_formulas(
-        counts,
-        missing_pct=percentage("missing", "records"),
-        passed=f"{enough_records('records', limits)} AND {few_missing('missing', 'records', limits)}",
-    )
+    records, nulls = F.col("records"), F.col("missing")
+    passed = enough_records(records, limits) & few_missing(nulls, records, limits)
+    return counts.withColumns({"missing_pct": percentage(nulls, records), "passed": passed})
 
 
 def running_statistics(updates: DataFrame) -> DataFrame:
     """The spread of each numeric column over all messages, and its correlation with the outcome."""
 
-    def statistics(name: str) -> dict[str, str]:
+    def statistics(name: str) -> dict[str, Column]:
         return {
-            "n": f"count({name})",
+            "n": F.count(name),
             **spread(name),
-            "n_pairs": f"count({name}, {OUTCOME})",
+            "n_pairs": F.regr_count(name, OUTCOME),
             "correlation": pearson(name, OUTCOME),
         }
 
     return per_column(each_once(updates, *NUMERICS, OUTCOME), NUMERICS, statistics)
+
+
+def _batch_date() -> Column:
+    return utc_date("received_at").alias("batch_date")

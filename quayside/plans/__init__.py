@@ -1,7 +1,7 @@
 """Batch jobs.
 
-A job takes a session and a folder of input tables and returns its main result. Jobs that also
-store something take an ``output_dir``; without one they use a new folder under the cluster's
-shared checkpoint folder. Each ``*_sql`` module restates its neighbour's results in DuckDB SQL,
-which the tests use as an independent check.
+A job takes a session and the folder of the input tables, or a list of folders to try in turn, and
+returns its main result. Jobs that also store something take an ``output_dir``; without one they
+use a new folder under the cluster's shared checkpoint folder. Each ``*_sql`` module restates its
+neighbour's results in DuckDB SQL, which the tests use as an independent check.
 """

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.sources.files import write_json
+from quayside.sources import files
 
 log = logging.getLogger("quayside")
 
@@ -15,7 +15,13 @@ def report(spark: SparkSession, folder: str, name: str, **facts: Any) -> None:
     """Log the facts and keep them as ``reports/<name>.json`` in the job's output folder."""
     for fact, value in facts.items():
         log.info("%s: %s = %s", name, fact, json.dumps(value, default=str))
-    write_json(spark, f"{folder}/reports/{name}.json", facts)
+    files.write_json(spark, f"{folder}/reports/{name}.json", facts)
+
+
+def read_report(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
+    """The facts that the last run reported under a name; none if it has not reported."""
+    path = f"{folder}/reports/{name}.json"
+    return files.read_json(spark, path) if files.exists(spark, path) else {}
 
 
 def records(short_table: DataFrame) -> list[dict[str, Any]]:

@@ -68,6 +68,12 @@ FENCE_WIDTH = 1.5
 
 QUALITY_LIMITS = QualityLimits()
 
+# How far, as a share of all values, an estimated quantile may lie from its exact rank.
+RANK_ERROR = 0.01
+
+# A warehouse is only ranked if it has at least this many shipments.
+MIN_GROUP_SIZE = 100
+
 # Grades of an absolute correlation: strengths end below their limit, importance levels at it.
 CORRELATION_STRENGTHS = (("Very Weak", 0.1), ("Weak", 0.3), ("Moderate", 0.5), ("Strong", 0.7))
 STRONGEST_CORRELATION = "Very Strong"

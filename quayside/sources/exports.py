@@ -1,26 +1,22 @@
 """Raw CSV exports as numbered lines: from a folder of files, or from a Parquet archive of lines."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.lookup import join_lookup
+from quayside.operators.ordering import with_row_numbers
 from quayside.schema import LINE_SCHEMA
-from quayside.sources.tables import first_readable, is_parquet
-from quayside.workspace import checkpoint, stage
-
-_SPLIT = ["file_path", "split_start"]
+from quayside.sources.tables import Folders, first_readable, in_each, is_parquet
+from quayside.workspace import on_all_cores
 
 
-def export_locations(data_dir: str) -> list[str]:
+def export_locations(data_dir: Folders) -> list[str]:
     """Where a data folder may hold raw exports: as CSV files, or else archived line by line."""
-    return [f"{data_dir}/shipment_exports", f"{data_dir}/shipment_csv_lines.parquet"]
+    return in_each(data_dir, "shipment_exports", "shipment_csv_lines.parquet")
 
 
-def read_export_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+def read_export_lines(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Return ``file_name``, ``line_no`` and ``line_text`` from the first readable location."""
-    return first_readable(spark, locations, _read_lines)[1]
+    return first_readable(spark, export_locations(data_dir), _read_lines)[1]
 
 
 def with_file_positions(text: DataFrame) -> DataFrame:
@@ -34,25 +30,14 @@ def with_file_positions(text: DataFrame) -> DataFrame:
 
 
 def number_lines(positioned: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, without bringing a large file together in one task.
-
-    Lines get consecutive ids within their split, which staging pins down. A line's number is its
-    place in the split plus the lengths of the file's earlier splits.
-    """
-    lines = stage(positioned.withColumn("sequence", F.monotonically_increasing_id()))
-    splits = lines.groupBy(*_SPLIT).agg(F.min("sequence").alias("first"), F.count("*").alias("n"))
-    through_split = Window.partitionBy("file_path").orderBy("split_start")
-    shift = F.sum("n").over(through_split) - F.col("n") - F.col("first") + 1
-    shifts = checkpoint(splits.select(*_SPLIT, shift.alias("shift")))
-    line_no = F.col("sequence") + F.col("shift")
-    return join_lookup(lines, shifts, _SPLIT).select(
-        "file_name", line_no.alias("line_no"), "line_text"
-    )
+    """Number each file's lines from 1, without bringing a large file together in one task."""
+    numbered = with_row_numbers(positioned, ["file_path"], "split_start", "line_no")
+    return numbered.select(*LINE_SCHEMA.names)
 
 
 def _read_lines(spark: SparkSession, location: str) -> DataFrame:
     if is_parquet(location):
-        return spark.read.parquet(location).select(*LINE_SCHEMA.names)
+        return on_all_cores(spark.read.parquet(location).select(*LINE_SCHEMA.names))
     text = spark.read.text(location)
     if not text.inputFiles():
         raise FileNotFoundError(f"{location} holds no files")

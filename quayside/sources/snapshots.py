@@ -1,22 +1,20 @@
-"""Tables that change as a whole: a reader sees the old state or the new one, never a mix."""
+"""Things that change as a whole: a reader sees the old state or the new one, never a mix."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from quayside.sources import files
-from quayside.workspace import concurrently
 
 
 @dataclass(frozen=True)
 class Snapshots:
-    """Numbered versions of a few Parquet tables under one folder, for a single writer.
+    """Numbered versions of a folder, for a single writer.
 
     A version counts once its empty marker file exists, and the marker is written last. What a
-    stopped writer leaves behind is never read, and the next commit takes its number again.
+    stopped writer leaves behind is never read, and the next version takes its number again.
     """
 
     spark: SparkSession
@@ -27,25 +25,30 @@ class Snapshots:
         markers = files.names_matching(self.spark, f"{self.root}/committed/*[0-9]")
         return int(markers[-1]) if markers else None
 
-    def read(self, table: str, *versions: int, schema: StructType | None = None) -> DataFrame:
-        """Read a table in the given versions, by default in the latest."""
-        versions = versions or (self.latest(),)
-        if None in versions:
+    def folder(self, version: int | None = None) -> str:
+        """The folder of a version, by default of the latest."""
+        version = self.latest() if version is None else version
+        if version is None:
             raise FileNotFoundError(f"nothing is committed under {self.root}")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*[self._path(version, table) for version in versions])
+        return f"{self.root}/{version:010d}"
 
-    def commit(self, tables: Mapping[str, DataFrame]) -> int:
-        """Write the tables as the next version and return its number."""
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
+        """Give the folder of the next version, which is committed if the block ends normally."""
         latest = self.latest()
         version = 0 if latest is None else latest + 1
-        writes = [
-            partial(rows.write.parquet, self._path(version, name), mode="overwrite")
-            for name, rows in tables.items()
-        ]
-        concurrently(self.spark, writes)
+        yield self.folder(version)
         files.write_text(self.spark, f"{self.root}/committed/{version:010d}", "")
-        return version
 
-    def _path(self, version: int, table: str) -> str:
-        return f"{self.root}/{version:010d}/{table}.parquet"
+
+class VersionedTable(Snapshots):
+    """A Parquet table that is replaced in one step."""
+
+    def read(self) -> DataFrame:
+        """The table as it is now; later replacements do not affect the frame."""
+        return self.spark.read.parquet(self.folder())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows, which may be computed from the table itself, its new content."""
+        with self.next_version() as folder:
+            rows.write.parquet(folder, mode="overwrite")

@@ -19,6 +19,9 @@ from quayside.workspace import stage
 log = logging.getLogger(__name__)
 T = TypeVar("T")
 
+# One folder, or several of which the later ones are fallbacks.
+Folders = str | Sequence[str]
+
 # What Spark raises when a file system, a file or a database lets it down.
 STORAGE_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
@@ -41,13 +44,19 @@ class MissingInputError(FileNotFoundError):
     """None of the places where an input may lie could be read."""
 
 
-def table_locations(data_dir: str, name: str) -> list[str]:
-    """The places where a named table may lie in a data folder, in order of preference."""
-    return [f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"]
+def in_each(folders: Folders, *names: str) -> list[str]:
+    """The paths of the names in the first folder, then in the next, and so on."""
+    listed = [folders] if isinstance(folders, str) else folders
+    return [f"{folder.rstrip('/')}/{name}" for folder in listed for name in names]
+
+
+def table_locations(data_dir: Folders, name: str) -> list[str]:
+    """The places where a named table may lie, in order of preference."""
+    return in_each(data_dir, f"{name}.parquet", f"{name}.csv")
 
 
-def load_table(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """Read the first of the named tables that the data folder holds."""
+def load_table(spark: SparkSession, data_dir: Folders, *names: str) -> DataFrame:
+    """Read the first of the named tables that can be found."""
     return read_first(spark, [path for name in names for path in table_locations(data_dir, name)])
 
 

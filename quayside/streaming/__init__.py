@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each job works through the files that have arrived, then stops and returns its published table.
-Run again with the same ``output_dir``, it resumes from its checkpoint. Given a ``StreamOptions``
-with an interval, it keeps following the input instead.
+Run again with the same ``output_dir``, it resumes from its checkpoint without losing or repeating
+a row. Given a ``Pace`` with an interval, it keeps following the input instead.
 """

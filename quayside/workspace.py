@@ -1,4 +1,4 @@
-"""Where intermediate results live, and how independent Spark actions share the cluster.
+"""Where intermediate results live, and how Spark actions share the cluster.
 
 Everything that must outlive an executor goes to the shared folder named by the session's
 ``spark.checkpoint.dir``.
@@ -61,6 +61,20 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that is too short to keep the cores busy, ahead of costly work per row.
+
+    A large input has enough splits already and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], workers: int = 8) -> list[Any]:
     """Submit independent actions side by side and return their results in order."""
     shared_folder(spark)
