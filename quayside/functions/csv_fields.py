@@ -13,7 +13,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^,"][^,]*+)?+)'
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = rf"{_INTEGER}(?:\.[0-9]++)?"
 
-# Unquoted fields that are sure to fit their type.
+# Contents of a field that are sure to fit its type, with or without quotes around them.
 _PLAIN_NUMBERS = {IntegerType(): "[0-9]{0,9}+", LongType(): "[0-9]{0,18}+"}
 _PLAIN_TEXT = '[^,"]*+'
 
@@ -53,8 +53,8 @@ def narrowest_type(text: Column) -> Column:
 
 def plainly_valid(line: Column, schema: StructType) -> Column:
     """A quick test that most good lines pass and no bad line does."""
-    fields = [_PLAIN_NUMBERS.get(field.dataType, _PLAIN_TEXT) for field in schema]
-    return _matches(line, ",".join(fields))
+    contents = [_PLAIN_NUMBERS.get(field.dataType, _PLAIN_TEXT) for field in schema]
+    return _matches(line, ",".join(f'(?>"{content}"|{content})' for content in contents))
 
 
 def _unquoted(field: Column) -> Column:

@@ -1,8 +1,6 @@
 """The shipments that a model can learn from, and how they are laid out for training."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.expressions import all_of
 from quayside.functions.outcomes import has_outcome
 from quayside.schema import ID, NUMERICS, OUTCOME
+from quayside.workspace import checkpoint
 
 _LEAST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 2_000_000
@@ -51,26 +50,17 @@ class Examples:
         usable, total = shipments.select(F.count_if(is_usable()), F.count("*")).first()
         return cls(shipments.filter(is_usable()), usable, total - usable)
 
-    @contextmanager
-    def laid_out(self, vectors: DataFrame, *columns: str, fits: int = 1) -> Iterator[DataFrame]:
-        """Cache the ``features``, outcome and other columns of these rows while trees are grown.
+    def laid_out(self, vectors: DataFrame, *columns: str, fits: int = 1) -> DataFrame:
+        """Checkpoint the ``features``, outcome and other columns of these rows for growing trees.
 
-        The layout does not depend on that of the input, so a seed gives the same trees again, and
-        a lost task is rebuilt as it was. Sorting sends neighbouring rows down the same branches,
-        which is much faster. The cores are divided among ``fits`` that run side by side.
+        The layout does not depend on that of the input, so a seed gives the same trees again.
+        Sorting sends neighbouring rows down the same branches, which is much faster. The cores
+        are divided among ``fits`` that run side by side.
         """
         if not self.usable:
             raise ValueError("there are no usable shipments to learn from")
         cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / fits)
         busy = min(cores, math.ceil(self.usable / _LEAST_ROWS_PER_TASK))
         tasks = max(busy, math.ceil(self.usable / _MOST_ROWS_PER_TASK))
-        cached = (
-            vectors.repartition(tasks, self.key)
-            .sortWithinPartitions(*NUMERICS, self.key)
-            .select("features", nominal(OUTCOME, 2), *columns)
-            .persist()
-        )
-        try:
-            yield cached
-        finally:
-            cached.unpersist()
+        dealt = vectors.repartition(tasks, self.key).sortWithinPartitions(*NUMERICS, self.key)
+        return checkpoint(dealt.select("features", nominal(OUTCOME, 2), *columns))

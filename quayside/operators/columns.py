@@ -60,18 +60,27 @@ def nan_as_null(frame: DataFrame) -> DataFrame:
     return frame.withColumns(numbers) if numbers else frame
 
 
+def each_value(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Repeat each row for several like-typed columns, adding ``column_index`` and ``value``."""
+    return frame.select("*", F.posexplode(F.array(*columns)).alias("column_index", "value"))
+
+
+def column_name(columns: Sequence[str]) -> Column:
+    """The name that goes with a ``column_index``, which is cheaper to group by."""
+    return F.get(F.lit(list(columns)), "column_index")
+
+
 def value_counts(frame: DataFrame, columns: Sequence[str], **totals: Column) -> DataFrame:
     """Count the values of several like-typed columns in one scan; null is a value too.
 
     Returns ``column_name``, ``value``, ``n`` and any further aggregates given by name.
     """
     counts = (
-        frame.select("*", F.posexplode(F.array(*columns)).alias("_column", "_value"))
-        .groupBy("_column", "_value")
+        each_value(frame, columns)
+        .groupBy("column_index", "value")
         .agg(F.count("*").alias("n"), *named(totals))
     )
-    column_name = F.get(F.lit(list(columns)), "_column").alias("column_name")
-    return counts.select(column_name, F.col("_value").alias("value"), "n", *totals)
+    return counts.select(column_name(columns).alias("column_name"), "value", "n", *totals)
 
 
 def per_column(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.expressions import named
 from quayside.functions.spelling import unified_route
 from quayside.operators.columns import short_table, union_all
+from quayside.operators.lookup import with_match
 from quayside.operators.updates import VERSION, latest_versions
 from quayside.schema import COST, ID, LATE, ON_TIME, OUTCOME, SHIPMENT_SCHEMA
 from quayside.sources.snapshots import Snapshots
@@ -57,8 +58,9 @@ class RouteLedger:
                 _amounts(changes.filter("previous IS NOT NULL").select("previous.*"), -1),
             ]
             if self.opening is not None:
-                first_updates = changes.filter("previous IS NULL")
-                moves.append(_amounts(_entries(self.opening.join(first_updates, ID, "semi")), -1))
+                first_updates = changes.filter("previous IS NULL").select(ID)
+                marked = with_match(self.opening, first_updates, "replaced")
+                moves.append(_amounts(_entries(marked.filter("replaced")), -1))
             keep(_added_up([self.totals(latest), *moves]), f"{folder}/totals.parquet")
             if (latest + 1) % COMPACTION_INTERVAL == 0:
                 everything = union_all([*logged, changes.select(ID, "current.*")])

@@ -9,10 +9,10 @@ from quayside.functions.expressions import all_of
 from quayside.operators.columns import text_columns
 from quayside.workspace import shuffle_tasks
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 
-# No more keys than this can each hold over a thousandth of the rows.
-_HOT_KEYS = 1000
+# A key with more than this share of the rows is hot, so there are at most a thousand of those.
+_HOT_SHARE = 0.001
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 
@@ -40,6 +40,12 @@ def join_lookup(
     return _left_join(rows, lookup.hint("merge"), [*on, "_salt"]).drop("_salt")
 
 
+def with_match(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add whether each row's key is among the distinct, stored ``keys``, by ``join_lookup``."""
+    marked = join_lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns)
+    return marked.withColumn(name, F.isnotnull(name))
+
+
 def size_in_bytes(frame: DataFrame) -> Column:
     """An aggregate that estimates, generously, the memory of a hash table of the frame's rows."""
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)).cast("long")
@@ -48,8 +54,8 @@ def size_in_bytes(frame: DataFrame) -> Column:
 
 
 def _frequent_keys(rows: DataFrame, key: Column) -> list[int]:
-    counts = rows.groupBy(key.alias("key")).count().filter("count > 1")
-    return [row.key for row in counts.orderBy(F.desc("count"), "key").take(_HOT_KEYS)]
+    """All hot keys and perhaps some others, found in one scan without a shuffle of the keys."""
+    return rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
 
 
 def _left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:

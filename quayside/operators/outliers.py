@@ -73,13 +73,11 @@ def stable_fences(
     Every pass filters the input itself by one range per column, so the plan does not grow.
     """
     passes: list[list[Fence]] = []
-    left = frame
-    while fences := cascade_fences(left, columns, width):
+    removed_rows = True
+    while removed_rows:
+        left = frame.filter(within([fence for fences in passes for fence in fences]))
+        fences, removed_rows = _cascade_looking_ahead(left, present(frame, columns), width)
         passes.append(fences)
-        left = frame.filter(within([fence for done in passes for fence in done]))
-        rows = fences[0].rows_in
-        if fences[-1].rows_in == rows and left.count() == rows:
-            break
     return passes
 
 
@@ -127,3 +125,23 @@ def flag_outliers(frame: DataFrame, fences: Sequence[Fence]) -> DataFrame:
     beyond = {fence.column: fence.below() | fence.above() for fence in fences}
     names = F.concat_ws(",", *[F.when(is_outlier, name) for name, is_outlier in beyond.items()])
     return frame.filter(any_of(beyond.values())).withColumn("outlier_columns", names)
+
+
+def _cascade_looking_ahead(
+    frame: DataFrame, columns: list[str], width: float
+) -> tuple[list[Fence], bool]:
+    """The fences of a cascade in which few steps remove rows, and whether any of them does.
+
+    One scan measures all the steps ahead, and holds good up to the first that removes a row.
+    """
+    fences: list[Fence] = []
+    removed_rows = False
+    while ahead := columns[len(fences) :]:
+        for name, q in quantiles(frame.filter(within(fences)), ahead, (0, 0.25, 0.75, 1)).items():
+            lowest, q1, q3, highest = q.values
+            fence = Fence(name, q.present + q.missing, q1, q3, width)
+            fences.append(fence)
+            if q.present and (q.missing or lowest < fence.low or highest > fence.high):
+                removed_rows = True
+                break
+    return fences, removed_rows

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from quayside.functions.measures import missing
-from quayside.operators.columns import nan_as_null, per_column, value_counts
+from quayside.operators.columns import each_value, nan_as_null, per_column, value_counts
 from quayside.operators.ordering import range_cuts, with_running_totals
 
 Number = int | float
@@ -56,7 +56,8 @@ def quantiles(
 
 def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The middle value of each column, or the mean of its two middle values."""
-    middles = _at_ranks(frame, columns, [F.expr("(present + 1) div 2"), F.expr("present div 2 + 1")])
+    ranks = [F.expr("(present + 1) div 2"), F.expr("present div 2 + 1")]
+    middles = _at_ranks(frame, columns, ranks)
     return {name: sum(m.values) / 2 if m.present else None for name, m in middles.items()}
 
 
@@ -79,7 +80,7 @@ def _at_ranks(
         .collect()
     )
     return {
-        name: _resolved(frame, name, [b for b in wanted if b.variable == index], len(ranks))
+        name: _resolved(frame, name, [b for b in wanted if b.column_index == index], len(ranks))
         for index, name in enumerate(columns)
     }
 
@@ -89,12 +90,11 @@ def _histogram(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     value = F.col("value")
     bucket = F.when(value < -_EDGE, -_EDGE).when(value > _EDGE, _EDGE).otherwise(F.floor(value))
     values = F.sum(F.when(F.isnotnull("low"), F.col("n")).otherwise(0))
-    in_order = Window.partitionBy("variable").orderBy("bucket")
+    in_order = Window.partitionBy("column_index").orderBy("bucket")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        nan_as_null(frame)
-        .select(F.posexplode(F.array(*columns)).alias("variable", "value"))
-        .groupBy("variable", bucket.alias("bucket"))
+        each_value(nan_as_null(frame), columns)
+        .groupBy("column_index", bucket.alias("bucket"))
         .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n"))
         .withColumns(
             {"before": values.over(in_order) - F.col("n"), "present": values.over(everything)}
@@ -114,8 +114,10 @@ def _resolved(frame: DataFrame, column: str, buckets: list[Row], ranks: int) ->
 
 
 def _value_in_bucket(frame: DataFrame, column: str, bucket: Row, place: int) -> Number:
-    if bucket.low == bucket.high:
+    if bucket.low == bucket.high or place == 1:
         return bucket.low
+    if place == bucket.n:
+        return bucket.high
     inside = frame.filter(F.col(column).between(bucket.low, bucket.high))
     running = with_running_totals(
         value_counts(inside, [column]),

@@ -53,13 +53,12 @@ def split_exactly(
     if min(train_size, test_size) < 0 or train_size + test_size == 0:
         raise ValueError(f"cannot split in the ratio {train_size} to {test_size}")
     distinct = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    counted = stage(distinct.withColumn("_hash", row_hash(frame.columns, seed)))
+    # A second hash of the content settles the rare draws that are equal.
+    hashes = {"_hash": row_hash(frame.columns, seed), "_tie": row_hash(frame.columns, ~seed)}
+    counted = stage(distinct.withColumns(hashes))
     total, most = counted.select(F.sum("_copies"), F.max("_copies")).fillna(0).first()
 
-    # A second hash of the content settles the rare draws that are equal.
-    draws = _each_copy(counted, most).withColumns(
-        {"draw": F.xxhash64("_hash", "_copy"), "_tie": row_hash(["_copy", *frame.columns], seed)}
-    )
+    draws = _each_copy(counted, most).withColumn("draw", F.xxhash64("_hash", "_copy"))
     test_rows = total * test_size // (train_size + test_size)
     chosen = _lowest_draws(draws, total, test_rows) if test_rows else F.lit(False)
     subset = F.when(chosen, "test").otherwise("train").alias("subset")

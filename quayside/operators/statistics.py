@@ -5,9 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.expressions import as_rows
-from quayside.functions.measures import missing, pearson, percentage, spread
-from quayside.operators.columns import nan_as_null, per_column, short_table, union_all, value_counts
+from quayside.functions.expressions import as_rows, named
+from quayside.functions.measures import pearson, percentage, spread
+from quayside.operators.columns import (
+    column_name,
+    each_value,
+    nan_as_null,
+    per_column,
+    short_table,
+    union_all,
+    value_counts,
+)
 from quayside.operators.ordering import with_positions
 from quayside.operators.outliers import Fence, within
 from quayside.operators.quantiles import QUARTILES, medians, quantiles, sketch_size
@@ -48,16 +56,16 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def profile_against(frame: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Each variable's gaps and spread, and its correlation with the target, in one scan."""
-
-    def profile(name: str) -> dict[str, Column]:
-        return {
-            "total": F.count("*"),
-            "missing": missing(name),
-            **spread(name),
-            "correlation": pearson(name, target),
-        }
-
-    return per_column(nan_as_null(frame), columns, profile)
+    values = each_value(nan_as_null(frame), columns).withColumn("is_row", F.lit(True))
+    every_column = short_table(frame.sparkSession, zip(range(len(columns))), "column_index int")
+    measures = {
+        "total": F.count("is_row"),
+        "missing": F.count("is_row") - F.count("value"),
+        **spread("value"),
+        "correlation": pearson("value", target),
+    }
+    profiles = union_all([values, every_column]).groupBy("column_index").agg(*named(measures))
+    return profiles.select(column_name(columns).alias("variable"), *measures)
 
 
 def histograms(frame: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:

@@ -5,9 +5,11 @@ shipment's updates the one with the latest ``event_time`` wins, null being oldes
 the one with the highest ``update_id``; so the order of arrival never matters.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 from datetime import UTC, date, datetime, time, timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from quayside.functions.expressions import any_of, named
 from quayside.functions.measures import missing, pearson, percentage, spread
 from quayside.functions.outcomes import has_outcome
 from quayside.functions.spelling import unified_mode, unified_route, unified_warehouse
-from quayside.operators.columns import per_column
+from quayside.operators.columns import per_column, union_all
+from quayside.operators.lookup import with_match
 from quayside.operators.quality import enough_records, few_missing
 from quayside.rules import QUALITY_LIMITS, QualityLimits
 from quayside.schema import CATEGORICALS, COST, ID, NUMERICS, ON_TIME, OUTCOME, SHIPMENT_COLUMNS
@@ -33,8 +36,25 @@ def each_once(updates: DataFrame, *columns: Column | str) -> DataFrame:
     A stream remembers every ``update_id``, without a watermark, as a copy may come at any time.
     """
     narrow = updates.select("update_id", *columns)
-    # Copies agree in every column, and in a batch grouping by all of them spares a sort.
-    return narrow.dropDuplicates(["update_id"]) if narrow.isStreaming else narrow.distinct()
+    if narrow.isStreaming:
+        return without_nearby_copies(narrow).dropDuplicates(["update_id"])
+    # Copies agree in every column, and grouping by all of them spares a sort.
+    return narrow.distinct()
+
+
+def without_nearby_copies(updates: DataFrame) -> DataFrame:
+    """Keep one copy of a message in each Arrow batch, without a shuffle.
+
+    Spark combines nothing ahead of a stream's deduplication, so a message that is redelivered
+    without end would otherwise flood the one task that owns its id.
+    """
+
+    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["update_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return updates.mapInArrow(first_copies, updates.schema)
 
 
 def latest_versions(versions: DataFrame, **totals: Column) -> DataFrame:
@@ -61,19 +81,18 @@ def merge_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Give each id that has updates one row, its winner; leave all other rows as they are.
 
     The target remembers the version of each merged row, so an older update that comes in a later
-    batch loses. Its other rows only pass a semi and an anti join against stored ids, both of which
-    Spark can split on a frequent id.
+    batch loses. Its other rows are only looked up among the winners' ids, and never grouped.
     """
     untouched, merged = target.filter("update_id IS NULL"), target.filter("update_id IS NOT NULL")
     arrivals = updates.select(*SHIPMENT_COLUMNS, *VERSION, F.lit("inserted").alias("action"))
     was_stored = F.bool_or(F.col("action") == "updated")
     winners = stage(latest_versions(merged.unionByName(arrivals), was_stored=was_stored))
 
-    ids = winners.select(ID)
-    replaced = untouched.join(ids, ID, "semi").groupBy(ID).agg(F.lit(True).alias("replaces"))
+    marked = with_match(untouched, winners.select(ID), "has_update")
+    replaced = marked.filter("has_update").groupBy(ID).agg(F.lit(True).alias("replaces"))
     action = F.when(F.col("was_stored") | F.col("replaces"), "updated").otherwise("inserted")
     upserts = winners.join(replaced, ID, "left").withColumn("action", action)
-    return untouched.join(ids, ID, "anti").unionByName(upserts.select(*target.columns))
+    return union_all([marked.filter("NOT has_update"), upserts]).select(*target.columns)
 
 
 def received_on(days: Collection[date]) -> Column:

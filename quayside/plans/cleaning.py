@@ -14,6 +14,7 @@ from quayside.reporting import read_report, report
 from quayside.schema import ID, NUMERICS, OUTCOME
 from quayside.sources.tables import (
     Folders,
+    in_each,
     is_parquet,
     load_table,
     read_first,
@@ -90,16 +91,16 @@ def clean_shipments(
     spark: SparkSession,
     data_dir: Folders,
     output_dir: str | None = None,
-    copy_to: str | None = None,
+    copy_dir: str | None = None,
 ) -> DataFrame:
     """Fill gaps, unify spellings, repair ranges, derive attributes, drop outliers and save.
 
-    Replaces the cleaned CSV folder. A second copy goes to ``copy_to``, by default as Parquet beside
-    it; if that fails, the job says so and goes on.
+    Replaces the cleaned CSV folder. A second copy, in Parquet, goes beside it or into
+    ``copy_dir``; if that one fails, the job says so and goes on.
     """
     folder = output_folder(spark, output_dir)
     raw = load_table(spark, data_dir, "shipments")
-    store_cleaned(raw, folder, copies=[copy_to or f"{folder}/{CLEANED_PARQUET}"])
+    store_cleaned(raw, folder, copies=in_each(copy_dir or folder, CLEANED_PARQUET))
     return read_cleaned(spark, folder)
 
 

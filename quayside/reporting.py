@@ -19,9 +19,13 @@ def report(spark: SparkSession, folder: str, name: str, **facts: Any) -> None:
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
-    """The facts that the last run reported under a name; none if it has not reported."""
+    """The facts last reported under a name; none if the report is absent or unfinished."""
     path = f"{folder}/reports/{name}.json"
-    return files.read_json(spark, path) if files.exists(spark, path) else {}
+    try:
+        return files.read_json(spark, path) if files.exists(spark, path) else {}
+    except json.JSONDecodeError:
+        log.warning("ignoring the unfinished report %s", path)
+        return {}
 
 
 def records(short_table: DataFrame) -> list[dict[str, Any]]:

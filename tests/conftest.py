@@ -1,7 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -53,6 +53,21 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return datasets.write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None]]:
+    """Give the session further settings for the length of one test."""
+    changed = set()
+
+    def apply(values: dict[str, object]) -> None:
+        changed.update(values)
+        for key, value in values.items():
+            spark.conf.set(key, value)
+
+    yield apply
+    for key in changed:
+        spark.conf.unset(key)
+
+
 @pytest.fixture
 def out(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(tmp_path_factory.mktemp("output"))

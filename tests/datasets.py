@@ -39,14 +39,14 @@ HEADER = ",".join(EXPORT_HEADERS)
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
 ODD_TEXTS = [
-    *("", "  ", " a1 ", "A1\t", " A1", "SHIPPING", " Air", "truck ", "HIGH ", "NaN", "null"),
-    *("é07", "é07", "航空", "￮", "\U0001f4e6", "a_b", "#1", "\\", '\\"', "it's", '""'),
+    *("", "  ", " a1 ", "A1\t", "\u00a0A1", "SHIPPING", " Air", "truck ", "HIGH ", "NaN", "null"),
+    *("é07", "e\u030107", "航空", "\uffee", "\U0001f4e6", "a_b", "#1", "\\", '\\"', "it's", '""'),
     *("two\nlines", "two\r\nlines", "a\rb", 'say "no", twice', "long " * 1200),
 ]
 ODD_NUMBERS = [0, -1, -70_000, 99, 150, 65_536, 65_537, 3_000_000, 2**31 - 1, -(2**31)]
 ODD_FIELDS = [
     *("", '""', '"', '"""', '""""', '"a,b"', '"a""b"', 'a"b', '"a"b', ' "a"', '"7"', "NA", " 7"),
-    *("+7", "-0", "007", "3.0", "3.", ".5", "1e3", "٣", "2147483647", "2147483648", "-2147483648"),
+    *("+7", "-0", "007", "3.0", "3.", ".5", "1e3", "\u0663", "2147483647", "2147483648", "-2147483648"),
     *("9223372036854775807", "9223372036854775808", "0" * 30 + "1", "x" * 20_000, "a,b", "\\"),
 ]
 
@@ -159,7 +159,7 @@ def odd_tables() -> dict[str, list[Record]]:
     ]
     lines = garbled_lines(rng, 900)
     files = {
-        "big.csv": ["﻿" + HEADER, *lines[:800], "", "   ", "\t", HEADER, *lines[:20]],
+        "big.csv": ["\ufeff" + HEADER, *lines[:800], "", "   ", "\t", HEADER, *lines[:20]],
         "a b+c%.csv": [HEADER, *lines[800:], "," * 11, "," * 12],
         "headless.csv": [csv_line(shipment(1)), csv_line(shipment(2**40))],
         "bare.csv": [HEADER],
@@ -201,6 +201,11 @@ def write_part(path: Path, table: str, rows: list[Record]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), path)
 
 
+def deliver(folder: Path, table: str, number: int, rows: list[Record]) -> None:
+    """Add a numbered file to a table that a stream follows."""
+    write_part(folder / f"{table}.parquet" / f"part-{number}.parquet", table, rows)
+
+
 def write_tables(folder: Path, **tables: list[Record]) -> str:
     """Write a data folder with the named tables, and return its path."""
     for name, rows in tables.items():
@@ -208,6 +213,28 @@ def write_tables(folder: Path, **tables: list[Record]) -> str:
     return str(folder)
 
 
+def write_exports(folder: Path, files: dict[str, list[str]], line_end: str = "\n") -> str:
+    """Write the files, given by their lines, as the exports of a data folder; return its path."""
+    Path(folder, "shipment_exports").mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        text = "".join(line + line_end for line in lines)
+        Path(folder, "shipment_exports", name).write_bytes(text.encode())
+    return str(folder)
+
+
+def read_exports(data_dir: str) -> dict[str, list[str]]:
+    """The files in a data folder's line archive, each with its lines."""
+    files: dict[str, list[str]] = {}
+    for line in read_records(data_dir, "shipment_csv_lines"):
+        files.setdefault(line["file_name"], []).append(line["line_text"])
+    return files
+
+
+def values_of(rows: list[Record], column: str) -> list:
+    """The values in a column, without the nulls."""
+    return [row[column] for row in rows if row[column] is not None]
+
+
 def read_records(data_dir: str, table: str) -> list[Record]:
     """The rows of a table in a data folder."""
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
