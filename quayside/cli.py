@@ -75,6 +75,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             case "pace":
                 add("--files-per-batch", type=int, help="cut a backlog into batches of this size")
                 add("--interval", help="keep running, with a batch this often, as in '1 minute'")
+            case "cleaned_dir":
+                add(flag, nargs="+", help="folders with cleaned shipments, to skip the cleaning")
             case "copy_dir":
                 add(flag, help="folder for the second copy")
             case "reload":

@@ -48,9 +48,14 @@ def mean_parts(*columns: str) -> dict[str, Column]:
     return sums | {f"{name}_n": F.count(name) for name in columns}
 
 
+def mean_of(column: str) -> Column:
+    """A column's mean from its ``mean_parts``."""
+    return F.try_divide(f"{column}_sum", f"{column}_n")
+
+
 def means(*columns: str) -> dict[str, Column]:
-    """``avg_<column>`` for each column, from its ``mean_parts``."""
-    return {f"avg_{name}": F.try_divide(f"{name}_sum", f"{name}_n") for name in columns}
+    """The ``mean_of`` each column, named ``avg_<column>``."""
+    return {f"avg_{name}": mean_of(name) for name in columns}
 
 
 def first_by(order: Sequence[Column | str], *columns: str, among: Column | None = None) -> Column:

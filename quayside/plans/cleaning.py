@@ -14,6 +14,8 @@ from quayside.reporting import read_report, report
 from quayside.schema import ID, NUMERICS, OUTCOME
 from quayside.sources.tables import (
     Folders,
+    each_folder,
+    first_readable,
     in_each,
     is_parquet,
     load_table,
@@ -75,16 +77,21 @@ def store_cleaned(
     return stored
 
 
-def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the cleaned shipments of a folder, from Parquet if possible and else from CSV.
+def read_cleaned(spark: SparkSession, folders: Folders) -> DataFrame:
+    """Read the cleaned shipments of the first folder that has them, from Parquet or else CSV.
 
     Only what the last cleaning wrote is tried, so a copy that it failed to renew is never read.
     """
-    usual = [f"{folder}/{CLEANED_CSV}", f"{folder}/{CLEANED_PARQUET}"]
-    written = read_report(spark, folder, "cleaning").get("written", [])
-    # A folder that was moved or filled by hand has no report that speaks of its own tables.
-    current = written if set(usual) & set(written) else usual
-    return read_first(spark, sorted(current, key=is_parquet, reverse=True))
+    return first_readable(spark, each_folder(folders), _read_last_cleaned)[1]
+
+
+def cleaned_input(
+    spark: SparkSession, data_dir: Folders, folder: str, cleaned_dir: Folders | None
+) -> DataFrame:
+    """The shipments stored in ``cleaned_dir``, or without one the raw ones, cleaned and stored."""
+    if cleaned_dir is None:
+        store_cleaned(load_table(spark, data_dir, "shipments"), folder, CLEANED_PARQUET)
+    return read_cleaned(spark, cleaned_dir or folder)
 
 
 def clean_shipments(
@@ -205,3 +212,11 @@ def cleaning_impact(spark: SparkSession, data_dir: Folders) -> DataFrame:
     stages = {"raw": raw, "cleaned": cleaning.clean(raw).rows}
     profiles = {name: profile_against(rows, variables, OUTCOME) for name, rows in stages.items()}
     return stacked(profiles, "stage")
+
+
+def _read_last_cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    usual = in_each(folder, CLEANED_CSV, CLEANED_PARQUET)
+    written = read_report(spark, folder, "cleaning").get("written", [])
+    # A folder that was moved or filled by hand has no report that speaks of its own tables.
+    current = written if set(usual) & set(written) else usual
+    return read_first(spark, sorted(current, key=is_parquet, reverse=True))

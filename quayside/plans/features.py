@@ -10,7 +10,7 @@ from quayside.ml.encoders import StandardEncoder
 from quayside.operators.codes import code_table
 from quayside.operators.columns import present, with_attributes, with_export_headers
 from quayside.operators.splitting import distribution_gaps, split_exactly
-from quayside.plans.cleaning import CLEANED_PARQUET, read_cleaned, store_cleaned
+from quayside.plans.cleaning import cleaned_input
 from quayside.reporting import report
 from quayside.schema import CATEGORICALS, ID
 from quayside.sources.tables import Folders, load_table, write_csv, write_table
@@ -40,16 +40,18 @@ def store_ml_dataset(cleaned: DataFrame, folder: str) -> tuple[StandardEncoder,
 
 
 def build_ml_dataset(
-    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    cleaned_dir: Folders | None = None,
 ) -> DataFrame:
-    """Clean the shipments and store them as one-hot and standardised vectors with a label.
+    """Store the cleaned shipments as one-hot and standardised vectors with a label.
 
-    Returns the vectors in short form. The label is coded by frequency, so 0.0 is the commonest
-    outcome, whichever that is.
+    The shipments are cleaned first unless ``cleaned_dir`` holds them. Returns the vectors in short
+    form. The label is coded by frequency, so 0.0 is the commonest outcome, whichever that is.
     """
     folder = output_folder(spark, output_dir)
-    store_cleaned(load_table(spark, data_dir, "shipments"), folder, CLEANED_PARQUET)
-    cleaned = read_cleaned(spark, folder)
+    cleaned = cleaned_input(spark, data_dir, folder, cleaned_dir)
     encoder, _ = store_ml_dataset(cleaned, folder)
     return encoder.short_form(cleaned)
 

@@ -44,10 +44,14 @@ class MissingInputError(FileNotFoundError):
     """None of the places where an input may lie could be read."""
 
 
+def each_folder(folders: Folders) -> list[str]:
+    """The folders as a list, without trailing slashes."""
+    return [folder.rstrip("/") for folder in ([folders] if isinstance(folders, str) else folders)]
+
+
 def in_each(folders: Folders, *names: str) -> list[str]:
     """The paths of the names in the first folder, then in the next, and so on."""
-    listed = [folders] if isinstance(folders, str) else folders
-    return [f"{folder.rstrip('/')}/{name}" for folder in listed for name in names]
+    return [f"{folder}/{name}" for folder in each_folder(folders) for name in names]
 
 
 def table_locations(data_dir: Folders, name: str) -> list[str]:

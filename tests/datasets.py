@@ -46,7 +46,8 @@ ODD_TEXTS = [
 ODD_NUMBERS = [0, -1, -70_000, 99, 150, 65_536, 65_537, 3_000_000, 2**31 - 1, -(2**31)]
 ODD_FIELDS = [
     *("", '""', '"', '"""', '""""', '"a,b"', '"a""b"', 'a"b', '"a"b', ' "a"', '"7"', "NA", " 7"),
-    *("+7", "-0", "007", "3.0", "3.", ".5", "1e3", "\u0663", "2147483647", "2147483648", "-2147483648"),
+    *("+7", "-0", "007", "3.0", "3.", ".5", "1e3", "\u0663"),
+    *("2147483647", "2147483648", "-2147483648", "-2147483649"),
     *("9223372036854775807", "9223372036854775808", "0" * 30 + "1", "x" * 20_000, "a,b", "\\"),
 ]
 

@@ -8,9 +8,10 @@ import pytest
 from quayside.operators.delivery import ANALYSES
 from quayside.plans import correlation, correlation_sql, delivery, exploration, exploration_sql
 from quayside.plans.cleaning import clean_shipments
+from quayside.plans.delivery_sql import CLEANED_ANALYSES
 from quayside.plans.quality_sql import COLUMN_QUALITY
 from quayside.sources.sinks import DatabaseSink, FolderSink, PublishError, ResultTable, publish
-from quayside.sources.tables import load_table, read_csv
+from quayside.sources.tables import MissingInputError, load_table, read_csv
 from tests.comparing import assert_matches_sql, assert_same_rows, reported
 from tests.datasets import read_records, write_tables
 
@@ -45,6 +46,15 @@ def test_the_summary_is_replaced_and_the_analyses_pile_up(spark, cleaned, sink):
         assert sum(row.total for row in history if row.batch_time == "monday") == summary.total
 
 
+def test_stored_cleaned_shipments_are_taken_from_a_fallback(spark, sparse_dir, out):
+    nothing_there = [f"{out}/absent", "nowhere://cleaned"]
+    with pytest.raises(MissingInputError):
+        delivery.publish_cleaned_analytics(spark, sparse_dir, cleaned_dir=nothing_there)
+    clean_shipments(spark, sparse_dir, out)
+    figures = delivery.publish_cleaned_analytics(spark, [], cleaned_dir=[*nothing_there, out])
+    assert_matches_sql(figures, sparse_dir, CLEANED_ANALYSES)
+
+
 def test_analyses_of_absent_attributes_are_skipped(cleaned, out):
     plain = cleaned.drop("cost_per_gram", "weight_category", "high_maintenance")
     delivery.publish_analyses(plain, FolderSink(out), "monday")
