@@ -11,8 +11,10 @@ from quayside.functions.measures import missing, percentage
 from quayside.functions.spelling import unified_warehouse
 from quayside.operators.columns import nan_as_null, per_column, short_table, union_all, value_counts
 from quayside.operators.grouping import cell_totals, roll_up
+from quayside.operators.lookup import with_match
 from quayside.rules import QUALITY_LIMITS, QualityLimits
 from quayside.schema import ID, OUTCOME, WAREHOUSE
+from quayside.workspace import checkpoint
 
 # A sketch with 2**14 registers has a standard error below 1%.
 _SKETCH_BITS = 14
@@ -108,16 +110,15 @@ def few_missing(nulls: Column, records: Column, limits: QualityLimits) -> Column
 def repeated_ids(shipments: DataFrame) -> DataFrame:
     """The ids with several rows, and whether those rows, or their outcomes, disagree.
 
-    Copies are counted first, by all columns, so that no task has to hold an id's versions.
+    Ids are counted on their own first, so only the few rows of repeated ones are compared. Those
+    are grouped by all columns, so that no task has to hold an id's versions.
     """
-    versions = shipments.groupBy(*shipments.columns).agg(F.count("*").alias("copies"))
-    return (
-        versions.groupBy(ID)
-        .agg(
-            F.sum("copies").alias("n"),
-            F.count("*").alias("versions"),
-            (F.count("*") > 1).alias("conflicting"),
-            (~F.min(OUTCOME).eqNullSafe(F.max(OUTCOME))).alias("outcome_conflict"),
-        )
-        .filter("n > 1")
+    repeated = checkpoint(shipments.groupBy(ID).count().filter("count > 1").select(ID))
+    rows = with_match(shipments, repeated, "is_repeated").filter("is_repeated")
+    versions = rows.groupBy(*shipments.columns).agg(F.count("*").alias("copies"))
+    return versions.groupBy(ID).agg(
+        F.sum("copies").alias("n"),
+        F.count("*").alias("versions"),
+        (F.count("*") > 1).alias("conflicting"),
+        (~F.min(OUTCOME).eqNullSafe(F.max(OUTCOME))).alias("outcome_conflict"),
     )

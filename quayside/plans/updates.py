@@ -1,7 +1,7 @@
 """Jobs that apply the feed of updates to stored tables. Flag 1 is late.
 
 Run again with the same ``output_dir``, each goes on from what is stored there, and updates that it
-has seen before change nothing.
+has seen before change nothing. Only one run at a time may work on an output folder.
 """
 
 from collections.abc import Collection

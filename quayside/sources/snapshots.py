@@ -1,5 +1,6 @@
 """Things that change as a whole: a reader sees the old state or the new one, never a mix."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,10 +12,11 @@ from quayside.sources import files
 
 @dataclass(frozen=True)
 class Snapshots:
-    """Numbered versions of a folder, for a single writer.
+    """Numbered versions of a folder.
 
-    A version counts once its empty marker file exists, and the marker is written last. What a
-    stopped writer leaves behind is never read, and the next version takes its number again.
+    Every attempt writes to a new folder, which counts once an empty marker of the same name exists
+    in ``committed``. What a stopped writer leaves behind is never read. Writers that overlap cannot
+    damage each other's files, but only one of their versions counts.
     """
 
     spark: SparkSession
@@ -22,23 +24,27 @@ class Snapshots:
 
     def latest(self) -> int | None:
         """The newest committed version, if there is one."""
-        markers = files.names_matching(self.spark, f"{self.root}/committed/*[0-9]")
-        return int(markers[-1]) if markers else None
+        markers = self._markers()
+        return int(markers[-1].partition("-")[0]) if markers else None
 
     def folder(self, version: int | None = None) -> str:
-        """The folder of a version, by default of the latest."""
-        version = self.latest() if version is None else version
-        if version is None:
-            raise FileNotFoundError(f"nothing is committed under {self.root}")
-        return f"{self.root}/{version:010d}"
+        """The folder of a committed version, by default of the latest."""
+        markers = self._markers(version)
+        if not markers:
+            raise FileNotFoundError(f"no such version is committed under {self.root}")
+        return f"{self.root}/{markers[-1]}"
 
     @contextmanager
     def next_version(self) -> Iterator[str]:
         """Give the folder of the next version, which is committed if the block ends normally."""
         latest = self.latest()
-        version = 0 if latest is None else latest + 1
-        yield self.folder(version)
-        files.write_text(self.spark, f"{self.root}/committed/{version:010d}", "")
+        name = f"{0 if latest is None else latest + 1:010d}-{uuid.uuid4().hex[:8]}"
+        yield f"{self.root}/{name}"
+        files.write_text(self.spark, f"{self.root}/committed/{name}", "")
+
+    def _markers(self, version: int | None = None) -> list[str]:
+        number = "[0-9]*" if version is None else f"{version:010d}"
+        return files.names_matching(self.spark, f"{self.root}/committed/{number}-*")
 
 
 class VersionedTable(Snapshots):
@@ -51,4 +57,4 @@ class VersionedTable(Snapshots):
     def replace(self, rows: DataFrame) -> None:
         """Make the rows, which may be computed from the table itself, its new content."""
         with self.next_version() as folder:
-            rows.write.parquet(folder, mode="overwrite")
+            rows.write.parquet(folder)

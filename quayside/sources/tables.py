@@ -1,6 +1,7 @@
 """Shipment tables in Parquet or CSV. A location that ends in ``.parquet`` is Parquet."""
 
 import logging
+import os
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from typing import TypeVar
@@ -20,7 +21,7 @@ log = logging.getLogger(__name__)
 T = TypeVar("T")
 
 # One folder, or several of which the later ones are fallbacks.
-Folders = str | Sequence[str]
+Folders = str | os.PathLike | Sequence[str | os.PathLike]
 
 # What Spark raises when a file system, a file or a database lets it down.
 STORAGE_ERRORS = (PySparkException, Py4JJavaError, OSError)
@@ -46,7 +47,8 @@ class MissingInputError(FileNotFoundError):
 
 def each_folder(folders: Folders) -> list[str]:
     """The folders as a list, without trailing slashes."""
-    return [folder.rstrip("/") for folder in ([folders] if isinstance(folders, str) else folders)]
+    listed = [folders] if isinstance(folders, str | os.PathLike) else folders
+    return [os.fspath(folder).rstrip("/") for folder in listed]
 
 
 def in_each(folders: Folders, *names: str) -> list[str]:

@@ -45,7 +45,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Return the caller's output folder, or a new one if the caller names none."""
-    return output_dir.rstrip("/") if output_dir else new_folder(spark, "output")
+    return str(output_dir).rstrip("/") if output_dir else new_folder(spark, "output")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside import workspace
 from quayside.operators.columns import with_export_headers
+from quayside.reporting import read_report, report
 from quayside.schema import SHIPMENT_SCHEMA
 from quayside.sources import files, tables
 from quayside.sources.snapshots import VersionedTable
@@ -50,7 +51,7 @@ def test_a_malformed_tidy_table_fails_instead_of_losing_values(spark, tmp_path):
 def test_a_corrupt_table_gives_way_to_the_fallback(spark, tmp_path, sparse_dir):
     # The damaged file is made up for the test.
     Path(tmp_path, "shipments.parquet").write_text("no Parquet at all")
-    assert tables.load_table(spark, [str(tmp_path), sparse_dir], "shipments").count() == 4
+    assert tables.load_table(spark, [tmp_path, sparse_dir], "shipments").count() == 4
     with pytest.raises(tables.MissingInputError, match="shipments.parquet"):
         tables.load_table(spark, str(tmp_path), "shipments")
 
@@ -68,6 +69,21 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, out):
     assert (table.latest(), table.read().count(), earlier.count()) == (1, 5, 3)
 
 
+def test_overlapping_writers_do_not_mix_their_files(spark, out):
+    table = VersionedTable(spark, out)
+    with table.next_version() as slow_writer:
+        table.replace(spark.range(3))
+        spark.range(5).write.parquet(slow_writer)
+    assert table.read().count() in (3, 5)
+
+
+def test_an_unfinished_report_counts_as_absent(spark, out):
+    report(spark, out, "load", rows=3)
+    assert read_report(spark, out, "load") == {"rows": 3}
+    files.write_text(spark, f"{out}/reports/load.json", '{"ro')
+    assert read_report(spark, out, "load") == {}
+
+
 def test_the_fingerprint_follows_the_files(spark, tmp_path):
     Path(tmp_path, "a").write_text("1")
     before = files.fingerprint(spark, str(tmp_path))
