@@ -44,7 +44,8 @@ def with_running_totals(
     summed in no particular order. The ``range_cuts`` divide the work and never change a sum.
     """
     ranger = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="_range")
-    rows = ranger.transform(frame).withColumn("_cell", F.struct(*by, "_range")).drop("_range")
+    group_and_range = F.struct(*by, F.col("_range").cast("int").alias("_range"))
+    rows = ranger.transform(frame).withColumn("_cell", group_and_range).drop("_range")
     direction = F.desc if descending else F.asc
 
     group = Window.partitionBy(*[f"_cell.{name}" for name in by])

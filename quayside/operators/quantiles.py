@@ -104,20 +104,26 @@ def _histogram(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _resolved(frame: DataFrame, column: str, buckets: list[Row], ranks: int) -> Quantiles:
     """Read a column's quantiles off its null bucket and the buckets that hold a wanted rank."""
-    values = [None] * ranks
+    nulls, values = 0, [None] * ranks
     for bucket in buckets:
-        for index, place in enumerate(bucket.places):
-            if bucket.low is not None and 1 <= place <= bucket.n:
-                values[index] = _value_in_bucket(frame, column, bucket, place)
-    nulls = sum(bucket.n for bucket in buckets if bucket.low is None)
+        if bucket.low is None:
+            nulls = bucket.n
+            continue
+        found = _values_by_place(frame, column, bucket)
+        values = [found.get(place, old) for place, old in zip(bucket.places, values, strict=True)]
     return Quantiles(buckets[0].present if buckets else 0, nulls, _typed(frame, column, values))
 
 
-def _value_in_bucket(frame: DataFrame, column: str, bucket: Row, place: int) -> Number:
-    if bucket.low == bucket.high or place == 1:
-        return bucket.low
-    if place == bucket.n:
-        return bucket.high
+def _values_by_place(frame: DataFrame, column: str, bucket: Row) -> dict[int, Number]:
+    """The values at the wanted places within a bucket, which is sorted only if it has to be."""
+    wanted = {place for place in bucket.places if 1 <= place <= bucket.n}
+    if bucket.low == bucket.high:
+        return dict.fromkeys(wanted, bucket.low)
+    ends = {1: bucket.low, bucket.n: bucket.high}
+    inner = sorted(wanted - ends.keys())
+    if not inner:
+        return ends
+
     inside = frame.filter(F.col(column).between(bucket.low, bucket.high))
     running = with_running_totals(
         value_counts(inside, [column]),
@@ -126,7 +132,8 @@ def _value_in_bucket(frame: DataFrame, column: str, bucket: Row, place: int) ->
         cuts=range_cuts(inside, column),
         amounts={"through": "n"},
     )
-    return running.filter(F.col("through") >= place).select(F.min("value")).first()[0]
+    at_places = [F.min(F.when(F.col("through") >= place, F.col("value"))) for place in inner]
+    return ends | dict(zip(inner, running.select(*at_places).first(), strict=True))
 
 
 def _estimated(

@@ -41,6 +41,15 @@ def test_line_grammar(spark, line, status, position, warehouse):
     assert status != "loaded" or row.warehouse_block == warehouse
 
 
+def test_a_very_long_quoted_field_is_read_whole(spark):
+    remark = 'a,"b' * 200_000
+    line = csv_line(shipment(warehouse_block=remark))
+    lines = spark.createDataFrame([("a.csv", 2, line), ("a.csv", 3, line[:-50])], LINE_SCHEMA)
+    whole, cut_off = parsing.parse_lines(lines).orderBy("line_no").collect()
+    assert (whole.status, cut_off.status) == ("loaded", "shape")
+    assert whole.warehouse_block == remark
+
+
 def test_files_give_the_same_results_as_their_archive(spark, tmp_path, odd_dir, out):
     data_dir = write_exports(tmp_path, datasets.read_exports(odd_dir))
     loaded = ingestion.ingest_shipment_csv(spark, data_dir, out)

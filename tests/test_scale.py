@@ -151,6 +151,14 @@ def test_a_report_scans_once_and_aggregates_before_it_shuffles(spark, small_dir,
     assert "partial_" in plan.rsplit("Exchange", 1)[1]
 
 
+def test_the_offsets_of_a_curve_are_joined_without_another_shuffle(
+    spark, small_dir, settings, plan_of
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    below_the_join = plan_of(scores.roc_curve(spark, small_dir)).split("SortMergeJoin")[1]
+    assert "Exchange" not in below_the_join.split("Window")[0]
+
+
 def test_all_analyses_share_one_pruned_scan(spark, small_dir, plan_of):
     plan = plan_of(delivery.analysis_figures(clean(load_table(spark, small_dir, "shipments")).rows))
     (columns,) = re.findall(r"ReadSchema: (\S+)", plan)
