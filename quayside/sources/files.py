@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -15,7 +16,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The last path component of everything that matches the glob, sorted."""
-    return sorted(status.getPath().getName() for status in _matches(spark, pattern))
+    return [status.getPath().getName() for status in _matches(spark, pattern)]
+
+
+def last_name_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the ``names_matching``, without fetching the others."""
+    matches = _matches(spark, pattern)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def fingerprint(spark: SparkSession, *patterns: str) -> str:
@@ -53,9 +60,10 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _matches(spark: SparkSession, pattern: str) -> list[JavaObject]:
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    """The status of each match; Hadoop sorts them by path."""
     file_system, glob = _locate(spark, pattern)
-    return list(file_system.globStatus(glob) or [])
+    return file_system.globStatus(glob) or []
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

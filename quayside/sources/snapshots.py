@@ -24,15 +24,15 @@ class Snapshots:
 
     def latest(self) -> int | None:
         """The newest committed version, if there is one."""
-        markers = self._markers()
-        return int(markers[-1].partition("-")[0]) if markers else None
+        marker = self._marker()
+        return int(marker.partition("-")[0]) if marker else None
 
     def folder(self, version: int | None = None) -> str:
         """The folder of a committed version, by default of the latest."""
-        markers = self._markers(version)
-        if not markers:
+        marker = self._marker(version)
+        if marker is None:
             raise FileNotFoundError(f"no such version is committed under {self.root}")
-        return f"{self.root}/{markers[-1]}"
+        return f"{self.root}/{marker}"
 
     @contextmanager
     def next_version(self) -> Iterator[str]:
@@ -42,9 +42,9 @@ class Snapshots:
         yield f"{self.root}/{name}"
         files.write_text(self.spark, f"{self.root}/committed/{name}", "")
 
-    def _markers(self, version: int | None = None) -> list[str]:
+    def _marker(self, version: int | None = None) -> str | None:
         number = "[0-9]*" if version is None else f"{version:010d}"
-        return files.names_matching(self.spark, f"{self.root}/committed/{number}-*")
+        return files.last_name_matching(self.spark, f"{self.root}/committed/{number}-*")
 
 
 class VersionedTable(Snapshots):

@@ -11,7 +11,7 @@ from quayside.operators.columns import with_export_headers
 from quayside.reporting import read_report, report
 from quayside.schema import SHIPMENT_SCHEMA
 from quayside.sources import files, tables
-from quayside.sources.snapshots import VersionedTable
+from quayside.sources.snapshots import Snapshots, VersionedTable
 from tests.comparing import assert_same_rows
 from tests.datasets import HEADER
 
@@ -69,6 +69,14 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, out):
     assert (table.latest(), table.read().count(), earlier.count()) == (1, 5, 3)
 
 
+def test_versions_count_up(spark, out):
+    versions = Snapshots(spark, out)
+    for number in range(12):
+        with versions.next_version() as folder:
+            assert versions.latest() == (number - 1 if number else None)
+        assert versions.folder() == versions.folder(number) == folder
+
+
 def test_overlapping_writers_do_not_mix_their_files(spark, out):
     table = VersionedTable(spark, out)
     with table.next_version() as slow_writer:
