@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.expressions import named
 from quayside.functions.measures import first_by
+from quayside.operators import sketches
 from quayside.operators.classification import usable_scores
 from quayside.operators.ordering import range_cuts, with_running_totals
-from quayside.operators.quantiles import sketch_size
 from quayside.schema import LATE, ON_TIME, OUTCOME
 
 _SKETCH_POINTS = 1000
+_SKETCH_ERROR = 0.001
 
 
 def curve_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -121,14 +122,13 @@ def estimated_roc(scores: DataFrame, by: Sequence[str], steps: int = 100) -> Dat
 
 def _class_quantiles(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Stand-ins for each class's scores; the first of them carries the class size in ``rows``."""
-    middles = ", ".join(f"{(index + 0.5) / _SKETCH_POINTS}D" for index in range(_SKETCH_POINTS))
-    accuracy = sketch_size(1 / _SKETCH_POINTS)
-    points = F.percentile_approx("probability", F.expr(f"array({middles})"), accuracy)
+    middles = [(index + 0.5) / _SKETCH_POINTS for index in range(_SKETCH_POINTS)]
+    points, classes = sketches.merged_quantiles(middles, _SKETCH_ERROR), [*by, OUTCOME]
     return (
-        usable_scores(scores)
-        .groupBy(*by, OUTCOME)
-        .agg(F.count("*").alias("rows"), points.alias("points"))
-        .select(*by, OUTCOME, "rows", F.posexplode("points").alias("index", "probability"))
+        sketches.quantile_sketches(usable_scores(scores), ["probability"], _SKETCH_ERROR, classes)
+        .groupBy(*classes)
+        .agg(F.sum("rows").alias("rows"), points.alias("points"))
+        .select(*classes, "rows", F.posexplode("points").alias("index", "probability"))
         .withColumn("rows", F.when(F.col("index") == 0, F.col("rows")))
     )
 

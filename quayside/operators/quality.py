@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 from quayside.functions.expressions import as_rows, looked_up
 from quayside.functions.measures import missing, percentage
 from quayside.functions.spelling import unified_warehouse
-from quayside.operators.columns import nan_as_null, per_column, short_table, union_all, value_counts
+from quayside.operators import sketches
+from quayside.operators.columns import nan_as_null, short_table, union_all, value_counts
 from quayside.operators.grouping import cell_totals, roll_up
 from quayside.operators.lookup import with_match
 from quayside.rules import QUALITY_LIMITS, QualityLimits
 from quayside.schema import ID, OUTCOME, WAREHOUSE
 from quayside.workspace import checkpoint
 
-# A sketch with 2**14 registers has a standard error below 1%.
-_SKETCH_BITS = 14
-
 
 def missing_counts(frame: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """The number of null or NaN values in each of the columns."""
@@ -53,17 +51,16 @@ def column_profile(frame: DataFrame) -> DataFrame:
 
 def estimated_column_profile(frame: DataFrame) -> DataFrame:
     """Exact missing counts and sketched distinct counts, in one scan that shuffles no values."""
-
-    def profile(name: str) -> dict[str, Column]:
-        # Hashing first admits every type, and empty text, which the sketch would skip.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS)
-        return {
-            "total": F.count("*"),
-            "missing": missing(name),
-            "distinct_estimate": F.least(F.hll_sketch_estimate(sketch), F.count(name)),
-        }
-
-    return per_column(nan_as_null(frame), frame.columns, profile, label="column_name")
+    partial = sketches.distinct_sketches(nan_as_null(frame), frame.columns)
+    return (
+        sketches.with_every_variable(partial, frame.columns)
+        .groupBy(F.col("variable").alias("column_name"))
+        .agg(
+            F.sum("rows").alias("total"),
+            (F.sum("rows") - F.sum("n")).alias("missing"),
+            sketches.merged_distinct_count().alias("distinct_estimate"),
+        )
+    )
 
 
 def limit_checks(shipments: DataFrame, limits: QualityLimits = QUALITY_LIMITS) -> DataFrame:

@@ -6,7 +6,6 @@ zero, and only the buckets at the wanted ranks are fetched. If such a bucket hol
 which ordinary shipment data never causes, these are sorted across the cluster.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -15,16 +14,14 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from quayside.functions.measures import missing
-from quayside.operators.columns import each_value, nan_as_null, per_column, value_counts
+from quayside.operators import sketches
+from quayside.operators.columns import each_value, nan_as_null, value_counts
 from quayside.operators.ordering import range_cuts, with_running_totals
 
 Number = int | float
 QUARTILES = (0.25, 0.5, 0.75)
 
 _EDGE = 2**16
-# Sketches are built this much finer than the rank error that they must keep.
-_SKETCH_MARGIN = 10
 
 
 @dataclass(frozen=True)
@@ -61,13 +58,6 @@ def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float | None]
     return {name: sum(m.values) / 2 if m.present else None for name, m in middles.items()}
 
 
-def sketch_size(rank_error: float) -> int:
-    """The size at which a quantile sketch stays well within the rank error."""
-    if not 0 < rank_error < 1:
-        raise ValueError(f"the rank error must lie between 0 and 1, not {rank_error}")
-    return math.ceil(_SKETCH_MARGIN / rank_error)
-
-
 def _at_ranks(
     frame: DataFrame, columns: Sequence[str], ranks: Sequence[Column]
 ) -> dict[str, Quantiles]:
@@ -139,17 +129,18 @@ def _values_by_place(frame: DataFrame, column: str, bucket: Row) -> dict[int, Nu
 def _estimated(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float
 ) -> dict[str, Quantiles]:
-    def sketch(name: str) -> dict[str, Column]:
-        estimates = F.percentile_approx(name, list(probabilities), sketch_size(rank_error))
-        return {"present": F.count(name), "missing": missing(name), "estimates": estimates}
-
+    partial = sketches.quantile_sketches(nan_as_null(frame), columns, rank_error)
+    merged = (
+        sketches.with_every_variable(partial, columns)
+        .groupBy("variable")
+        .agg(F.sum("rows"), F.sum("n"), sketches.merged_quantiles(probabilities, rank_error))
+    )
     unknown = [None] * len(probabilities)
-    return {
-        row.variable: Quantiles(
-            row.present, row.missing, _typed(frame, row.variable, row.estimates or unknown)
-        )
-        for row in per_column(nan_as_null(frame), columns, sketch).collect()
+    found = {
+        name: Quantiles(n, rows - n, _typed(frame, name, estimates or unknown))
+        for name, rows, n, estimates in merged.collect()
     }
+    return {name: found[name] for name in columns}
 
 
 def _typed(frame: DataFrame, column: str, values: list) -> tuple[Number | None, ...]:

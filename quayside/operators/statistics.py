@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.expressions import as_rows, named
 from quayside.functions.measures import pearson, percentage, spread
+from quayside.operators import sketches
 from quayside.operators.columns import (
     column_name,
     each_value,
@@ -18,7 +19,7 @@ from quayside.operators.columns import (
 )
 from quayside.operators.ordering import with_positions
 from quayside.operators.outliers import Fence, within
-from quayside.operators.quantiles import QUARTILES, medians, quantiles, sketch_size
+from quayside.operators.quantiles import QUARTILES, medians, quantiles
 from quayside.workspace import checkpoint
 
 
@@ -135,26 +136,19 @@ def estimated_quartiles(
 
     The rows are read once: the overall sketch is merged from those of the parts.
     """
-    size = sketch_size(rank_error)
-
-    def sketch(name: str) -> dict[str, Column]:
-        return {"n": F.count(name), "sketch": F.kll_sketch_agg_bigint(name, size)}
-
     scopes = as_rows(
         [{"scope": F.lit("all"), part: F.lit(None)}, {"scope": F.lit(part), part: F.col(part)}]
     )
-    sketches = per_column(frame, columns, sketch, by=[part]).select(
-        scopes, "variable", "n", "sketch"
+    partial = sketches.quantile_sketches(frame, columns, rank_error, by=[part])
+    scoped = partial.select(scopes, "variable", "n", "sketch")
+    quartiles = sketches.merged_quantiles(QUARTILES, rank_error).cast("array<int>")
+    estimates = [quartiles[index].alias(name) for index, name in enumerate(("q1", "median", "q3"))]
+    return (
+        sketches.with_every_variable(scoped, columns)
+        .fillna({"scope": "all"})
+        .groupBy("scope", part, "variable")
+        .agg(F.sum("n").alias("n"), *estimates)
     )
-    always = [("all", name, 0) for name in columns]
-    overall = short_table(frame.sparkSession, always, "scope string, variable string, n long")
-    n, merged = F.sum("n"), F.kll_merge_agg_bigint("sketch", size)
-    estimates = [
-        F.when(n > 0, F.kll_sketch_get_quantile_bigint(merged, F.lit(p))).cast("int").alias(name)
-        for name, p in zip(("q1", "median", "q3"), QUARTILES, strict=True)
-    ]
-    groups = union_all([sketches, overall]).groupBy("scope", part, "variable")
-    return groups.agg(n.alias("n"), *estimates)
 
 
 def category_profile(frame: DataFrame, columns: Sequence[str], on_time: Column) -> DataFrame:

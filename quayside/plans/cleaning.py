@@ -117,7 +117,10 @@ def clean_shipments_approximate(
     output_dir: str | None = None,
     rank_error: float = rules.RANK_ERROR,
 ) -> DataFrame:
-    """Clean with sketched medians and quartiles; return the values used and their exact effect."""
+    """Clean with sketched medians and quartiles; return the values used and their exact effect.
+
+    The sketches are random, so two runs may differ within the rank error.
+    """
     raw = load_table(spark, data_dir, "shipments")
     stored = store_cleaned(raw, output_folder(spark, output_dir), rank_error=rank_error)
     steps = {

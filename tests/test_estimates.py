@@ -5,6 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from quayside.operators.quality import estimated_column_profile
+from quayside.operators.quantiles import QUARTILES, quantiles
 from quayside.plans import exploration, quality, scores, scores_sql
 from quayside.schema import NUMERICS, SHIPMENT_COLUMNS, WAREHOUSE
 from tests.comparing import is_near_quantile, run_sql
@@ -34,7 +36,7 @@ def test_quartiles_hold_their_rank_in_every_group(spark, data_dir):
 def test_distinct_counts_are_close_and_missing_counts_exact(spark, data_dir):
     rows = read_records(data_dir, "shipments")
     profile = quality.approx_distinct_profile(spark, data_dir).collect()
-    assert tuple(row.column_name for row in profile) == SHIPMENT_COLUMNS
+    assert sorted(row.column_name for row in profile) == sorted(SHIPMENT_COLUMNS)
     for name, total, missing, estimate in profile:
         values = values_of(rows, name)
         assert (total, total - missing) == (len(rows), len(values))
@@ -61,6 +63,14 @@ def test_the_compact_roc_curve_follows_the_exact_one(spark, data_dir):
             assert lowest <= row.tpr <= np.interp(row.fpr + 0.002, fpr, tpr, right=1) + 0.002
 
 
+def test_sketches_of_many_tasks_keep_the_error_on_sorted_distinct_values(spark):
+    rows = 2_000_000
+    values = spark.range(0, rows, numPartitions=50)
+    found = quantiles(values, ["id"], QUARTILES, rank_error=0.01)["id"]
+    assert found.values == pytest.approx([p * rows for p in QUARTILES], abs=0.01 * rows)
+    assert estimated_column_profile(values).first().distinct_estimate == pytest.approx(rows, 0.05)
+
+
 def test_a_rank_error_must_be_a_share(spark, sparse_dir):
     with pytest.raises(ValueError, match="rank error"):
         exploration.approx_quartiles(spark, sparse_dir, rank_error=0)
