@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from quayside.functions.expressions import as_rows, named
 from quayside.functions.measures import stddev
 from quayside.ml.examples import nominal
-from quayside.operators.codes import CodeBook, code_book
+from quayside.operators.codes import CodeBook, code_book, measure_entries
 from quayside.operators.columns import per_column, present, value_counts, with_attributes
-from quayside.operators.lookup import size_in_bytes
 from quayside.schema import CATEGORICALS, ID, LATE, NUMERICS, OUTCOME, SHORT_NAMES
 from quayside.sources import files
 from quayside.workspace import checkpoint, concurrently
@@ -187,7 +186,7 @@ class RateEncoder:
         codes = as_rows({"fold": F.lit(fold), "code": excess_rate(fold)} for fold in every_fold)
         counts = value_counts(training, CATEGORICALS, **totals)
         entries = checkpoint(counts.select("column_name", "value", codes))
-        size_bytes = entries.select(size_in_bytes(entries)).first()[0]
+        _, size_bytes = measure_entries(entries, CATEGORICALS)
         return cls(CodeBook(entries, dict.fromkeys(CATEGORICALS, 0.0), size_bytes))
 
     @property

@@ -13,7 +13,8 @@ from quayside.schema import ID, NUMERICS, OUTCOME
 from quayside.workspace import checkpoint
 
 _LEAST_ROWS_PER_TASK = 2_000
-_MOST_ROWS_PER_TASK = 2_000_000
+# While it grows a forest, MLlib caches about a kilobyte per row.
+_MOST_ROWS_PER_TASK = 500_000
 
 
 def has_numbers() -> Column:

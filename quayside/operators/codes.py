@@ -24,14 +24,14 @@ Coding = Literal["frequency", "alphabetical"]
 
 @dataclass(frozen=True)
 class CodeBook:
-    """A table of ``column_name``, ``value`` and ``code``, with its measured size.
+    """A table of ``column_name``, ``value`` and ``code``, with each column's measured size.
 
     ``defaults`` has, for each coded column, the code of any value that the table lacks.
     """
 
     entries: DataFrame
     defaults: Mapping[str, int | float]
-    size_bytes: int
+    size_bytes: Mapping[str, int]
 
     def encode(self, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Add ``<column>_code`` for each coded column that the frame has.
@@ -42,7 +42,7 @@ class CodeBook:
         for name in columns:
             book = self.entries.filter(F.col("column_name") == name)
             lookup = book.select(*by, "value", "code").toDF(*by, name, f"{name}_code")
-            frame = join_lookup(frame, lookup, [*by, name], self.size_bytes)
+            frame = join_lookup(frame, lookup, [*by, name], self.size_bytes[name])
         defaults = {f"{name}_code": self.defaults[name] for name in columns}
         return frame.fillna(defaults) if defaults else frame
 
@@ -81,20 +81,29 @@ def code_table(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _Vocabulary.of(frame, columns).coded("frequency", "alphabetical")
 
 
+def measure_entries(
+    entries: DataFrame, columns: Sequence[str]
+) -> tuple[dict[str, int], dict[str, int]]:
+    """Each column's entries with a non-null value, and the bytes of all its entries."""
+    values, size_bytes = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
+    measured = entries.groupBy("column_name").agg(F.count("value"), size_in_bytes(entries))
+    for name, count, size in measured.collect():
+        values[name], size_bytes[name] = count, size
+    return values, size_bytes
+
+
 @dataclass(frozen=True)
 class _Vocabulary:
     """Stored value counts, with the number of non-null values in each column."""
 
     counts: DataFrame
     sizes: dict[str, int]
-    size_bytes: int
+    size_bytes: dict[str, int]
 
     @classmethod
     def of(cls, frame: DataFrame, columns: Sequence[str]) -> Self:
         counts = checkpoint(value_counts(frame, columns))
-        sizes = [F.count(F.when(F.col("column_name") == name, F.col("value"))) for name in columns]
-        size_bytes, *sizes = counts.select(size_in_bytes(counts), *sizes).first()
-        return cls(counts, dict(zip(columns, sizes, strict=True)), size_bytes)
+        return cls(counts, *measure_entries(counts, columns))
 
     def null_codes(self, coding: Coding) -> dict[str, int]:
         return self.sizes if coding == "frequency" else dict.fromkeys(self.sizes, -1)

@@ -7,26 +7,27 @@ from pyspark.sql import functions as F
 
 from quayside import rules
 from quayside.functions.derived import band
-from quayside.functions.expressions import first_match
+from quayside.functions.expressions import first_match, named
 from quayside.functions.measures import correlation_of, pearson
 from quayside.operators.codes import Coding, code_book
 from quayside.operators.columns import nan_as_null, per_column, short_table, text_columns, union_all
+from quayside.operators.lookup import join_lookup
 from quayside.operators.ordering import ranked
-from quayside.workspace import concurrently
+from quayside.workspace import checkpoint, concurrently
 
 # A variance below this share of the mean square is rounding noise, and its column is constant.
 _NOISE = 1e-13
 # Correlations are ranked on this many decimals, so that rounding noise cannot break a tie.
 _RANKED_DECIMALS = 12
 
-# What a pair of variables, the i-th and the j-th, takes from the sums of a group of rows.
+# A group's sums for the i-th and the j-th variable, once their origins are moved by dx and dy.
 _PAIR_SUMS = {
     "n": "n",
-    "x": "sums[i]",
-    "y": "sums[j]",
-    "xx": "products[i][i]",
-    "yy": "products[j][j]",
-    "xy": "products[greatest(i, j)][least(i, j)]",
+    "x": "sums[i] + n * dx",
+    "y": "sums[j] + n * dy",
+    "xx": "products[i][i] + 2 * dx * sums[i] + n * (dx * dx)",
+    "yy": "products[j][j] + 2 * dy * sums[j] + n * (dy * dy)",
+    "xy": "products[greatest(i, j)][least(i, j)] + (dx * sums[j] + dy * sums[i]) + n * (dx * dy)",
 }
 
 
@@ -41,24 +42,14 @@ def correlation_matrix(
     Rows are summed once, grouped by which variables they miss. Each pair then adds up the groups
     that have both of its variables, so missing values cost no work per pair and row.
     """
-    numbers = _centred_numbers(frame, variables, coding)
-    groups = _sums_by_gaps(numbers.dropna() if complete_rows else numbers)
-    each_variable = F.explode(F.sequence(F.lit(0), F.lit(len(variables) - 1)))
-    has_both = F.getbit("gaps", "i") + F.getbit("gaps", "j") == 0
-    sums = [
-        F.sum(F.when(has_both, F.expr(part)).otherwise(0)).alias(name)
-        for name, part in _PAIR_SUMS.items()
-    ]
-    cells = groups.withColumn("i", each_variable).withColumn("j", each_variable)
-
+    groups = _sums_by_gaps(nan_as_null(frame.select(*variables)), coding, complete_rows)
     n, x, y, xx, yy, xy = map(F.col, _PAIR_SUMS)
     scatter_x, scatter_y = n * xx - x * x, n * yy - y * y
     defined = (scatter_x > _NOISE * n * xx) & (scatter_y > _NOISE * n * yy)
     correlation = F.when(defined, correlation_of(n * xy - x * y, scatter_x, scatter_y))
     names = F.lit(list(variables))
     return (
-        cells.groupBy("i", "j")
-        .agg(*sums)
+        _sums_by_pair(groups, len(variables))
         .select(F.get(names, "i"), F.get(names, "j"), n, correlation)
         .toDF("feature1", "feature2", "n", "correlation")
     )
@@ -153,34 +144,57 @@ def both_ends(ranking: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _centred_numbers(frame: DataFrame, variables: Sequence[str], coding: Coding) -> DataFrame:
-    """The variables as doubles ``x0`` onwards, moved near zero so that their sums stay precise."""
-    frame = nan_as_null(frame.select(*variables))
-    categories = text_columns(frame)
-    origins = [
-        F.lit(0.0) if name in categories else F.zeroifnull(F.rint(F.avg(name)))
-        for name in variables
-    ]
-    coded, centre = concurrently(
-        frame.sparkSession,
-        lambda: code_book(frame, categories, coding).encode(frame) if categories else frame,
-        lambda: frame.agg(*origins).first(),
-    )
-    values = [F.col(f"{name}_code" if name in categories else name) for name in variables]
-    return coded.select(*[(value - centre[i]).alias(f"x{i}") for i, value in enumerate(values)])
+def _sums_by_gaps(frame: DataFrame, coding: Coding, complete_rows: bool) -> DataFrame:
+    """Count, sums and the lower triangle of product sums, by the bit mask of missing columns.
 
+    Values are measured from ``origins`` near their group's means, so that the sums stay precise.
+    """
+    names, categories = frame.columns, text_columns(frame)
+    bits = {name: 2**bit for bit, name in enumerate(names) if name not in categories}
+    gaps = sum((F.isnull(name).cast("long") * bit for name, bit in bits.items()), F.lit(0))
+    rows = (frame.dropna(subset=list(bits)) if complete_rows else frame).withColumn("gaps", gaps)
 
-def _sums_by_gaps(numbers: DataFrame) -> DataFrame:
-    """Count, sums and the lower triangle of product sums, by the bit mask of missing columns."""
-    names = numbers.columns
-    gaps = sum(F.isnull(name).cast("long") * 2**bit for bit, name in enumerate(names))
+    means = F.array(*[F.lit(0.0) if name in categories else F.rint(F.avg(name)) for name in names])
+    coded, origins = concurrently(
+        frame.sparkSession,
+        lambda: code_book(frame, categories, coding).encode(rows) if categories else rows,
+        lambda: checkpoint(rows.groupBy("gaps").agg(means.alias("origins"))),
+    )
+    values = [f"{name}_code" if name in categories else name for name in names]
+    centred = {f"x{i}": F.col(value) - F.get("origins", i) for i, value in enumerate(values)}
     products = [
-        F.array(*[F.expr(f"sum({x} * {y})") for y in names[: i + 1]]) for i, x in enumerate(names)
+        F.array(*[F.expr(f"sum(x{i} * x{j})") for j in range(i + 1)]) for i in range(len(names))
     ]
-    groups = numbers.groupBy(gaps.alias("gaps")).agg(
-        F.count("*").alias("n"),
-        F.array(*map(F.sum, names)).alias("sums"),
-        F.array(*products).alias("products"),
+    return (
+        join_lookup(coded, origins, ["gaps"])
+        .select("gaps", *named(centred))
+        .groupBy("gaps")
+        .agg(
+            F.count("*").alias("n"),
+            F.array(*map(F.sum, centred)).alias("sums"),
+            F.array(*products).alias("products"),
+        )
+        .join(origins, "gaps")
     )
+
+
+def _sums_by_pair(groups: DataFrame, variables: int) -> DataFrame:
+    """The ``_PAIR_SUMS`` of each ``i`` and ``j``, from the origins of their largest group."""
     # A group that misses everything adds to no pair, but gives each its row if there is no data.
-    return union_all([groups, short_table(numbers.sparkSession, [(-1,)], "gaps long")])
+    nothing = short_table(groups.sparkSession, [(-1,)], "gaps long")
+    each_variable = F.explode(F.sequence(F.lit(0), F.lit(variables - 1)))
+    has_both = F.getbit("gaps", "i") + F.getbit("gaps", "j") == 0
+    largest = F.max_by("origins", F.when(has_both, F.struct("n", "gaps")))
+    sums = {
+        name: F.sum(F.when(has_both, F.expr(part)).otherwise(0))
+        for name, part in _PAIR_SUMS.items()
+    }
+    return (
+        union_all([groups, nothing])
+        .withColumn("i", each_variable)
+        .withColumn("j", each_variable)
+        .withColumn("shared", largest.over(Window.partitionBy("i", "j")))
+        .selectExpr("*", "origins[i] - shared[i] AS dx", "origins[j] - shared[j] AS dy")
+        .groupBy("i", "j")
+        .agg(*named(sums))
+    )

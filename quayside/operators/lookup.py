@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quayside.functions.expressions import all_of
 from quayside.operators.columns import text_columns
@@ -49,8 +50,10 @@ def with_match(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 def size_in_bytes(frame: DataFrame) -> Column:
     """An aggregate that estimates, generously, the memory of a hash table of the frame's rows."""
     fixed = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)).cast("long")
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name in text_columns(frame)]
-    return F.coalesce(F.sum(sum(texts, fixed)), F.lit(0))
+    texts = [F.octet_length(name) for name in text_columns(frame)]
+    arrays = [F.array_size(f.name) for f in frame.schema if isinstance(f.dataType, ArrayType)]
+    varying = [*texts, *[_FIELD_BYTES * length for length in arrays]]
+    return F.zeroifnull(F.sum(sum(map(F.zeroifnull, varying), fixed)))
 
 
 def _frequent_keys(rows: DataFrame, key: Column) -> list[int]:

@@ -128,6 +128,15 @@ def test_statistics_stay_precise_far_from_zero(spark):
     assert_same_rows(matrix.select("feature2", "correlation").collect(), expected)
 
 
+@pytest.mark.parametrize("complete_rows", [False, True])
+def test_extremes_in_rows_that_a_pair_leaves_out_do_not_blur_it(spark, complete_rows):
+    rows = [(1, 1, 7), (2, 3, 7), (3, 2, 7), *[(2**31 - 1, None, -(2**31))] * 5]
+    frame = spark.createDataFrame(rows, "x int, y int, constant int")
+    matrix = correlation_matrix(frame, frame.columns, "frequency", complete_rows)
+    found = matrix.filter("feature1 = 'y'").select("feature2", "correlation")
+    assert_same_rows(found.collect(), [("x", 0.5), ("y", 1.0), ("constant", None)])
+
+
 def test_cleaning_rows_takes_no_shuffle_join_or_python(spark, small_dir, plan_of):
     plan = plan_of(clean(load_table(spark, small_dir, "shipments")).rows)
     assert not re.search("Exchange|Join|Python", plan)
