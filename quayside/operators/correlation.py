@@ -17,7 +17,7 @@ from quayside.workspace import checkpoint, concurrently
 
 # A variance below this share of the mean square is rounding noise, and its column is constant.
 _NOISE = 1e-13
-# Correlations are ranked on this many decimals, so that rounding noise cannot break a tie.
+# Correlations are ranked and graded on this many decimals, where rounding noise decides nothing.
 _RANKED_DECIMALS = 12
 
 # A group's sums for the i-th and the j-th variable, once their origins are moved by dx and dy.
@@ -86,7 +86,7 @@ def strongest_first(decimals: int = _RANKED_DECIMALS) -> Column:
 
 def with_grades(correlations: DataFrame, name: str) -> DataFrame:
     """Add ``strength``, ``importance_level`` and ``position``; ties go by the column ``name``."""
-    size = F.abs("correlation")
+    size = F.round(F.abs("correlation"), _RANKED_DECIMALS)
     strengths = ((size < limit, label) for label, limit in rules.CORRELATION_STRENGTHS)
     grades = {
         "strength": F.when(size.isNotNull(), first_match(strengths, rules.STRONGEST_CORRELATION)),

@@ -100,7 +100,7 @@ def enough_records(records: Column, limits: QualityLimits) -> Column:
 
 
 def few_missing(nulls: Column, records: Column, limits: QualityLimits) -> Column:
-    """Whether a column's missing count meets the limits, judged without any rounding."""
+    """Whether a column's missing count meets the limits, without any rounding."""
     return nulls * 100 <= records * limits.max_missing_pct
 
 

@@ -181,7 +181,7 @@ def outlier_cascade_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def flag_outliers_one_pass(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """List outlying shipments for review, judging each column against the whole table."""
+    """List the outlying shipments, measuring each column against the whole table."""
     raw = load_table(spark, data_dir, "shipments")
     numbers = raw.select(ID, *present(raw, rules.OUTLIER_COLUMNS))
     return outliers.flag_outliers(numbers, outliers.measure_fences(numbers))

@@ -51,8 +51,8 @@ SELECT * EXCLUDE (size),
             WHEN size >= 0 THEN 'Very Weak' END AS strength,
        CASE WHEN size > 0.5 THEN 'High' WHEN size > 0.3 THEN 'Medium' WHEN size >= 0 THEN 'Low' END
            AS importance_level,
-       (row_number() OVER (ORDER BY round(size, 12) DESC NULLS LAST, variable))::INT AS position
-FROM (SELECT *, abs(correlation) AS size FROM correlations)
+       (row_number() OVER (ORDER BY size DESC NULLS LAST, variable))::INT AS position
+FROM (SELECT *, round(abs(correlation), 12) AS size FROM correlations)
 """
 
 STRONGEST_PAIRS = f"""

@@ -68,6 +68,7 @@ def test_a_failed_copy_is_reported_and_an_older_copy_is_not_read(spark, small_di
 
 def test_the_csv_stands_in_for_a_damaged_copy(spark, sparse_dir, out):
     rows = cleaning.clean_shipments(spark, sparse_dir, out).collect()
+    # The damage is made up for the test.
     for part in Path(out, cleaning.CLEANED_PARQUET).glob("*.parquet"):
         part.write_text("damaged on purpose")
     assert_same_rows(cleaning.read_cleaned(spark, out).collect(), rows)
