@@ -7,9 +7,11 @@ import pytest
 from quayside import cli
 from quayside.catalogue import JOBS
 from quayside.plans import stages
-from quayside.sources.sinks import FolderSink, PublishError
+from quayside.sources.sinks import DatabaseSink, FolderSink, PublishError
+from quayside.sources.snapshots import VersionedTable
 from quayside.sources.tables import MissingInputError, load_table
 from tests.comparing import assert_same_rows, reported
+from tests.datasets import deliver, update
 
 UNREACHABLE = FolderSink("nowhere://tables")
 
@@ -84,6 +86,23 @@ def test_options_reach_the_job_and_the_result_can_be_stored(spark, small_dir, ou
     assert spark.read.parquet(result).count() == 6 * 4
 
 
+def test_the_command_line_sets_the_pace_of_a_stream(spark, tmp_path, out):
+    for number in range(3):
+        deliver(tmp_path, "shipment_updates", number, [update(number, number, hour=0)])
+    folders = ["--data", str(tmp_path), "--output", out]
+    assert cli.main(["stream_quality_gate", *folders, "--files-per-batch", "1"]) == 0
+    published = VersionedTable(spark, f"{out}/daily_quality")
+    assert (published.latest(), published.read().first().records) == (2, 3)
+
+
+def test_the_command_line_publishes_one_batch_to_the_named_database(spark, sparse_dir, monkeypatch):
+    database = DatabaseSink.embedded(spark)
+    monkeypatch.setenv("QUAYSIDE_JDBC_URL", database.url)
+    options = ["--data", sparse_dir, "--database", "--batch-time", "monday"]
+    assert cli.main(["publish_to_database", *options]) == 0
+    assert [row.batch_time for row in database.read(spark, "warehouse").collect()] == ["monday"]
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
