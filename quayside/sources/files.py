@@ -14,6 +14,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(_matches(spark, pattern))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as Spark resolves it, so that every process reads it alike."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """The last path component of everything that matches the glob, sorted."""
     return [status.getPath().getName() for status in _matches(spark, pattern)]
