@@ -1,13 +1,32 @@
 """Each corpus operator applied to the tables of a data folder, with its production settings."""
 
+import math
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import find_contamination
+from quayside.llm.documents import KEY
+from quayside.llm.language_model import train_language_model, unigram_scores
 from quayside.llm.main_text import extract_main_text
+from quayside.llm.minhash import Similarity
+from quayside.llm.near_duplicates import near_duplicate_groups
+from quayside.llm.neighbours import nearest_neighbours
+from quayside.llm.piece_lattice import PieceModel
+from quayside.llm.piece_sampling import ALPHA, sample_pieces
+from quayside.llm.quality import score_quality, train_quality_scorer
 from quayside.llm.secret_scan import RULES, find_secrets
+from quayside.llm.token_counts import count_tokens
+from quayside.llm.token_files import read_token_files, write_token_files
+from quayside.llm.tokenizer import load_tokenizer, tokenizer_path
 from quayside.sources.tables import Folders, load_table
-from quayside.workspace import on_all_cores
+from quayside.workspace import on_all_cores, output_folder
+
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def secret_scan(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -34,6 +53,36 @@ def secret_scan(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
+def embedding_neighbours(
+    spark: SparkSession, data_dir: Folders, query_every: int = 100
+) -> DataFrame:
+    """Find the ten nearest embeddings of each one whose id is a multiple of ``query_every``."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0))
+
+
+def token_id_files(
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    end_id: int = 1,
+) -> DataFrame:
+    """Write all documents as binary token ids into ``tokens``, and check them by reading them back.
+
+    Gives each document's place in the files and the CRC-32 of its ids as 32-bit integers.
+    """
+
+    def checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        documents = np.split(ids.astype("<u4"), bounds[1:-1])
+        return pa.array(list(map(zlib.crc32, documents)), pa.int64())
+
+    folder = f"{output_folder(spark, output_dir)}/tokens"
+    tokenizer = load_tokenizer(tokenizer_path(WORD_VOCABULARY, tokenizer_dir))
+    write_token_files(load_table(spark, data_dir, "documents"), tokenizer, folder, end_id)
+    return read_token_files(spark, folder, checksums, "ids_crc32 long")
+
+
 def html_extraction(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Extract the article of each web page, without menus, adverts, comments and markup."""
     pages = load_table(spark, data_dir, "pages").select("page_id", "url", "html")
@@ -41,6 +90,28 @@ def html_extraction(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def sampled_pieces(
+    spark: SparkSession,
+    data_dir: Folders,
+    tokenizer_dir: str | None = None,
+    alpha: float = ALPHA,
+    seed: int = 0,
+) -> DataFrame:
+    """Draw a SentencePiece segmentation of each document, and confirm that it decodes to it."""
+    model = PieceModel(tokenizer_path(PIECE_VOCABULARY, tokenizer_dir))
+    encoded = sample_pieces(_documents(spark, data_dir), model, alpha, seed)
+    return encoded.select("doc_id", "encoding.*").withColumn("n_tokens", F.size("ids").cast("long"))
+
+
+def token_counts(
+    spark: SparkSession, data_dir: Folders, tokenizer_dir: str | None = None, limit: int = 4096
+) -> DataFrame:
+    """Count the bytes and SentencePiece tokens of each document, and mark those over the limit."""
+    tokenizer = load_tokenizer(tokenizer_path(PIECE_VOCABULARY, tokenizer_dir))
+    counted = count_tokens(_documents(spark, data_dir), tokenizer)
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show how many words of each document lie in 13-word passages of the benchmark.
 
@@ -59,5 +130,46 @@ def benchmark_contamination(spark: SparkSession, data_dir: Folders) -> DataFrame
     )
 
 
+def near_duplicates(
+    spark: SparkSession, data_dir: Folders, shingle_words: int = 3, percent: int = 85
+) -> DataFrame:
+    """Group the documents whose sets of word shingles overlap by this percentage of their union."""
+    return near_duplicate_groups(_documents(spark, data_dir), Similarity(shingle_words, percent))
+
+
+def language_model_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Score each document under a context-mixing model, beside a unigram model as its yardstick.
+
+    Both learn from all documents but a seventh, which is held out by the CRC-32 of the id. The
+    scores are log₁₀ probabilities.
+    """
+    docs = _documents(spark, data_dir)
+    held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 7, F.lit(2))
+    training = docs.where(~held_out)
+    key = F.struct(*KEY).alias("key")
+    mixed = train_language_model(training).score(docs).select(key, "bits", "bits_per_byte")
+    return (
+        unigram_scores(docs, training)
+        .select(key, "*")
+        .join(mixed, "key")
+        .select(
+            "doc_id",
+            held_out.alias("held_out"),
+            "n_tokens",
+            "n_known",
+            "train_tokens",
+            "base_score",
+            (-math.log10(2) * F.col("bits")).alias("score"),
+            "bits_per_byte",
+        )
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Score each document's quality with a classifier that is trained from weak labels alone."""
+    docs = _documents(spark, data_dir)
+    return score_quality(docs, train_quality_scorer(docs))
+
+
 def _documents(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return on_all_cores(load_table(spark, data_dir, "documents").select("doc_id", "text"))
