@@ -161,7 +161,8 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     """Pairs of an old and a new label, from tiles of a ``posted`` and a ``probing`` block."""
 
     def link(tile: pa.Table) -> pa.Table:
-        rows = tile.sort_by("is_guest").combine_chunks().to_batches()[0]
+        posted_first = tile.sort_by([("block", "descending"), ("is_guest", "ascending")])
+        rows = posted_first.combine_chunks().to_batches()[0]
         labels, block = rows["label"].to_numpy(), rows["block"].to_numpy()
         roles = [block == rows[role][0].as_py() for role in ("posted", "probing")]
         merged = merge_tile(similarity, rows["text"], rows["prefix"], labels, *roles)
