@@ -10,34 +10,42 @@ from quayside.functions.spelling import unified_route
 from quayside.operators.columns import short_table, union_all
 from quayside.operators.lookup import with_match
 from quayside.operators.updates import VERSION, latest_versions
-from quayside.schema import COST, ID, LATE, ON_TIME, OUTCOME, SHIPMENT_SCHEMA
+from quayside.schema import COST, ID, LATE, ON_TIME, OUTCOME, UPDATE_SCHEMA
+from quayside.sources.buckets import Buckets
 from quayside.sources.snapshots import Snapshots
 from quayside.sources.tables import keep
+from quayside.workspace import concurrently, stage
 
-# Every so many versions hold all entries, so that a reader need not go further back.
-COMPACTION_INTERVAL = 50
+# A bucket of the log that has this many parts is rewritten as one, without its outdated entries.
+COMPACTION_INTERVAL = 20
 
 
 @dataclass(frozen=True)
 class RouteLedger:
     """Stored totals per route, with a log of the update that counts for each shipment.
 
-    The totals start from the ``opening`` shipments, if any, which must not change afterwards. A
-    winning update adds its own entry and takes out the one that it replaces: an earlier update, or
-    else all opening rows of its id. Totals and log are committed together, so applying the same
-    updates again, after a stop or by mistake, changes nothing.
+    The totals start from the opening shipments, if any. A winning update adds its own entry and
+    takes out the one that it replaces: an earlier update, or else all opening rows of its id. Both
+    are looked up only in the buckets that the batch touches. Totals and log are committed together,
+    so applying the same updates again, after a stop or by mistake, changes nothing.
     """
 
     versions: Snapshots
-    opening: DataFrame | None = None
 
-    def open(self) -> None:
-        """Store the totals of the opening shipments, unless the ledger exists already."""
-        if self.versions.latest() is None:
-            nothing = short_table(self.versions.spark, [], SHIPMENT_SCHEMA.toDDL())
-            entries = _entries(nothing if self.opening is None else self.opening)
-            with self.versions.next_version() as folder:
-                keep(_added_up([_amounts(entries, 1)]), f"{folder}/totals.parquet")
+    def exists(self) -> bool:
+        """Whether the ledger has been created."""
+        return self.versions.latest() is not None
+
+    def create(self, opening: DataFrame | None = None) -> None:
+        """Store the entries and the totals of the opening shipments, and an empty log."""
+        nothing = short_table(self.versions.spark, [], UPDATE_SCHEMA.toDDL())
+        with self.versions.next_version() as folder:
+            entries = Buckets.like(_entries(nothing), self.versions.root)
+            if opening is not None:
+                entries = entries.with_rows(_entries(opening), f"{folder}/opening")
+            entries.save(folder, "opening")
+            Buckets.like(_entries(nothing, *VERSION), self.versions.root).save(folder, "log")
+            keep(_added_up([_amounts(entries.read(), 1)]), f"{folder}/totals.parquet")
 
     def totals(self, version: int | None = None) -> DataFrame:
         """``total``, ``on_time``, ``late`` and the ``mean_parts`` of flag and cost per route.
@@ -48,52 +56,54 @@ class RouteLedger:
 
     def apply(self, updates: DataFrame) -> None:
         """Bring the totals up to date with a batch of updates, in any order of batches."""
-        latest = self.versions.latest()
-        logged = self._log(latest)
+        spark, totals = self.versions.spark, self.totals()
+        opening = Buckets.load(spark, self.versions.folder(0), "opening")
+        log = Buckets.load(spark, self.versions.folder(), "log")
+        arrivals = stage(latest_versions(_entries(updates, *VERSION)))
+        touched = log.touched_by(arrivals)
+        changes = stage(_changes(arrivals, log.read(touched)))
+
+        winners = changes.select(ID, "current.*")
+        outdated = changes.filter("previous IS NOT NULL").select("previous.*")
+        moves = [_amounts(winners, 1), _amounts(outdated, -1)]
+        if opening.folders:
+            first_updates = changes.filter("previous IS NULL").select(ID)
+            marked = with_match(opening.read(touched), first_updates, "replaced")
+            moves.append(_amounts(marked.filter("replaced"), -1))
         with self.versions.next_version() as folder:
-            arrivals = _entries(updates, *VERSION)
-            changes = keep(_changes(arrivals, logged), f"{folder}/changes.parquet")
-            moves = [
-                _amounts(changes.select("current.*"), 1),
-                _amounts(changes.filter("previous IS NOT NULL").select("previous.*"), -1),
-            ]
-            if self.opening is not None:
-                first_updates = changes.filter("previous IS NULL").select(ID)
-                marked = with_match(self.opening, first_updates, "replaced")
-                moves.append(_amounts(_entries(marked.filter("replaced")), -1))
-            keep(_added_up([self.totals(latest), *moves]), f"{folder}/totals.parquet")
-            if (latest + 1) % COMPACTION_INTERVAL == 0:
-                everything = union_all([*logged, changes.select(ID, "current.*")])
-                keep(latest_versions(everything), f"{folder}/entries.parquet")
-
-    def _log(self, latest: int) -> list[DataFrame]:
-        """The entries logged so far. An id may have several, of which the latest counts."""
-        read, folder = self.versions.spark.read.parquet, self.versions.folder
-        compacted = latest - latest % COMPACTION_INTERVAL
-        parts = [read(f"{folder(compacted)}/entries.parquet")] if compacted else []
-        if since := [f"{folder(v)}/changes.parquet" for v in range(compacted + 1, latest + 1)]:
-            parts.append(read(*since).select(ID, "current.*"))
-        return parts
+            concurrently(
+                spark,
+                lambda: keep(_added_up([totals, *moves]), f"{folder}/totals.parquet"),
+                lambda: _extended(log, winners, folder).save(folder, "log"),
+            )
 
 
 def _entries(shipments: DataFrame, *columns: str) -> DataFrame:
     return shipments.select(ID, *columns, unified_route().alias("route"), OUTCOME, COST)
 
 
-def _changes(arrivals: DataFrame, logged: list[DataFrame]) -> DataFrame:
+def _changes(arrivals: DataFrame, logged: DataFrame) -> DataFrame:
     """The ids whose winner the arrivals change, with the ``current`` and ``previous`` entry."""
-    touched = arrivals.select(ID).distinct()
-    rivals = [part.join(touched, ID, "semi").withColumn("logged", F.lit(True)) for part in logged]
+    rivals = logged.join(arrivals, ID, "semi").withColumn("logged", F.lit(True))
     # The version leads the struct, so the greatest entry is the winner.
     entry = F.struct(*VERSION, "route", OUTCOME, COST)
     return (
-        union_all([arrivals.withColumn("logged", F.lit(False)), *rivals])
+        union_all([arrivals.withColumn("logged", F.lit(False)), rivals])
         .groupBy(ID)
         .agg(F.max(entry).alias("current"), F.max(F.when(F.col("logged"), entry)).alias("previous"))
         .filter("NOT (current.update_id <=> previous.update_id)")
     )
 
 
+def _extended(log: Buckets, winners: DataFrame, folder: str) -> Buckets:
+    """The log with the new entries. An id may have several, of which the latest counts."""
+    log = log.with_rows(winners, f"{folder}/changes")
+    crowded = [bucket for bucket, parts in log.folders.items() if len(parts) >= COMPACTION_INTERVAL]
+    if not crowded:
+        return log
+    return log.without(crowded).with_rows(latest_versions(log.read(crowded)), f"{folder}/entries")
+
+
 def _amounts(entries: DataFrame, sign: int) -> DataFrame:
     """What each entry adds to its route, or with a sign of -1 takes out of it."""
     flag, cost = F.col(OUTCOME), F.col(COST)

@@ -14,6 +14,7 @@ BROADCAST_BYTES = 64 * 2**20
 
 # A key with more than this share of the rows is hot, so there are at most a thousand of those.
 _HOT_SHARE = 0.001
+_SAMPLE_ROWS = 1_000_000
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 
@@ -57,8 +58,11 @@ def size_in_bytes(frame: DataFrame) -> Column:
 
 
 def _frequent_keys(rows: DataFrame, key: Column) -> list[int]:
-    """All hot keys and perhaps some others, found in one scan without a shuffle of the keys."""
-    return rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    """The keys that are hot in a sample. They decide how rows are dealt, never what is joined."""
+    total = rows.count()
+    drawn = min(total, _SAMPLE_ROWS)
+    counts = rows.select(key.alias("key")).sample(drawn / max(total, 1), 0).groupBy("key").count()
+    return [row.key for row in counts.filter(F.col("count") > _HOT_SHARE * drawn).collect()]
 
 
 def _left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:

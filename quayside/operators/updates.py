@@ -5,8 +5,7 @@ shipment's updates the one with the latest ``event_time`` wins, null being oldes
 the one with the highest ``update_id``; so the order of arrival never matters.
 """
 
-from collections.abc import Collection, Iterable, Iterator
-from datetime import UTC, date, datetime, time, timedelta
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,21 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.derived import utc_date
-from quayside.functions.expressions import any_of, named
+from quayside.functions.expressions import named
 from quayside.functions.measures import missing, pearson, percentage, spread
 from quayside.functions.outcomes import has_outcome
 from quayside.functions.spelling import unified_mode, unified_route, unified_warehouse
-from quayside.operators.columns import per_column, union_all
-from quayside.operators.lookup import with_match
+from quayside.operators.columns import per_column
 from quayside.operators.quality import enough_records, few_missing
 from quayside.rules import QUALITY_LIMITS, QualityLimits
-from quayside.schema import CATEGORICALS, COST, ID, NUMERICS, ON_TIME, OUTCOME, SHIPMENT_COLUMNS
-from quayside.workspace import stage
+from quayside.schema import CATEGORICALS, COST, ID, NUMERICS, ON_TIME, OUTCOME
 
 VERSION = ("event_time", "update_id")
 
-_DAY = timedelta(days=1)
-
 
 def each_once(updates: DataFrame, *columns: Column | str) -> DataFrame:
     """``update_id`` and the given columns, once per message.
@@ -67,50 +62,33 @@ def latest_versions(versions: DataFrame, **totals: Column) -> DataFrame:
     return versions.groupBy(ID).agg(winner, *named(totals)).select(ID, "winner.*", *totals)
 
 
-def as_merge_target(shipments: DataFrame) -> DataFrame:
-    """Shipments that no update has touched yet, with the columns that ``merge_updates`` keeps."""
-    return shipments.select(
-        *SHIPMENT_COLUMNS,
-        F.lit(None).cast("timestamp").alias("event_time"),
-        F.lit(None).cast("long").alias("update_id"),
-        F.lit("kept").alias("action"),
-    )
-
-
-def merge_updates(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give each id that has updates one row, its winner; leave all other rows as they are.
+def dispatches(updates: DataFrame) -> DataFrame:
+    """The shipments whose first dated update has no flag, with their numbers as they were then.
 
-    The target remembers the version of each merged row, so an older update that comes in a later
-    batch loses. Its other rows are only looked up among the winners' ids, and never grouped.
+    ``week_start`` is the Monday of that update's UTC week. The flag is the last known outcome.
     """
-    untouched, merged = target.filter("update_id IS NULL"), target.filter("update_id IS NOT NULL")
-    arrivals = updates.select(*SHIPMENT_COLUMNS, *VERSION, F.lit("inserted").alias("action"))
-    was_stored = F.bool_or(F.col("action") == "updated")
-    winners = stage(latest_versions(merged.unionByName(arrivals), was_stored=was_stored))
-
-    marked = with_match(untouched, winners.select(ID), "has_update")
-    replaced = marked.filter("has_update").groupBy(ID).agg(F.lit(True).alias("replaces"))
-    action = F.when(F.col("was_stored") | F.col("replaces"), "updated").otherwise("inserted")
-    upserts = winners.join(replaced, ID, "left").withColumn("action", action)
-    return union_all([marked.filter("NOT has_update"), upserts]).select(*target.columns)
-
-
-def received_on(days: Collection[date]) -> Column:
-    """Whether an update arrived on one of the UTC days, as time spans that a scan can skip by."""
+    version = F.struct(*VERSION)
+    histories = (
+        updates.filter("event_time IS NOT NULL")
+        .groupBy(ID)
+        .agg(
+            F.min_by(F.struct("event_time", OUTCOME, *NUMERICS), version).alias("first"),
+            F.max_by(OUTCOME, F.when(has_outcome(), version)).alias(OUTCOME),
+        )
+    )
+    day = utc_date("first.event_time")
+    week_start = F.date_sub(day, F.weekday(day)).alias("week_start")
+    numbers = [f"first.{name}" for name in NUMERICS]
+    return histories.filter(F.isnull(f"first.{OUTCOME}")).select(ID, week_start, *numbers, OUTCOME)
 
-    def midnight(day: date) -> datetime:
-        return datetime.combine(day, time(), UTC)
 
-    starts = sorted(midnight(day) for day in days if day - _DAY not in days)
-    ends = sorted(midnight(day + _DAY) for day in days if day + _DAY not in days)
-    received = F.col("received_at")
-    spans = zip(starts, ends, strict=True)
-    return any_of((received >= start) & (received < end) for start, end in spans)
+def batch_messages(updates: DataFrame) -> DataFrame:
+    """Each message once, with its day of arrival, route, flag and cost."""
+    return each_once(updates, _batch_date(), unified_route().alias("route"), OUTCOME, COST)
 
 
-def batch_route_figures(updates: DataFrame) -> DataFrame:
-    """Per day of arrival and route: updates, on-time ones (flag 0), mean flag and mean cost."""
-    messages = each_once(updates, _batch_date(), unified_route().alias("route"), OUTCOME, COST)
+def batch_route_figures(messages: DataFrame) -> DataFrame:
+    """Per day and route of the ``batch_messages``: all, on-time (flag 0), mean flag and cost."""
     return messages.groupBy("batch_date", "route").agg(
         F.count("*").alias("total"),
         F.count_if(F.col(OUTCOME) == ON_TIME).alias("on_time"),

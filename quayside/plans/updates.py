@@ -4,21 +4,18 @@ Run again with the same ``output_dir``, each goes on from what is stored there,
 has seen before change nothing. Only one run at a time may work on an output folder.
 """
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.expressions import named
 from quayside.functions.measures import means
 from quayside.operators import updates
+from quayside.operators.history import RouteHistory
 from quayside.operators.ledger import RouteLedger
-from quayside.reporting import read_report, report
-from quayside.sources import files
-from quayside.sources.snapshots import Snapshots, VersionedTable
+from quayside.operators.merging import MergedShipments
+from quayside.sources.snapshots import Snapshots
 from quayside.sources.tables import Folders, load_table
-from quayside.workspace import output_folder, shuffle_tasks
+from quayside.workspace import output_folder
 
 
 def merge_shipment_updates(
@@ -29,11 +26,12 @@ def merge_shipment_updates(
     A merge that is stopped leaves the table as it was.
     """
     feed = load_table(spark, data_dir, "shipment_updates")
-    table = VersionedTable(spark, f"{output_folder(spark, output_dir)}/merged_shipments")
-    if table.latest() is None:
-        table.replace(updates.as_merge_target(load_table(spark, data_dir, "shipments")))
-    table.replace(updates.merge_updates(table.read(), feed))
-    return table.read().drop("event_time")
+    versions = Snapshots(spark, f"{output_folder(spark, output_dir)}/merged_shipments")
+    table = MergedShipments(versions)
+    if not table.exists():
+        table.create(load_table(spark, data_dir, "shipments"))
+    table.merge(feed)
+    return table.buckets().read().drop("event_time")
 
 
 def refresh_route_totals(
@@ -43,9 +41,9 @@ def refresh_route_totals(
 
     A corrected shipment is taken out of its old route and added to its new one.
     """
-    versions = Snapshots(spark, f"{output_folder(spark, output_dir)}/route_totals")
-    ledger = RouteLedger(versions, opening=load_table(spark, data_dir, "shipments"))
-    ledger.open()
+    ledger = RouteLedger(Snapshots(spark, f"{output_folder(spark, output_dir)}/route_totals"))
+    if not ledger.exists():
+        ledger.create(load_table(spark, data_dir, "shipments"))
     ledger.apply(load_table(spark, data_dir, "shipment_updates"))
 
     before = ledger.totals(version=0).select("route", "total", "late").alias("before")
@@ -59,31 +57,14 @@ def refresh_route_totals(
 
 
 def append_batch_history(
-    spark: SparkSession,
-    data_dir: Folders,
-    output_dir: str | None = None,
-    reload: Collection[date] = (),
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
 ) -> DataFrame:
     """Add each day's route figures to the history table, and return the whole history.
 
-    Each day of arrival is a partition that is replaced as a whole. Days that an earlier run
-    finished are not read again unless they are in ``reload``. The newest day never counts as
-    finished, as more of it may arrive.
+    The input may be the whole feed or any part of it. Only days that gain a message are rewritten.
     """
-    folder = output_folder(spark, output_dir)
-    location = f"{folder}/route_history.parquet"
-    finished = read_report(spark, folder, "route_history").get("finished_days", [])
-    skipped = set(map(date.fromisoformat, finished)) - set(reload)
-
-    feed = load_table(spark, data_dir, "shipment_updates").filter(~updates.received_on(skipped))
-    figures = updates.batch_route_figures(feed)
-    writer = figures.repartition(shuffle_tasks(spark), "batch_date").write.partitionBy("batch_date")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(location, mode="overwrite")
-
-    partitions = files.names_matching(spark, f"{location}/batch_date=*")
-    days = [name.removeprefix("batch_date=") for name in partitions]
-    report(spark, folder, "route_history", finished_days=days[:-1], open_days=days[-1:])
-    return spark.read.schema(figures.schema).parquet(location).select(*figures.columns)
+    history = RouteHistory(spark, output_folder(spark, output_dir))
+    return history.add(load_table(spark, data_dir, "shipment_updates"))
 
 
 def warehouse_batch_trend(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -53,7 +53,8 @@ def stream_route_performance(
     job = StreamJob(spark, output_dir, pace)
     feed = follow_feed(job, data_dir)
     ledger = RouteLedger(Snapshots(spark, f"{job.folder}/live_routes"))
-    ledger.open()
+    if not ledger.exists():
+        ledger.create()
     job.run(job.each_batch(feed, "live_routes", lambda batch, _: ledger.apply(batch)))
     figures = {"pending": F.col("total") - F.col("late_n"), **means("late", "cost")}
     return ledger.totals().select("route", "total", "on_time", "late", *named(figures))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from quayside.operators.columns import short_table
 from quayside.sources.snapshots import VersionedTable
 from quayside.sources.tables import Folders, first_readable, in_each
-from quayside.workspace import is_single_jvm, output_folder
+from quayside.workspace import output_folder
 
 # State that remembers every message outgrows the heap, so it is kept in RocksDB, which uploads
 # only what a batch changed. These apply unless the session has settings of its own.
@@ -114,12 +114,10 @@ class StreamJob:
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
         """Lend the session the settings that it lacks; a query copies them when it starts."""
-        conf, defaults = self.spark.conf, dict(_STATE_SETTINGS)
-        if is_single_jvm(self.spark):
-            defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        lent = [key for key in defaults if conf.get(key, None) is None]
+        conf = self.spark.conf
+        lent = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
         for key in lent:
-            conf.set(key, defaults[key])
+            conf.set(key, _STATE_SETTINGS[key])
         try:
             yield
         finally:

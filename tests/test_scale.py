@@ -8,16 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import pearson, stddev
-from quayside.operators import delivery, lookup, ordering, updates
+from quayside.operators import delivery, lookup, merging, ordering, updates
 from quayside.operators.cleaning import clean
 from quayside.operators.correlation import correlation_matrix
 from quayside.operators.quantiles import medians, quantiles
 from quayside.plans import correlation, exploration, features, quality, scores
 from quayside.plans.delivery import delivery_performance_cube, publish_delivery_performance
 from quayside.plans.updates import merge_shipment_updates, refresh_route_totals
+from quayside.sources.snapshots import Snapshots
 from quayside.sources.tables import load_table
 from tests.comparing import assert_matches_sql, assert_same_rows, quantile
-from tests.datasets import START
 from tests.test_results import STATEMENTS
 
 
@@ -174,7 +174,11 @@ def test_all_analyses_share_one_pruned_scan(spark, small_dir, plan_of):
     assert "gender" not in columns and "<id:" not in columns
 
 
-def test_finished_days_are_skipped_by_the_scan(spark, small_dir, plan_of):
-    feed = load_table(spark, small_dir, "shipment_updates")
-    plan = plan_of(feed.filter(~updates.received_on({START.date()})))
-    assert "PushedFilters: [Or(LessThan(received_at" in plan
+def test_a_merge_joins_its_target_once_and_never_shuffles_it(spark, small_dir, out, plan_of):
+    table = merging.MergedShipments(Snapshots(spark, out))
+    table.create(load_table(spark, small_dir, "shipments"))
+    plan = plan_of(merging.marked_rows(table.buckets(), [0, 1], spark.range(merging.IDS_PER_PASS)))
+    assert (plan.count("FileScan"), plan.count("Join")) == (1, 1)
+    assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"]
+    all_ids = spark.range(merging.IDS_PER_PASS)
+    assert all_ids.select(lookup.size_in_bytes(all_ids)).first()[0] <= lookup.BROADCAST_BYTES

@@ -1,16 +1,16 @@
 """Stored tables end up the same however the feed is divided, ordered, repeated or stopped."""
 
 import random
-from datetime import date
 from pathlib import Path
 
 import pytest
 
-from quayside.operators import ledger
+from quayside.operators import history, ledger, merging
 from quayside.plans import updates, updates_sql
 from quayside.sources import files
-from quayside.sources.snapshots import VersionedTable
-from tests.comparing import assert_matches_sql, assert_same_rows, reported
+from quayside.sources.buckets import Buckets
+from quayside.sources.snapshots import Snapshots
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.datasets import read_records, shipment, update, write_tables
 
 
@@ -43,6 +43,7 @@ def test_shuffled_and_repeated_batches_equal_one(
     spark, odd_dir, tmp_path, out, monkeypatch, job, statement
 ):
     monkeypatch.setattr(ledger, "COMPACTION_INTERVAL", 2)
+    monkeypatch.setattr(merging, "IDS_PER_PASS", 100)
     feed = read_records(odd_dir, "shipment_updates")
     random.Random(3).shuffle(feed)
     for index, batch in enumerate([feed[0::3], feed[1::3], feed[0::3], feed[2::3], feed]):
@@ -62,23 +63,73 @@ def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, tmp_path, o
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(files, "write_text", stop)
         updates.merge_shipment_updates(spark, second, out)
-    assert VersionedTable(spark, f"{out}/merged_shipments").read().count() == 1
+    table = merging.MergedShipments(Snapshots(spark, f"{out}/merged_shipments"))
+    assert table.buckets().read().count() == 1
     assert updates.merge_shipment_updates(spark, second, out).count() == 2
 
 
-def test_the_history_resumes_and_leaves_finished_days_alone(spark, odd_dir, tmp_path, out):
-    def parts(day):
-        return sorted(Path(out, "route_history.parquet", f"batch_date={day}").glob("*.parquet"))
+@pytest.mark.parametrize("job", [updates.merge_shipment_updates, updates.refresh_route_totals])
+def test_a_small_batch_reads_and_writes_only_its_bucket(
+    spark, odd_dir, tmp_path, out, monkeypatch, job
+):
+    def watched(table, buckets=None):
+        rows = read(table, buckets)
+        if buckets is not None:
+            opened.extend(map(Path, rows.inputFiles()))
+        return rows
+
+    job(spark, odd_dir, out)
+    stored, opened, read = set(Path(out).glob("**/bucket=*/*.parquet")), [], Buckets.read
+    monkeypatch.setattr(Buckets, "read", watched)
+    job(spark, write_tables(tmp_path, shipment_updates=[update(10**9, 5, hour=10**5)]), out)
+
+    written = set(Path(out).glob("**/bucket=*/*.parquet")) - stored
+    assert len({path.parent.name for path in stored}) == 8
+    assert opened and written and len({path.parent.name for path in [*opened, *written]}) == 1
+
+
+def on_day(feed, day):
+    return [row for row in feed if row["received_at"] == update(0, 0, 0, day)["received_at"]]
+
+
+DIVISIONS = {
+    "daily with copies": lambda feed: [
+        [*on_day(feed, day), *on_day(feed, day - 1)[:1]] for day in (0, 1, 2, 900)
+    ],
+    "a day in two parts": lambda feed: [feed[::2], on_day(feed, 2), feed[1::2]],
+    "shuffled": lambda feed: [random.Random(0).sample(feed, len(feed))[n::3] for n in (2, 0, 2, 1)],
+    "future row first": lambda feed: [feed[-9:], feed[:-9]],
+}
 
-    feed = sorted(read_records(odd_dir, "shipment_updates"), key=lambda row: row["received_at"])
-    into_the_third_day = [row for row in feed if row["received_at"].day <= 3][:-50]
-    so_far = write_tables(tmp_path, shipment_updates=into_the_third_day)
-    updates.append_batch_history(spark, so_far, out)
-    assert reported(out, "route_history")["finished_days"] == ["2025-01-01", "2025-01-02"]
-    first_day, second_day = parts("2025-01-01"), parts("2025-01-02")
 
-    for reload in ([], [], [date(2025, 1, 2)]):
-        history = updates.append_batch_history(spark, odd_dir, out, reload)
-        assert_matches_sql(history, odd_dir, updates_sql.ROUTE_HISTORY)
-        assert parts("2025-01-01") == first_day
-        assert (parts("2025-01-02") != second_day) == bool(reload)
+@pytest.mark.parametrize("division", DIVISIONS)
+def test_any_division_of_the_feed_gives_one_history(spark, tmp_path, out, division):
+    feed = [update(n, n % 7, 0, n % 3, cost_of_product=n, reached_on_time=n % 2) for n in range(60)]
+    feed.append(update(60, 1, 0, day=900))
+    for index, batch in enumerate(DIVISIONS[division](feed)):
+        arrivals = write_tables(tmp_path / str(index), shipment_updates=batch)
+        result = updates.append_batch_history(spark, arrivals, out)
+    whole = write_tables(tmp_path / "whole", shipment_updates=feed)
+    assert_matches_sql(result, whole, updates_sql.ROUTE_HISTORY)
+
+
+def test_the_history_resumes_after_a_stop_and_leaves_other_days_alone(
+    spark, tmp_path, out, monkeypatch
+):
+    def first_day():
+        return sorted(Path(out, "route_history.parquet", "batch_date=2025-01-01").iterdir())
+
+    def stop_at_the_messages(rows):
+        if "update_id" in rows.columns:
+            raise KeyboardInterrupt
+        return by_day(rows)
+
+    feed, by_day = [update(n, n, 0, day=n // 2) for n in range(6)], history._by_day
+    updates.append_batch_history(spark, write_tables(tmp_path, shipment_updates=feed[:3]), out)
+    untouched, data_dir = first_day(), write_tables(tmp_path, shipment_updates=feed)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(history, "_by_day", stop_at_the_messages)
+        updates.append_batch_history(spark, data_dir, out)
+    resumed = updates.append_batch_history(spark, data_dir, out)
+    assert_matches_sql(resumed, data_dir, updates_sql.ROUTE_HISTORY)
+    assert first_day() == untouched
