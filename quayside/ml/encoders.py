@@ -4,16 +4,18 @@ Categories are looked up in code tables instead of MLlib's ``StringIndexer``, wh
 every distinct text in one process.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Protocol, Self
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.expressions import as_rows, named
 from quayside.functions.measures import stddev
-from quayside.ml.examples import nominal
+from quayside.ml.vectors import sparse_vector
 from quayside.operators.codes import CodeBook, code_book, measure_entries
 from quayside.operators.columns import per_column, present, value_counts, with_attributes
 from quayside.schema import CATEGORICALS, ID, LATE, NUMERICS, OUTCOME, SHORT_NAMES
@@ -103,24 +105,17 @@ class StandardEncoder:
 
     def vectorise(self, shipments: DataFrame) -> DataFrame:
         """Add ``features`` as a sparse MLlib vector, and ``label`` if the outcome is there."""
-        codes = {f"{name}_code": nominal(f"{name}_code", n) for name, n in self.blocks.items()}
-        scores = self._standard_scores()
-        coded = self._coded(shipments)
-        others = [name for name in coded.columns if name not in codes]
-        marked = coded.select(*others, *codes.values(), *named(scores))
-
-        blocks = [f"{name}_block" for name in self.blocks]
-        one_hot = OneHotEncoder(inputCols=list(codes), outputCols=blocks, dropLast=False)
-        vectors = _assembled(one_hot.fit(marked).transform(marked), [*blocks, *scores])
-        return vectors.select(*others, "features")
+        coded, size = self._coded(shipments), sum(self.slots.values())
+        scores = enumerate(self._standard_scores().values(), start=size - len(self.scales))
+        entries = [(place, F.lit(1.0)) for place in self._places().values()]
+        entries += [(F.lit(place), F.coalesce(z, F.lit(math.nan))) for place, z in scores]
+        vectors = coded.select("*", sparse_vector("features", size, entries))
+        return vectors.drop(*[f"{name}_code" for name in self.blocks])
 
     def short_form(self, shipments: DataFrame) -> DataFrame:
         """Each vector as its size, the place of each block's 1 and the standardised numbers."""
-        coded, places, start = self._coded(shipments), {}, 0
-        for name, size in self.blocks.items():
-            places[f"{SHORT_NAMES.get(name, name)}_slot"] = start + F.col(f"{name}_code")
-            start += size
-        parts = {"vector_size": F.lit(start + len(self.scales))} | places | self._standard_scores()
+        coded, size = self._coded(shipments), F.lit(sum(self.slots.values()))
+        parts = {"vector_size": size} | self._places() | self._standard_scores()
         return coded.select(*present(coded, (ID, "label")), *named(parts))
 
     def array_form(self, shipments: DataFrame) -> DataFrame:
@@ -149,6 +144,13 @@ class StandardEncoder:
         coded = self.book.encode(_with_label_text(shipments))
         return coded.withColumn("label", F.col("label_code").cast("double")).drop("label_code")
 
+    def _places(self) -> dict[str, Column]:
+        starts = accumulate(self.blocks.values(), initial=0)
+        return {
+            f"{SHORT_NAMES.get(name, name)}_slot": start + F.col(f"{name}_code")
+            for name, start in zip(self.blocks, starts)
+        }
+
     def _standard_scores(self) -> dict[str, Column]:
         def score(name: str) -> Column:
             mean, deviation = self.scales[name]

@@ -12,7 +12,7 @@ from quayside.functions.outcomes import has_outcome
 from quayside.schema import ID, NUMERICS, OUTCOME
 from quayside.workspace import checkpoint
 
-_LEAST_ROWS_PER_TASK = 2_000
+_ROWS_WORTH_A_TASK = 4_000
 # While it grows a forest, MLlib caches about a kilobyte per row.
 _MOST_ROWS_PER_TASK = 500_000
 
@@ -51,17 +51,17 @@ class Examples:
         usable, total = shipments.select(F.count_if(is_usable()), F.count("*")).first()
         return cls(shipments.filter(is_usable()), usable, total - usable)
 
-    def laid_out(self, vectors: DataFrame, *columns: str, fits: int = 1) -> DataFrame:
+    def laid_out(self, vectors: DataFrame, *columns: str) -> DataFrame:
         """Checkpoint the ``features``, outcome and other columns of these rows for growing trees.
 
-        The layout does not depend on that of the input, so a seed gives the same trees again.
-        Sorting sends neighbouring rows down the same branches, which is much faster. The cores
-        are divided among ``fits`` that run side by side.
+        MLlib draws its samples task by task. The layout therefore follows from the rows alone, not
+        from their order or the cluster's size, and a seed gives the same trees everywhere. Sorting
+        sends neighbouring rows down the same branches, which is much faster.
         """
         if not self.usable:
             raise ValueError("there are no usable shipments to learn from")
-        cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / fits)
-        busy = min(cores, math.ceil(self.usable / _LEAST_ROWS_PER_TASK))
-        tasks = max(busy, math.ceil(self.usable / _MOST_ROWS_PER_TASK))
+        # The root balances the work in a task against the fixed cost of having one more.
+        balanced = math.sqrt(self.usable / _ROWS_WORTH_A_TASK)
+        tasks = math.ceil(balanced + self.usable / _MOST_ROWS_PER_TASK)
         dealt = vectors.repartition(tasks, self.key).sortWithinPartitions(*NUMERICS, self.key)
         return checkpoint(dealt.select("features", nominal(OUTCOME, 2), *columns))

@@ -37,15 +37,6 @@ def curve_points(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def coarse_curve_points(scores: DataFrame, by: Sequence[str], levels: int) -> DataFrame:
-    """Like ``curve_points`` without the totals, for scores cut down to a fixed number of levels.
-
-    That bounds a group's points, so one scan and a plain window will do.
-    """
-    level = F.floor(F.col("probability") * levels) / levels
-    return _cumulated(_score_levels(usable_scores(scores).withColumn("probability", level), by), by)
-
-
 def roc_points(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """The rates and the precision at each of the ``curve_points``, after a starting point."""
     tp, fp = F.col("tp"), F.col("fp")
