@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
         ingestion.ingest_shipment_csv,
+        ingestion.ingest_csv_by_header,
         ingestion.csv_reject_report,
         ingestion.infer_csv_schema,
         quality.column_quality_profile,
@@ -49,6 +50,7 @@ JOBS: dict[str, Job] = {
         delivery.publish_to_database,
         delivery.delivery_performance_cube,
         delivery.best_and_worst_warehouses,
+        delivery.late_factor_significance,
         exploration.build_exploration_report,
         exploration.describe_numerics,
         exploration.numeric_histograms,
@@ -70,6 +72,8 @@ JOBS: dict[str, Job] = {
         stages.run_stages,
         stages.run_features_then_analytics,
         stages.csv_to_analysis_tables,
+        stages.run_from_settings,
+        stages.run_example_settings,
         updates.merge_shipment_updates,
         updates.refresh_route_totals,
         updates.append_batch_history,
@@ -81,6 +85,7 @@ JOBS: dict[str, Job] = {
         scores.ranking_quality,
         scores.best_decision_threshold,
         scores.approx_roc_curve,
+        scores.calibrate_model_scores,
         scores.model_errors_by_route,
         scores.model_agreement,
         forest.train_forest,
@@ -88,6 +93,7 @@ JOBS: dict[str, Job] = {
         forest.forest_grid_search,
         forest.forest_feature_importance,
         forest.score_pending_shipments,
+        forest.backtest_dispatch_predictions,
         forest.forest_on_cleaned_dataset,
         boosting.train_boosted_trees,
         boosting.evaluate_saved_boosted_trees,

@@ -3,8 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from quayside.catalogue import JOBS, Job
 from quayside.plans.quality import UnfitExportError
 from quayside.plans.stages import MODES, StageError
+from quayside.settings import Settings, SettingsError
 from quayside.sources.sinks import URL_VARIABLE, DatabaseSink, PublishError
 from quayside.sources.tables import MissingInputError
 from quayside.streaming.runner import Pace
@@ -19,16 +20,16 @@ from quayside.streaming.runner import Pace
 log = logging.getLogger(__name__)
 
 # Failures that a message explains. Any other error ends the run with its stack trace.
-_EXPECTED_FAILURES = (MissingInputError, PublishError, StageError, UnfitExportError)
+_EXPECTED_FAILURES = (MissingInputError, PublishError, SettingsError, StageError, UnfitExportError)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job, show or store its result, and return the exit status."""
-    options = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
+    """Run one of the jobs, show or store its result, and return the exit status."""
+    options = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
 
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         arguments = _arguments(job, options)
         spark = SparkSession.builder.appName(f"quayside {options.job}").getOrCreate()
@@ -45,10 +46,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayside", description="Shipment analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_options(command, job)
@@ -79,12 +80,14 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
                 add(flag, nargs="+", help="folders with cleaned shipments, to skip the cleaning")
             case "copy_dir":
                 add(flag, help="folder for the second copy")
-            case "reload":
-                add(flag, nargs="+", type=date.fromisoformat, default=(), help="days to load again")
+            case "settings":
+                add(flag, help="TOML file with settings that replace the defaults")
             case _ if isinstance(default, bool):
                 add(flag, action="store_true")
             case _ if isinstance(default, int | float):
                 add(flag, type=type(default), default=default, help=f"default: {default}")
+            case _ if name.endswith("_dir"):
+                add(flag, help="folder to use instead of the default")
     add("--result", help="write the result to this new Parquet folder instead of showing it")
 
 
@@ -95,6 +98,7 @@ def _arguments(job: Job, options: argparse.Namespace) -> dict[str, Any]:
         "batch_time": stamp,
         "batch_times": [stamp],
         "pace": Pace(given.get("files_per_batch"), given.get("interval")),
+        "settings": Settings.from_file(file) if (file := given.get("settings")) else Settings(),
     }
     if given.get("database"):
         derived["sink"] = DatabaseSink.from_environment()

@@ -41,10 +41,10 @@ def band(bands: rules.Bands, value: Column) -> Column:
     return first_match(((value <= limit, label) for label, limit in bands.limits), bands.rest)
 
 
-def high_maintenance(calls: Column, importance: Column) -> Column:
+def high_maintenance(least_calls: int, calls: Column, importance: Column) -> Column:
     """1 for an important product that causes many calls, and otherwise 0."""
     important = importance == rules.HIGH_MAINTENANCE_IMPORTANCE
-    return F.when(important & (calls >= rules.HIGH_MAINTENANCE_CALLS), 1).otherwise(0)
+    return F.when(important & (calls >= least_calls), 1).otherwise(0)
 
 
 def loyalty_score(rating: Column, purchases: Column) -> Column:
@@ -57,13 +57,19 @@ def utc_date(timestamp: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
-ATTRIBUTES = {
-    "cost_per_gram": Attribute(F.try_divide, (COST, WEIGHT)),
-    "weight_category": Attribute(partial(band, rules.WEIGHT_CATEGORIES), (WEIGHT,)),
-    "weight_band": Attribute(partial(band, rules.WEIGHT_BANDS), (WEIGHT,)),
-    "cost_category": Attribute(partial(band, rules.COST_CATEGORIES), (COST,)),
-    "discount_level": Attribute(partial(band, rules.DISCOUNT_LEVELS), (DISCOUNT,)),
-    "high_maintenance": Attribute(high_maintenance, (CALLS, IMPORTANCE)),
-    "route": Attribute(route, (WAREHOUSE, MODE)),
-    "loyalty_score": Attribute(loyalty_score, (RATING, PURCHASES)),
-}
+def attributes(chosen: rules.CleaningRules) -> dict[str, Attribute]:
+    """Every derived attribute by its name, under these rules."""
+    is_demanding = partial(high_maintenance, chosen.high_maintenance_calls)
+    return {
+        "cost_per_gram": Attribute(F.try_divide, (COST, WEIGHT)),
+        "weight_category": Attribute(partial(band, chosen.weight_category), (WEIGHT,)),
+        "weight_band": Attribute(partial(band, rules.WEIGHT_BANDS), (WEIGHT,)),
+        "cost_category": Attribute(partial(band, chosen.cost_category), (COST,)),
+        "discount_level": Attribute(partial(band, rules.DISCOUNT_LEVELS), (DISCOUNT,)),
+        "high_maintenance": Attribute(is_demanding, (CALLS, IMPORTANCE)),
+        "route": Attribute(route, (WAREHOUSE, MODE)),
+        "loyalty_score": Attribute(loyalty_score, (RATING, PURCHASES)),
+    }
+
+
+ATTRIBUTES = attributes(rules.CleaningRules())

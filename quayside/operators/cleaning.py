@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside import rules
+from quayside.functions.derived import attributes
 from quayside.functions.expressions import any_of, as_rows, first_match
 from quayside.functions.measures import first_by
 from quayside.functions.spelling import UNIFIERS
@@ -38,7 +39,7 @@ class Cleaning:
 
 def clean(
     raw: DataFrame,
-    range_rules: Sequence[rules.RangeRule] = rules.RANGE_RULES,
+    chosen: rules.CleaningRules = rules.CleaningRules(),
     rank_error: float | None = None,
 ) -> Cleaning:
     """Fill gaps, unify spellings, repair ranges, derive attributes and drop outliers.
@@ -47,10 +48,10 @@ def clean(
     scan of the columns to fill and a narrow one per outlier column. The rows are never shuffled.
     """
     gaps = measure_gaps(raw, rank_error)
-    repaired = repair(raw, gaps, range_rules)
-    fences = cascade_fences(repaired, rank_error=rank_error)
+    repaired = repair(raw, gaps, chosen.ranges)
+    fences = cascade_fences(repaired, width=chosen.outlier_factor, rank_error=rank_error)
     kept = repaired.filter(within(fences))
-    return Cleaning(with_attributes(kept, CLEANED_ATTRIBUTES), gaps, fences)
+    return Cleaning(with_attributes(kept, CLEANED_ATTRIBUTES, attributes(chosen)), gaps, fences)
 
 
 def repair(
@@ -118,6 +119,13 @@ def repair_ranges(
     return frame.withColumns(repairs)
 
 
+def repair_counts(frame: DataFrame, range_rules: Sequence[rules.RangeRule]) -> dict[str, int]:
+    """How many values ``repair_ranges`` replaces in each number and each other checked column."""
+    breaks = dict.fromkeys(NUMERICS, F.lit(False)) | {r.column: _breaks(r) for r in range_rules}
+    counts = [F.count_if(breaks[name]).alias(name) for name in present(frame, breaks)]
+    return frame.select(*counts).first().asDict() if counts else {}
+
+
 def range_violations(
     frame: DataFrame, key: str, range_rules: Sequence[rules.RangeRule] = rules.RANGE_RULES
 ) -> DataFrame:

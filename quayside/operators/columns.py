@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructType
 
-from quayside.functions.derived import ATTRIBUTES
+from quayside.functions.derived import ATTRIBUTES, Attribute
 from quayside.functions.expressions import named
 from quayside.schema import EXPORT_HEADERS, SHORT_NAMES
 
@@ -30,11 +30,21 @@ def with_short_names(frame: DataFrame) -> DataFrame:
     return _renamed(frame, SHORT_NAMES)
 
 
-def with_attributes(frame: DataFrame, names: Iterable[str] = tuple(ATTRIBUTES)) -> DataFrame:
+def by_position(frame: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The frame with plain names, and what each stands for; a header may hold dots or the like."""
+    names = {f"field{index}": name for index, name in enumerate(frame.columns)}
+    return frame.toDF(*names), names
+
+
+def with_attributes(
+    frame: DataFrame,
+    names: Iterable[str] = tuple(ATTRIBUTES),
+    formulas: Mapping[str, Attribute] = ATTRIBUTES,
+) -> DataFrame:
     """Add the named derived attributes, skipping any whose input columns are absent."""
     available = set(frame.columns)
-    possible = [name for name in names if available.issuperset(ATTRIBUTES[name].inputs)]
-    return frame.withColumns({name: ATTRIBUTES[name].column() for name in possible})
+    possible = [name for name in names if available.issuperset(formulas[name].inputs)]
+    return frame.withColumns({name: formulas[name].column() for name in possible})
 
 
 def present(frame: DataFrame, columns: Iterable[str]) -> list[str]:
@@ -56,7 +66,8 @@ def text_columns(frame: DataFrame) -> list[str]:
 def nan_as_null(frame: DataFrame) -> DataFrame:
     """Turn NaN into null in floating-point columns, so that both count as missing."""
     floating = [f.name for f in frame.schema if isinstance(f.dataType, FloatType | DoubleType)]
-    numbers = {name: F.when(~F.isnan(name), F.col(name)) for name in floating}
+    columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in floating}
+    numbers = {name: F.when(~F.isnan(column), column) for name, column in columns.items()}
     return frame.withColumns(numbers) if numbers else frame
 
 

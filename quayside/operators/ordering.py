@@ -30,6 +30,12 @@ def range_cuts(frame: DataFrame, key: str) -> list[float]:
     return sorted(set(filter(math.isfinite, cuts))) or [0.0]
 
 
+def with_range(frame: DataFrame, key: str, cuts: Sequence[float], name: str) -> DataFrame:
+    """Add the number of the ``range_cuts`` that lie at or below each row's key."""
+    ranger = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol=name)
+    return ranger.transform(frame).withColumn(name, F.col(name).cast("int"))
+
+
 def with_running_totals(
     frame: DataFrame,
     by: Sequence[str],
@@ -43,9 +49,8 @@ def with_running_totals(
     Both sums are within the row's group. The numeric ``key`` is never null, and equal keys are
     summed in no particular order. The ``range_cuts`` divide the work and never change a sum.
     """
-    ranger = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="_range")
-    group_and_range = F.struct(*by, F.col("_range").cast("int").alias("_range"))
-    rows = ranger.transform(frame).withColumn("_cell", group_and_range).drop("_range")
+    rows = with_range(frame, key, cuts, "_range")
+    rows = rows.withColumn("_cell", F.struct(*by, "_range")).drop("_range")
     direction = F.desc if descending else F.asc
 
     group = Window.partitionBy(*[f"_cell.{name}" for name in by])
@@ -91,13 +96,29 @@ def with_row_numbers(frame: DataFrame, by: Sequence[str], piece: str, name: str)
     get consecutive ids there, which staging pins down, and are shifted by the earlier pieces.
     """
     rows = stage(frame.withColumn(name, F.monotonically_increasing_id()))
-    pieces = rows.groupBy(*by, piece).agg(F.max(name).alias("last"), F.count("*").alias("rows"))
-    through_piece = F.sum("rows").over(Window.partitionBy(*by).orderBy(piece))
-    shifts = checkpoint(pieces.select(*by, piece, (through_piece - F.col("last")).alias("_shift")))
-    shifted = join_lookup(rows, shifts, [*by, piece])
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
+    return _shifted(rows, by, piece, name, F.count("*"))
+
+
+def chosen_row_numbers(
+    frame: DataFrame, by: Sequence[str], piece: str, name: str, chosen: Column
+) -> DataFrame:
+    """The chosen rows of ``with_row_numbers``. All others are only counted, and never staged."""
+    own = F.when(chosen, F.struct(*frame.columns, name)).alias("_row")
+    ids = frame.withColumn(name, F.monotonically_increasing_id())
+    rows = ids.groupBy(*by, piece, own).agg(F.max(name).alias(name), F.count("*").alias("_n"))
+    numbered = _shifted(stage(rows), by, piece, name, F.sum("_n")).filter("_row IS NOT NULL")
+    return numbered.select(*[f"_row.{column}" for column in frame.columns], name)
 
 
 def ranked(short_table: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``position`` to a table that has one row per column, or pair of columns, of a schema."""
     return short_table.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
+def _shifted(rows: DataFrame, by: Sequence[str], piece: str, name: str, size: Column) -> DataFrame:
+    """Turn the stored, consecutive ids of each piece of that size into numbers within its group."""
+    pieces = rows.groupBy(*by, piece).agg(F.max(name).alias("last"), size.alias("rows"))
+    through_piece = F.sum("rows").over(Window.partitionBy(*by).orderBy(piece))
+    shifts = checkpoint(pieces.select(*by, piece, (through_piece - F.col("last")).alias("_shift")))
+    shifted = join_lookup(rows, shifts, [*by, piece])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")

@@ -59,10 +59,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def find_rejects(lines: DataFrame) -> DataFrame:
-    """The ``rejected_lines``, found by parsing only the lines that are not plainly good."""
-    doubtful = lines.filter(~csv_fields.plainly_valid(F.col("line_text"), EXPORT_SCHEMA))
-    return rejected_lines(parse_lines(doubtful))
+def is_doubtful() -> Column:
+    """Whether a line is not plainly good: true of all bad lines and of few others."""
+    return ~csv_fields.plainly_valid(F.col("line_text"), EXPORT_SCHEMA)
+
+
+def as_body(lines: DataFrame) -> DataFrame:
+    """The lines without numbers, so that ``parse_lines`` takes none of them for a header."""
+    return lines.withColumn("line_no", F.lit(0))
 
 
 def load_log(parsed: DataFrame) -> DataFrame:

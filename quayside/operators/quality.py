@@ -10,7 +10,13 @@ from quayside.functions.expressions import as_rows, looked_up
 from quayside.functions.measures import missing, percentage
 from quayside.functions.spelling import unified_warehouse
 from quayside.operators import sketches
-from quayside.operators.columns import nan_as_null, short_table, union_all, value_counts
+from quayside.operators.columns import (
+    by_position,
+    nan_as_null,
+    short_table,
+    union_all,
+    value_counts,
+)
 from quayside.operators.grouping import cell_totals, roll_up
 from quayside.operators.lookup import with_match
 from quayside.rules import QUALITY_LIMITS, QualityLimits
@@ -20,8 +26,9 @@ from quayside.workspace import checkpoint
 
 def missing_counts(frame: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     """The number of null or NaN values in each of the columns."""
-    counts = [missing(name).alias(name) for name in columns]
-    return nan_as_null(frame).select(*counts).first().asDict() if counts else {}
+    numbered, names = by_position(frame)
+    counts = [missing(field).alias(name) for field, name in names.items() if name in columns]
+    return nan_as_null(numbered).select(*counts).first().asDict() if counts else {}
 
 
 def column_profile(frame: DataFrame) -> DataFrame:

@@ -41,11 +41,12 @@ def quantiles(
 ) -> dict[str, Quantiles]:
     """Quantile p of each column: the ceil(p * n)-th smallest of its n values.
 
-    With a ``rank_error`` the result is a value within that share of n from the exact rank.
+    With a ``rank_error`` the result is a value within that share of n from the exact rank. An
+    error finer than a sketch can keep is met by the exact value.
     """
     if not columns:
         return {}
-    if rank_error is not None:
+    if rank_error is not None and not 0 < rank_error < sketches.FINEST_RANK_ERROR:
         return _estimated(frame, columns, probabilities, rank_error)
     ranks = [F.ceil(F.col("present") * Decimal(str(p))) for p in probabilities]
     return _at_ranks(frame, columns, [F.greatest(rank, F.lit(1)) for rank in ranks])

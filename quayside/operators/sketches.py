@@ -15,6 +15,8 @@ from quayside.workspace import shuffle_tasks
 
 # Quantile sketches are random, so they are built far finer than the rank error they must keep.
 _QUANTILE_MARGIN = 10
+# With that margin, a smaller error would take more than the 65,535 values that Spark allows.
+FINEST_RANK_ERROR = 0.00016
 # A sketch with 2**14 registers has a standard error below 1%.
 _DISTINCT_BITS = 14
 
@@ -73,6 +75,8 @@ def _partial_sketches(
 
 
 def _sketch_size(rank_error: float) -> int:
-    if not 0 < rank_error < 1:
-        raise ValueError(f"the rank error must lie between 0 and 1, not {rank_error}")
+    if not FINEST_RANK_ERROR <= rank_error < 1:
+        raise ValueError(
+            f"a sketch's rank error must lie between {FINEST_RANK_ERROR} and 1, not {rank_error}"
+        )
     return math.ceil(_QUANTILE_MARGIN / rank_error)

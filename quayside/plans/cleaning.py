@@ -12,6 +12,7 @@ from quayside.operators.quality import missing_counts
 from quayside.operators.statistics import profile_against
 from quayside.reporting import read_report, report
 from quayside.schema import ID, NUMERICS, OUTCOME
+from quayside.settings import Settings
 from quayside.sources.tables import (
     Folders,
     each_folder,
@@ -33,16 +34,22 @@ _STEP_SCHEMA = "q1 int, q3 int, rows_in long, rows_out long"
 
 @dataclass(frozen=True)
 class StoredCleaning:
-    """What a run of the cleaning stage learned, and how many rows it stored."""
+    """What a run of the cleaning stage learned, and how many rows it read and stored."""
 
     gaps: dict[str, cleaning.Gap]
     fences: list[outliers.Fence]
+    input_rows: int
+    missing: dict[str, int]
     rows: int
 
     def steps(self) -> list[tuple[outliers.Fence, int]]:
         """Each fence of the outlier cascade, with the number of rows that pass it."""
         return list(zip(self.fences, outliers.rows_out(self.fences, self.rows), strict=True))
 
+    def removed(self) -> dict[str, int]:
+        """The number of rows that each column's fence drops."""
+        return {fence.column: fence.rows_in - left for fence, left in self.steps()}
+
 
 def store_cleaned(
     raw: DataFrame,
@@ -50,25 +57,30 @@ def store_cleaned(
     table: str = CLEANED_CSV,
     copies: Sequence[str] = (),
     rank_error: float | None = None,
+    chosen: rules.CleaningRules = rules.CleaningRules(),
 ) -> StoredCleaning:
     """Clean shipments into the table in the folder, and into any spare copies, which may fail."""
     spark, location = raw.sparkSession, f"{folder}/{table}"
-    result = cleaning.clean(raw, rank_error=rank_error)
+    result = cleaning.clean(raw, chosen, rank_error)
     cleaned = on_all_cores(result.rows)
-    rows, failed_copies, unfilled = concurrently(
+    rows, failed_copies, unfilled, input_rows = concurrently(
         spark,
         lambda: write_table(cleaned, location),
         lambda: write_copies(cleaned, copies),
         lambda: missing_counts(raw, [name for name in raw.columns if name not in result.gaps]),
+        raw.count,
     )
-    stored = StoredCleaning(result.gaps, result.fences, rows)
+    missing = unfilled | {name: gap.missing for name, gap in result.gaps.items()}
+    stored = StoredCleaning(result.gaps, result.fences, input_rows, missing, rows)
     report(
         spark,
         folder,
         "cleaning",
-        missing=unfilled | {name: gap.missing for name, gap in stored.gaps.items()},
+        input_rows=input_rows,
+        missing=missing,
+        missing_pct={name: 100 * n / input_rows for name, n in missing.items() if input_rows},
         fill_values={name: gap.fill_value for name, gap in stored.gaps.items()},
-        outliers_removed={fence.column: fence.rows_in - left for fence, left in stored.steps()},
+        outliers_removed=stored.removed(),
         schema=dict(cleaned.dtypes),
         rows=rows,
         written=[location, *[copy for copy in copies if copy not in failed_copies]],
@@ -99,15 +111,18 @@ def clean_shipments(
     data_dir: Folders,
     output_dir: str | None = None,
     copy_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Fill gaps, unify spellings, repair ranges, derive attributes, drop outliers and save.
 
     Replaces the cleaned CSV folder. A second copy, in Parquet, goes beside it or into
-    ``copy_dir``; if that one fails, the job says so and goes on.
+    ``copy_dir``; if that one fails, the job says so and goes on. Of the settings, the cleaning
+    rules apply.
     """
     folder = output_folder(spark, output_dir)
     raw = load_table(spark, data_dir, "shipments")
-    store_cleaned(raw, folder, copies=in_each(copy_dir or folder, CLEANED_PARQUET))
+    copies = in_each(copy_dir or folder, CLEANED_PARQUET)
+    store_cleaned(raw, folder, copies=copies, chosen=settings.cleaning)
     return read_cleaned(spark, folder)
 
 

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import parsing
+from quayside.operators.inference import describe_columns
 from quayside.reporting import report
-from quayside.sources.exports import read_export_lines
-from quayside.sources.tables import Folders, write_table
+from quayside.sources.exports import Exports, read_exports
+from quayside.sources.tables import (
+    Folders,
+    each_folder,
+    first_readable,
+    keep,
+    read_csv_by_header,
+    write_table,
+)
 from quayside.workspace import concurrently, output_folder
 
 
@@ -18,23 +26,47 @@ def ingest_shipment_csv(
     folder of the next job. Every line is skipped, loaded or quarantined exactly once.
     """
     folder = output_folder(spark, output_dir)
-    lines = read_export_lines(spark, data_dir)
-    shipments = parsing.loaded_records(parsing.parse_lines(lines))
+    exports = read_exports(spark, data_dir)
+    doubtful = exports.numbered(parsing.is_doubtful())
+    shipments = parsing.loaded_records(parsing.parse_lines(_lines_to_load(exports, doubtful)))
+    rejects = parsing.rejected_lines(parsing.parse_lines(doubtful))
     loaded, quarantined = concurrently(
         spark,
         lambda: write_table(shipments, f"{folder}/shipments.parquet"),
-        lambda: write_table(parsing.find_rejects(lines), f"{folder}/quarantine.parquet"),
+        lambda: write_table(rejects, f"{folder}/quarantine.parquet"),
     )
     schema = dict(shipments.dtypes)
     report(spark, folder, "ingestion", schema=schema, rows=loaded, quarantined=quarantined)
     return spark.read.schema(shipments.schema).parquet(f"{folder}/shipments.parquet")
 
 
+def ingest_csv_by_header(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
+) -> DataFrame:
+    """Load a CSV file or folder of any layout by its header, and describe the stored columns.
+
+    ``data_dir`` names the export itself. Each column gets the narrowest type that fits all its
+    values, so extra numbers stay numbers. Replaces ``shipments.parquet``.
+    """
+    _, typed = first_readable(spark, each_folder(data_dir), read_csv_by_header)
+    return describe_columns(keep(typed, f"{output_folder(spark, output_dir)}/shipments.parquet"))
+
+
 def csv_reject_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the lines that cannot be loaded, and why, so that their exports can be sent again."""
-    return parsing.find_rejects(read_export_lines(spark, data_dir))
+    doubtful = read_exports(spark, data_dir).numbered(parsing.is_doubtful())
+    return parsing.rejected_lines(parsing.parse_lines(doubtful))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Infer each field's type in each file, to find exports that break the declared schema."""
-    return parsing.inferred_types(read_export_lines(spark, data_dir))
+    return parsing.inferred_types(read_exports(spark, data_dir).numbered())
+
+
+def _lines_to_load(exports: Exports, doubtful: DataFrame) -> DataFrame:
+    """All lines. They need numbers only if some file's first line could pass for a record."""
+    if not exports.is_numbered:
+        headers = parsing.parse_lines(parsing.as_body(doubtful.filter("line_no = 1")))
+        if headers.filter("status <> 'loaded'").count() == len(exports.lines.inputFiles()):
+            return parsing.as_body(exports.lines)
+    return exports.numbered()

@@ -6,15 +6,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.measures import percentage
+from quayside.operators.cleaning import fill_gaps, repair_counts
 from quayside.operators.columns import short_table
 from quayside.plans.cleaning import CLEANED_PARQUET, read_cleaned, store_cleaned
 from quayside.plans.delivery import BATCH_TIME, folder_sink, publish_analyses
 from quayside.plans.features import store_ml_dataset
 from quayside.plans.ingestion import ingest_shipment_csv
+from quayside.plans.quality import quality_gate
 from quayside.reporting import report
-from quayside.sources.sinks import PublishError, Sink
+from quayside.rules import CleaningRules
+from quayside.settings import EXAMPLE_SETTINGS, Settings
+from quayside.sources.sinks import FolderSink, PublishError, Sink
 from quayside.sources.tables import STORAGE_ERRORS, Folders, headline, load_table
-from quayside.workspace import output_folder
+from quayside.workspace import concurrently, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,26 +43,34 @@ def run_stages(
     mode: str = "all",
     batch_time: str = BATCH_TIME,
     sink: Sink | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Run the stages of a mode, and return how many rows each of them read and produced.
 
     A missing input or a failed cleaning ends the run at once. The later stages do not depend on
-    each other, so one that fails is reported and raised only when the rest have run.
+    each other, so one that fails is reported and raised only when the rest have run. Of the
+    settings, the cleaning rules and the table names apply.
     """
     mode = mode.lower()
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; choose from {', '.join(MODES)}")
     folder = output_folder(spark, output_dir)
+
+    def analyse(rows: DataFrame) -> int:
+        tables = sink or folder_sink(folder)
+        return publish_analyses(rows, tables, batch_time, settings.table_names)[0].count()
+
     later_stages: dict[str, Callable[[DataFrame], int]] = {
-        "analytics": lambda rows: _analyse(rows, sink or folder_sink(folder), batch_time),
+        "analytics": analyse,
         "ml": lambda rows: store_ml_dataset(rows, folder)[1],
     }
 
     counts, failures = {}, {}
     if "clean" in MODES[mode]:
         raw = load_table(spark, data_dir, "shipments")
-        stored = store_cleaned(raw, folder, copies=[f"{folder}/{CLEANED_PARQUET}"])
-        counts["clean"] = raw.count(), stored.rows
+        copies = [f"{folder}/{CLEANED_PARQUET}"]
+        stored = store_cleaned(raw, folder, copies=copies, chosen=settings.cleaning)
+        counts["clean"] = stored.input_rows, stored.rows
     cleaned = read_cleaned(spark, folder)
     for stage in (stage for stage in MODES[mode] if stage in later_stages):
         try:
@@ -108,6 +121,61 @@ def csv_to_analysis_tables(
     return summary.select("batch_time", loaded, *summary.drop("batch_time", "avg_late").columns)
 
 
-def _analyse(cleaned: DataFrame, sink: Sink, batch_time: str) -> int:
-    figures, _ = publish_analyses(cleaned, sink, batch_time)
-    return figures.count()
+def run_from_settings(
+    spark: SparkSession,
+    data_dir: Folders,
+    output_dir: str | None = None,
+    settings: Settings = Settings(),
+    batch_time: str = BATCH_TIME,
+    sink: Sink | None = None,
+) -> DataFrame:
+    """Check, clean and publish under a user's settings, and account for every row and repair.
+
+    Returns, by ``section`` and ``item``, what was read, missing, repaired, removed and kept, as a
+    count and as a percentage of the input rows. The quality verdict is reported, not enforced.
+    """
+    folder, places = output_folder(spark, output_dir), settings.locations
+    data_dir, cleaned_dir = places.data or data_dir, (places.cleaned or folder).rstrip("/")
+    sink = sink or (FolderSink(places.tables) if places.tables else folder_sink(folder))
+    raw, copies = load_table(spark, data_dir, "shipments"), [f"{cleaned_dir}/{CLEANED_PARQUET}"]
+
+    stored, _ = concurrently(
+        spark,
+        lambda: store_cleaned(raw, cleaned_dir, copies=copies, chosen=settings.cleaning),
+        lambda: quality_gate(spark, data_dir, folder, settings.quality),
+    )
+    cleaned = read_cleaned(spark, cleaned_dir)
+    (figures, _), repaired = concurrently(
+        spark,
+        lambda: publish_analyses(cleaned, sink, batch_time, settings.table_names),
+        lambda: repair_counts(fill_gaps(raw, stored.gaps), settings.cleaning.ranges),
+    )
+    sections = {
+        "rows": {"input": stored.input_rows, "cleaned": stored.rows},
+        "missing": stored.missing,
+        "repaired": repaired,
+        "removed": stored.removed(),
+    } | _category_counts(figures, settings.cleaning)
+    rows = [(section, *item) for section, counts in sections.items() for item in counts.items()]
+    account = short_table(spark, rows, "section string, item string, n long")
+    return account.withColumn("pct", percentage(F.col("n"), F.lit(stored.input_rows)))
+
+
+def run_example_settings(
+    spark: SparkSession, data_dir: Folders, output_dir: str | None = None
+) -> DataFrame:
+    """Try ``run_from_settings`` with the example file that comes with the library."""
+    return run_from_settings(spark, data_dir, output_dir, Settings.from_file(EXAMPLE_SETTINGS))
+
+
+def _category_counts(figures: DataFrame, chosen: CleaningRules) -> dict[str, dict[str, int]]:
+    """The cleaned rows for each possible value of the derived categories, from their analyses."""
+    values = {
+        "weight_category": chosen.weight_category.labels,
+        "cost_category": chosen.cost_category.labels,
+        "high_maintenance": ["0", "1"],
+    }
+    counts = {name: dict.fromkeys(labels, 0) for name, labels in values.items()}
+    for row in figures.filter(F.col("analysis").isin(*values)).collect():
+        counts[row.analysis][row.key1] = row.total
+    return counts

@@ -22,6 +22,11 @@ class Bands:
     limits: tuple[tuple[str, float], ...]
     rest: str
 
+    @property
+    def labels(self) -> list[str]:
+        """All labels, from the lowest band to the highest."""
+        return [*[label for label, _ in self.limits], self.rest]
+
 
 @dataclass(frozen=True)
 class QualityLimits:
@@ -90,3 +95,14 @@ TEST_SIZE = 1000
 DECISION_THRESHOLD = 0.5
 
 SEED = 42
+
+
+@dataclass(frozen=True)
+class CleaningRules:
+    """The rules of the cleaning job that a user may change."""
+
+    ranges: tuple[RangeRule, ...] = RANGE_RULES
+    weight_category: Bands = WEIGHT_CATEGORIES
+    cost_category: Bands = COST_CATEGORIES
+    high_maintenance_calls: int = HIGH_MAINTENANCE_CALLS
+    outlier_factor: float = FENCE_WIDTH

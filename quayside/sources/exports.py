@@ -1,22 +1,45 @@
 """Raw CSV exports as numbered lines: from a folder of files, or from a Parquet archive of lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.ordering import with_row_numbers
+from quayside.operators.ordering import chosen_row_numbers, with_row_numbers
 from quayside.schema import LINE_SCHEMA
 from quayside.sources.tables import Folders, first_readable, in_each, is_parquet
 from quayside.workspace import on_all_cores
 
 
+@dataclass(frozen=True)
+class Exports:
+    """The lines of an archive, which are numbered, or of files, ``with_file_positions``."""
+
+    lines: DataFrame
+
+    @property
+    def is_numbered(self) -> bool:
+        """Whether the lines come with their numbers; otherwise numbering stages them."""
+        return "line_no" in self.lines.columns
+
+    def numbered(self, chosen: Column | None = None) -> DataFrame:
+        """The ``file_name``, ``line_no`` and ``line_text`` of the chosen lines, or of all."""
+        if chosen is None:
+            return self.lines if self.is_numbered else number_lines(self.lines)
+        if self.is_numbered:
+            return self.lines.filter(chosen)
+        found = chosen_row_numbers(self.lines, ["file_path"], "split_start", "line_no", chosen)
+        return found.select(*LINE_SCHEMA.names)
+
+
 def export_locations(data_dir: Folders) -> list[str]:
     """Where a data folder may hold raw exports: as CSV files, or else archived line by line."""
     return in_each(data_dir, "shipment_exports", "shipment_csv_lines.parquet")
 
 
-def read_export_lines(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Return ``file_name``, ``line_no`` and ``line_text`` from the first readable location."""
-    return first_readable(spark, export_locations(data_dir), _read_lines)[1]
+def read_exports(spark: SparkSession, data_dir: Folders) -> Exports:
+    """Open the first readable location."""
+    return Exports(first_readable(spark, export_locations(data_dir), _read_lines)[1])
 
 
 def with_file_positions(text: DataFrame) -> DataFrame:
@@ -41,4 +64,4 @@ def _read_lines(spark: SparkSession, location: str) -> DataFrame:
     text = spark.read.text(location)
     if not text.inputFiles():
         raise FileNotFoundError(f"{location} holds no files")
-    return number_lines(with_file_positions(text))
+    return with_file_positions(text)

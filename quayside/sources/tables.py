@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.operators.columns import with_clean_names
+from quayside.operators.inference import with_inferred_types
 from quayside.schema import CLEANED_SCHEMA, EXPORT_HEADERS, SCORE_SCHEMA, UPDATE_SCHEMA
 from quayside.sources import files
 from quayside.workspace import stage
@@ -89,22 +90,42 @@ def first_readable(
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """Read one location, giving columns with export headers their clean names."""
-    frame = spark.read.parquet(location) if is_parquet(location) else read_csv(spark, location)
-    return with_clean_names(frame)
+    """Read one location, giving columns with export headers their clean names.
+
+    In CSV, the types of columns that the library does not know are inferred.
+    """
+    if is_parquet(location):
+        return with_clean_names(spark.read.parquet(location))
+    frame = with_clean_names(read_csv(spark, location, multi_line=spans_lines(spark, location)))
+    return with_inferred_types(frame, set(frame.columns) - _DECLARED_TYPES.keys())
+
+
+def read_csv_by_header(spark: SparkSession, location: str) -> DataFrame:
+    """Read CSV files of any layout, inferring every column's type from all of its values.
+
+    Export headers get their clean names. An empty field is null, whether it is quoted or not.
+    """
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=spans_lines(spark, location))
+    texts = reader.csv(location, enforceSchema=False, mode="FAILFAST")
+    return with_clean_names(with_inferred_types(texts, texts.columns))
 
 
 def read_csv(
-    spark: SparkSession, location: str, schema: StructType | str | None = None, infer: bool = False
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str | None = None,
+    infer: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read tidy CSV files with a header; a malformed record fails the job.
 
     Without a ``schema``, known columns get their declared types and others are text. ``infer``
     takes the types from the data instead, at the price of a pass over it. A quoted empty field is
-    empty text and an unquoted one is null, as ``write_csv`` writes them.
+    empty text and an unquoted one is null, as ``write_csv`` writes them. ``multi_line`` allows
+    line breaks inside values, but then each file is read by a single task.
     """
     # Spark reads both kinds of empty field as null unless null has a marker that no data holds.
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=multi_line, nullValue=uuid.uuid4().hex)
     if infer:
         return reader.csv(location, inferSchema=True)
     if schema is None:
@@ -112,6 +133,18 @@ def read_csv(
     return reader.csv(location, schema=schema, enforceSchema=False, mode="FAILFAST")
 
 
+def spans_lines(spark: SparkSession, location: str) -> bool:
+    """Whether to read CSV files as ``multi_line``.
+
+    A folder that Spark wrote has task-sized files and loses nothing by it. Other files are searched
+    in parallel for a line that leaves a quote open.
+    """
+    if files.exists(spark, f"{location}/_SUCCESS"):
+        return True
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(location).filter(quotes % 2 == 1).isEmpty()
+
+
 def write_table(frame: DataFrame, location: str) -> int:
     """Replace the table at a location and return the number of rows written."""
     written = Observation()

@@ -54,6 +54,8 @@ def test_the_cleaned_csv_reads_back_unchanged_and_is_replaced(spark, small_dir,
 
     raw, facts = read_records(odd_dir, "shipments"), reported(out, "cleaning")
     assert facts["missing"] == {name: len(raw) - len(values_of(raw, name)) for name in raw[0]}
+    assert facts["input_rows"] == len(raw)
+    assert facts["missing_pct"] == {k: 100 * n / len(raw) for k, n in facts["missing"].items()}
     assert tuple(facts["outliers_removed"]) == OUTLIER_COLUMNS
     assert facts["rows"] == rows == len(raw) - sum(facts["outliers_removed"].values())
 

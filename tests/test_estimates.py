@@ -7,7 +7,7 @@ import pytest
 
 from quayside.operators.quality import estimated_column_profile
 from quayside.operators.quantiles import QUARTILES, quantiles
-from quayside.plans import exploration, quality, scores, scores_sql
+from quayside.plans import cleaning, exploration, quality, scores, scores_sql
 from quayside.schema import NUMERICS, SHIPMENT_COLUMNS, WAREHOUSE
 from tests.comparing import is_near_quantile, run_sql
 from tests.datasets import read_records, values_of
@@ -71,6 +71,13 @@ def test_sketches_of_many_tasks_keep_the_error_on_sorted_distinct_values(spark):
     assert estimated_column_profile(values).first().distinct_estimate == pytest.approx(rows, 0.05)
 
 
-def test_a_rank_error_must_be_a_share(spark, sparse_dir):
-    with pytest.raises(ValueError, match="rank error"):
-        exploration.approx_quartiles(spark, sparse_dir, rank_error=0)
+@pytest.mark.parametrize("rank_error", [0, 0.0001, 1])
+def test_a_rank_error_that_no_sketch_keeps_is_refused(spark, sparse_dir, rank_error):
+    with pytest.raises(ValueError, match="rank error must lie between 0.00016 and 1"):
+        exploration.approx_quartiles(spark, sparse_dir, rank_error=rank_error)
+
+
+@pytest.mark.parametrize("rank_error", [0.0001, 0.00016])
+def test_cleaning_keeps_even_the_finest_rank_error(spark, sparse_dir, rank_error):
+    found = cleaning.clean_shipments_approximate(spark, sparse_dir, rank_error=rank_error)
+    assert found.filter("variable = 'weight_in_gms'").first().fill_value == 80_000

@@ -1,0 +1,93 @@
+"""Calibration and significance tests against their definitions."""
+
+import math
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from quayside.operators import calibration
+from quayside.operators.columns import short_table
+from quayside.operators.significance import chi_square_tail
+from quayside.plans import cleaning_sql
+from quayside.plans.common_sql import DISCOUNT_LEVEL, WEIGHT_BAND
+from quayside.plans.delivery import late_factor_significance
+from quayside.plans.scores import calibrate_model_scores
+from quayside.schema import OUTCOME
+from quayside.sources.tables import load_table
+from tests.comparing import assert_same_rows, run_sql
+
+LEVELS = """SELECT model_name, probability, count(*), sum(reached_on_time)::BIGINT FROM model_scores
+            WHERE probability BETWEEN 0 AND 1 AND reached_on_time IN (0, 1)
+            GROUP BY ALL ORDER BY ALL"""
+
+
+def isotonic(rows, late):
+    """At each level, the largest over earlier starts of the smallest share up to any later end."""
+    fitted = np.zeros(len(rows))
+    for start in range(len(rows)):
+        shares = np.cumsum(late[start:]) / np.cumsum(rows[start:])
+        fitted[start:] = np.maximum(fitted[start:], np.minimum.accumulate(shares[::-1])[::-1])
+    return fitted.tolist()
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "sparse", "empty"])
+def test_calibration_is_the_least_squares_rising_map(spark, request, monkeypatch, tables):
+    monkeypatch.setattr(calibration, "RANGES_PER_MERGE", 8)
+    data_dir, expected = request.getfixturevalue(f"{tables}_dir"), []
+    _, levels = run_sql(data_dir, LEVELS)
+    for model in {level[0] for level in levels}:
+        own = [level for level in levels if level[0] == model]
+        *_, rows, late = zip(*own)
+        expected += [(*level, chance) for level, chance in zip(own, isotonic(rows, late))]
+    assert_same_rows(calibrate_model_scores(spark, data_dir).collect(), expected)
+
+
+def test_the_stored_map_is_replaced_and_covers_unseen_scores(spark, small_dir, sparse_dir, out):
+    for data_dir in (small_dir, sparse_dir):
+        calibrate_model_scores(spark, data_dir, out)
+    steps = load_table(spark, out, "calibration")
+    scores = [("", 0.0), ("", 0.9), ("new", 0.9)]
+    unseen = short_table(spark, scores, "model_name string, probability double")
+    found = calibration.with_calibrated(unseen, steps)
+    assert steps.count() == 1
+    assert_same_rows(found.collect(), [("", 0.0, 1.0), ("", 0.9, 1.0), ("new", 0.9, None)])
+
+
+@pytest.mark.parametrize(
+    ("statistic", "degrees", "tail"),
+    [
+        (0, 3, 1),
+        (3.841459, 1, 0.05),
+        (9.210340, 2, 0.01),
+        (11.070498, 5, 0.05),
+        (124.342113, 100, 0.05),
+        (5, 1001, 1),
+        (1e9, 7, 0),
+        (1e8 - 2 / 3, 10**8, 0.5),
+    ],
+)
+def test_the_tail_matches_tabulated_values(statistic, degrees, tail):
+    assert chi_square_tail(statistic, degrees) == pytest.approx(tail, abs=2e-7)
+
+
+@pytest.mark.parametrize("tables", ["small", "odd", "empty"])
+def test_the_statistic_sums_over_all_cells(spark, request, tables):
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    bands = f"{DISCOUNT_LEVEL} AS discount_level, {WEIGHT_BAND} AS weight_band"
+    known = f"SELECT *, {bands} FROM ({cleaning_sql.CLEANED_SHIPMENTS}) WHERE {OUTCOME} IN (0, 1)"
+    columns, rows = run_sql(data_dir, known)
+    flags = [row[columns.index(OUTCOME)] for row in rows]
+
+    found = late_factor_significance(spark, data_dir).collect()
+    assert [(test.position, test.n) for test in found] == [(n, len(rows)) for n in range(1, 10)]
+    for test in found:
+        values = [row[columns.index(test.factor)] for row in rows]
+        cells, statistic = Counter(zip(values, flags)), 0
+        for value, with_value in Counter(values).items():
+            for flag, with_flag in Counter(flags).items():
+                expected = with_value * with_flag / len(rows)
+                statistic += (cells[value, flag] - expected) ** 2 / expected
+        figures = (statistic, math.sqrt(statistic / len(rows))) if test.levels > 1 else (None, None)
+        assert test.levels == len(set(values))
+        assert (test.chi_square, test.cramers_v) == pytest.approx(figures)

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from quayside.operators import parsing
+from quayside.operators import ordering, parsing
 from quayside.plans import ingestion, ingestion_sql
+from quayside.plans.cleaning import clean_shipments
 from quayside.schema import LINE_SCHEMA, SHIPMENT_COLUMNS
-from quayside.sources.exports import read_export_lines
-from quayside.sources.tables import MissingInputError
+from quayside.sources.exports import read_exports
+from quayside.sources.tables import MissingInputError, load_table
 from tests import datasets
 from tests.comparing import assert_matches_sql, assert_same_rows, reported
 from tests.datasets import HEADER, csv_line, shipment, write_exports
@@ -67,9 +68,53 @@ def test_lines_of_a_file_in_many_splits_keep_their_numbers(spark, tmp_path, sett
         "short.csv": [HEADER, "", "x"],
     }
     settings({"spark.sql.files.maxPartitionBytes": 8000, "spark.sql.files.openCostInBytes": 1})
-    lines = read_export_lines(spark, write_exports(tmp_path, files, line_end="\r\n"))
-    expected = [line.values() for line in datasets.numbered_lines(files)]
-    assert_same_rows(lines.collect(), expected)
+    exports = read_exports(spark, write_exports(tmp_path, files, line_end="\r\n"))
+    expected = [tuple(line.values()) for line in datasets.numbered_lines(files)]
+    assert_same_rows(exports.numbered().collect(), expected)
+    quoted = exports.numbered(exports.lines.line_text.contains('"'))
+    assert_same_rows(quoted.collect(), [line for line in expected if '"' in line[2]])
+
+
+def test_good_lines_are_not_staged_unless_a_header_looks_like_one(spark, tmp_path, monkeypatch):
+    def counting(frame):
+        staged.append(stage(frame))
+        return staged[-1]
+
+    staged, stage = [], ordering.stage
+    monkeypatch.setattr(ordering, "stage", counting)
+    records = [csv_line(shipment(number)) for number in range(500)]
+    data_dir = write_exports(tmp_path, {"a.csv": [HEADER, *records, "bad"]})
+    assert ingestion.ingest_shipment_csv(spark, data_dir).count() == 500
+    assert sum(frame.count() for frame in staged) == 3
+
+    write_exports(tmp_path, {"without_header.csv": records})
+    assert ingestion.ingest_shipment_csv(spark, data_dir).count() == 999
+
+
+def test_any_layout_is_loaded_by_its_header(spark, tmp_path, out):
+    header = "Reached.on.Time_Y.N,price.net,ID,huge,note,padded,unused\n"
+    Path(tmp_path, "a.csv").write_text(f'{header}1,2,+1,{2**63},"a,""b""\nc",7,\n')
+    Path(tmp_path, "b.csv").write_text(f'{header}"",0.5,{2**31},1,NA, 7,""\n')
+    described = ingestion.ingest_csv_by_header(spark, tmp_path, out)
+    expected = [
+        ("reached_on_time", 1, "int", 2, 1, 50.0, 1.0, 1.0, 1.0),
+        ("price.net", 2, "double", 2, 0, 0.0, 0.5, 2.0, 1.25),
+        ("id", 3, "bigint", 2, 0, 0.0, 1.0, 2.0**31, 2**30 + 0.5),
+        ("huge", 4, "double", 2, 0, 0.0, 1.0, 2.0**63, 2.0**62),
+        ("note", 5, "string", 2, 0, 0.0, None, None, None),
+        ("padded", 6, "string", 2, 0, 0.0, None, None, None),
+        ("unused", 7, "string", 2, 2, 100.0, None, None, None),
+    ]
+    assert_same_rows(described.collect(), expected)
+    assert {row.note for row in load_table(spark, out, "shipments").collect()} == {'a,"b"\nc', "NA"}
+
+
+def test_cleaning_keeps_extra_columns_with_their_inferred_types(spark, tmp_path):
+    line = f"{csv_line(shipment())},3.000,12,x"
+    Path(tmp_path, "shipments.csv").write_text(f"{HEADER},Weight.kg,Loyalty_score,Note\n{line}\n")
+    cleaned = clean_shipments(spark, str(tmp_path))
+    extras = [("Weight.kg", "double"), ("Loyalty_score", "int"), ("Note", "string")]
+    assert (cleaned.dtypes[12:15], cleaned.first()[12:15]) == (extras, (3.0, 12, "x"))
 
 
 def test_a_second_load_replaces_the_first(spark, tmp_path, out):

@@ -30,8 +30,8 @@ def sink(spark, request, out):
     return FolderSink(out) if request.param == "folder" else DatabaseSink.embedded(spark)
 
 
-def test_the_summary_is_replaced_and_the_analyses_pile_up(spark, cleaned, sink):
-    for stamp in ("monday", "tuesday"):
+def test_the_summary_is_replaced_and_the_analyses_pile_up_once_per_stamp(spark, cleaned, sink):
+    for stamp in ("monday", "tuesday", "tuesday"):
         figures, _ = delivery.publish_analyses(cleaned, sink, stamp)
 
     (summary,) = sink.read(spark, "summary").collect()

@@ -1,5 +1,6 @@
 """Reading and writing tables, snapshots and the shared folder."""
 
+import csv
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from quayside.schema import SHIPMENT_SCHEMA
 from quayside.sources import files, tables
 from quayside.sources.snapshots import Snapshots, VersionedTable
 from tests.comparing import assert_same_rows
-from tests.datasets import HEADER
+from tests.datasets import HEADER, shipment
 
 
 @pytest.mark.parametrize("name", ["shipments.csv", "shipments.parquet"])
@@ -33,6 +34,18 @@ def test_a_line_break_in_the_first_record_survives(spark, out, text):
     assert_same_rows(tables.read_csv(spark, out).collect(), rows)
 
 
+def test_one_large_file_is_read_by_many_tasks_unless_a_value_spans_lines(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 1})
+    file = Path(tmp_path, "shipments.csv")
+    for remark, is_split in (('say "no", twice', True), ("two\nlines", False)):
+        rows = [shipment(number, warehouse_block=remark, gender=None) for number in range(500)]
+        with file.open("w", newline="") as stream:
+            csv.writer(stream).writerows([HEADER.split(","), *[row.values() for row in rows]])
+        found = tables.read_table(spark, str(file))
+        assert (found.rdd.getNumPartitions() > 4) == is_split
+        assert_same_rows(found.collect(), [row.values() for row in rows])
+
+
 def test_csv_types_can_be_inferred_and_files_matched_by_a_pattern(spark, tmp_path):
     for part in "12":
         Path(tmp_path, f"part{part}.csv").write_text(f"ID,share,note\n{part},0.5,x\n")
