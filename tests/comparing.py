@@ -10,17 +10,14 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tests.datasets import SCHEMAS
-
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over the folder's tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE TABLE {name} AS FROM '{files}'")
+                database.execute(f"CREATE TABLE {path.stem} AS FROM '{files}'")
         result = database.sql(statement)
         return result.columns, result.fetchall()
 
