@@ -5,18 +5,21 @@ import sys
 from quayside.cli import main
 from quayside.llm import jobs
 
-JOBS = (
-    jobs.html_extraction,
-    jobs.quality_scores,
-    jobs.language_model_scores,
-    jobs.near_duplicates,
-    jobs.benchmark_contamination,
-    jobs.secret_scan,
-    jobs.token_counts,
-    jobs.sampled_pieces,
-    jobs.token_id_files,
-    jobs.embedding_neighbours,
-)
+JOBS = {
+    job.__name__: job
+    for job in (
+        jobs.html_extraction,
+        jobs.quality_scores,
+        jobs.language_model_scores,
+        jobs.near_duplicates,
+        jobs.benchmark_contamination,
+        jobs.secret_scan,
+        jobs.token_counts,
+        jobs.sampled_pieces,
+        jobs.token_id_files,
+        jobs.embedding_neighbours,
+    )
+}
 
 if __name__ == "__main__":
-    sys.exit(main(jobs={job.__name__: job for job in JOBS}))
+    sys.exit(main(jobs=JOBS))

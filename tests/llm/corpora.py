@@ -4,12 +4,10 @@ import random
 import re
 from collections.abc import Iterable
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.columns import short_table
-from tests.comparing import assert_same_rows
 
 ODD_TEXTS = [
     *(None, "", " ", "  \t\n", "a", " a", "a ", "a  b   ", "One\nTwo\r\nthree.\n\nFour\x0bfive"),
@@ -77,13 +75,3 @@ def spaced_words(text: str | None) -> list[str]:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
-
-
-def assert_matches_corpus_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """The frame has the columns and rows of the statement over the folder's corpus tables."""
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        expected = database.sql(statement)
-        assert result.columns == expected.columns
-        assert_same_rows(result.collect(), expected.fetchall())

@@ -8,14 +8,8 @@ import pytest
 from quayside.llm import jobs, jobs_sql
 from quayside.llm.decontamination import drop_contaminated, find_contamination
 from quayside.operators.columns import short_table
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import (
-    assert_matches_corpus_sql,
-    documents,
-    lowered,
-    odd_rows,
-    random_words,
-)
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.llm.corpora import documents, lowered, odd_rows, random_words
 
 
 def benchmark_of(spark, items):
@@ -71,4 +65,4 @@ def test_empty_tables(spark):
 
 def test_the_job_matches_its_sql(spark, sample_dir):
     result = jobs.benchmark_contamination(spark, sample_dir)
-    assert_matches_corpus_sql(result, sample_dir, jobs_sql.BENCHMARK_OVERLAP)
+    assert_matches_sql(result, sample_dir, jobs_sql.BENCHMARK_OVERLAP)

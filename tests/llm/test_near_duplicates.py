@@ -11,14 +11,8 @@ from quayside.llm.components import connected_components
 from quayside.llm.minhash import Similarity
 from quayside.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from quayside.operators.columns import short_table
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import (
-    assert_matches_corpus_sql,
-    documents,
-    odd_rows,
-    random_words,
-    spaced_words,
-)
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.llm.corpora import documents, odd_rows, random_words, spaced_words
 
 
 def shingles_of(text, size):
@@ -102,4 +96,4 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_job_matches_its_sql(spark, sample_dir):
     result = jobs.near_duplicates(spark, sample_dir)
-    assert_matches_corpus_sql(result, sample_dir, jobs_sql.NEAR_DUPLICATE_COMPONENTS)
+    assert_matches_sql(result, sample_dir, jobs_sql.NEAR_DUPLICATE_COMPONENTS)

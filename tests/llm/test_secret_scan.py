@@ -74,6 +74,12 @@ def test_the_allow_list_suppresses_harmless_runs_but_no_rule(spark):
     ]
 
 
+def test_very_long_runs_are_scanned_to_their_ends(spark):
+    docs = documents(spark, [(1, "word/" * 40_000), (2, "z9" * 20_000 + RANDOM_KEY)])
+    path, padded = find_secrets(docs).collect()
+    assert path.spans == [] and [span.end for span in padded.spans] == [40_032]
+
+
 def test_redaction_changes_nothing_but_the_secrets(spark):
     cases = {
         'é📦 token = "0cf1bbc67ab39b2ddebadc809bed189e" ok': 'é📦 token = "[REDACTED]" ok',
