@@ -2,13 +2,15 @@
 
 A folder holds the files, in the format of ``token_shard``, and ``manifest.parquet``, which lists
 them in order. Every task attempt writes under a name of its own, and only the attempts that Spark
-commits reach the manifest, so a lost or repeated task cannot damage the output.
+commits reach the manifest, so a lost or repeated task cannot damage the output. Tasks stream the
+files through Arrow, so the folder must be on a mounted disk, HDFS, S3, GCS or Azure.
 """
 
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from quayside.llm.tokenizer import Tokenizer
 from quayside.sources import files
 from quayside.workspace import shuffle_tasks
 
-SHARD_TEXT_BYTES = 144 * 2**20
+SHARD_TEXT_BYTES = 128 * 2**20
 
 _MANIFEST = "manifest.parquet"
 _ROW_BYTES = 64
@@ -56,7 +58,7 @@ def write_token_files(
             return
         shard, encoder = TaskContext.get().partitionId(), _CachingEncoder(tokenizer, end_id)
         name = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}.tokens"
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = _locate(folder)
         file_system.create_dir(path)
         with file_system.open_output_stream(f"{path}/{name}") as stream:
             writer = ShardWriter(stream, id_bytes)
@@ -88,7 +90,7 @@ def read_token_files(
     convert = convert or (lambda ids, bounds: lists(ids.astype(np.int32), bounds))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = _locate(folder)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with file_system.open_input_file(f"{path}/{entry['file']}") as source:
                 for doc_ids, bounds, ids in ShardReader(source):
@@ -101,6 +103,11 @@ def read_token_files(
     return spread.mapInArrow(read, f"doc_id long, start long, n_tokens long, {column}")
 
 
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's way to a folder that is named as Hadoop names it."""
+    return FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://", 1))
+
+
 def _in_id_order(texts: DataFrame, shard_text_bytes: int) -> DataFrame:
     """Sort into as many partitions as there are to be files."""
     size = texts.select(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1

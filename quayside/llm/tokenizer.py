@@ -6,7 +6,7 @@ surroundings and need to be looked up only once however often it occurs.
 
 import os
 from abc import ABC, abstractmethod
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from quayside.llm.words import Words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_PROBE = "  It's 12 345,  isn't it?!\n\nYes.\r\nÉté ▁ a▁ b  c\t\td... (e): 漢字 　 f \n g. "
+_PROBE = "  It's 12 345,  isn't it?!\n\nYes.\r\nÉté ▁ a▁ b\u00a0 c\t\td... (e): 漢字 \u3000 f \n g. "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -111,31 +111,32 @@ class _JsonTokenizer(Tokenizer):
         self._model = tokenizers.Tokenizer.from_file(path)
         self._model.no_truncation()
         self._model.no_padding()
-        added = self._model.get_added_tokens_decoder()
-        self._separators = [
-            (token_id, token.content)
-            for token_id, token in added.items()
-            if not (token.normalized or token.lstrip or token.rstrip or token.single_word)
-        ][:1]
-        special_strings = "".join(f"a {token.content} b" for token in added.values())
-        super().__init__(self._model.get_vocab_size(), b" \n", b".,;:!?", special_strings)
+        suffix = getattr(self._model.model, "end_of_word_suffix", None)
+        vocabulary = self._model.get_vocab()
+        size = max(vocabulary.values()) + 1
+        word_ends = [vocabulary[token] for token in vocabulary if suffix and token.endswith(suffix)]
+        self._ends_word = np.isin(np.arange(size), word_ends)
+        added = self._model.get_added_tokens_decoder().values()
+        super().__init__(size, b" \n", b".,;:!?", "".join(f"a {one.content} b" for one in added))
 
     def encode(self, words: list[str]) -> pa.ListArray:
-        step = self._WORDS_PER_CALL
-        parts = [self._encode_together(words[at : at + step]) for at in range(0, len(words), step)]
-        return pa.concat_arrays(parts or [_id_lists([])])
+        is_plain = np.array([word.lstrip(" \n").isalpha() for word in words], bool)
+        is_plain &= self._ends_word.any()
+        plain, step = list(compress(words, is_plain)), self._WORDS_PER_CALL
+        parts = [self._encode_together(plain[at : at + step]) for at in range(0, len(plain), step)]
+        parts.append(_id_lists(list(map(self.encode_text, compress(words, ~is_plain)))))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
     def encode_text(self, text: str) -> list[int]:
         return self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_together(self, words: list[str]) -> pa.ListArray:
-        """One call for many words, kept apart by a special token that none of them holds."""
-        for separator_id, separator in self._separators:
-            ids = np.array(self.encode_text(separator.join([*words, ""])), np.int32)
-            ends = np.flatnonzero(ids == separator_id)
-            if len(ends) == len(words):
-                return lists(np.delete(ids, ends), offsets_of(np.diff(ends, prepend=-1) - 1))
-        return _id_lists([self.encode_text(word) for word in words])
+        """One call for many words, whose ids are told apart by the tokens that end a word."""
+        ids = np.array(self.encode_text(" ".join(word.lstrip() for word in words)), np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) == len(words):
+            return lists(ids, np.append(0, ends))
+        return _id_lists(list(map(self.encode_text, words)))
 
 
 def _id_lists(encoded: list[list[int]]) -> pa.ListArray:
