@@ -1,4 +1,4 @@
-"""Logistic regression on sparse vectors with soft labels, in a single round of tasks.
+"""Logistic regression on sparse vectors with soft labels, in a single Spark job.
 
 Each task fits a random share of the rows, and their weights are averaged. MLlib's learner does not
 serve here: it rescales every feature by its spread, which gives rare hashed words too much say.

@@ -17,7 +17,7 @@ MOST_LABELLERS = 12
 _PRIOR_ACCURACY = 0.8
 _PRIOR_VOTES = 10
 _TOLERANCE = 1e-9
-_MOST_ROUNDS = 500
+_MOST_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ def fit_label_model(voted: DataFrame, labellers: int) -> LabelModel:
     votes, rows = votes[order], patterns["count"].to_numpy()[order]
 
     share, accuracies = 0.5, np.full(labellers, _PRIOR_ACCURACY)
-    for _ in range(_MOST_ROUNDS):
+    for _ in range(_MOST_ITERATIONS):
         good = rows / (1 + np.exp(-votes @ _log_odds(accuracies) - _log_odds(share)))
         right = good @ (votes > 0) + (rows - good) @ (votes < 0)
         earlier = accuracies
