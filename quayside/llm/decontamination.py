@@ -1,10 +1,11 @@
 """Find benchmark passages in a corpus by a prefix-filtered set join, with DataFrames only.
 
-Each window of a benchmark item is a set of word shingles. A document that contains the window has
-all of them, so with the shingles ordered by their rarity in the corpus, the necessary prefix is the
-first one alone. Documents are joined on that shingle. Its place in the window fixes where the
-window would start, places where it cannot fit are ruled out, and the rest are compared word by
-word. Hashes and rarity thus decide only how much is compared, never what is found.
+Each window of a benchmark item is a set of word shingles, ordered by their rarity in the corpus. If
+a stretch of a document may lack m of them, it must have one of the first m + 1, the prefix; for
+verbatim passages that is the rarest shingle alone. Documents are joined on the prefixes. A
+shingle's place in its window fixes where the window would start, places where it cannot fit are
+ruled out, and the rest are verified on their words. Hashes and rarity thus decide only how much is
+verified, never what is found.
 
 Texts are never shuffled. The benchmark goes to them, in as many blocks as it takes to keep each
 broadcast small.
@@ -12,11 +13,13 @@ broadcast small.
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.arrays import let
 from quayside.llm.documents import KEY, ascii_lower, keyed_texts_of, split_by_keys, whole_text
 from quayside.operators.lookup import BROADCAST_BYTES, join_lookup, size_in_bytes
 from quayside.workspace import stage
@@ -24,16 +27,27 @@ from quayside.workspace import stage
 # Digits, lower-case letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
-CONTAMINATED_PERCENT = 5
+
+
+@dataclass(frozen=True)
+class Overlap:
+    """What counts as taken from a benchmark.
+
+    A window of ``window_words`` occurs where a document has ``containment_percent`` of its shingles
+    in their places; less than 100 also finds passages with a few words replaced. A document is
+    contaminated when ``contaminated_percent`` of its words lie in such occurrences.
+    """
+
+    window_words: int = 13
+    containment_percent: int = 100
+    contaminated_percent: int = 5
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    window_words: int = WINDOW_WORDS,
-    contaminated_percent: int = CONTAMINATED_PERCENT,
+    overlap: Overlap = Overlap(),
     block_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Measure how much of each document is taken from the benchmark's ``item_id`` and ``text``.
@@ -45,23 +59,26 @@ def find_contamination(
     table; a null ``doc_id`` is an id like any other.
     """
     words = keyed_texts_of(docs).select(*KEY, _words(F.col("text")).alias("words"))
-    windows = stage(_windows(benchmark, window_words))
+    windows = stage(_windows(benchmark, overlap.window_words))
     widths = sorted(row[0] for row in windows.select("width").distinct().collect())
     shingles = _document_shingles(words, widths or [SHINGLE_WORDS])
 
-    prefixes = stage(_prefixes(windows, shingles, block_bytes))
-    occurrences = _by_block(prefixes, block_bytes, lambda block: _occurrences(shingles, block))
-    found = occurrences.groupBy(*KEY, "n_words").agg(
-        _covered(F.sort_array(F.collect_set("span"))).alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    prefixes = stage(_prefixes(windows, shingles, overlap.containment_percent, block_bytes))
+    candidates = _by_block(prefixes, block_bytes, lambda block: _candidates(shingles, block))
+    verified = candidates.withColumn("hit", F.when(_is_contained(), F.struct("span", "item_id")))
+    found = verified.groupBy(*KEY, "n_words").agg(
+        _covered(F.sort_array(F.collect_set("hit.span"))).alias("n_hit"),
+        F.sort_array(F.collect_set("hit.item_id")).alias("item_ids"),
     )
-    is_large = 100 * F.col("n_hit") >= contaminated_percent * F.col("n_words")
+    is_large = 100 * F.col("n_hit") >= overlap.contaminated_percent * F.col("n_words")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & is_large)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """The rows, unchanged, that ``find_contamination`` does not call contaminated."""
-    found = find_contamination(docs, benchmark, **options)
+    found = find_contamination(docs, benchmark, overlap)
     _, clean = split_by_keys(docs, stage(found.where("contaminated").select(*KEY)))
     return clean
 
@@ -95,8 +112,10 @@ def _document_shingles(words: DataFrame, widths: Sequence[int]) -> DataFrame:
     return positions.drop("word").withColumn("shingle", shingle)
 
 
-def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, block_bytes: int) -> DataFrame:
-    """Each window's rarest ``shingle`` in the whole corpus, and its ``offset`` in the window."""
+def _prefixes(
+    windows: DataFrame, corpus_shingles: DataFrame, percent: int, block_bytes: int
+) -> DataFrame:
+    """Each window's rarest shingles in the whole corpus, one more than it can ``spare``."""
     offsets = F.sequence(F.lit(0), F.size("window") - F.col("width"))
     members = windows.withColumn("offset", F.explode(offsets)).select(
         "item_id",
@@ -112,28 +131,49 @@ def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, block_bytes: int)
         lambda block: corpus_shingles.join(block, "shingle").groupBy("shingle").count(),
     )
     by_rarity = F.struct(F.zeroifnull("count").alias("count"), "shingle", "offset")
+    spare = F.floor(F.count("*") * (100 - percent) / 100).cast("int")
     return (
         join_lookup(members, frequencies, ["shingle"])
         .groupBy("item_id", "passage", "length")
-        .agg(F.min(by_rarity).alias("rarest"))
-        .select("item_id", "passage", "length", "rarest.shingle", "rarest.offset")
+        .agg(F.sort_array(F.collect_list(by_rarity)).alias("ordered"), spare.alias("spare"))
+        .select("*", F.inline(F.slice("ordered", 1, F.col("spare") + 1)))
+        .drop("ordered", "count")
     )
 
 
-def _occurrences(shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The ``span`` of every verified window, and at least one row for every document."""
+def _candidates(shingles: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each ``span`` where a window may occur, with its words, and a row for every document."""
     start, length = F.col("position") - F.col("offset"), F.col("length")
     fits = (start >= 0) & (start + length <= F.size("words"))
-    in_place = F.array_join(F.slice("words", start + 1, length), " ")
-    occurs = (F.col("shingle") == F.col("prefix")) & F.when(fits, in_place == F.col("passage"))
-    span = F.when(length.isNotNull(), F.struct(start.alias("start"), (start + length).alias("end")))
+    matches = (F.col("shingle") == F.col("prefix")) & fits
     return (
-        shingles.join(prefixes.withColumnRenamed("shingle", "prefix"), occurs, "left")
+        shingles.join(prefixes.withColumnRenamed("shingle", "prefix"), matches, "left")
         .where(length.isNotNull() | (F.zeroifnull("position") == 0))
-        .select(*KEY, F.size("words").cast("long").alias("n_words"), span.alias("span"), "item_id")
+        .select(
+            *KEY,
+            F.size("words").cast("long").alias("n_words"),
+            F.struct(start.alias("start"), (start + length).alias("end")).alias("span"),
+            F.array_join(F.slice("words", start + 1, length), " ").alias("stretch"),
+            "passage",
+            "spare",
+            "item_id",
+        )
     )
 
 
+def _is_contained() -> Column:
+    """Whether the ``stretch`` lacks no more of the ``passage``'s shingles than it can ``spare``."""
+
+    def shingles(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.slice(words, start, SHINGLE_WORDS))
+
+    found, wanted = (let(F.split(name, " "), shingles) for name in ("stretch", "passage"))
+    lacking = F.size(F.array_remove(F.zip_with(found, wanted, lambda a, b: a == b), True))
+    spare = F.col("spare")
+    return (F.col("stretch") == F.col("passage")) | ((spare > 0) & (lacking <= spare))
+
+
 def _by_block(
     stored: DataFrame, block_bytes: int, search: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

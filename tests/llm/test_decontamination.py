@@ -6,7 +6,7 @@ import re
 import pytest
 
 from quayside.llm import jobs, jobs_sql
-from quayside.llm.decontamination import drop_contaminated, find_contamination
+from quayside.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from quayside.operators.columns import short_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import documents, lowered, odd_rows, random_words
@@ -20,20 +20,27 @@ def words_of(text):
     return re.findall(r"[0-9a-z\x80-\U0010ffff]+", lowered(text))
 
 
-def overlap(text, items):
+def shingles_of(words):
+    return {(at, *words[at : at + 3]) for at in range(max(len(words) - 2, 1))}
+
+
+def overlap(text, items, percent):
     words, hit, found = words_of(text), set(), set()
     for item_id, item in ((item_id, words_of(item)) for item_id, item in items):
         size = min(len(item), 13)
-        windows = {tuple(item[at : at + size]) for at in range(len(item) - size + 1)}
+        windows = [shingles_of(item[at : at + size]) for at in range(len(item) - size + 1)]
         for at in range(len(words) - size + 1 if size else 0):
-            if tuple(words[at : at + size]) in windows:
+            stretch = shingles_of(words[at : at + size])
+            if any(100 * len(window & stretch) >= percent * len(window) for window in windows):
                 hit.update(range(at, at + size))
                 found.add(item_id)
     return len(words), len(hit), sorted(found - {None}), 0 < len(hit) >= len(words) / 20
 
 
-@pytest.mark.parametrize("block_bytes", [2**26, 4000], ids=["one block", "several blocks"])
-def test_overlaps_equal_those_of_a_direct_search(spark, block_bytes):
+@pytest.mark.parametrize(
+    ("percent", "block_bytes"), [(100, 4000), (70, 2**26)], ids=["verbatim, in blocks", "edited"]
+)
+def test_overlaps_equal_those_of_a_direct_search(spark, percent, block_bytes):
     rng = random.Random(0)
     passages = [random_words(rng, size) for size in (1, 2, 3, 12, 13, 14, 30, 15)]
     items = [*zip([7, 8, 9, 10, 11, 12, 13, None], map(" ".join, passages))]
@@ -41,12 +48,14 @@ def test_overlaps_equal_those_of_a_direct_search(spark, block_bytes):
     rows = [*odd_rows(), (200, "La, la " * 20), (201, "la " * 12)]
     for number in range(300, 400):
         passage = rng.choice(passages)[rng.choice([0, 0, 1, 9]) :]
+        passage = [word if rng.random() < 0.95 else "other" for word in passage]
         words = [*random_words(rng, rng.choice([0, 250])), *passage, *random_words(rng, number % 3)]
         rows.append((number, rng.choice([" ", ", ", "_", "\n"]).join(words).title()))
 
     docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
-    found = find_contamination(docs, benchmark, block_bytes=block_bytes).drop("text_hash")
-    assert_same_rows(found.collect(), [(n, *overlap(text, items)) for n, text in set(rows)])
+    found = find_contamination(docs, benchmark, Overlap(containment_percent=percent), block_bytes)
+    expected = [(doc_id, *overlap(text, items, percent)) for doc_id, text in set(rows)]
+    assert_same_rows(found.drop("text_hash").collect(), expected)
 
 
 def test_a_twentieth_of_the_words_is_enough_to_be_dropped(spark):
