@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from quayside.llm.batches import offsets_of, ranges, scrambled
+from quayside.llm.batches import offsets_of, ranges, scrambled, utf8
 from quayside.llm.words import hashes_of, split_lowered_words
 
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -70,54 +70,69 @@ class Similarity:
         return (scrambled(np.arange(self.coordinates)).astype(np.uint32) | 1)[:, None]
 
 
-def merge_tile(
-    similarity: Similarity,
-    texts: pa.Array,
-    prefixes: pa.ListArray,
-    labels: np.ndarray,
-    is_posted: np.ndarray,
-    is_probing: np.ndarray,
-) -> np.ndarray:
-    """Give near duplicates the smallest of their labels; rows with equal labels are one already.
-
-    Each probing row merges the posting lists of its prefix tokens, which hold earlier rows. The
-    long lists of its other tokens are skipped: a candidate's signature tells directly whether it
-    is in them. Candidates with enough collisions are confirmed on their full sets, the likeliest
-    first, and are skipped as soon as another link has joined them to the row.
+def abridged(signature: np.ndarray) -> bytes:
+    """One byte for each coordinate, which keeps every collision and adds very few."""
+    return (signature >> 56).astype(np.uint8).tobytes()
+
+
+class Tile:
+    """The inverted join over a bounded set of rows with ``prefix``, ``abridged``, ``n_shingles``.
+
+    A row merges the posting lists of its prefix tokens, which hold the posted rows before it. The
+    long lists of its other tokens are skipped: the signature of a row that it has met tells
+    directly in which of them that row stands.
     """
-    sets = similarity.shingle_sets(texts)
-    sizes = np.array(list(map(len, sets)))
-    signatures = np.zeros((len(sets), similarity.coordinates), np.int64)
-    for row in np.flatnonzero(sizes):
-        signatures[row] = similarity.signature(sets[row])
-
-    bounds = offsets_of(prefixes.value_lengths().to_numpy())
-    owners = np.repeat(np.arange(len(sets)), np.diff(bounds))
-    entries = np.unique(prefixes.flatten().to_numpy(), return_inverse=True)[1] * len(sets)
-    postings = np.sort((entries + owners)[is_posted[owners]])
-    list_starts = np.searchsorted(postings, entries)
-    list_sizes = np.searchsorted(postings, entries + owners) - list_starts
-    postings %= len(sets)
-
-    labels, percent = labels.copy(), similarity.percent
-    for row in np.flatnonzero(is_probing & (sizes > 0)):
-        own = slice(bounds[row], bounds[row + 1])
-        met = postings[ranges(list_starts[own], list_sizes[own])]
-        met = np.flatnonzero(np.bincount(met[labels[met] != labels[row]]))
-        met = met[_reaches(np.minimum(sizes[met], sizes[row]), sizes[met], sizes[row], percent)]
-        collisions = (signatures[met] == signatures[row]).sum(axis=1)
-        waiting = met[np.argsort(-collisions)][: (collisions >= similarity.least_matches).sum()]
-        step = 1
-        while len(waiting):
-            tried, waiting = waiting[:step], waiting[step:]
-            common = _overlaps(sets[row], [sets[other] for other in tried])
-            linked = tried[_reaches(common, sizes[tried], sizes[row], percent)]
-            if len(linked):
+
+    def __init__(self, similarity: Similarity, rows: pa.RecordBatch, posted: int) -> None:
+        self._similarity, self._sizes = similarity, rows["n_shingles"].to_numpy()
+        self._signatures = utf8(rows["abridged"])[0].reshape(len(rows), -1)
+        self._bounds = offsets_of(rows["prefix"].value_lengths().to_numpy())
+
+        owners = np.repeat(np.arange(len(rows)), np.diff(self._bounds))
+        lists = np.unique(rows["prefix"].flatten().to_numpy(), return_inverse=True)[1] * len(rows)
+        postings = np.sort((lists + owners)[: self._bounds[posted]])
+        self._list_starts = np.searchsorted(postings, lists)
+        self._list_sizes = np.searchsorted(postings, lists + owners) - self._list_starts
+        self._postings = postings % len(rows)
+
+    def has_partner(self) -> np.ndarray:
+        """Whether each row collides often enough with some other row."""
+        rows = np.arange(len(self._sizes))
+        found = np.zeros(len(rows), bool)
+        for row in rows[1:]:
+            partners = self._partners(row, labels=rows)
+            found[partners] = True
+            found[row] = len(partners) > 0
+        return found
+
+    def merge(self, texts: pa.Array, labels: np.ndarray, probing: range) -> np.ndarray:
+        """Give near duplicates the smallest of their labels; equal labels are linked already.
+
+        Partners are confirmed on their full sets, the likeliest first, and are passed over as soon
+        as another link has joined them to the row.
+        """
+        sets, labels = self._similarity.shingle_sets(texts), labels.copy()
+        sizes, percent = np.array(list(map(len, sets))), self._similarity.percent
+        for row in (row for row in probing if sizes[row]):
+            waiting, step = self._partners(row, labels), 1
+            while len(waiting := waiting[(labels[waiting] != labels[row]) & (sizes[waiting] > 0)]):
+                tried, waiting = waiting[:step], waiting[step:]
+                common = _overlaps(sets[row], [sets[other] for other in tried])
+                linked = tried[_reaches(common, sizes[tried], sizes[row], percent)]
                 merged = np.append(labels[linked], labels[row])
                 labels[(labels[:, None] == merged).any(axis=1)] = merged.min()
-                waiting = waiting[labels[waiting] != labels[row]]
-            step = min(4 * step, _MOST_SETS_PER_STEP)
-    return labels
+                step = min(8 * step, _MOST_SETS_PER_STEP)
+        return labels
+
+    def _partners(self, row: int, labels: np.ndarray) -> np.ndarray:
+        """The rows with another label and enough collisions, by falling number of those."""
+        own, sizes = slice(self._bounds[row], self._bounds[row + 1]), self._sizes
+        met = self._postings[ranges(self._list_starts[own], self._list_sizes[own])]
+        met = np.flatnonzero(np.bincount(met[labels[met] != labels[row]]))
+        most_common = np.minimum(sizes[met], sizes[row])
+        met = met[_reaches(most_common, sizes[met], sizes[row], self._similarity.percent)]
+        collisions = (self._signatures[met] == self._signatures[row]).sum(axis=1)
+        return met[np.argsort(-collisions)][: (collisions >= self._similarity.least_matches).sum()]
 
 
 def _reaches(common: np.ndarray, sizes: np.ndarray, own_size: int, percent: int) -> np.ndarray:

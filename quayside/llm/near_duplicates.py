@@ -4,10 +4,10 @@
 2. Each is posted under the coordinate-value pairs of its signature, its tokens. Two signatures with
    t collisions share a token even after each has lost its t − 1 commonest, so only the rest, the
    prefix, is joined. Most documents have no shared token in their prefix and are done.
-3. Each posting list goes to the home of its most typical document. The many lists of one group of
-   near copies thus meet in one place, and a text is sent there once.
-4. A home is cut into tiles of a bounded size, in which ``merge_tile`` counts collisions and
-   confirms links. A tile returns a spanning forest, never pairs.
+3. Each posting list goes to the home of its most typical document, so the many lists of one group
+   of near copies meet in one place. There the collisions are counted, on signatures alone.
+4. Only documents with enough collisions have their texts sent there, to confirm the links. This is
+   done in tiles of a bounded size, each of which returns a spanning forest, never pairs.
 5. A home with several tiles has its typical document in each, which joins most of a large group in
    linear work. Whatever stays outside that component is then set against the whole home, so no link
    is lost to the tiling.
@@ -16,13 +16,13 @@
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import lists, map_slices, offsets_of
 from quayside.llm.components import connected_components
 from quayside.llm.documents import split_by_keys, texts_of
-from quayside.llm.minhash import Similarity, merge_tile
+from quayside.llm.minhash import Similarity, Tile, abridged
 from quayside.operators.lookup import join_lookup
 from quayside.workspace import shuffle_tasks, stage
 
@@ -44,13 +44,15 @@ def near_duplicate_groups(
     texts = texts_of(docs)
     sketches = stage(_sketches(texts, similarity))
     originals, links = _without_copies(sketches.where("doc_id IS NOT NULL AND n_shingles > 0"))
-    members = stage(_homes(stage(_prefixes(originals, similarity))))
-    candidates, _ = split_by_keys(texts, stage(members.select("doc_id").distinct()))
-    candidates = stage(candidates.distinct())
+    homes = _homes(stage(_prefixes(originals, similarity)))
+    members = stage(homes.join(originals.select("doc_id", "n_shingles", "abridged"), "doc_id"))
 
     blocks = F.ceil(F.sum(F.col("n_shingles") + _ROW_SHINGLES) / block_shingles)
     large = stage(members.groupBy("home").agg(blocks.alias("blocks")).where("blocks > 1"))
-    members = join_lookup(members, large, ["home"])
+    members = stage(_with_partners(join_lookup(members, large, ["home"]), similarity))
+    candidates, _ = split_by_keys(texts, stage(members.select("doc_id").distinct()))
+    candidates = stage(candidates.distinct())
+
     links = links.union(_links(_tiles_around_homes(members), candidates, similarity))
     roots = connected_components(links)
     if not large.isEmpty():
@@ -80,17 +82,20 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "doc_id": part["doc_id"],
             "n_shingles": list(map(len, sets)),
             "fingerprint": list(map(xxhash.xxh3_128_digest, sets)),
+            "abridged": list(map(abridged, signatures)),
             "signature": lists(np.concatenate(signatures), offsets_of(list(map(len, signatures)))),
         }
 
-    schema = "doc_id long, n_shingles long, fingerprint binary, signature array<long>"
-    return map_slices(texts, sketch, schema)
+    digests = "fingerprint binary, abridged binary, signature array<long>"
+    return map_slices(texts, sketch, f"doc_id long, n_shingles long, {digests}")
 
 
 def _without_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One sketch for each distinct set, and the links from all its copies to it."""
-    sets = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.count("*"))
-    copied = stage(sets.where(F.col("count(1)") > 1).select("fingerprint", "original"))
+    sets = sketches.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("rows")
+    )
+    copied = stage(sets.where("rows > 1").drop("rows"))
     marked = join_lookup(sketches, copied, ["fingerprint"])
     originals = marked.where("doc_id = original").dropDuplicates(["fingerprint"])
     links = marked.where("doc_id <> original").select("doc_id", "original")
@@ -99,7 +104,7 @@ def _without_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The shared tokens in each prefix, and how ``typical`` the document's tokens are in all."""
-    postings = sketches.select("doc_id", "n_shingles", F.explode("signature").alias("token"))
+    postings = sketches.select("doc_id", F.explode("signature").alias("token"))
     shared = stage(postings.groupBy("token").count().where("count > 1"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "token")
     whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -109,7 +114,7 @@ def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("typical", F.sum(F.log("count")).over(whole))
         .withColumn("place", F.dense_rank().over(commonest_first))
         .where(F.col("place") >= similarity.least_matches)
-        .select("token", "doc_id", "n_shingles", "typical")
+        .select("token", "doc_id", "typical")
     )
 
 
@@ -120,17 +125,26 @@ def _homes(prefixes: DataFrame) -> DataFrame:
     )
     homes = stage(by_token.where("size > 1").drop("size"))
     members = prefixes.join(homes, "token").groupBy("home", "doc_id")
-    return members.agg(F.max("n_shingles").alias("n_shingles"), F.array_agg("token").alias("prefix"))
+    return members.agg(F.array_agg("token").alias("prefix"))
+
+
+def _with_partners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Without the members that collide too little with all others, where one tile can tell."""
+
+    def screen(home: pa.Table) -> pa.Table:
+        rows = home.combine_chunks().to_batches()[0]
+        return home.filter(Tile(similarity, rows, posted=len(rows)).has_partner())
+
+    screened = _dealt(members.where("blocks IS NULL"), "home").applyInArrow(screen, members.schema)
+    return screened.union(members.where("blocks IS NOT NULL"))
 
 
 def _tiles_around_homes(members: DataFrame) -> DataFrame:
     """Each block of a home as a tile, with the home's own document in all of them."""
     blocks = F.coalesce("blocks", F.lit(1))
     own_block, all_blocks = F.array(_block(blocks)), F.sequence(F.lit(0), blocks - 1)
-    placed = members.withColumn(
-        "block", F.explode(F.when(F.col("doc_id") == F.col("home"), all_blocks).otherwise(own_block))
-    )
-    block = F.col("block")
+    chosen = F.when(F.col("doc_id") == F.col("home"), all_blocks).otherwise(own_block)
+    placed, block = members.withColumn("block", F.explode(chosen)), F.col("block")
     return placed.withColumns({"label": F.col("doc_id"), "posted": block, "probing": block})
 
 
@@ -164,19 +178,19 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         posted_first = tile.sort_by([("block", "descending"), ("is_guest", "ascending")])
         rows = posted_first.combine_chunks().to_batches()[0]
         labels, block = rows["label"].to_numpy(), rows["block"].to_numpy()
-        roles = [block == rows[role][0].as_py() for role in ("posted", "probing")]
-        merged = merge_tile(similarity, rows["text"], rows["prefix"], labels, *roles)
+        posted, probing = ((block == rows[role][0].as_py()).sum() for role in ("posted", "probing"))
+        probing_rows = range(len(rows) - probing, len(rows))
+        merged = Tile(similarity, rows, posted).merge(rows["text"], labels, probing_rows)
         moved, first = np.unique(labels[merged != labels], return_index=True)
         return pa.table({"label": moved, "merged": merged[merged != labels][first]})
 
-    is_guest = (F.col("doc_id") != F.col("home")).alias("is_guest")
-    return (
-        tiles.join(texts, "doc_id")
-        .select("home", "posted", "probing", "block", "label", "prefix", "text", is_guest)
-        .repartition(shuffle_tasks(tiles.sparkSession), "home", "posted", "probing")
-        .groupBy("home", "posted", "probing")
-        .applyInArrow(link, "label long, merged long")
-    )
+    rows = tiles.join(texts, "doc_id").withColumn("is_guest", F.col("doc_id") != F.col("home"))
+    return _dealt(rows, "home", "posted", "probing").applyInArrow(link, "label long, merged long")
+
+
+def _dealt(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group over all tasks, however few the bytes: the cost of these groups lies in Python."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def _with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
