@@ -134,21 +134,20 @@ class MixingModel:
             gradient += np.bincount(guess.points + 1, error * guess.fraction, size)
             _adagrad_step(self.corrections, map_squares, gradient)
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """The length of each non-null text's code, its end included: −log₂ of its probability."""
-        grams, bounds = grams_of(texts, self.contexts.longest)
+    def code_lengths(self, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The bits, or −log₂ of the probability, of each text in the result of ``grams_of``."""
         encoded = pc.dictionary_encode(pa.array(grams))
         distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         steps = np.array_split(distinct, math.ceil(len(distinct) / _GRAMS_PER_STEP))
-        doubts = np.concatenate([self._doubts(step) for step in steps])
+        doubts = np.concatenate([self._doubts(step) for step in steps], axis=1)
         return np.array([_adaptive_bits(doubts, codes[a:b]) for a, b in zip(bounds, bounds[1:])])
 
     def _doubts(self, grams: np.ndarray) -> np.ndarray:
-        """Per gram and bit, the log-odds against that bit: refined, and after no or one byte."""
+        """The log-odds against each gram's bits: refined, after no byte, and after one byte."""
         bits, known, slots = self.contexts.locate(grams)
         guess = self._predict(known, self.counts.take(slots, axis=0))
-        opinions = np.column_stack([guess.refined, guess.inputs[:, :2]])
-        return (opinions * (1 - 2 * bits).astype(np.float32)[:, None]).reshape(len(grams), -1)
+        opinions = np.stack([guess.refined, guess.inputs[:, 0], guess.inputs[:, 1]])
+        return (opinions * (1 - 2 * bits).astype(np.float32)).reshape(3, -1, 8)
 
     def _predict(self, known: np.ndarray, counts: np.ndarray) -> _Prediction:
         zeros, ones = counts[..., 0], counts[..., 1]
@@ -171,12 +170,12 @@ def _adaptive_bits(doubts: np.ndarray, codes: np.ndarray) -> float:
     """Code one document block by block, with weights learnt from its earlier blocks only."""
     weights, total = np.array([1, 0, 0], np.float32), 0.0
     for start in range(0, len(codes), _BYTES_PER_UPDATE):
-        inputs = doubts.take(codes[start : start + _BYTES_PER_UPDATE], axis=0).reshape(-1, 3)
-        odds_against = np.exp(inputs @ weights)
+        inputs = doubts.take(codes[start : start + _BYTES_PER_UPDATE], axis=1).reshape(3, -1)
+        odds_against = np.exp(weights @ inputs)
         inverse_chance = 1 + odds_against
-        total += np.log2(inverse_chance.reshape(8, -1).prod(axis=0, dtype=np.float64)).sum()
+        total += np.log2(inverse_chance.astype(np.float64).reshape(8, -1).prod(axis=0)).sum()
         if start + _BYTES_PER_UPDATE < len(codes):
-            step = _DOCUMENT_RATE * ((odds_against / inverse_chance) @ inputs)
+            step = _DOCUMENT_RATE * (inputs @ (odds_against / inverse_chance))
             weights = _limited(weights - _limited(step, _DOCUMENT_STEP_LIMIT), 2)
     return total
 

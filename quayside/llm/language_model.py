@@ -44,7 +44,7 @@ class LanguageModel:
 
         def score(part: pa.RecordBatch) -> dict:
             model = MixingModel.of(self.contexts, self.counts.value, self.parameters)
-            bits = model.bits(pc.ascii_lower(part["text"]))
+            bits = model.code_lengths(*_grams(part, self.contexts))
             per_byte = bits / (pc.binary_length(part["text"]).to_numpy() + 1)
             return {name: part[name] for name in KEY} | {"bits": bits, "bits_per_byte": per_byte}
 
@@ -61,7 +61,7 @@ def train_language_model(
     """
 
     def count(part: pa.RecordBatch) -> dict:
-        counted = pc.value_counts(grams_of(pc.ascii_lower(part["text"]), contexts.longest)[0])
+        counted = pc.value_counts(_grams(part, contexts)[0])
         return {"gram": counted.field("values"), "count": counted.field("counts")}
 
     texts = texts_of(docs).select("text")
@@ -95,6 +95,10 @@ def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def _grams(part: pa.RecordBatch, contexts: Contexts) -> tuple[np.ndarray, np.ndarray]:
+    return grams_of(pc.ascii_lower(part["text"]), contexts.longest)
+
+
 def _bit_counts(grams: DataFrame, contexts: Contexts) -> np.ndarray:
     """The zeros and ones of every slot. At most two numbers per slot reach the session."""
 
