@@ -60,7 +60,7 @@ def nearest_neighbours(
     )
     found = (
         members.unionByName(visitors)
-        .repartition(shuffle_tasks(vectors.sparkSession), "dimensions", "shard")
+        .repartitionById(shuffle_tasks(vectors.sparkSession), F.expr("int(dimensions + shard)"))
         .sortWithinPartitions(*_RUN, "vec_id")
         .mapInArrow(
             lambda batches: _search_shards(batches, search),

@@ -61,7 +61,9 @@ class PrefixForest:
             is_met[self._rows[gained]] = True
             rows = np.flatnonzero(is_met & is_new)
             is_new[rows] = False
-            found = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
+            differences = self._vectors.take(rows, axis=0)
+            differences -= query
+            found = np.sqrt(np.einsum("ij,ij->i", differences, differences))
             is_near = found <= (distances[-1] if len(ids) == k else np.inf)
             ids = np.append(ids, self._ids[rows[is_near]])
             distances = np.append(distances, found[is_near])
