@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import use_small_batches
 from quayside.llm.decontamination import find_contamination
 from quayside.llm.documents import KEY
 from quayside.llm.language_model import train_language_model, unigram_scores
@@ -57,7 +58,7 @@ def embedding_neighbours(
     spark: SparkSession, data_dir: Folders, query_every: int = 100
 ) -> DataFrame:
     """Find the ten nearest embeddings of each one whose id is a multiple of ``query_every``."""
-    vectors = load_table(spark, data_dir, "embeddings")
+    vectors = _table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0))
 
 
@@ -79,13 +80,13 @@ def token_id_files(
 
     folder = f"{output_folder(spark, output_dir)}/tokens"
     tokenizer = load_tokenizer(tokenizer_path(WORD_VOCABULARY, tokenizer_dir))
-    write_token_files(load_table(spark, data_dir, "documents"), tokenizer, folder, end_id)
+    write_token_files(_table(spark, data_dir, "documents"), tokenizer, folder, end_id)
     return read_token_files(spark, folder, checksums, "ids_crc32 long")
 
 
 def html_extraction(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Extract the article of each web page, without menus, adverts, comments and markup."""
-    pages = load_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
     articles = extract_main_text(on_all_cores(pages))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -117,7 +118,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: Folders) -> DataFrame
 
     A document is contaminated if they are a twentieth of its words or more.
     """
-    benchmark = load_table(spark, data_dir, "benchmark")
+    benchmark = _table(spark, data_dir, "benchmark")
     found = find_contamination(_documents(spark, data_dir), benchmark)
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return found.select(
@@ -172,4 +173,9 @@ def quality_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    return on_all_cores(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return on_all_cores(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
+    use_small_batches(spark)
+    return load_table(spark, data_dir, name)

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import offsets_of
+
 ROWS_PER_LEARNER = 2500
 
 _STEPS = 200
@@ -21,7 +23,8 @@ def fit_logistic(examples: DataFrame, features: int, intercept: float) -> np.nda
     """The weights of the features, given the log-odds of a row without any.
 
     The stored ``examples`` have a distinct random ``key``, a ``label`` in 0..1, and the ``indices``
-    and ``values`` of a vector. The result does not depend on their order or partitioning.
+    and ``values`` of a non-empty vector. The result does not depend on their order or
+    partitioning.
     """
 
     def learn(share: pa.Table) -> pa.Table:
@@ -45,17 +48,17 @@ def fit_logistic(examples: DataFrame, features: int, intercept: float) -> np.nda
 
 def _descend(rows: pa.RecordBatch, features: int, intercept: float) -> np.ndarray:
     """Minimise the penalised cross-entropy by Nesterov's accelerated gradient descent."""
-    labels, owners = rows["label"].to_numpy(), rows["indices"].value_parent_indices().to_numpy()
+    labels, sizes = rows["label"].to_numpy(), rows["indices"].value_lengths().to_numpy()
     indices = rows["indices"].flatten().to_numpy().astype(np.int64)
-    values = rows["values"].flatten().to_numpy().astype(np.float64)
+    values, starts = rows["values"].flatten().to_numpy(), offsets_of(sizes)[:-1]
     # A quarter of the mean squared length of the vectors bounds the curvature of the loss.
     rate = 4 * len(rows) / np.square(values).sum()
 
     weights = ahead = np.zeros(features)
     for step in range(_STEPS):
-        margins = np.bincount(owners, values * ahead[indices], len(rows)) + intercept
+        margins = np.add.reduceat(ahead[indices] * values, starts) + intercept
         errors = ((1 + np.tanh(margins / 2)) / 2 - labels) / len(rows)
-        gradient = np.bincount(indices, values * errors[owners], features) + _PENALTY * ahead
-        earlier, weights = weights, ahead - rate * gradient
+        gradient = np.bincount(indices, np.repeat(errors, sizes) * values, features)
+        earlier, weights = weights, ahead - rate * (gradient + _PENALTY * ahead)
         ahead = weights + step / (step + 3) * (weights - earlier)
     return weights

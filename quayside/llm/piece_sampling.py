@@ -15,7 +15,8 @@ from quayside.llm.piece_lattice import PieceModel
 
 ALPHA = 0.5
 
-_SLICE_BYTES = 2**20
+# The lattice takes over a hundred times the memory of its text.
+_SLICE_BYTES = 2**18
 _ROWS_PER_DECODING = 256
 
 
