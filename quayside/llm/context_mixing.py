@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quayside.llm.batches import offsets_of, ranges, scrambled, utf8
+from quayside.llm.batches import offsets_of, scrambled, utf8
 
 LONGEST_CONTEXT = 6
 
@@ -47,8 +47,8 @@ def grams_of(texts: pa.Array, context_bytes: int) -> tuple[np.ndarray, np.ndarra
     parts = _BOUNDARY * 7, texts.cast(pa.binary()), _BOUNDARY
     data, bounds = utf8(pc.binary_join_element_wise(*parts, b""))
     windows = np.ndarray(len(data) - 7, ">i8", data, strides=1)
-    across_texts = ranges(bounds[1:-1] - 7, np.full(len(texts) - 1, 7))
-    grams = np.delete(windows & (256 << 8 * context_bytes) - 1, across_texts)
+    grams = np.concatenate([windows[a : b - 7] for a, b in zip(bounds, bounds[1:])], dtype=np.int64)
+    grams &= (256 << 8 * context_bytes) - 1
     return grams, offsets_of(np.diff(bounds) - 7)
 
 
