@@ -6,13 +6,18 @@ Everything that must outlive an executor goes to the shared folder named by the
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that ``stage`` has made in this thread's innermost ``scratch_space``.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach.
@@ -57,10 +62,36 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Compute row-level data once and keep it as Parquet, so later scans can prune columns."""
     path = new_folder(frame.sparkSession, "stage")
-    frame.write.parquet(path)
+    frame.write.parquet(path, mode="errorifexists")
+    _scratch_folders.get([]).append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Keep the disk use of a job with many steps down to what its next step needs.
+
+    Yields ``keep_only``, which stages a frame and then deletes every table that this thread has
+    staged earlier in the block. Frames that read those tables must not be used again. Tables from
+    before the block are never touched, and what is left at its end passes to the enclosing block.
+    """
+    folders = []
+
+    def keep_only(frame: DataFrame) -> DataFrame:
+        stored, spark = stage(frame), frame.sparkSession
+        while len(folders) > 1:
+            spent = spark._jvm.org.apache.hadoop.fs.Path(folders.pop(0))
+            spent.getFileSystem(spark._jsc.hadoopConfiguration()).delete(spent, True)
+        return stored
+
+    token = _scratch_folders.set(folders)
+    try:
+        yield keep_only
+    finally:
+        _scratch_folders.reset(token)
+        _scratch_folders.get([]).extend(folders)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
