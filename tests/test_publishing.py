@@ -1,10 +1,13 @@
 """The tables and reports that the analysis jobs leave behind."""
 
 import logging
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from quayside.operators.columns import short_table
 from quayside.operators.delivery import ANALYSES
 from quayside.plans import correlation, correlation_sql, delivery, exploration, exploration_sql
 from quayside.plans.cleaning import clean_shipments
@@ -95,6 +98,22 @@ def test_connection_settings_come_from_the_environment_and_stay_out_of_logs(
     assert "made-up-secret" not in caplog.text + repr(DatabaseSink.from_environment())
 
 
+def test_a_history_is_read_back_whole_over_several_connections(spark):
+    database = replace(DatabaseSink.embedded(spark), connections=3)
+    stamps = ["2025-01-01", "2025-01-02", "2025-01-03", "six o'clock", ""]
+    rows = [(stamp, number) for stamp in stamps for number in range(2)]
+    frame = short_table(spark, rows, "batch_time string, number int")
+
+    database.write(frame.limit(0), "history", "nothing yet")
+    assert database.read_history(spark, "history").collect() == []
+
+    database.write(frame, "history", "many at once")
+    spark.sql("SELECT 7 AS number").write.jdbc(database.url, "history", "append")
+    history = database.read_history(spark, "history")
+    assert Counter(map(tuple, history.collect())) == Counter([*rows, (None, 7)])
+    assert history.rdd.getNumPartitions() == 3
+
+
 def test_a_cluster_gets_no_embedded_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(PublishError, match="QUAYSIDE_JDBC_URL"):
