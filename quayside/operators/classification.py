@@ -88,7 +88,8 @@ def errors_by_segment(scores: DataFrame, segments: DataFrame) -> DataFrame:
     """Each model's errors in each segment; ``segments`` has ids and the columns to group by.
 
     A score counts once in every distinct segment of its id, or under nulls if there is none.
-    Both sides are reduced before the join, so the copies of a frequent id never meet.
+    Both sides are reduced before the join, so the copies of a frequent id never meet. The join is
+    an inner one, in which adaptive execution can split an id that has very many segments.
     """
     keys = [name for name in segments.columns if name != ID]
     per_shipment = (
@@ -102,9 +103,11 @@ def errors_by_segment(scores: DataFrame, segments: DataFrame) -> DataFrame:
             F.sum("probability").alias("probability"),
         )
     )
+    placed = per_shipment.join(segments.distinct(), ID)
+    unplaced = per_shipment.join(segments.select(ID).distinct(), ID, "anti")
     n, false_alarms, missed = F.sum("n"), F.sum("false_alarms"), F.sum("missed")
     return (
-        per_shipment.join(segments.distinct(), ID, "left")
+        placed.unionByName(unplaced, allowMissingColumns=True)
         .groupBy("model_name", *keys)
         .agg(
             n.alias("n"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.measures import pearson, stddev
-from quayside.operators import delivery, lookup, merging, ordering, updates
+from quayside.operators import classification, delivery, lookup, merging, ordering, updates
 from quayside.operators.cleaning import clean
 from quayside.operators.correlation import correlation_matrix
 from quayside.operators.quantiles import medians, quantiles
@@ -61,6 +61,25 @@ def test_results_hold_when_nothing_fits_one_task_or_a_broadcast(
     assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
 
 
+def test_an_id_with_very_many_segments_is_split_over_tasks(spark, settings, plan_of):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    segments = spark.range(20_000).selectExpr("if(id < 100, id, 0) AS id", "id AS route")
+    logged = spark.range(101).selectExpr(
+        "id", "'forest' AS model_name", "0.9D AS probability", "1 AS reached_on_time"
+    )
+    errors = classification.errors_by_segment(logged, segments)
+    scores_per_route = {row.route: row.n for row in errors.collect()}
+    assert scores_per_route == dict.fromkeys([*range(20_000), None], 1)
+    assert "skew=true" in plan_of(errors)
+
+
 def test_a_large_lookup_is_not_broadcast_and_a_hot_key_is_spread(
     spark, monkeypatch, settings, plan_of
 ):
