@@ -16,7 +16,7 @@ from quayside.llm.quality import drop_low_quality, train_quality_scorer
 from quayside.llm.secret_scan import redact_secrets
 from quayside.llm.tokenizer import tokenizer_path
 from quayside.sources.tables import load_table
-from quayside.workspace import on_all_cores, stage
+from quayside.workspace import on_all_cores, scratch_space
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result as Parquet for the next."""
+    """Apply all stages to the table ``documents``, storing each result as Parquet for the next.
+
+    Once a result is stored, the one before it and the stage's working tables are deleted.
+    """
     docs = on_all_cores(load_table(spark, sf_dir, "documents"))
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    with scratch_space() as keep_only:
+        for _, apply in STAGES:
+            docs = keep_only(apply(spark, docs, sf_dir))
     return docs

@@ -10,21 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.lookup import join_lookup
-from quayside.workspace import stage
+from quayside.workspace import scratch_space, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From a table of two linked ids, each ``node`` and the smallest id it reaches, its ``root``.
 
-    The roots themselves have no row.
+    The roots themselves have no row. The edges of a step are deleted once the next are stored.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    for step in cycle((_small_star, _large_star)):
-        edges = stage(edges.where(F.col("node") != F.col("root")).distinct())
-        if _are_stars(edges):
-            return edges
-        edges = step(edges, stage(edges.groupBy("node").agg(F.min("root").alias("smallest"))))
+    with scratch_space() as keep_only:
+        for step in cycle((_small_star, _large_star)):
+            edges = keep_only(edges.where(F.col("node") != F.col("root")).distinct())
+            if _are_stars(edges):
+                return edges
+            edges = step(edges, stage(edges.groupBy("node").agg(F.min("root").alias("smallest"))))
 
 
 def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from quayside.llm.piece_lattice import PieceModel
 from quayside.llm.piece_sampling import decode_pieces
 from quayside.llm.tokenizer import tokenizer_path
 from quayside.operators.columns import short_table
-from quayside.workspace import stage
+from quayside.sources.files import names_matching
+from quayside.workspace import application_folder, stage
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, random_words
 
@@ -49,10 +50,13 @@ def test_each_stage_catches_what_was_planted_for_it(spark, out):
     assert {*clean, (5000, f"{confided} password=[REDACTED]")} <= set(decoded.collect())
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, out):
+def test_an_empty_corpus_passes_through_all_stages_and_leaves_only_its_result(spark, out):
     write_corpus(spark, out, [], [])
+    staged = f"{application_folder(spark)}/stage-*"
+    before = set(names_matching(spark, staged))
     result = corpus_pipeline.run(spark, out)
     assert result.collect() == [] and result.columns[-3:] == ["ids", "n_tokens", "lossless"]
+    assert len(set(names_matching(spark, staged)) ^ before) == 1
 
 
 @pytest.mark.usefixtures("spark")
