@@ -29,6 +29,19 @@ def keyed_texts_of(docs: DataFrame) -> DataFrame:
     return texts_of(docs).select("doc_id", F.hash("text").alias("text_hash"), "text")
 
 
+def spread_if_short(table: DataFrame) -> DataFrame:
+    """Deal out a stored table whose rows lie in too few splits to keep the cores busy.
+
+    Only a table of few files is looked at, and none of its columns is read for that. Counting the
+    splits that hold rows also catches a large file that consists of a single row group.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(table.inputFiles()) > cores:
+        return table
+    filled = table.select(F.spark_partition_id()).distinct().count()
+    return table if 2 * filled > cores else table.repartition(cores)
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z and leave all other letters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

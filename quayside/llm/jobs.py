@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import use_small_batches
 from quayside.llm.decontamination import find_contamination
-from quayside.llm.documents import KEY
+from quayside.llm.documents import KEY, spread_if_short
 from quayside.llm.language_model import train_language_model, unigram_scores
 from quayside.llm.main_text import extract_main_text
 from quayside.llm.minhash import Similarity
@@ -24,7 +24,7 @@ from quayside.llm.token_counts import count_tokens
 from quayside.llm.token_files import read_token_files, write_token_files
 from quayside.llm.tokenizer import load_tokenizer, tokenizer_path
 from quayside.sources.tables import Folders, load_table
-from quayside.workspace import on_all_cores, output_folder
+from quayside.workspace import output_folder
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -87,7 +87,7 @@ def token_id_files(
 def html_extraction(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Extract the article of each web page, without menus, adverts, comments and markup."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
-    articles = extract_main_text(on_all_cores(pages))
+    articles = extract_main_text(spread_if_short(pages))
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -173,7 +173,7 @@ def quality_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    return on_all_cores(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return spread_if_short(_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def _table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
