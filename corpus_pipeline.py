@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import use_small_batches
 from quayside.llm.decontamination import drop_contaminated
+from quayside.llm.documents import spread_if_short
 from quayside.llm.jobs import PIECE_VOCABULARY
 from quayside.llm.near_duplicates import drop_near_duplicates
 from quayside.llm.piece_lattice import PieceModel
@@ -16,7 +17,7 @@ from quayside.llm.quality import drop_low_quality, train_quality_scorer
 from quayside.llm.secret_scan import redact_secrets
 from quayside.llm.tokenizer import tokenizer_path
 from quayside.sources.tables import load_table
-from quayside.workspace import on_all_cores, scratch_space
+from quayside.workspace import scratch_space
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Once a result is stored, the one before it and the stage's working tables are deleted.
     """
-    docs = on_all_cores(load_table(spark, sf_dir, "documents"))
+    docs = spread_if_short(load_table(spark, sf_dir, "documents"))
     with scratch_space() as keep_only:
         for _, apply in STAGES:
             docs = keep_only(apply(spark, docs, sf_dir))
