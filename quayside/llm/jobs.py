@@ -34,7 +34,7 @@ def secret_scan(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Locate the credentials in each document.
 
     Gives the number of spans that each rule found, a digest of those spans, and all spans,
-    including those of high entropy, as kind:start:end. The span of an assignment is its value.
+    including those of high entropy, as kind:start:end. An assignment spans its name and its value.
     """
     found = find_secrets(_documents(spark, data_dir))
 

@@ -17,7 +17,7 @@ RANDOM_KEY = "Zk9xQ2vB7mN4pL8sT1wR5yU3aD6fG0hJ"
 
 
 def rule_spans(text):
-    found = [(*m.span(2), "assign") for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6]
+    found = [(*m.span(), "assign") for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 6]
     found += [(*m.span(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [(*m.span(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[0])
@@ -70,7 +70,7 @@ def test_the_allow_list_suppresses_harmless_runs_but_no_rule(spark):
     assert [row.spans for row in find_secrets(docs).collect()] == [
         *[[]] * len(harmless),
         [(0, 32, "entropy_base64")],
-        [(6, 45, "assign")],
+        [(0, 45, "assign")],
     ]
 
 
@@ -105,6 +105,14 @@ def test_the_job_counts_and_digests_the_spans_of_the_rules(spark, sample_dir):
         assert set(named) <= set(row.spans.split(",")) and bool(named) == bool(row.spans)
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    text = f'📦 Api_Key" : "{"a" * 24}" token=short'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:38,hex:14:38"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert jobs.secret_scan(spark, str(tmp_path)).collect() == [(1, 1, 0, 1, digest, spans)]
+
+
 def test_the_scan_needs_no_shuffle_and_no_python(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     assert not re.search("Exchange|Python|Arrow", plan_of(redact_secrets(docs)))
