@@ -90,3 +90,38 @@ def test_one_forest_per_fold_gives_the_auc_of_every_size(spark, monkeypatch):
     scored = alone.score(examples.rows.filter(in_fold))["probability", OUTCOME].collect()
     (auc,) = [trial.auc for trial in trials if trial[:3] == (3, 2, 1)]
     assert auc == pytest.approx(pairwise_auc(*zip(*scored)))
+
+
+def test_rows_reach_the_leaves_of_a_plain_walk_and_splits_are_tested_once():
+    random, rows = np.random.default_rng(1), 3001
+    binning = Binning(np.array([1, 5, 1]), [np.arange(31.0), np.empty(0), np.arange(31.0)])
+    bins = random.integers([[BINS], [5], [BINS]], size=(3, rows)).astype(np.uint8)
+    by_slot = np.array([bins[0], *(bins[1] != code for code in range(5)), bins[2]])
+    late, reached = random.integers(2, size=rows), np.zeros(rows, int)
+    tree, sides, some = trees.sapling(), trees.sides_of(bins), np.arange(0, rows, 3)
+    for depth in range(11):
+        counts = np.zeros((2, len(tree), len(by_slot), BINS))
+        np.add.at(counts, (late, reached, np.arange(len(by_slot))[:, None], by_slot), 1)
+        leaves = np.flatnonzero(tree["depth"] == depth)
+        slots = np.tile(np.arange(len(by_slot)), (len(leaves), 1))
+        tree = trees.split(tree, leaves, slots, counts.sum(axis=0)[leaves], counts[1][leaves])
+        for row, node in enumerate(tree[reached]):
+            if node["left"]:
+                reached[row] = node["left"] + (by_slot[node["slot"], row] > node["cut"])
+        assert np.array_equal(trees.leaves_of(tree, binning, bins), reached)
+        assert np.array_equal(trees.leaves_of(tree, binning, bins, some, sides), reached[some])
+
+    assert tree["depth"][-1] == 11
+    splits = tree[tree["left"] > 0]
+    assert sides.cache_info().misses <= len(set(zip(splits["slot"], splits["cut"])))
+
+
+def test_features_for_training_are_listed_without_a_vector_per_row(spark, capsys):
+    rows = spark.createDataFrame(random_shipments(200, faults=0.1), SHIPMENT_SCHEMA)
+    arrays, vectors = NumericEncoder().compact(rows), NumericEncoder().vectorise(rows)
+    np.testing.assert_array_equal(
+        [row.features for row in arrays.collect()],
+        [row.features.toArray() for row in vectors.collect()],
+    )
+    arrays.explain()
+    assert "UDF" not in capsys.readouterr().out
