@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from quayside import workspace
 from quayside.functions.measures import pearson, stddev
 from quayside.operators import classification, delivery, lookup, merging, ordering, updates
 from quayside.operators.cleaning import clean
@@ -80,6 +81,17 @@ def test_an_id_with_very_many_segments_is_split_over_tasks(spark, settings, plan
     assert "skew=true" in plan_of(errors)
 
 
+def test_route_errors_take_more_tasks_for_more_rows(spark, odd_dir, monkeypatch, settings):
+    rows = sum(load_table(spark, odd_dir, name).count() for name in ("shipments", "model_scores"))
+    monkeypatch.setattr(workspace, "NARROW_ROWS_PER_TASK", rows // 20)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    before = spark.conf.getAll
+    errors = scores.model_errors_by_route(spark, odd_dir)
+    assert errors.rdd.getNumPartitions() >= 20
+    assert spark.conf.getAll == before
+    assert_matches_sql(errors, odd_dir, STATEMENTS[scores.model_errors_by_route])
+
+
 def test_a_large_lookup_is_not_broadcast_and_a_hot_key_is_spread(
     spark, monkeypatch, settings, plan_of
 ):
