@@ -1,12 +1,15 @@
 """Trees grown from histograms, against MLlib's own, and what growing them costs."""
 
+from types import SimpleNamespace
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from quayside.ml import bagging, forest, trees
-from quayside.ml.binning import BINS, Binning, blocks_of, pack
+from quayside.ml.binning import BINS, Binning, Block, blocks_of, pack
 from quayside.ml.encoders import NumericEncoder, StandardEncoder
 from quayside.ml.ensembles import forest_of, node_table
 from quayside.ml.examples import Examples
@@ -116,6 +119,29 @@ def test_rows_reach_the_leaves_of_a_plain_walk_and_splits_are_tested_once():
     assert sides.cache_info().misses <= len(set(zip(splits["slot"], splits["cut"])))
 
 
+def test_trees_count_their_own_samples_but_share_the_split_tests_of_a_block(monkeypatch):
+    random, rows = np.random.default_rng(2), 2001
+    binning = Binning(np.ones(4, int), [np.arange(31.0)] * 4)
+    bins = random.integers(BINS, size=(4, rows), dtype=np.uint8)
+    late, draw = random.integers(2, size=rows), random.integers(2**32, size=rows, dtype=np.uint32)
+    stump = np.zeros(3, trees.NODE)
+    stump["depth"], stump["rows"], stump["total"] = (0, 1, 1), (4, 2, 2), (2, 1, 1)
+    stump["cut"][0], stump["left"][0] = 15, 1
+    levels = {number: bagging._next_level(stump, number, 1, binning, 42) for number in range(5)}
+
+    monkeypatch.setattr(trees, "sides_of", Mock(wraps=trees.sides_of))
+    blocks = [Block(bins, late, np.ones(rows), draw)]
+    found = dict(bagging._histograms(SimpleNamespace(value=levels), binning, blocks))
+    leaf = (bins[0] > 15).astype(int)
+    for number, level in levels.items():
+        copies, counts = bagging._COPIES[(draw * level.sample_key) >> 16], np.zeros((2, 2, 2, BINS))
+        for cells, slots in zip(counts, level.slots.T):
+            np.add.at(cells, (leaf, late, bins[slots[leaf], np.arange(rows)]), copies)
+        assert np.array_equal(found[number][0], np.packbits(counts > 0))
+        assert np.array_equal(found[number][1], counts[counts > 0])
+    assert trees.sides_of.call_count == 1
+
+
 def test_features_for_training_are_listed_without_a_vector_per_row(spark, capsys):
     rows = spark.createDataFrame(random_shipments(200, faults=0.1), SHIPMENT_SCHEMA)
     arrays, vectors = NumericEncoder().compact(rows), NumericEncoder().vectorise(rows)
